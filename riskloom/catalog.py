@@ -5,11 +5,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from riskloom.analysis import queries as analysis
 from riskloom.plans import queries as plans
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: query
-    for module in (plans,)
+    for module in (plans, analysis)
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
