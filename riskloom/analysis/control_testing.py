@@ -77,7 +77,8 @@ def control_test_schedule_gaps(tables: Tables, as_of: date) -> DataFrame:
     """Whether each live control with a known frequency is tested as often as that demands."""
     allowed, gap, waited = F.col("allowed_days"), F.col("gap"), F.col("days_since_test")
     interval = translate(F.col("frequency"), policy.TEST_INTERVAL_DAYS).alias("allowed_days")
-    scheduled = tables.controls.where(rules.is_live_control()).select("control_id", interval).dropna()
+    live = tables.controls.where(rules.is_live_control())
+    scheduled = live.select("control_id", interval).dropna()
     day_before = F.lag("test_date").over(Window.partitionBy("control_id").orderBy("test_date"))
     test_days = (
         tables.control_tests.where(F.col("test_date") <= F.lit(as_of))
@@ -111,7 +112,8 @@ def control_failure_episodes(tables: Tables) -> DataFrame:
         .agg(F.bool_or(rules.has_result(policy.FAIL)).alias("failing"))
     )
     # A spell and the pass that ends it have the same number of passing days before them.
-    earlier = Window.partitionBy("control_id").orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    history = Window.partitionBy("control_id").orderBy(day)
+    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
     return (
         days.withColumn("spell", F.count_if(~failing).over(earlier))
         .groupBy("control_id", "spell")

@@ -82,8 +82,8 @@ def theme_cooccurrence(tables: Tables, min_percent: int = 1) -> DataFrame:
     the same themes are merged. The combinations tried thus depend on the short list of common
     themes, not on the number of risks or applications.
     """
-    open_risks = tables.risks.where(rules.is_open_risk())
-    holdings = materialized(open_risks.select("application_id", "risk_category").dropna().distinct())
+    open_themes = tables.risks.where(rules.is_open_risk()).select("application_id", "risk_category")
+    holdings = materialized(open_themes.dropna().distinct())
     population = holdings.select(F.count_distinct("application_id")).scalar()
     holders = F.col("application_count")
     is_common = (holders >= 2) & (holders * 100 >= population * min_percent)

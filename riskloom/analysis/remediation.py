@@ -111,7 +111,8 @@ def control_action_link_repair(tables: Tables) -> DataFrame:
 
     proposals = _last_weak_tests(tables.control_tests, citing.select("control_id", "due_date"))
     proposed = lookup(miscited, proposals, ["control_id", "due_date"])
-    placed = with_application(with_risk(proposed, tables, "application_id"), tables, "business_unit")
+    guarded = with_risk(proposed, tables, "application_id")
+    placed = with_application(guarded, tables, "business_unit")
     return placed.fillna({"business_unit": policy.FALLBACK_UNIT}).select(
         "action_id", "control_id", "proposed_test_id", "proposed_test_date", "business_unit"
     )

@@ -6,7 +6,7 @@ WITH grid AS (
     FROM (SELECT DISTINCT business_unit, unnest(range(25)) AS cell FROM applications)
     WHERE business_unit IS NOT NULL
 ),
-placed AS (SELECT * FROM risks JOIN applications USING (application_id) WHERE risk_status != 'Closed')
+placed AS (FROM risks JOIN applications USING (application_id) WHERE risk_status != 'Closed')
 SELECT
     grid.*,
     count(risk_id) AS open_risks,

@@ -7,7 +7,8 @@ SELECT
     count(*) FILTER (day - due_date >= 90) AS overdue_90_plus
 FROM (
     SELECT
-        *, unnest(generate_series(DATE '2026-01-01', DATE '2026-08-31', INTERVAL 1 DAY))::DATE AS day
+        *,
+        unnest(generate_series(DATE '2026-01-01', DATE '2026-08-31', INTERVAL 1 DAY))::DATE AS day
     FROM (
         SELECT DISTINCT action_id, business_unit, due_date
         FROM action_attribution WHERE status != 'Closed'

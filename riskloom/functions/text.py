@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WORD_PATTERN = r"[\p{L}\p{Nd}]+"
+
 
 def is_blank(text: Column | str) -> Column:
     """Null, empty or only spaces. Tabs and no-break spaces count as content."""
@@ -21,5 +23,5 @@ def owner_key(name: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """Every run of Unicode letters and digits in the text, in order and in lower case."""
-    runs = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), 0)
+    runs = F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
     return F.transform(runs, lambda run: F.lower(run))

@@ -16,7 +16,8 @@ def exact_medians(rows: DataFrame, group: str, value: str) -> DataFrame:
     """
     known = rows.where(F.isnotnull(value))
     sizes = known.groupBy(group).agg(F.count("*").alias("size"))
-    counted = scan_in_order(known.groupBy(group, value).count(), [group], [value], {"last": "count"})
+    tallies = known.groupBy(group, value).count()
+    counted = scan_in_order(tallies, [group], [value], totals={"last": "count"})
     size, last = F.col("size"), F.col("last")
     in_the_middle = size.between((last - F.col("count")) * 2, last * 2)
     middle = lookup(counted, sizes, group, "inner").where(in_the_middle)

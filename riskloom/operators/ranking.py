@@ -70,8 +70,9 @@ def top_per_group(
         .where(F.col("_place") <= count)
     )
     in_group = Window.partitionBy(*keys)
+    size_once = F.when(F.col("_place") == 1, F.col("_slice_size"))
     return leaders.select(
         *rows.columns,
         F.row_number().over(in_group.orderBy(*order)).alias("position"),
-        F.sum(F.when(F.col("_place") == 1, F.col("_slice_size"))).over(in_group).alias("group_size"),
+        F.sum(size_once).over(in_group).alias("group_size"),
     ).where(F.col("position") <= count)

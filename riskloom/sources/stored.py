@@ -6,7 +6,7 @@ has one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from riskloom.concurrency import run_together
+from riskloom.operators.joins import lookup
 from riskloom.sources.schemas import FLAG, LONG
 from riskloom.sources.workspace import folders_holding
 
@@ -82,16 +84,26 @@ class SnapshotTable(StoredTable):
         write = self.publish(rows.write.format("parquet").partitionBy(*partition_by), batch)
         return self._scan([write], rows.schema).select(*rows.columns)
 
-    def current(self) -> Write:
-        """The write that readers should use."""
-        writes = self.writes()
+    def current(self, batch: str | None = None) -> Write:
+        """The write that readers should use: the latest, or the latest of the named batch."""
+        writes = [write for write in self.writes() if batch in (None, write.batch)]
         if not writes:
             raise FileNotFoundError(f"no finished write under {self.path}")
         return writes[-1]
 
-    def read(self) -> DataFrame:
-        """The rows of the latest finished write."""
-        return self._scan([self.current()], self.schema)
+    def read(self, batch: str | None = None) -> DataFrame:
+        """The rows of the latest finished write, or of the latest one of the named batch."""
+        return self._scan([self.current(batch)], self.schema)
+
+
+def replace_tables(output_dir: str, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Replace several named snapshot tables of one folder at once; return them as stored."""
+    spark = next(iter(frames.values())).sparkSession
+
+    def replace(name: str) -> DataFrame:
+        return SnapshotTable(spark, f"{output_dir}/{name}").replace(frames[name])
+
+    return dict(zip(frames, run_together(spark, replace, frames)))
 
 
 class AppendTable(StoredTable):
@@ -164,8 +176,9 @@ class KeyedTable(StoredTable):
         bookkeeping = [StructField("_present", FLAG), StructField("_write", LONG)]
         changes = self._scan(writes, StructType(self.schema.fields + bookkeeping))
         if matching is not None:
-            wanted = matching.select(F.struct(*matching.columns).alias("_wanted"))
-            changes = changes.join(wanted, F.struct(*matching.columns) == F.col("_wanted"), "semi")
+            key = F.struct(*matching.columns).alias("_key")
+            wanted = matching.distinct().select(key)
+            changes = lookup(changes.select("*", key), wanted, "_key", "semi")
         if len(writes) > 1:
             values = [name for name in self.schema.names if name not in self.keys]
             latest = F.max(F.struct("_write", "_present", *values)).alias("_latest")

@@ -1,7 +1,9 @@
 """Working space in the cluster's shared folder, so that results outlive any one executor."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -9,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the session names it.
@@ -44,9 +48,20 @@ def write_scratch(rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
     rows.write.parquet(folder, partitionBy=list(partition_by))
     file_system, path = _locate(rows.sparkSession, folder)
     file_system.deleteOnExit(path)
+    if (scope := _scratch_scope.get()) is not None:
+        scope.callback(file_system.cancelDeleteOnExit, path)
+        scope.callback(file_system.delete, path, True)
     return folder
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Free the scratch folders that a block creates at its end, as a long-running job must."""
+    with ExitStack() as scope:
+        scope.callback(_scratch_scope.reset, _scratch_scope.set(scope))
+        yield
+
+
 def materialized(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once into a scratch table and read them back.
 
