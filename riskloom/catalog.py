@@ -6,15 +6,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from riskloom.analysis import queries as analysis
+from riskloom.estimates import queries as estimates
 from riskloom.history import queries as history
 from riskloom.jobs import queries as jobs
+from riskloom.models import queries as models
 from riskloom.plans import queries as plans
 from riskloom.quality import queries as quality
 from riskloom.streaming import queries as streaming
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: query
-    for module in (plans, analysis, quality, history, jobs, streaming)
+    for module in (plans, analysis, quality, history, jobs, streaming, estimates, models)
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and not name.startswith("_")
 }

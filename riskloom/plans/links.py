@@ -39,6 +39,12 @@ def with_control_application(rows: DataFrame, tables: Tables) -> DataFrame:
     return with_risk(guarded, tables, "application_id").drop("risk_id")
 
 
+def control_units(tables: Tables) -> DataFrame:
+    """Each ``control_id`` with its ``business_unit``, so that a large log needs just one join."""
+    guarded = with_risk(tables.controls, tables, "application_id")
+    return with_application(guarded, tables, "business_unit").select("control_id", "business_unit")
+
+
 def cited_rows(log: DataFrame, id_column: str, actions: DataFrame, source: str) -> DataFrame:
     """The rows of a log that some action of the given source links to."""
     cited = actions.where(has_source(source)).select(F.col("linked_record_id").alias(id_column))
