@@ -43,7 +43,7 @@ def application_risk_segments(tables: Tables, segments: int = 5) -> DataFrame:
     applications = materialized(application_counts(tables))
     profile = _profile(applications)
     points = materialized(applications.groupBy(*_COUNTS).count()).withColumn("features", profile)
-    if points.isEmpty():
+    if points.count() < 2:
         return applications.withColumn("segment", F.lit(1))
 
     def cluster(seed: int) -> KMeansModel:

@@ -38,8 +38,8 @@ def match_earlier_sets(items: DataFrame) -> DataFrame:
         .select("id", "match_id", F.lit(1.0).alias("similarity"))
     )
     hopefuls = materialized(_without_private_tokens(sets))
-    short_matches = _verified(_subset_partners(hopefuls), hopefuls)
-    return stack([copies, short_matches, *_prefix_matches(hopefuls)])
+    short_matches = materialized(_verified(_subset_partners(hopefuls), hopefuls))
+    return stack([copies, short_matches, *_prefix_matches(hopefuls, short_matches)])
 
 
 def _least_overlap(size: Column) -> Column:
@@ -105,11 +105,11 @@ def _size_class(size: Column) -> Column:
     return F.when(size < _LONG_FROM, 0).otherwise(F.floor(F.log(1.25, size / _LONG_FROM)) + 1)
 
 
-def _prefix_matches(sets: DataFrame) -> Iterator[DataFrame]:
+def _prefix_matches(sets: DataFrame, found: DataFrame) -> Iterator[DataFrame]:
     """Matches in which at least one set is long, from passes over ever more blocks of partners.
 
     Every set starts at a different block of a bucket, which spreads a crowded bucket evenly,
-    and only the sets that are still unmatched go on to the remaining blocks.
+    and only the sets for which no match has been ``found`` go on to the remaining blocks.
     """
     size, blocks = F.col("size"), F.col("blocks")
     prefixes = sets.where(size * 5 >= _LONG_FROM * 4).select(
@@ -132,14 +132,17 @@ def _prefix_matches(sets: DataFrame) -> Iterator[DataFrame]:
     seeking = lookup(seeking, buckets, _BUCKET, "inner").where(F.col("earliest") < F.col("id"))
 
     searched = 0
-    while not (seeking := materialized(seeking.where(blocks > searched))).isEmpty():
+    while True:
+        seeking = materialized(seeking.where(blocks > searched).join(found, "id", "anti"))
+        if seeking.isEmpty():
+            return
         reach = 4 * searched + 2
         steps = F.explode(F.sequence(F.lit(searched), F.least(blocks, F.lit(reach)) - 1))
         visits = seeking.withColumn("step", steps)
         visits = visits.withColumn("block", F.pmod(own_block + F.col("step"), blocks))
         found = materialized(_verified(visits.join(partners, [*_BUCKET, "block"]), sets))
         yield found
-        seeking, searched = seeking.join(found, "id", "anti"), reach
+        searched = reach
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:

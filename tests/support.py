@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -8,8 +9,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from riskloom.sources.schemas import SCHEMAS
+from riskloom.sources.stored import StoredTable
 
 
 def records(columns, *rows):
@@ -22,7 +25,10 @@ def add_file(data_dir, table, rows):
     folder = Path(data_dir) / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     contents = pa.Table.from_pylist(list(rows), schema=to_arrow_schema(SCHEMAS[table]))
-    pq.write_table(contents, folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
+    # A running stream must not see the file until it is complete.
+    file, hidden = folder / f"part-{len(list(folder.iterdir())):03d}.parquet", folder / ".arriving"
+    pq.write_table(contents, hidden)
+    hidden.rename(file)
 
 
 def write_tables(data_dir, **tables):
@@ -32,6 +38,18 @@ def write_tables(data_dir, **tables):
     return str(data_dir)
 
 
+def read_table(data_dir, table):
+    """The rows of one table of a data folder."""
+    return pq.read_table(Path(data_dir) / f"{table}.parquet").to_pylist()
+
+
+def frame_of(spark, schema, *rows):
+    """A DataFrame of tuples."""
+    struct = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist(records(" ".join(struct.names), *rows), to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct)
+
+
 def rows_of(frame):
     """All rows of a DataFrame as dictionaries, with timestamps in UTC."""
     return frame.toArrow().to_pylist()
@@ -97,3 +115,20 @@ def session_settings(spark, settings):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def stopping_at_write(number):
+    """Expect a block to die at its n-th table write, which leaves its files but never commits."""
+    save, writes = StoredTable._save, count(1)
+
+    def interrupted_save(table, *arguments):
+        write = save(table, *arguments)
+        if next(writes) >= number:
+            (Path(write.folder) / "_SUCCESS").unlink()
+            raise RuntimeError("stopped on purpose")
+        return write
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
+        patch.setattr(StoredTable, "_save", interrupted_save)
+        yield
