@@ -13,9 +13,10 @@ from riskloom import policy
 from riskloom.functions import rules
 from riskloom.functions.dates import days_since
 from riskloom.functions.scoring import holds, translate
+from riskloom.operators.joins import lookup
 from riskloom.operators.reshape import sums
 from riskloom.plans.controls import judged_controls, result_counts, with_verdict
-from riskloom.plans.links import with_control, with_risk
+from riskloom.plans.links import with_risk
 from riskloom.sources.tables import Tables
 
 _VERDICT_COLUMNS = {
@@ -134,9 +135,8 @@ def monthly_pass_rate_trend(tables: Tables) -> DataFrame:
     month = F.trunc("test_date", "month").alias("month_start")
     dated = tables.control_tests.where(F.isnotnull("test_date"))
     per_control = dated.groupBy("control_id", month).agg(*result_counts())
-    themed = tables.replace(controls=with_risk(tables.controls, tables, "risk_category"))
     per_theme = (
-        with_control(per_control, themed, "risk_category")
+        lookup(per_control, with_risk(tables.controls, tables, "risk_category"), "control_id")
         .groupBy("risk_category", "month_start")
         .agg(*sums("total_tests", "passed_tests", "failed_tests"))
     )

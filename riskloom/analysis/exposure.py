@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom import policy
+from riskloom.analysis.remediation import miscited_actions
 from riskloom.functions import rules
 from riskloom.functions.scoring import SCORED_MEASURES
 from riskloom.operators.joins import lookup
-from riskloom.operators.ranking import highest_first
+from riskloom.operators.ranking import highest_first, label_thirds
 from riskloom.operators.reshape import add_up
 from riskloom.operators.sequences import scan_in_order
-from riskloom.plans.executive import executive_summary, exposure_score, threshold_rag
+from riskloom.plans.executive import executive_summary, exposure_score, relative_rag, threshold_rag
 from riskloom.plans.links import LINK, linked_records
 from riskloom.plans.measures import control_rollup
 from riskloom.policy import ExposureWeights, RagThresholds
@@ -96,3 +97,22 @@ def exposure_weight_sensitivity(
             for third, colour in enumerate(policy.RAG_COLOURS, start=1)
         ),
     )
+
+
+def exposure_after_link_repair(tables: Tables, as_of: date) -> DataFrame:
+    """Each unit's score and colour now, and if actions that cite a control were traced through it.
+
+    Such actions sit in the fallback unit, which makes their real units look better than they are.
+    """
+    overdue = tables.issues_actions.where(rules.is_overdue_action(as_of))
+    gain, loss = ("business_unit", F.lit(1)), (F.lit(policy.FALLBACK_UNIT), F.lit(-1))
+    move = F.stack(F.lit(2), *gain, *loss).alias("business_unit", "moved_actions")
+    moves = miscited_actions(overdue, tables).select(move)
+    scores = executive_summary(tables, as_of).select("business_unit", "risk_exposure_score")
+    points = F.col("moved_actions") * policy.STANDARD_WEIGHTS.overdue_actions
+    order = highest_first("repaired_score", "business_unit")
+    return (
+        relative_rag(add_up("business_unit", moves, scores))
+        .withColumn("repaired_score", F.col("risk_exposure_score") + points)
+        .withColumn("repaired_rag", label_thirds(order, policy.RAG_COLOURS))
+    )

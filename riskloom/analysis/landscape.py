@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from riskloom import policy
 from riskloom.functions import rules
-from riskloom.operators.joins import lookup
+from riskloom.operators.joins import lookup, with_known
 from riskloom.operators.reshape import add_up, sums
 from riskloom.plans.executive import in_units
-from riskloom.plans.links import with_application
 from riskloom.plans.measures import risk_counts
 from riskloom.sources.tables import Tables
 from riskloom.sources.workspace import materialized
@@ -36,18 +35,17 @@ def unit_theme_matrix(tables: Tables, as_of: date) -> DataFrame:
             F.count(reduction).alias("reduced_risks"),
         )
     )
-    registered = tables.replace(applications=tables.applications.withColumn("known", F.lit(True)))
     unit, all_themes = F.col("business_unit"), F.col("all_themes")
     grain = F.when(F.grouping(unit) == 1, F.when(all_themes, "all").otherwise("theme")).otherwise(
         F.when(all_themes, "unit").otherwise("cell")
     )
     matrix = (
-        with_application(per_application, registered, "business_unit", "known")
+        with_known(per_application, tables.applications, "application_id", "business_unit")
         .groupingSets([[unit, theme, all_themes], [theme, all_themes]], unit, theme, all_themes)
         .agg(
             grain.alias("grain"),
             *sums("open_risks"),
-            F.count("known").alias("applications_with_risks"),
+            F.count_if("known").alias("applications_with_risks"),
             *sums("high_residual_risks", "treatment_overdue"),
             F.try_divide(F.sum("reduction"), F.sum("reduced_risks")).alias("avg_reduction"),
         )

@@ -1,4 +1,4 @@
-"""The drill-down analyses, each run over a folder of Parquet tables."""
+"""The drill-down analyses, each run over a folder of input tables."""
 
 from datetime import date
 
@@ -74,6 +74,13 @@ def exposure_weight_sensitivity(
     return exposure.exposure_weight_sensitivity(load_tables(spark, data_dir), as_of)
 
 
+def exposure_after_link_repair(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """How each unit's score and colour would change if miscited actions were repaired."""
+    return exposure.exposure_after_link_repair(load_tables(spark, data_dir), as_of)
+
+
 def unit_theme_matrix(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:

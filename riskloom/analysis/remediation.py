@@ -97,27 +97,35 @@ def overdue_backlog_by_day(tables: Tables, first_day: date, last_day: date) -> D
     )
 
 
+def miscited_actions(actions: DataFrame, tables: Tables) -> DataFrame:
+    """The Control Test actions that cite a ``control_id``, with that control's business unit."""
+    real_tests = cited_rows(tables.control_tests, "test_id", actions, policy.TEST_SOURCE)
+    test_ids = real_tests.select(F.col("test_id").alias("control_id")).distinct()
+    of_controls = lookup(_read_as_citing_controls(actions), tables.controls, "control_id", "inner")
+    miscited = lookup(of_controls, test_ids, "control_id", "anti")
+    guarded = with_risk(miscited, tables, "application_id")
+    placed = with_application(guarded, tables, "business_unit")
+    return placed.fillna({"business_unit": policy.FALLBACK_UNIT})
+
+
 def control_action_link_repair(tables: Tables) -> DataFrame:
     """Control Test actions that cite a control, with the test and unit probably meant.
 
     The test proposed is the control's last failed or partial one up to the action's due date.
     """
-    actions = tables.issues_actions.where(rules.has_source(policy.TEST_SOURCE))
-    citing = actions.select("action_id", F.col("linked_record_id").alias("control_id"), "due_date")
-    real_tests = cited_rows(tables.control_tests, "test_id", actions, policy.TEST_SOURCE)
-    test_ids = real_tests.select(F.col("test_id").alias("control_id")).distinct()
-    of_controls = lookup(citing, tables.controls, "control_id", "inner")
-    miscited = lookup(of_controls, test_ids, "control_id", "anti")
-
-    proposals = _last_weak_tests(tables.control_tests, citing.select("control_id", "due_date"))
-    proposed = lookup(miscited, proposals, ["control_id", "due_date"])
-    guarded = with_risk(proposed, tables, "application_id")
-    placed = with_application(guarded, tables, "business_unit")
-    return placed.fillna({"business_unit": policy.FALLBACK_UNIT}).select(
+    keys = ["control_id", "due_date"]
+    deadlines = _read_as_citing_controls(tables.issues_actions).select(*keys)
+    proposals = _last_weak_tests(tables.control_tests, deadlines)
+    return lookup(miscited_actions(tables.issues_actions, tables), proposals, keys).select(
         "action_id", "control_id", "proposed_test_id", "proposed_test_date", "business_unit"
     )
 
 
+def _read_as_citing_controls(actions: DataFrame) -> DataFrame:
+    of_tests = actions.where(rules.has_source(policy.TEST_SOURCE))
+    return of_tests.withColumnRenamed("linked_record_id", "control_id")
+
+
 def _last_weak_tests(control_tests: DataFrame, deadlines: DataFrame) -> DataFrame:
     """An as-of join on one timeline per control, which has at most one row per calendar day."""
     weak_tests = control_tests.where(rules.has_result(policy.FAIL, policy.PARTIAL)).select(

@@ -1,4 +1,4 @@
-"""The estimates and samples, each run over a folder of Parquet tables."""
+"""The estimates and samples, each run over a folder of input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 

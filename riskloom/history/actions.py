@@ -1,6 +1,6 @@
-"""The history of remediation work: slipping deadlines, and how fast it follows a high score."""
+"""The history of remediation work: slipping deadlines, burn-down and response to high scores."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom import policy
@@ -38,6 +38,38 @@ def action_due_date_slippage(tables: Tables) -> DataFrame:
     return slippage.where(F.col("extensions") > 0)
 
 
+def remediation_burn_down(tables: Tables) -> DataFrame:
+    """Per week with changes: the actions that entered and left the open backlog, and its size.
+
+    Weeks start on Monday, UTC. An open action that is deleted counts as ``removed``, not closed.
+    """
+    state = (
+        F.when(F.col("is_delete"), "absent").when(rules.is_open_action(), "open").otherwise("done")
+    )
+    states = stack([tables.action_updates, tables.issues_actions])
+    steps = states.select("action_id", *CHANGE_ORDER, state.alias("state")).distinct()
+    moves = scan_in_order(steps, ["action_id"], CHANGE_ORDER, previous={"before": "state"})
+
+    def moved(before: str, after: str) -> Column:
+        return F.count_if((F.col("before") == before) & (F.col("state") == after))
+
+    # The snapshot forms a week without a date, in which the opening backlog is raised.
+    week = F.trunc(utc_date("changed_at"), "week").alias("week_start")
+    net = F.col("raised") + F.col("reopened") - F.col("closed") - F.col("removed")
+    return (
+        moves.fillna({"before": "absent"})
+        .groupBy(week)
+        .agg(
+            moved("absent", "open").alias("raised"),
+            moved("done", "open").alias("reopened"),
+            moved("open", "done").alias("closed"),
+            moved("open", "absent").alias("removed"),
+        )
+        .withColumn("open_at_end", F.sum(net).over(Window.orderBy("week_start")))
+        .where(F.isnotnull("week_start"))
+    )
+
+
 def signals_and_responses(tables: Tables) -> DataFrame:
     """Updates that leave a risk open and high (signals), and updates of actions on a risk."""
     signals = tables.risk_updates.where(is_high_state())

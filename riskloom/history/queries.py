@@ -1,4 +1,4 @@
-"""The history and movement reports, each run over a folder of Parquet tables."""
+"""The history and movement reports, each run over a folder of input tables."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -39,6 +39,11 @@ def action_due_date_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
     return actions.action_due_date_slippage(load_tables(spark, data_dir))
 
 
+def remediation_burn_down(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actions raised, reopened, closed and removed each week, and the backlog left."""
+    return actions.remediation_burn_down(load_tables(spark, data_dir))
+
+
 def exposure_change_after_updates(
     spark: SparkSession,
     data_dir: str,

@@ -1,20 +1,21 @@
 """Stored test totals per control, maintained from loads in which entries may be corrected."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from riskloom import policy
 from riskloom.functions.rules import has_result
+from riskloom.jobs.loads import load_names, split_loads
 from riskloom.operators.joins import lookup
 from riskloom.operators.latest import ranked_row
 from riskloom.operators.reshape import stack, sums
 from riskloom.plans.controls import TEST_COUNTS
-from riskloom.sources.schemas import CONTROL_TESTS, INT
-from riskloom.sources.stored import AppendTable, KeyedTable
+from riskloom.sources.schemas import CONTROL_TESTS, INT, TEXT
+from riskloom.sources.stored import AppendTable, SnapshotTable
 
 _AMOUNTS = (*TEST_COUNTS, "failed_samples")
-_LEDGER = StructType([*CONTROL_TESTS, StructField("sign", INT)])
+_LEDGER = StructType([*CONTROL_TESTS, StructField("load", TEXT), StructField("sign", INT)])
 _TOTALS = (
     "control_id string, total_tests bigint, passed_tests bigint, failed_tests bigint, "
     "partial_tests bigint, failed_samples bigint, latest_test_date date"
@@ -25,71 +26,109 @@ class ControlTotals:
     """Totals over the standing entry of each test, which is the one recorded last.
 
     A ledger books every entry that comes to stand with sign +1, and the entry that it displaces
-    with sign -1. A load's bookings are then added to the stored totals of their controls.
+    with sign -1. Each load's bookings are then posted to the stored totals. Loads that arrive
+    together are booked together, so a backfill reads the ledger once rather than once per load.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._ledger = AppendTable(spark, f"{path}/ledger", _LEDGER)
-        self._totals = KeyedTable(spark, f"{path}/totals", _TOTALS, ["control_id"])
+        self._totals = SnapshotTable(spark, f"{path}/totals", _TOTALS)
 
-    def merge(self, batch: str, entries: DataFrame) -> None:
-        """Apply a named load. A finished one is skipped, and an interrupted one completed."""
-        if not self._totals.has(batch):
-            bookings = self._ledger.append(batch, self._bookings(entries))
-            self._totals.merge(batch, self._new_totals(bookings.where(F.isnotnull("control_id"))))
+    def merge(self, entries: DataFrame) -> None:
+        """Apply test entries by their ``load``, after completing any merge that was interrupted.
+
+        Loads that are finished already are skipped.
+        """
+        self._post_latest_bookings()
+        finished = [write.batch for write in self._totals.writes()]
+        pending = entries.where(~F.col("load").isin(finished))
+        if loads := load_names(pending):
+            self._ledger.append(loads[-1], self._bookings(pending))
+            self._post_latest_bookings()
 
     def read(self) -> DataFrame:
-        """The totals of every control id that has a standing test."""
-        return self._totals.read().where(F.col("total_tests") > 0)
+        """The totals after the last finished load, for every control id with a standing test."""
+        return self._totals.read()
 
     def _bookings(self, entries: DataFrame) -> DataFrame:
         test_ids = entries.select("test_id").distinct()
-        booked = lookup(self._ledger.read(), test_ids, "test_id", "semi")
-        entry = ranked_row(entries, "test_id", ["recorded_at"])
-        contest = stack([booked, entries]).groupBy("test_id")
-        winners = contest.agg(
-            F.max(entry).alias("new"), F.max(F.when(F.isnotnull("sign"), entry)).alias("old")
-        )
-        signed = F.explode(F.create_map(F.lit(1), "new", F.lit(-1), "old")).alias("sign", "entry")
+        booked = lookup(self._ledger.read(), test_ids, "test_id", "semi").drop("load", "sign")
+        entry = ranked_row(booked, "test_id", ["recorded_at"])
+        # A test has one row per load here, led by what was booked before, which has no load.
+        loads = Window.partitionBy("test_id").orderBy("load")
+        new, old = F.col("new"), F.col("old")
+        signed = F.explode(F.create_map(F.lit(1), new, F.lit(-1), old)).alias("sign", "entry")
         return (
-            winners.where(~F.col("new").eqNullSafe(F.col("old")))
-            .select("test_id", signed)
+            stack([booked, entries])
+            .groupBy("test_id", "load")
+            .agg(F.max(entry).alias("new"))
+            .withColumn("old", F.max(new).over(loads.rowsBetween(Window.unboundedPreceding, -1)))
+            .where(F.isnotnull("load") & (old.isNull() | (new > old)))
+            .select("test_id", "load", signed)
             .where(F.isnotnull("entry"))
-            .select("test_id", "entry.*", "sign")
+            .select("test_id", "entry.*", "load", "sign")
         )
 
-    def _new_totals(self, bookings: DataFrame) -> DataFrame:
-        sign = F.col("sign")
-
-        def tally(result: str) -> Column:
-            return F.when(has_result(result), sign)
+    def _post_latest_bookings(self) -> None:
+        """Post the ledger's latest write load by load. It is named after the last of its loads."""
+        writes = self._ledger.writes()
+        if not writes or self._totals.has(last_load := writes[-1].batch):
+            return
+        bookings, earlier = self._ledger.read(writes[-1:]), self._ledger.read(writes[:-1])
+        changes = _changes(bookings.where(F.isnotnull("control_id")), earlier)
+        per_load = split_loads(changes)
+        per_load.setdefault(last_load, changes.limit(0))
 
-        changes = bookings.select(
-            "control_id",
-            sign.alias("total_tests"),
-            tally(policy.PASS).alias("passed_tests"),
-            tally(policy.FAIL).alias("failed_tests"),
-            tally(policy.PARTIAL).alias("partial_tests"),
-            (F.col("failed_samples").cast("long") * sign).alias("failed_samples"),
-            F.col("test_date").alias("latest_test_date"),
-        )
-        stored = self._totals.read(matching=bookings.select("control_id"))
         latest = F.when(F.bool_or("restated"), F.max("standing_date"))
-        return (
-            stack([stored, changes, self._restated_dates(bookings)])
-            .groupBy("control_id")
-            .agg(
-                *sums(*_AMOUNTS),
-                latest.otherwise(F.max("latest_test_date")).alias("latest_test_date"),
-            )
-        )
+        latest = latest.otherwise(F.max("latest_test_date")).alias("latest_test_date")
+        totals = [*sums(*_AMOUNTS), latest]
+        for load, change in per_load.items():
+            if not self._totals.has(load):
+                merged = stack([self.read(), change]).groupBy("control_id").agg(*totals)
+                self._totals.replace(merged.where(F.col("total_tests") > 0), load)
 
-    def _restated_dates(self, bookings: DataFrame) -> DataFrame:
-        """The dates still standing for controls that lost an entry: a maximum cannot be undone."""
-        corrected = bookings.where(F.col("sign") < 0).select("control_id").distinct()
-        return (
-            lookup(self._ledger.read(), corrected, "control_id", "semi")
-            .groupBy("control_id", "test_date")
-            .agg(F.when(F.sum("sign") > 0, F.col("test_date")).alias("standing_date"))
-            .select("control_id", "standing_date", F.lit(True).alias("restated"))
+
+def _changes(bookings: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What each load adds to the totals of each control."""
+    sign = F.col("sign")
+    amounts = bookings.select(
+        "control_id",
+        "load",
+        "test_date",
+        sign.alias("total_tests"),
+        F.when(has_result(policy.PASS), sign).alias("passed_tests"),
+        F.when(has_result(policy.FAIL), sign).alias("failed_tests"),
+        F.when(has_result(policy.PARTIAL), sign).alias("partial_tests"),
+        (F.col("failed_samples").cast("long") * sign).alias("failed_samples"),
+    )
+    return (
+        stack([amounts, _standing_dates(bookings, earlier)])
+        .groupBy("control_id", "load")
+        .agg(
+            *sums(*_AMOUNTS),
+            F.max("test_date").alias("latest_test_date"),
+            F.bool_or("restated").alias("restated"),
+            F.max("standing_date").alias("standing_date"),
         )
+    )
+
+
+def _standing_dates(bookings: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The test dates that still stand after each load in which a control lost an entry.
+
+    A maximum cannot be undone by subtraction, so these controls get their latest date afresh.
+    """
+    corrections = bookings.where(F.col("sign") < 0).select("control_id", "load").distinct()
+    ledger = stack([earlier.drop("load"), bookings.withColumnRenamed("load", "booked_in")])
+    days = (
+        lookup(ledger, corrections, "control_id", "semi")
+        .groupBy("control_id", "test_date", "booked_in")
+        .agg(*sums("sign"))
+    )
+    return (
+        lookup(days, corrections, "control_id", "inner")
+        .where(F.isnull("booked_in") | (F.col("booked_in") <= F.col("load")))
+        .groupBy("control_id", "load", "test_date")
+        .agg(F.when(F.sum("sign") > 0, F.col("test_date")).alias("standing_date"))
+        .select("control_id", "load", "standing_date", F.lit(True).alias("restated"))
+    )

@@ -1,6 +1,4 @@
-"""Cutting a log into the monthly loads in which it arrived, to backfill an incremental table."""
-
-from collections.abc import Iterator
+"""Cutting a log into the named loads in which it arrived, to feed an incremental table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,14 +7,20 @@ from riskloom.functions.dates import utc_month
 from riskloom.sources.workspace import write_scratch
 
 
-def monthly_loads(log: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    """The name and rows of each UTC month of ``recorded_at``, oldest first.
+def in_monthly_loads(log: DataFrame) -> DataFrame:
+    """Add each row's ``load``: the UTC month in which it was recorded, such as 2026-06."""
+    first_day = utc_month("recorded_at").cast("string")
+    return log.withColumn("load", F.substring_index(first_day, "-", 2))
+
+
+def load_names(rows: DataFrame) -> list[str]:
+    """The loads that the rows belong to, in order."""
+    return sorted(rows.select(F.collect_set("load")).first()[0])
+
 
-    The log is scanned once and set down by month, so a load reads only its own files.
-    """
-    month = utc_month("recorded_at").cast("string")
-    folder = write_scratch(log.withColumn("month", month).hint("rebalance", "month"), ["month"])
-    reader = log.sparkSession.read.schema(log.schema)
-    months = reader.parquet(folder).select(F.collect_set(month)).first()[0]
-    for name in sorted(months):
-        yield name, reader.parquet(f"{folder}/month={name}")
+def split_loads(rows: DataFrame) -> dict[str, DataFrame]:
+    """The rows of each ``load`` in order. They are set down once, so a load reads only its own."""
+    folder = write_scratch(rows.hint("rebalance", "load"), ["load"])
+    names = load_names(rows.sparkSession.read.schema(rows.schema).parquet(folder))
+    reader = rows.sparkSession.read.schema(rows.drop("load").schema)
+    return {name: reader.parquet(f"{folder}/load={name}") for name in names}

@@ -1,4 +1,4 @@
-"""The batch jobs, each run over a folder of Parquet tables.
+"""The batch jobs, each run over a folder of input tables.
 
 A job stores its tables under ``output_dir``. Without one, it takes a new folder in the cluster's
 shared space.
@@ -14,7 +14,7 @@ from riskloom.jobs.action_register import ActionRegister
 from riskloom.jobs.control_totals import ControlTotals
 from riskloom.jobs.dashboard_model import export_dashboard_model
 from riskloom.jobs.incident_log import compact_incident_log
-from riskloom.jobs.loads import monthly_loads
+from riskloom.jobs.loads import in_monthly_loads, split_loads
 from riskloom.jobs.report_refresh import ReportArchive
 from riskloom.jobs.worklist_export import export_worklist
 from riskloom.plans.attention import attention_items
@@ -84,7 +84,7 @@ def action_register_upsert(
     tables = load_tables(spark, data_dir)
     register = ActionRegister(spark, output_dir or new_folder(spark, "action-register"))
     register.initialise(tables.issues_actions)
-    for load, updates in monthly_loads(tables.action_updates):
+    for load, updates in split_loads(in_monthly_loads(tables.action_updates)).items():
         register.merge(load, updates)
     return register.read()
 
@@ -94,8 +94,7 @@ def control_test_summary_incremental(
 ) -> DataFrame:
     """Merge the test log into stored totals per control, one month's arrivals at a time."""
     totals = ControlTotals(spark, output_dir or new_folder(spark, "control-totals"))
-    for load, entries in monthly_loads(load_tables(spark, data_dir).control_tests):
-        totals.merge(load, entries)
+    totals.merge(in_monthly_loads(load_tables(spark, data_dir).control_tests))
     return totals.read()
 
 

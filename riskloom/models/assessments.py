@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import FeatureHasher, HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import FeatureHasher, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -16,8 +16,11 @@ from riskloom.functions.text import is_blank, words
 from riskloom.sources.tables import Tables
 from riskloom.sources.workspace import materialized
 
+# These fix the size of the models, whatever the register holds. Only the most used themes are
+# ever suggested, but every risk gets a suggestion.
 _SCORE_FEATURES = 2**9
 _TITLE_FEATURES = 2**16
+_MOST_THEMES = 100
 
 
 def expected_residual_score(tables: Tables, cut_off: date, margin: int = 4) -> DataFrame:
@@ -72,21 +75,21 @@ def suggest_risk_category(tables: Tables, cut_off: date) -> DataFrame:
         "words", F.array_distinct(words("risk_title"))
     )
     teaches = holds(F.col("identified_date") < F.lit(cut_off)) & ~is_blank("risk_category")
-    examples = titled.where(teaches).select(F.col("risk_category").alias("theme"), "words")
-    scored = titled.where(~teaches)
-    if examples.isEmpty():
-        scored = scored.withColumn("suggested_category", F.lit(None).cast("string"))
-        confidence = F.lit(None).cast("double")
-    else:
-        themes = StringIndexer(inputCol="theme", outputCol="label").fit(examples)
-        names = themes.labels
-        stages = [
-            HashingTF(inputCol="words", outputCol="features", numFeatures=_TITLE_FEATURES),
-            NaiveBayes(modelType="complement"),
-            IndexToString(inputCol="prediction", outputCol="suggested_category", labels=names),
-        ]
-        scored = Pipeline(stages=stages).fit(themes.transform(examples)).transform(scored)
+    examples, scored = titled.where(teaches), titled.where(~teaches)
+    by_use = examples.groupBy("risk_category").count().orderBy(F.desc("count"), "risk_category")
+    themes = [row.risk_category for row in by_use.take(_MOST_THEMES)]
+    suggestion, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
+    if themes:
+        label = F.array_position(F.lit(themes), F.col("risk_category")) - 1
+        labelled = examples.withColumn("label", label).where(F.col("label") >= 0)
+        hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=_TITLE_FEATURES)
+        model = Pipeline(stages=[hasher, NaiveBayes(modelType="complement")]).fit(labelled)
+        scored = model.transform(scored)
+        suggestion = F.get(F.lit(themes), F.col("prediction").cast("int"))
         confidence = F.array_max(vector_to_array(F.col("probability")))
     return scored.select(
-        "risk_id", "risk_category", "suggested_category", confidence.alias("confidence")
+        "risk_id",
+        "risk_category",
+        suggestion.alias("suggested_category"),
+        confidence.alias("confidence"),
     )

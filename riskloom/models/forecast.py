@@ -5,10 +5,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.dates import each_day, utc_date
+from riskloom.functions.dates import days_since, each_day, utc_date
 from riskloom.operators.reshape import add_up
 from riskloom.plans.executive import in_units
 from riskloom.sources.tables import Tables
+from riskloom.sources.workspace import materialized
 
 # Each week weighs this much of the one after it, so half the weight lies in the last two months.
 _WEEKLY_DECAY = 0.92
@@ -21,37 +22,36 @@ def forecast_unit_incidents(tables: Tables, cut_off: date, weeks: int = 4) -> Da
     """Forecast and actual distinct incidents for each unit and day of the weeks from ``cut_off``.
 
     The forecast is the unit's exponentially smoothed weekly volume, spread over the weekdays by
-    its own pattern blended with that of all units. The incidents are reduced to one row per unit
-    and day in a single pass; the windows see only that calendar-sized table.
+    its own pattern blended with that of all units. The incidents are first reduced to one row
+    per unit and day, so the calendar bounds every window.
     """
-    daily = (
+    daily = materialized(
         in_units(tables.incidents.where(F.isnotnull("opened_at")), tables)
         .groupBy("business_unit", utc_date("opened_at").alias("day"))
         .agg(F.count_distinct("incident_id").alias("actual_incidents"))
     )
+    is_past, weekday = F.col("day") < F.lit(cut_off), F.weekday("day")
+    seen = F.when(is_past, F.col("actual_incidents")).otherwise(0)
+    weeks_back = F.when(is_past, F.ceil(days_since("day", cut_off) / 7)).otherwise(1)
+    weeks_on_record, *per_weekday = daily.select(
+        F.max(weeks_back), *(F.sum(F.when(weekday == number, seen)) for number in range(7))
+    ).first()
+
+    in_unit = Window.partitionBy("business_unit")
+    total_weight = sum(_WEEKLY_DECAY**week for week in range(weeks_on_record or 1))
+    weekly_volume = F.sum(seen * F.pow(_WEEKLY_DECAY, weeks_back - 1)).over(in_unit) / total_weight
+
+    common_pattern = [(incidents or 0) + 1 for incidents in per_weekday]
+    prior = F.lit([_PATTERN_PRIOR * part / sum(common_pattern) for part in common_pattern])
+    on_weekday = F.sum(seen).over(Window.partitionBy("business_unit", weekday)) + prior[weekday]
+    weekday_share = on_weekday / (F.sum(seen).over(in_unit) + _PATTERN_PRIOR)
+
     last_day = cut_off + timedelta(weeks=weeks, days=-1)
     units = tables.applications.select("business_unit").dropna().distinct()
     horizon = units.withColumn("day", each_day(cut_off, last_day))
-
-    is_past = F.col("day") < F.lit(cut_off)
-    seen = F.when(is_past, F.col("actual_incidents")).otherwise(0)
-    weeks_back = F.when(is_past, F.ceil(F.datediff(F.lit(cut_off), "day") / 7)).otherwise(1)
-    weekday = F.weekday("day")
-    everywhere, in_unit = Window.partitionBy(), Window.partitionBy("business_unit")
-
-    weight = (1 - _WEEKLY_DECAY) * F.pow(_WEEKLY_DECAY, weeks_back - 1)
-    weight_on_record = 1 - F.pow(_WEEKLY_DECAY, F.max(weeks_back).over(everywhere))
-    weekly_volume = F.sum(seen * weight).over(in_unit) / weight_on_record
-    common_share = (F.sum(seen).over(Window.partitionBy(weekday)) + 1) / (
-        F.sum(seen).over(everywhere) + 7
-    )
-    share = (
-        F.sum(seen).over(Window.partitionBy("business_unit", weekday))
-        + _PATTERN_PRIOR * common_share
-    ) / (F.sum(seen).over(in_unit) + _PATTERN_PRIOR)
     return (
         add_up(["business_unit", "day"], daily, horizon)
-        .withColumn("forecast_incidents", weekly_volume * share)
+        .withColumn("forecast_incidents", weekly_volume * weekday_share)
         .where(F.col("day").between(cut_off, last_day))
         .select("business_unit", "day", "forecast_incidents", "actual_incidents")
     )

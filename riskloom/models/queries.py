@@ -1,4 +1,4 @@
-"""The models, each run over a folder of Parquet tables. They learn from before ``cut_off``."""
+"""The models, each run over a folder of input tables. They learn from before ``cut_off``."""
 
 from datetime import date
 

@@ -11,17 +11,31 @@ def lookup(
 ) -> DataFrame:
     """Equi-join ``rows``, where any key may be hot, to a ``table`` with few rows per key.
 
-    Adaptive execution splits a hot partition between tasks only if the join has both of its
-    shuffles to itself. It gives up when a neighbouring aggregation or window shares one, which
-    an ordinary join on the same key invites. Null-safe equality partitions by a key of its own,
-    so the split is always allowed. Null keys are taken out of ``table`` and so still match
-    nothing, and Spark remains free to broadcast a side that it finds small enough.
+    The result is that of a plain join, and Spark still broadcasts a side that it finds small
+    enough. The join key is led by a hash of itself, which helps twice when both sides are large:
+
+    * Adaptive execution splits a hot partition between tasks only if the join has both of its
+      shuffles to itself. No neighbouring aggregation or window can share these.
+    * Spark sorts on the first eight bytes of a key, which ids like TEST00000123 have in common.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if _types(rows, keys) != _types(table, keys):
+        raise TypeError(f"{keys} must have the same types on both sides, or they hash differently")
     aliases = {key: f"_lookup_{key}" for key in keys}
-    keyed = table.dropna(subset=keys).withColumnsRenamed(aliases)
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(keyed, same_key, how).drop(*aliases.values())
+    same_hash = F.xxhash64(*aliases) == F.xxhash64(*aliases.values())
+    same_key = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
+    joined = rows.join(table.withColumnsRenamed(aliases), [same_hash, *same_key], how)
+    return joined.drop(*aliases.values())
+
+
+def _types(rows: DataFrame, columns: Sequence[str]) -> list[str]:
+    return [rows.schema[column].dataType.simpleString() for column in columns]
+
+
+def with_known(rows: DataFrame, register: DataFrame, key: str, *columns: str) -> DataFrame:
+    """Add whether each row's key is ``known`` in the register, and the given columns from there."""
+    entries = register.select(key, *columns, F.lit(True).alias("known"))
+    return lookup(rows, entries, key).withColumn("known", F.isnotnull("known"))
 
 
 def referenced_by(table: DataFrame, top: DataFrame, key: str) -> DataFrame:

@@ -5,11 +5,13 @@ label a handful of records.
 """
 
 from datetime import date
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom import policy
+from riskloom.concurrency import run_together
 from riskloom.functions import rules
 from riskloom.operators.joins import referenced_by
 from riskloom.operators.ranking import (
@@ -80,12 +82,13 @@ def top_attention_items(tables: Tables, as_of: date, count: int = 50) -> DataFra
     weak = judged_controls(tables).where(F.col("control_effectiveness") != policy.EFFECTIVE)
     weakest_first = [(F.col("failed_tests") + F.col("partial_tests")).desc(), "control_id"]
     overdue = overdue_actions(tables.issues_actions, as_of)
-    oldest = top_rows(overdue, highest_first("days_overdue", "action_id"), count)
-    contenders = worklist(
-        top_risks(high, as_of, count),
-        _top_controls(weak, tables, weakest_first, count),
-        attribute_actions(oldest, tables),
-    )
+    oldest_first = highest_first("days_overdue", "action_id")
+    searches = [
+        lambda: top_risks(high, as_of, count),
+        lambda: _top_controls(weak, tables, weakest_first, count),
+        lambda: attribute_actions(top_rows(overdue, oldest_first, count), tables),
+    ]
+    contenders = worklist(*run_together(overdue.sparkSession, call, searches))
     tie_breakers = ("item_type", "item_id", "business_unit", "application_name")
     order = [F.desc("priority_score"), *map(F.asc_nulls_last, tie_breakers)]
     return number_short_list(contenders.orderBy(*order).limit(count), order)

@@ -45,22 +45,23 @@ def control_units(tables: Tables) -> DataFrame:
     return with_application(guarded, tables, "business_unit").select("control_id", "business_unit")
 
 
-def cited_rows(log: DataFrame, id_column: str, actions: DataFrame, source: str) -> DataFrame:
-    """The rows of a log that some action of the given source links to."""
+def cited_rows(table: DataFrame, id_column: str, actions: DataFrame, source: str) -> DataFrame:
+    """The rows of a table that some action of the given source links to."""
     cited = actions.where(has_source(source)).select(F.col("linked_record_id").alias(id_column))
-    return lookup(log, cited.distinct(), id_column, "semi")
+    return lookup(table, cited.distinct(), id_column, "semi")
 
 
 def linked_records(actions: DataFrame, tables: Tables) -> DataFrame:
-    """The link and ``application_id`` of every risk, test and incident row the actions may reach.
+    """The link and ``application_id`` of every risk, test and incident row that the actions cite.
 
-    The two logs are first cut down to the rows that an action cites, so that the rest of the
-    largest tables never travels along the chain of joins.
+    Each table is first cut down to the rows that an action cites, so that the rest of it never
+    travels along the chain of joins.
     """
+    risks = cited_rows(tables.risks, "risk_id", actions, policy.RISK_SOURCE)
     tests = cited_rows(tables.control_tests, "test_id", actions, policy.TEST_SOURCE)
     incidents = cited_rows(tables.incidents, "incident_id", actions, policy.INCIDENT_SOURCE)
     paths = [
-        (policy.RISK_SOURCE, "risk_id", tables.risks),
+        (policy.RISK_SOURCE, "risk_id", risks),
         (policy.TEST_SOURCE, "test_id", with_control_application(tests, tables)),
         (policy.INCIDENT_SOURCE, "incident_id", incidents),
     ]

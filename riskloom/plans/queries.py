@@ -1,4 +1,4 @@
-"""The standard reports and league tables, each run over a folder of Parquet tables."""
+"""The standard reports and league tables, each run over a folder of input tables."""
 
 from datetime import date
 

@@ -104,21 +104,21 @@ def register_column_profile(tables: Tables) -> DataFrame:
     every_column = tables.risks.sparkSession.range(0, len(names), 1, 1).toDF("column_no")
 
     value, rows = F.col("value"), F.col("rows")
+    per_column = add_up(["column_no", "value"], every_column, *cells).groupBy("column_no")
+    counts = per_column.agg(
+        F.sum(rows).alias("row_count"),
+        _rows_where(value.isNull()).alias("null_count"),
+        _rows_where(F.trim(value) == "").alias("blank_count"),
+        F.count(value).alias("distinct_values"),
+        F.count_distinct(F.lower(F.trim(value))).alias("distinct_folded"),
+        F.max(F.char_length(value)).alias("max_length"),
+    )
+    # Kept apart from the distinct count, which it would force to sort every value.
     top = F.min(F.when(value.isNotNull(), F.struct((-rows).alias("rarity"), value)))
-    profile = (
-        add_up(["column_no", "value"], every_column, *cells)
-        .groupBy("column_no")
-        .agg(
-            F.sum(rows).alias("row_count"),
-            _rows_where(value.isNull()).alias("null_count"),
-            _rows_where(F.trim(value) == "").alias("blank_count"),
-            F.count(value).alias("distinct_values"),
-            F.count_distinct(F.lower(F.trim(value))).alias("distinct_folded"),
-            F.max(F.char_length(value)).alias("max_length"),
-            top["value"].alias("top_value"),
-            F.coalesce(-top["rarity"], F.lit(0)).alias("top_count"),
-        )
+    commonest = per_column.agg(
+        top["value"].alias("top_value"), F.coalesce(-top["rarity"], F.lit(0)).alias("top_count")
     )
+    profile = counts.join(commonest, "column_no")
     table_names, column_names = (F.lit(list(labels)) for labels in zip(*names))
     return profile.select(
         table_names[F.col("column_no")].alias("table_name"),

@@ -1,4 +1,4 @@
-"""The data audits, each run over a folder of Parquet tables."""
+"""The data audits, each run over a folder of input tables."""
 
 from datetime import date
 

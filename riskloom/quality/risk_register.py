@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from riskloom import policy
 from riskloom.functions.scoring import holds
 from riskloom.functions.text import WORD_PATTERN, words
+from riskloom.operators.joins import with_known
 from riskloom.operators.reshape import stack
 from riskloom.operators.similarity import match_earlier_sets
-from riskloom.plans.links import with_application
 from riskloom.sources.stored import replace_tables
 from riskloom.sources.tables import Tables
 
@@ -23,7 +23,7 @@ def with_faults(tables: Tables, as_of: date) -> DataFrame:
 
     identified = F.col("identified_date")
     faults = {
-        "unknown_application": F.isnull("known"),
+        "unknown_application": ~F.col("known"),
         "bad_scale": ~both_within(policy.SCALE_RANGE, "inherent_likelihood", "inherent_impact"),
         "bad_score": ~both_within(policy.SCORE_RANGE, "inherent_score", "residual_score"),
         "residual_above_inherent": F.col("residual_score") > F.col("inherent_score"),
@@ -32,8 +32,7 @@ def with_faults(tables: Tables, as_of: date) -> DataFrame:
         "target_before_identified": F.col("target_treatment_date") < identified,
     }
     found = F.array_compact(F.array(*(F.when(broken, fault) for fault, broken in faults.items())))
-    registered = tables.replace(applications=tables.applications.withColumn("known", F.lit(True)))
-    risks = with_application(tables.risks, registered, "known")
+    risks = with_known(tables.risks, tables.applications, "application_id")
     return risks.select(*tables.risks.columns, found.alias("faults"))
 
 

@@ -1,18 +1,21 @@
-"""Judging and typing raw CSV lines that were landed one per row, with file name and line number.
+"""Landing raw CSV lines one per row with their file and number, then judging and typing them.
 
 Spark's CSV reader forgives stray quotes, padded numbers and short dates, and cannot say why it
 rejects a line. Accounting for every line needs the strict reading given here.
 """
 
+from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from riskloom.functions.scoring import holds, translate
 from riskloom.operators.joins import lookup
+from riskloom.operators.reshape import stack
+from riskloom.operators.sequences import scan_in_order
 from riskloom.sources.schemas import DATE, FLAG, INT, SCHEMAS, SOURCE_TABLES, TEXT, TIME
 from riskloom.sources.workspace import materialized
 
@@ -36,6 +39,38 @@ _FORMATS = {
 }
 
 
+def land_csv_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """The numbered lines of the files at each table's path, in the schema of ``export_lines``.
+
+    ``line_id`` follows the files' modification times. A large file is read in many splits, each
+    of which counts its own lines; only those counts are put in order, never the lines.
+    """
+    splits = [
+        F.col("_metadata.file_modification_time").alias("received"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+    ]
+    reader = spark.read.option("lineSep", "\n")
+    texts = stack(
+        reader.text(path).select(F.lit(name).alias("table_name"), *splits, "value")
+        for name, path in paths.items()
+    )
+    lines = materialized(texts.withColumn("serial", F.monotonically_increasing_id()))
+    order = ["received", *FILE, "split"]
+    sizes = lines.groupBy(*order).agg(F.count("*").alias("size"), F.max("serial").alias("last"))
+    in_file = Window.partitionBy(*FILE).orderBy("split")
+    sizes = sizes.withColumn("last_line_no", F.sum("size").over(in_file))
+    ends = scan_in_order(sizes, keys=[], order=order, totals={"last_line_id": "size"})
+    from_end = F.col("last") - F.col("serial")
+    return lookup(lines, materialized(ends), order).select(
+        (F.col("last_line_id") - from_end).alias("line_id"),
+        "file_name",
+        "table_name",
+        (F.col("last_line_no") - from_end).cast("int").alias("line_no"),
+        F.col("value").alias("line_text"),
+    )
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``outcome``: loaded, skipped (a header or empty line) or its first fault.
 

@@ -92,7 +92,9 @@ class SnapshotTable(StoredTable):
         return writes[-1]
 
     def read(self, batch: str | None = None) -> DataFrame:
-        """The rows of the latest finished write, or of the latest one of the named batch."""
+        """The rows of the ``current`` write. A table with a declared schema starts out empty."""
+        if self.schema is not None and batch is None:
+            return self._scan(self.writes()[-1:], self.schema)
         return self._scan([self.current(batch)], self.schema)
 
 
@@ -118,9 +120,9 @@ class AppendTable(StoredTable):
             stored = [self._save(writer, _next_number(writes), batch)]
         return self._scan(stored, self.schema)
 
-    def read(self) -> DataFrame:
-        """The rows of all finished batches."""
-        return self._scan(self.writes(), self.schema)
+    def read(self, writes: Sequence[Write] | None = None) -> DataFrame:
+        """The rows of all finished writes, or of the given ones."""
+        return self._scan(self.writes() if writes is None else writes, self.schema)
 
 
 class KeyedTable(StoredTable):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.sources.csv_files import read_register_csv
 from riskloom.sources.schemas import SCHEMAS, SOURCE_TABLES
+from riskloom.sources.workspace import exists
 
 
 class SchemaError(ValueError):
@@ -53,8 +54,22 @@ def table_path(data_dir: str, table: str, file_format: str = "parquet") -> str:
 
 
 def load_tables(spark: SparkSession, data_dir: str) -> Tables:
-    """The Parquet tables of a data folder, with their declared schemas."""
-    return Tables(lambda name: spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)))
+    """The tables of a data folder with their declared schemas.
+
+    A table is read from ``<name>.parquet`` or, if there is only that, from ``<name>.csv``.
+    """
+
+    def open_table(name: str) -> DataFrame:
+        if _is_csv_only(spark, data_dir, name):
+            return read_register_csv(spark, table_path(data_dir, name, "csv"), name)
+        return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+    return Tables(open_table)
+
+
+def _is_csv_only(spark: SparkSession, data_dir: str, name: str) -> bool:
+    extract, table = table_path(data_dir, name, "csv"), table_path(data_dir, name)
+    return exists(spark, extract) and not exists(spark, table)
 
 
 def load_checked_tables(
@@ -62,10 +77,11 @@ def load_checked_tables(
 ) -> Tables:
     """Like ``load_tables``, but fail at once if a named table lacks a column or mistypes one.
 
-    A declared schema alone would fill a missing column with nulls and report zeros.
+    A declared schema alone would fill a missing Parquet column with nulls and report zeros.
+    CSV files need no such check, as reading them fails on a wrong header.
     """
     faults = []
-    for name in names:
+    for name in (name for name in names if not _is_csv_only(spark, data_dir, name)):
         stored = dict(spark.read.parquet(table_path(data_dir, name)).dtypes)
         for field in SCHEMAS[name]:
             declared, found = field.dataType.simpleString(), stored.get(field.name, "missing")
@@ -76,11 +92,6 @@ def load_checked_tables(
     return load_tables(spark, data_dir)
 
 
-def load_csv_tables(spark: SparkSession, data_dir: str) -> Tables:
-    """The tables of a folder that holds ``risks.csv``, ``controls.csv`` and so on."""
-    return Tables(lambda name: read_register_csv(spark, table_path(data_dir, name, "csv"), name))
-
-
 def load_catalog_tables(spark: SparkSession, database: str | None = None) -> Tables:
     """Tables or views of the session's catalog, cast to the declared types.
 

@@ -72,6 +72,12 @@ def materialized(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at the location."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
 def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
     """Sorted names of the folders directly under ``parent`` that contain the named file."""
     file_system, pattern = _locate(spark, f"{parent}/*/{file_name}")
@@ -81,5 +87,5 @@ def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[st
 
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path for a location, which PySpark does not expose itself."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -8,8 +8,8 @@ from riskloom import policy
 from riskloom.functions.dates import utc_date
 from riskloom.functions.rules import has_result
 from riskloom.functions.scoring import holds
+from riskloom.operators.joins import with_known
 from riskloom.plans.controls import TEST_COUNTS, result_counts, with_verdict
-from riskloom.plans.links import with_control
 from riskloom.sources.schemas import CONTROL_TESTS, INT, TEXT
 from riskloom.sources.stored import AppendTable, KeyedTable
 from riskloom.sources.tables import Tables
@@ -30,13 +30,12 @@ def screen_tests(entries: DataFrame, tables: Tables) -> DataFrame:
     """Add each test entry's ``outcome``, accepted or its first fault, and its ``days_late``."""
     days_late = F.datediff(utc_date("recorded_at"), "test_date")
     outcome = (
-        F.when(F.isnull("known"), "unknown_control")
+        F.when(~F.col("known"), "unknown_control")
         .when(~holds(has_result(policy.PASS, policy.FAIL, policy.PARTIAL)), "bad_result")
         .when(~holds(days_late >= 0), "bad_date")
         .otherwise(_ACCEPTED)
     )
-    registered = tables.replace(controls=tables.controls.withColumn("known", F.lit(True)))
-    return with_control(entries, registered, "known").select(
+    return with_known(entries, tables.controls, "control_id").select(
         *entries.columns, outcome.alias("outcome"), days_late.alias("days_late")
     )
 

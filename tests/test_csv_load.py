@@ -1,12 +1,13 @@
 """The CSV jobs against a character-by-character reading of the same lines."""
 
+import os
 from collections import Counter
 
 import pytest
 
 from riskloom.cross_checks import cross_check_sql
 from riskloom.jobs import queries
-from riskloom.sources.csv_lines import FAULTS
+from riskloom.sources.csv_lines import FAULTS, land_csv_files
 from riskloom.sources.schemas import REGISTERS, SCHEMAS, SOURCE_TABLES, id_column
 from riskloom.sources.stored import SnapshotTable
 from tests.brute_force import read_export_lines
@@ -16,6 +17,7 @@ from tests.support import (
     by_key,
     read_table,
     rows_of,
+    session_settings,
     stopping_at_write,
     write_tables,
 )
@@ -105,3 +107,19 @@ def test_each_line_counts_under_its_first_fault(spark, tmp_path):
     quarantine = SnapshotTable(spark, f"{tmp_path}/out/quarantine").read()
     rejected = {text: fault for text, fault in faults.items() if fault}
     assert by_key(quarantine, "line_text", "fault") == rejected
+
+
+def test_landing_numbers_lines_across_splits_in_order_of_receipt(spark, tmp_path, cluster_plans):
+    files = [("risks", "z.csv", 900), ("controls", "m.csv", 1), ("risks", "a.csv", 400)]
+    expected = []
+    for received, (table, name, length) in enumerate(files, start=1):
+        texts = [f"{name},é{number}\r" if number % 50 else "" for number in range(1, length + 1)]
+        file = tmp_path / table / name
+        file.parent.mkdir(exist_ok=True)
+        file.write_bytes("".join(f"{text}\n" for text in texts).encode())
+        os.utime(file, (received, received))
+        expected += [(f"file:{file}", table, *line) for line in enumerate(texts, start=1)]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        lines = land_csv_files(spark, {table: f"{tmp_path}/{table}" for table, _, _ in files})
+    assert lines.schema.simpleString() == SCHEMAS["export_lines"].simpleString()
+    assert by_key(lines, *lines.columns) == dict(enumerate(expected, start=1))

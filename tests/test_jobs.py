@@ -12,7 +12,7 @@ from riskloom.cross_checks import cross_check_sql
 from riskloom.jobs import queries
 from riskloom.jobs.action_register import ActionRegister
 from riskloom.jobs.control_totals import ControlTotals
-from riskloom.jobs.loads import monthly_loads
+from riskloom.jobs.loads import in_monthly_loads, load_names, split_loads
 from riskloom.jobs.report_refresh import ReportArchive
 from riskloom.plans.views import VIEW_NAMES
 from riskloom.quality.queries import risk_register_validation
@@ -25,6 +25,7 @@ from tests.support import (
     rows_of,
     run_sql,
     stopping_at_write,
+    write_tables,
 )
 
 APRIL, JUNE = date(2026, 4, 1), date(2026, 6, 1)
@@ -124,21 +125,35 @@ def test_action_register_takes_batches_in_any_order_and_twice(spark, tmp_path, m
     tables = load_tables(spark, messy_dir)
     register = ActionRegister(spark, str(tmp_path))
     register.initialise(tables.issues_actions)
-    loads = list(monthly_loads(tables.action_updates))
+    loads = list(split_loads(in_monthly_loads(tables.action_updates)).items())
     for name, updates in [*reversed(loads), loads[1], ("resent", loads[0][1])]:
         register.merge(name, updates)
     assert_matches_sql(register.read(), cross_check_sql("action_register_upsert"), messy_dir)
 
 
-def test_control_totals_take_batches_in_any_order_and_twice(spark, tmp_path, messy_dir):
+@pytest.mark.parametrize("direction", [1, -1])
+def test_control_totals_take_batches_in_any_order_and_twice(spark, tmp_path, messy_dir, direction):
     totals = ControlTotals(spark, str(tmp_path))
-    loads = list(monthly_loads(load_tables(spark, messy_dir).control_tests))
-    for name, entries in [*reversed(loads), loads[1], ("resent", loads[0][1])]:
-        totals.merge(name, entries)
+    entries = in_monthly_loads(load_tables(spark, messy_dir).control_tests)
+    loads = load_names(entries)[::direction]
+    for load in [*loads, loads[1]]:
+        totals.merge(entries.where(F.col("load") == load))
+    totals.merge(entries.withColumn("load", F.lit("resent")))
     sql = cross_check_sql("control_test_summary_incremental")
     assert_matches_sql(totals.read(), sql, messy_dir)
 
 
+def test_control_totals_are_right_after_each_load_of_a_backfill(spark, tmp_path, messy, messy_dir):
+    queries.control_test_summary_incremental(spark, messy_dir, f"{tmp_path}/out")
+    totals = SnapshotTable(spark, f"{tmp_path}/out/totals")
+    sql = cross_check_sql("control_test_summary_incremental")
+    entries = [(f"{row['recorded_at']:%Y-%m}", row) for row in messy["control_tests"]]
+    for load in dict(entries):
+        arrived = [row for month, row in entries if month <= load]
+        data_dir = write_tables(tmp_path / load, control_tests=arrived)
+        assert_matches_sql(totals.read(load), sql, data_dir)
+
+
 @pytest.mark.parametrize(
     "name, store, write",
     [

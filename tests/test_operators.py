@@ -41,6 +41,11 @@ def test_lookup_matches_no_null_key(spark):
     assert set(by_key(lookup(rows, table, "key", "anti"), "id")) == {2, 4}
 
 
+def test_lookup_refuses_keys_that_would_hash_differently(spark):
+    with pytest.raises(TypeError, match="same types"):
+        lookup(frame_of(spark, "key int", (1,)), frame_of(spark, "key bigint", (1,)), "key")
+
+
 def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 997).alias("key")
     rows = spark.range(0, 30_000, 1, 16).select(key, F.xxhash64("id").alias("payload"))

@@ -16,7 +16,6 @@ from riskloom.sources.tables import (
     SchemaError,
     load_catalog_tables,
     load_checked_tables,
-    load_csv_tables,
     load_tables,
 )
 from tests.messy_data import csv_line
@@ -36,7 +35,7 @@ def test_csv_extracts_read_back_typed(spark, tmp_path, messy, table):
     rows = [{name: as_csv_holds_it(value) for name, value in row.items()} for row in messy[table]]
     lines = [csv_line(SCHEMAS[table].names), *(csv_line(row.values()) for row in rows)]
     (tmp_path / f"{table}.csv").write_bytes("".join(f"{line}\r\n" for line in lines).encode())
-    assert_same_rows(rows_of(load_csv_tables(spark, str(tmp_path))[table]), rows)
+    assert_same_rows(rows_of(load_tables(spark, str(tmp_path))[table]), rows)
 
 
 @pytest.mark.parametrize("multi_line", [True, False])
