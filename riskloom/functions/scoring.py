@@ -20,7 +20,7 @@ def band(value: Column, labels: Mapping[int, str | int], otherwise: str | int) -
     return banded.otherwise(otherwise)
 
 
-def translate(value: Column, table: Mapping[str, str | int]) -> Column:
+def translate(value: Column, table: Mapping[str, object]) -> Column:
     """The entry of a small constant table for the value, or null if it has none."""
     entries = F.create_map(*(F.lit(item) for entry in table.items() for item in entry))
     return F.try_element_at(entries, value)

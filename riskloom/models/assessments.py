@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from riskloom import policy
 from riskloom.functions.scoring import holds
 from riskloom.functions.text import is_blank, words
+from riskloom.models.examples import weighted_rows
 from riskloom.sources.tables import Tables
-from riskloom.sources.workspace import materialized
 
 # These fix the size of the models, whatever the register holds. Only the most used themes are
 # ever suggested, but every risk gets a suggestion.
@@ -43,18 +43,17 @@ def expected_residual_score(tables: Tables, cut_off: date, margin: int = 4) -> D
     )
     risks = tables.risks.withColumn("log_inherent", F.log(starting_point))
     is_past = F.col("identified_date") < F.lit(cut_off)
-    peer_groups = materialized(
-        risks.where(is_past & residual.between(lowest, highest))
-        .groupBy(*hasher.getInputCols())
-        .agg(F.avg(F.log(residual) - F.col("log_inherent")).alias("label"), F.count("*").alias("n"))
-    )
+    log_share = (F.log(residual) - F.col("log_inherent")).alias("label")
+    assessed = risks.where(is_past & residual.between(lowest, highest))
+    examples = weighted_rows(assessed.select(*hasher.getInputCols(), log_share))
+    least, greatest = examples.select(F.min("label"), F.max("label")).first()
     scored = risks.where(~is_past)
-    if peer_groups.select("label").distinct().limit(2).count() == 2:
-        learner = LinearRegression(weightCol="n", regParam=1e-3, standardization=False)
-        scored = Pipeline(stages=[hasher, learner]).fit(peer_groups).transform(scored)
+    if least == greatest:
+        scored = scored.withColumn("prediction", F.lit(least or 0.0))
     else:
-        scored = scored.withColumn("prediction", peer_groups.select(F.avg("label")).scalar())
-    unbounded = F.exp(F.col("log_inherent") + F.coalesce("prediction", F.lit(0)))
+        learner = LinearRegression(weightCol="count", regParam=1e-3, standardization=False)
+        scored = Pipeline(stages=[hasher, learner]).fit(examples).transform(scored)
+    unbounded = F.exp(F.col("log_inherent") + F.col("prediction"))
     expected = F.least(F.greatest(unbounded, F.lit(lowest)), F.lit(highest))
     return scored.withColumn("expected_score", expected).select(
         "risk_id",
@@ -71,9 +70,9 @@ def suggest_risk_category(tables: Tables, cut_off: date) -> DataFrame:
     Bayes (Rennie et al., 2003), which does not favour the large themes. A word counts once per
     title, so that pasted notes cannot drown out the title itself.
     """
-    titled = tables.risks.where(~is_blank("risk_title")).withColumn(
-        "words", F.array_distinct(words("risk_title"))
-    )
+    # Passing through upper case also equates spellings such as "Größe" and "GRÖSSE".
+    caseless = F.array_distinct(words(F.upper(F.lower("risk_title"))))
+    titled = tables.risks.where(~is_blank("risk_title")).withColumn("words", caseless)
     teaches = holds(F.col("identified_date") < F.lit(cut_off)) & ~is_blank("risk_category")
     examples, scored = titled.where(teaches), titled.where(~teaches)
     by_use = examples.groupBy("risk_category").count().orderBy(F.desc("count"), "risk_category")

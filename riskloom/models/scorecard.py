@@ -8,7 +8,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.sources.workspace import materialized
+from riskloom.models.examples import weighted_rows
+from riskloom.operators.reshape import sums
 
 # Hashing fixes the model's size whatever labels turn up, and copes with ones never seen before.
 _HASHED_FEATURES = 2**13
@@ -23,23 +24,15 @@ def doubling_band(amount: Column) -> Column:
 
 
 class Scorecard:
-    """The probability of a boolean ``label``, learned from columns that each have few values.
-
-    Examples that agree in every column are merged into one weighted row first. The optimiser's
-    passes then cost the number of distinct combinations, not the number of records.
-    """
+    """The probability of a boolean ``label``, learned from columns that each have few values."""
 
     def __init__(self, examples: DataFrame, features: Sequence[str], label: str) -> None:
         self._bands = {
             f"_{name}_band": F.coalesce(F.col(name).cast("string"), F.lit("")) for name in features
         }
-        cells = materialized(
-            examples.groupBy(*features, F.col(label).cast("double").alias("label")).count()
-        )
-        total, positives = cells.select(
-            F.sum("count"), F.sum(F.col("count") * F.col("label").cast("long"))
-        ).first()
-        total, positives = total or 0, positives or 0
+        cells = weighted_rows(examples.select(*features, F.col(label).cast("long").alias("label")))
+        outcomes = cells.withColumn("positives", F.col("count") * F.col("label"))
+        total, positives = outcomes.select(*sums("count", "positives")).first()
         self._base_rate = (positives + 1) / (total + 2)
         self._model = None
         if 0 < positives < total:

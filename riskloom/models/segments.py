@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.concurrency import run_together
 from riskloom.functions import rules
+from riskloom.models.examples import weighted_rows
 from riskloom.operators.reshape import add_up
 from riskloom.plans.measures import control_rollup
 from riskloom.sources.tables import Tables
@@ -42,7 +43,7 @@ def application_risk_segments(tables: Tables, segments: int = 5) -> DataFrame:
     """
     applications = materialized(application_counts(tables))
     profile = _profile(applications)
-    points = materialized(applications.groupBy(*_COUNTS).count()).withColumn("features", profile)
+    points = weighted_rows(applications.select(*_COUNTS)).withColumn("features", profile)
     if points.count() < 2:
         return applications.withColumn("segment", F.lit(1))
 

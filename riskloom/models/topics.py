@@ -29,6 +29,9 @@ _COHESION = 0.5
 # A phrase is a mere fragment if a longer one holds this share of its titles.
 _FRAGMENT_SHARE = 0.8
 
+# A topic belongs to one theme, and so is no news, if that theme holds this share of its risks.
+_ONE_THEME_SHARE = 2 / 3
+
 # Standard errors by which a topic's share must move to count as a trend.
 _TREND_Z = 2.5
 
@@ -55,23 +58,25 @@ def emerging_risk_topics(
         dated * (all_recent + all_earlier - dated),
         F.lit(float((all_recent + all_earlier) * all_recent * all_earlier)),
     )
+    leading_share = F.col("leader.risks") / F.col("risks")
     trend = F.when(z_score >= _TREND_Z, "Growing").when(z_score <= -_TREND_Z, "Fading")
     return (
         _whole_phrases(_cohesive(frequent))
-        .where(F.col("themes") >= 2)
+        .where((F.col("themes") >= 2) & (leading_share < _ONE_THEME_SHARE))
         .withColumn("z_score", F.try_divide(recent_share - earlier_share, F.sqrt(variance)))
         .select(
             "topic",
             F.col("risks").alias("risk_count"),
             F.col("themes").alias("theme_count"),
             F.col("leader.risk_category").alias("leading_theme"),
-            (F.col("leader.risks") / F.col("risks")).alias("leading_theme_share"),
+            leading_share.alias("leading_theme_share"),
             recent.alias("recent_risks"),
             earlier.alias("earlier_risks"),
             F.try_divide(recent_share, earlier_share).alias("growth"),
             z_score,
             trend.otherwise("Steady").alias("trend"),
         )
+        .orderBy(F.desc("z_score"), "topic")
     )
 
 

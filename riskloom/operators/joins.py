@@ -38,7 +38,7 @@ def with_known(rows: DataFrame, register: DataFrame, key: str, *columns: str) ->
     return lookup(rows, entries, key).withColumn("known", F.isnotnull("known"))
 
 
-def referenced_by(table: DataFrame, top: DataFrame, key: str) -> DataFrame:
+def narrowed_to(table: DataFrame, top: DataFrame, key: str) -> DataFrame:
     """The rows of ``table`` whose key occurs in ``top``, found without shuffling the table.
 
     ``top`` is broadcast, so its size must be fixed by a limit.

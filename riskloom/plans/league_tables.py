@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riskloom import policy
 from riskloom.concurrency import run_together
 from riskloom.functions import rules
-from riskloom.operators.joins import referenced_by
+from riskloom.operators.joins import narrowed_to
 from riskloom.operators.ranking import (
     Order,
     highest_first,
@@ -113,11 +113,11 @@ def top_attention_per_unit(tables: Tables, as_of: date, count: int = 5) -> DataF
 
 def _top_controls(judged: DataFrame, tables: Tables, order: Order, count: int) -> DataFrame:
     top = top_rows(judged, order, count)
-    risks = referenced_by(tables.risks, top, "risk_id")
+    risks = narrowed_to(tables.risks, top, "risk_id")
     return with_risk_context(top, _narrowed_to_risks(tables, risks))
 
 
 def _narrowed_to_risks(tables: Tables, top: DataFrame) -> Tables:
     """The tables with only the risks of a top-k list, and only the applications of those."""
-    applications = referenced_by(tables.applications, top, "application_id")
+    applications = narrowed_to(tables.applications, top, "application_id")
     return tables.replace(risks=top, applications=applications)

@@ -77,11 +77,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     Loaded lines give up their text for their ``fields``; the others keep the text as received.
     """
     text = F.regexp_replace("line_text", r"\r\z", "")
-    headers = {name: ",".join(SCHEMAS[name].names) for name in SOURCE_TABLES}
-    widths = {name: len(SCHEMAS[name]) for name in SOURCE_TABLES}
     table, is_first = F.col("table_name"), F.col("line_no") == 1
+    columns = translate(table, {name: SCHEMAS[name].names for name in SOURCE_TABLES})
     sound_files = materialized(
-        lines.where(is_first & (text == translate(table, headers)))
+        lines.where(is_first & (_split(text) == columns))
         .select(*FILE, F.lit(True).alias("has_header"))
         .distinct()
     )
@@ -91,7 +90,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     outcome = (
         F.when(is_first | F.col("line_text").isin("", "\r"), SKIPPED)
         .when(F.isnull("has_header"), bad_header)
-        .when(~holds(F.array_size("fields") == translate(table, widths)), bad_shape)
+        .when(~holds(F.array_size("fields") == F.array_size(columns)), bad_shape)
         .when(F.isnull(F.get("fields", 0)), missing_id)
         .when(unreadable, bad_value)
         .otherwise(LOADED)

@@ -1,13 +1,16 @@
 -- Distinct incident entries per unit in 24-hour periods that start every 6 hours.
 WITH placed AS (
-    SELECT *, floor(epoch(opened_at) / 21600) - unnest([0, 1, 2, 3]) AS period
+    SELECT
+        *,
+        time_bucket(INTERVAL 6 HOURS, timezone('UTC', opened_at)) - to_hours(unnest([0, 6, 12, 18]))
+            AS period
     FROM (SELECT DISTINCT * FROM incidents WHERE opened_at IS NOT NULL)
     LEFT JOIN applications USING (application_id)
 )
 SELECT
     business_unit,
-    to_timestamp(21600 * period) AS window_start,
-    to_timestamp(21600 * (period + 4)) AS window_end,
+    timezone('UTC', period) AS window_start,
+    timezone('UTC', period + INTERVAL 24 HOURS) AS window_end,
     count(*) AS entries,
     count(*) FILTER (severity IN ('High', 'Major', 'Critical')) AS high_severity,
     count(*) FILTER (sla_breached) AS sla_breaches

@@ -33,7 +33,7 @@ def apply_updates(rows, updates, key):
 def read_export_lines(lines):
     """Each data line with its outcome and, if it is loaded, its typed record."""
     headers = {
-        (line["table_name"], line["file_name"]): line["line_text"].removesuffix("\r")
+        (line["table_name"], line["file_name"]): _split_fields(line["line_text"].removesuffix("\r"))
         for line in lines
         if line["line_no"] == 1
     }
@@ -42,7 +42,7 @@ def read_export_lines(lines):
         if line["line_no"] == 1 or not text:
             continue
         header = headers.get((table, line["file_name"]))
-        if table not in SOURCE_TABLES or header != ",".join(SCHEMAS[table].names):
+        if table not in SOURCE_TABLES or header != SCHEMAS[table].names:
             yield line, "bad_header", None
         else:
             yield line, *_read_record(text, SCHEMAS[table])

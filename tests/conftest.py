@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 
 from riskloom import build_session
-from tests.messy_data import messy_rows
-from tests.support import session_settings, write_tables
+from tests.messy_data import extreme_rows, messy_rows
+from tests.support import CLUSTER_PLANS, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +15,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -40,6 +41,11 @@ def messy_dir(messy, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("messy"), **messy)
 
 
+@pytest.fixture(scope="session")
+def extreme_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("extreme"), **extreme_rows(seed=21))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
@@ -47,10 +53,5 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def cluster_plans(spark):
-    """Plan small inputs like large ones: no automatic broadcasts, no merging of partitions."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, CLUSTER_PLANS):
         yield

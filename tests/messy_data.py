@@ -6,9 +6,10 @@ All names, titles and damaged CSV lines here are made up for the tests.
 import csv
 import io
 import random
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime, time, timedelta
+from itertools import product
 
-from riskloom.sources.schemas import SCHEMAS, SOURCE_TABLES
+from riskloom.sources.schemas import DATE, INT, SCHEMAS, SOURCE_TABLES, TIME
 
 UNITS = [
     "North", "north", "North ", "South", "", " ", "Enterprise / Audit", "Fjärd, Land & Sea",
@@ -19,6 +20,7 @@ OWNERS = ["", "  ", "\t", " ", "Desk", " desk ", "ÅSA", "åsa", *(f"P{n}" for
 TITLES = [
     "", " ", "  padded  ", 'say "so"', "a,b", "back\\slash\\", 'mixed\\"quote', "line\nfeed",
     "carriage\rreturn", "both\r\nends\r\n", '"', '""', "null", "\\N", "#note", "再確認 проверка",
+    "Größe", "nul\x00inside", "\ufeffmarked", "\ttab\u2028",
     "backup tape lost in depot", "Backup tape LOST in depot!", "long " * 3000,
 ]
 SCORES = [*range(1, 26), 7, 8, 14, 15, 19, 20, 0, -4, 31]
@@ -62,6 +64,22 @@ def messy_rows(seed):
     return {**tables, "export_lines": _export_lines(dice, tables)}
 
 
+def extreme_rows(seed):
+    """Messy rows in which some numbers, dates and times lie at the far ends of their types."""
+    days = [date(1500, 1, 1), date(1582, 10, 10), date(1969, 12, 31), date(9998, 12, 31)]
+    extremes = {
+        INT: [2**31 - 1, -(2**31), 1000, -1000],
+        DATE: [date.min, *days, date.max],
+        TIME: [datetime.combine(day, time.max, UTC) for day in days],
+    }
+    dice, tables = _Dice(seed), messy_rows(seed)
+    for name in (*SOURCE_TABLES, "risk_updates", "action_updates"):
+        for row, field in product(tables[name], SCHEMAS[name]):
+            if field.dataType in extremes and dice.random() < 0.04:
+                row[field.name] = dice.choice(extremes[field.dataType])
+    return tables
+
+
 def _application(dice, application_id):
     return {
         "application_id": application_id,
@@ -208,6 +226,8 @@ def _export_lines(dice, tables):
         files[table, f"{table}_renamed.csv"] = dict(enumerate([header.upper(), *body[:4]], start=1))
         files[table, f"{table}_headless.csv"] = dict(enumerate([header, *body[:4]], start=2))
         files[table, f"{table}_bare.csv"] = {1: header}
+        quoted_header = csv_line(SCHEMAS[table].names, csv.QUOTE_ALL)
+        files[table, f"{table}_quoted.csv"] = dict(enumerate([quoted_header, *body[:4]], start=1))
     lines = [
         {"file_name": file_name, "table_name": table, "line_no": line_no, "line_text": text}
         for (table, file_name), texts in files.items()

@@ -14,6 +14,12 @@ from pyspark.sql.types import StructType
 from riskloom.sources.schemas import SCHEMAS
 from riskloom.sources.stored import StoredTable
 
+# Plan small inputs like large ones: no automatic broadcasts, and no merging of partitions.
+CLUSTER_PLANS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def records(columns, *rows):
     """Rows as dictionaries, from space-separated column names and tuples of values."""
