@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom import policy
 from riskloom.functions import rules
-from riskloom.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY, utc_date, utc_month
+from riskloom.functions.dates import MICROS_PER_HOUR, MICROS_PER_SECOND, utc_date, utc_month
 from riskloom.operators.joins import lookup
 from riskloom.operators.latest import latest_rows
 from riskloom.operators.quantiles import exact_medians
@@ -76,7 +76,7 @@ def incident_recurrence(tables: Tables, recurring_from: int = 3) -> DataFrame:
         )
 
     opened = F.unix_micros("opened_at")
-    expired = opened + 30 * SECONDS_PER_DAY * MICROS_PER_SECOND
+    expired = opened + 30 * 24 * MICROS_PER_HOUR
     events = F.array(event(opened, True, 0), event(opened, False, 1), event(expired, False, -1))
     timeline = (
         _first_openings(tables.incidents)

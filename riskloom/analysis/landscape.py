@@ -9,7 +9,7 @@ from riskloom import policy
 from riskloom.functions import rules
 from riskloom.operators.joins import lookup, with_known
 from riskloom.operators.reshape import add_up, sums
-from riskloom.plans.executive import in_units
+from riskloom.plans.links import in_units
 from riskloom.plans.measures import risk_counts
 from riskloom.sources.tables import Tables
 from riskloom.sources.workspace import materialized

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
@@ -54,6 +55,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the chosen query, and print or save its result."""
     options = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("riskloom").setLevel(logging.INFO)
     query, save_to, show = (options.pop(name) for name in ("query", "save_to", "show"))
     result = QUERIES[query](build_session(), **options)
     if save_to:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 MICROS_PER_SECOND = 1_000_000
+MICROS_PER_HOUR = SECONDS_PER_HOUR * MICROS_PER_SECOND
 
 
 def days_since(day: Column | str, as_of: date) -> Column:

@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from riskloom import policy
 from riskloom.functions import rules
-from riskloom.functions.dates import MICROS_PER_SECOND, SECONDS_PER_HOUR, utc_date
+from riskloom.functions.dates import MICROS_PER_HOUR, utc_date
 from riskloom.history.risks import is_high_state
 from riskloom.operators.latest import CHANGE_ORDER
 from riskloom.operators.reshape import stack
 from riskloom.operators.sequences import scan_in_order
 from riskloom.sources.tables import Tables
 
+# How long after a high score work on an action still counts as a response to it.
+RESPONSE_HOURS = 168
+
 
 def action_due_date_slippage(tables: Tables) -> DataFrame:
     """Actions whose due date was pushed back: how often, how far, and how often when already late.
@@ -80,7 +83,7 @@ def signals_and_responses(tables: Tables) -> DataFrame:
     )
 
 
-def signal_responses(events: DataFrame, within_hours: int = 168) -> DataFrame:
+def signal_responses(events: DataFrame) -> DataFrame:
     """For each signal among ``signals_and_responses``, its responses in time and the first of them.
 
     Signals and responses are never paired. Each risk's timeline is walked backwards, counting
@@ -89,10 +92,10 @@ def signal_responses(events: DataFrame, within_hours: int = 168) -> DataFrame:
     deadline, response, signal = range(3)
 
     def stop(hours_later: int, kind: int) -> Column:
-        micros = F.unix_micros("changed_at") + hours_later * SECONDS_PER_HOUR * MICROS_PER_SECOND
+        micros = F.unix_micros("changed_at") + hours_later * MICROS_PER_HOUR
         return F.struct((-micros).alias("rewind"), F.lit(kind).alias("kind"))
 
-    of_signal = F.array(stop(within_hours, deadline), stop(0, signal))
+    of_signal = F.array(stop(RESPONSE_HOURS, deadline), stop(0, signal))
     stops = F.when(F.col("is_signal"), of_signal).otherwise(F.array(stop(0, response)))
     kind = F.col("kind")
     timeline = (

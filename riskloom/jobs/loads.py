@@ -8,9 +8,14 @@ from riskloom.sources.workspace import write_scratch
 
 
 def in_monthly_loads(log: DataFrame) -> DataFrame:
-    """Add each row's ``load``: the UTC month in which it was recorded, such as 2026-06."""
-    first_day = utc_month("recorded_at").cast("string")
-    return log.withColumn("load", F.substring_index(first_day, "-", 2))
+    """Add each row's ``load``, named like 2026-06.1500 after its UTC month and that month's rows.
+
+    A month that has grown since it was merged thus counts as a new load and is not skipped.
+    """
+    month = utc_month("recorded_at").cast("string")
+    sizes = log.groupBy(month).count().collect()
+    names = {first_day: f"{first_day.removesuffix('-01')}.{rows}" for first_day, rows in sizes}
+    return log.withColumn("load", month).replace(names, subset="load")
 
 
 def load_names(rows: DataFrame) -> list[str]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.dates import days_since, each_day, utc_date
 from riskloom.operators.reshape import add_up
-from riskloom.plans.executive import in_units
+from riskloom.plans.links import in_units
 from riskloom.sources.tables import Tables
 from riskloom.sources.workspace import materialized
 

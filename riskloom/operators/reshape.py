@@ -16,7 +16,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 def sums(*measures: str) -> list[Column]:
     """The sum of each measure under its own name, 0 when there is nothing to add."""
-    return [F.coalesce(F.sum(measure), F.lit(0)).alias(measure) for measure in measures]
+    return [F.expr(f"coalesce(sum(`{measure}`), 0) AS `{measure}`") for measure in measures]
 
 
 def add_up(keys: str | Sequence[str], *frames: DataFrame) -> DataFrame:

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from riskloom import policy
 from riskloom.functions import rules
 from riskloom.functions.scoring import weighted_score
-from riskloom.operators.joins import lookup
 from riskloom.operators.ranking import highest_first, label_thirds
 from riskloom.operators.reshape import add_up
 from riskloom.plans import measures
-from riskloom.plans.links import actions_by_unit
+from riskloom.plans.links import actions_by_unit, application_units, in_units
 from riskloom.policy import ExposureWeights, RagThresholds
 from riskloom.sources.tables import Tables
 
@@ -23,11 +22,9 @@ def business_units(applications: DataFrame) -> DataFrame:
     return applications.select("business_unit").union(fallback).distinct()
 
 
-def in_units(rows: DataFrame, tables: Tables) -> DataFrame:
-    """Swap each row's ``application_id`` for its ``business_unit``; rows without one drop out."""
-    units = tables.applications.select("application_id", "business_unit")
-    placed = lookup(rows, units.where(F.isnotnull("business_unit")), "application_id", "inner")
-    return placed.drop("application_id")
+def _add_up_by_unit(per_application: DataFrame, tables: Tables) -> DataFrame:
+    placed = per_application.join(application_units(tables), "application_id")
+    return add_up("business_unit", placed.drop("application_id"))
 
 
 def unit_risk_rollup(tables: Tables) -> DataFrame:
@@ -37,13 +34,13 @@ def unit_risk_rollup(tables: Tables) -> DataFrame:
         .groupBy("application_id")
         .agg(F.lit(1).alias("applications_with_risks"), *measures.risk_counts())
     )
-    return add_up("business_unit", in_units(per_application, tables))
+    return _add_up_by_unit(per_application, tables)
 
 
 def unit_control_rollup(tables: Tables) -> DataFrame:
     """Controls and their failed and partial tests for each unit."""
     per_application = measures.control_rollup(tables, "application_id")
-    return add_up("business_unit", in_units(per_application, tables))
+    return _add_up_by_unit(per_application, tables)
 
 
 def unit_incident_rollup(tables: Tables) -> DataFrame:

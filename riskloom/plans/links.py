@@ -39,6 +39,17 @@ def with_control_application(rows: DataFrame, tables: Tables) -> DataFrame:
     return with_risk(guarded, tables, "application_id").drop("risk_id")
 
 
+def application_units(tables: Tables) -> DataFrame:
+    """Each ``application_id`` that has a ``business_unit``, with that unit."""
+    named = tables.applications.where(F.isnotnull("business_unit"))
+    return named.select("application_id", "business_unit")
+
+
+def in_units(rows: DataFrame, tables: Tables) -> DataFrame:
+    """Swap each row's ``application_id`` for its ``business_unit``; rows without one drop out."""
+    return lookup(rows, application_units(tables), "application_id", "inner").drop("application_id")
+
+
 def control_units(tables: Tables) -> DataFrame:
     """Each ``control_id`` with its ``business_unit``, so that a large log needs just one join."""
     guarded = with_risk(tables.controls, tables, "application_id")

@@ -5,6 +5,7 @@ Readers therefore never see half a write, and nothing is ever overwritten or del
 has one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
@@ -19,6 +20,8 @@ from riskloom.operators.joins import lookup
 from riskloom.sources.schemas import FLAG, LONG
 from riskloom.sources.workspace import folders_holding
 
+_log = logging.getLogger(__name__)
+
 _BATCH_NAME = re.compile(r"[A-Za-z0-9.-]+")
 _FOLDER_NAME = re.compile(rf"(\d+)_({_BATCH_NAME.pattern})_[0-9a-f]+")
 _COMPACTED = "compacted"
@@ -56,6 +59,7 @@ class StoredTable:
             raise ValueError(f"a batch name holds letters, digits, dots and dashes, not {batch!r}")
         folder = f"{self.path}/{number:010d}_{batch}_{uuid4().hex[:8]}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
+        _log.info("stored %s", folder)
         return Write(number, batch, folder)
 
     def _scan(self, writes: Sequence[Write], schema: StructType | None) -> DataFrame:
@@ -162,7 +166,14 @@ class KeyedTable(StoredTable):
 
         ``matching`` holds some or all of the key columns; a null in it matches a null key.
         """
-        return self._current(_since_compaction(self.writes()), matching)
+        writes = _since_compaction(self.writes())
+        if matching is not None or len(writes) < 2:
+            return self._current(writes, matching)
+        # The first write is the large one. It needs no shuffle while the later ones are small.
+        key = F.struct(*self.keys).alias("_key")
+        changed = self._scan(writes[1:], self.schema).select(key)
+        unchanged = lookup(self._current(writes[:1]).select("*", key), changed, "_key", "anti")
+        return unchanged.drop("_key").union(self._current(writes[1:]))
 
     def _save_changes(
         self, number: int, batch: str, rows: DataFrame, remove: DataFrame | None = None

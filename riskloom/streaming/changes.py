@@ -4,14 +4,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.history.actions import signal_responses, signals_and_responses
+from riskloom.functions.scoring import holds
+from riskloom.history.actions import RESPONSE_HOURS, signal_responses, signals_and_responses
 from riskloom.history.risks import risk_escalations, risk_states
 from riskloom.jobs.action_register import ActionRegister
 from riskloom.operators.joins import lookup
+from riskloom.operators.latest import CHANGE_ORDER, latest_rows
 from riskloom.plans.actions import overdue_actions
 from riskloom.sources.stored import AppendTable, KeyedTable
 from riskloom.sources.tables import Tables
 from riskloom.streaming.feed_job import FeedJob, is_started_for
+from riskloom.streaming.spans import TimeSpan
 
 _RISK_CHANGES = (
     "risk_id string, changed_at timestamp, update_id bigint, is_delete boolean, "
@@ -59,7 +62,7 @@ class RiskEscalations(FeedJob):
     """Keeps an alert in ``alerts`` for every change that makes a risk open and high.
 
     A late change can add, alter or withdraw alerts, so the risks in a batch are judged afresh
-    from their stored ``changes``.
+    from their stored ``changes``, starting at the time of the batch's earliest one.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str) -> None:
@@ -71,10 +74,15 @@ class RiskEscalations(FeedJob):
         return feeds.risk_updates.select(*self.changes.schema.names)
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        touched = self.changes.append(batch, rows).select("risk_id").distinct()
+        arrived = self.changes.append(batch, rows)
+        touched = arrived.select("risk_id").distinct()
+        affected = TimeSpan.of(arrived, "changed_at").has_begun_by("changed_at")
         states = risk_states(self.tables.replace(risk_updates=self.changes.read()))
-        alerts = risk_escalations(lookup(states, touched, "risk_id", "semi"))
-        self.alerts.merge(batch, alerts, remove=self.alerts.read(matching=touched))
+        states = lookup(states.select(*arrived.columns), touched, "risk_id", "semi")
+        starting_points = latest_rows(states.where(~holds(affected)), "risk_id", CHANGE_ORDER)
+        alerts = risk_escalations(starting_points.union(states.where(affected)))
+        outdated = self.alerts.read(matching=touched).where(affected)
+        self.alerts.merge(batch, alerts.where(affected), remove=outdated)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -84,7 +92,7 @@ class HighRiskResponses(FeedJob):
     """Keeps in ``signals`` every high risk score, with the action work that followed in a week.
 
     Either feed may lag the other without limit, so the risks in a batch are matched afresh from
-    their stored ``events``.
+    their stored ``events`` within a week of the batch's own.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str) -> None:
@@ -96,9 +104,12 @@ class HighRiskResponses(FeedJob):
         return signals_and_responses(feeds)
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        touched = self.events.append(batch, rows).select("risk_id").distinct()
-        events = lookup(self.events.read(), touched, "risk_id", "semi")
-        self.signals.merge(batch, signal_responses(events))
+        arrived = self.events.append(batch, rows)
+        span = TimeSpan.of(arrived, "changed_at")
+        nearby = self.events.read().where(span.covers("changed_at", RESPONSE_HOURS, RESPONSE_HOURS))
+        events = lookup(nearby, arrived.select("risk_id").distinct(), "risk_id", "semi")
+        affected = span.covers("changed_at", hours_before=RESPONSE_HOURS)
+        self.signals.merge(batch, signal_responses(events).where(affected))
 
     def result(self) -> DataFrame:
         return self.signals.read()

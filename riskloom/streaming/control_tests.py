@@ -14,7 +14,8 @@ from riskloom.sources.schemas import CONTROL_TESTS, INT, TEXT
 from riskloom.sources.stored import AppendTable, KeyedTable
 from riskloom.sources.tables import Tables
 from riskloom.sources.workspace import materialized
-from riskloom.streaming.feed_job import FeedJob, unseen_entries
+from riskloom.streaming.feed_job import FeedJob
+from riskloom.streaming.spans import unseen_entries
 
 _ACCEPTED = "accepted"
 _SCREENED = StructType(

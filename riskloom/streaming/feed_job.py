@@ -4,7 +4,6 @@ from abc import ABC, abstractmethod
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.sources.schemas import SCHEMAS
@@ -81,25 +80,6 @@ class FeedJob(ABC):
             self.apply(f"batch-{number}", rows)
 
 
-def during(stored: DataFrame, column: str, rows: DataFrame, first: str, last: str) -> DataFrame:
-    """The stored rows with a time between the least ``first`` and greatest ``last`` of ``rows``.
-
-    The bounds are fetched as constants, which lets the scan skip files outside them.
-    """
-    bounds = rows.select(F.unix_micros(F.min(first)), F.unix_micros(F.max(last))).first()
-    start, end = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
-    return stored.where(F.col(column).between(start, end))
-
-
-def unseen_entries(entries: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct log entries that are not stored yet.
-
-    A redelivery has the ``recorded_at`` of its original, so only that span of the store is read.
-    """
-    candidates = during(stored, "recorded_at", entries, "recorded_at", "recorded_at")
-    return entries.subtract(candidates.select(*entries.columns))
-
-
 def is_started_for(table: StoredTable, as_of: date) -> bool:
     """Whether a table has its first batch, which is named after the reporting date.
 

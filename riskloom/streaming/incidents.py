@@ -12,7 +12,8 @@ from riskloom.sources.schemas import INCIDENTS
 from riskloom.sources.stored import AppendTable, KeyedTable
 from riskloom.sources.tables import Tables
 from riskloom.sources.workspace import materialized
-from riskloom.streaming.feed_job import FeedJob, during, unseen_entries
+from riskloom.streaming.feed_job import FeedJob
+from riskloom.streaming.spans import TimeSpan, unseen_entries
 
 BURST_GAP_SECONDS = 30 * 60
 STORM_INCIDENTS = 3
@@ -119,7 +120,7 @@ class IncidentStorms(FeedJob):
             F.max("last_opened_at").alias("last_opened_at"),
         )
         slots = bursts.withColumn("slot", F.explode(F.sequence(*map(_slot, bounds))))
-        openings = during(self.openings.read(), "opened_at", spans, *bounds)
+        openings = self.openings.read().where(TimeSpan.of(spans, *bounds).covers("opened_at"))
         slotted = openings.withColumn("slot", _slot("opened_at"))
         return (
             lookup(slotted, slots, ["application_id", "slot"], "inner")

@@ -19,6 +19,7 @@ from riskloom.quality.queries import risk_register_validation
 from riskloom.sources.stored import SnapshotTable
 from riskloom.sources.tables import SchemaError
 from tests.support import (
+    add_file,
     assert_matches_sql,
     assert_same_rows,
     by_key,
@@ -148,7 +149,9 @@ def test_control_totals_are_right_after_each_load_of_a_backfill(spark, tmp_path,
     totals = SnapshotTable(spark, f"{tmp_path}/out/totals")
     sql = cross_check_sql("control_test_summary_incremental")
     entries = [(f"{row['recorded_at']:%Y-%m}", row) for row in messy["control_tests"]]
-    for load in dict(entries):
+    loads = [write.batch for write in totals.writes()]
+    assert len(loads) == len(dict(entries))
+    for load in loads:
         arrived = [row for month, row in entries if month <= load]
         data_dir = write_tables(tmp_path / load, control_tests=arrived)
         assert_matches_sql(totals.read(load), sql, data_dir)
@@ -173,6 +176,21 @@ def test_a_stopped_merge_stays_readable_and_resumes(spark, tmp_path, messy_dir,
     assert finished_writes(tmp_path) == finished
 
 
+@pytest.mark.parametrize(
+    "name, log",
+    [
+        ("action_register_upsert", "action_updates"),
+        ("control_test_summary_incremental", "control_tests"),
+    ],
+)
+def test_a_rerun_picks_up_rows_added_to_a_merged_month(spark, tmp_path, messy, name, log):
+    job = getattr(queries, name)
+    data_dir = write_tables(tmp_path / "in", **{**messy, log: messy[log][40:]})
+    job(spark, data_dir, f"{tmp_path}/out")
+    add_file(data_dir, log, messy[log][:40])
+    assert_matches_sql(job(spark, data_dir, f"{tmp_path}/out"), cross_check_sql(name), data_dir)
+
+
 def test_compaction_is_divided_by_month_and_replaced_by_a_rerun(spark, tmp_path, messy, messy_dir):
     for _ in range(2):
         queries.incident_log_compaction(spark, messy_dir, str(tmp_path))

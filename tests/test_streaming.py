@@ -61,6 +61,27 @@ def test_shuffled_deliveries_with_a_stop_and_a_replay(spark, tmp_path, messy, na
     assert_matches_sql(run(), cross_check_sql(name), data_dir)
 
 
+@pytest.mark.parametrize(
+    "name, time",
+    [
+        ("stream_test_log_ingest", "recorded_at"),
+        ("stream_incident_storms", "opened_at"),
+        ("stream_risk_escalations", "changed_at"),
+        ("stream_high_risk_response", "changed_at"),
+    ],
+)
+def test_stretches_of_time_delivered_out_of_order(spark, tmp_path, messy, name, time):
+    feeds, _ = JOBS[name]
+    data_dir = write_tables(tmp_path / "in", **{**messy, **dict.fromkeys(feeds, [])})
+    for quarter in (0, 3, 1, 2):
+        for feed in feeds:
+            rows = sorted(messy[feed], key=lambda row: row[time] or NOON)
+            length = len(rows) // 4
+            add_file(data_dir, feed, rows[quarter * length :][: length + 10])
+        stored = getattr(queries, name)(spark, data_dir, f"{tmp_path}/out")
+        assert_matches_sql(stored, cross_check_sql(name), data_dir)
+
+
 def test_a_running_job_follows_new_files(spark, tmp_path):
     def verdicts_after(*results):
         entry = {"test_id": "t", "control_id": "c1", "recorded_at": NOON}
