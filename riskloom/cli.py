@@ -9,6 +9,7 @@ from datetime import UTC, date, datetime
 from riskloom.catalog import QUERIES
 from riskloom.policy import RagThresholds
 from riskloom.session import build_session
+from riskloom.sources.tables import load_checked_tables, parquet_tables_in
 
 
 def day(text: str) -> date:
@@ -53,12 +54,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the chosen query, and print or save its result."""
+    """Check the schemas of the input, run the chosen query, and print or save its result."""
     options = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
     query, save_to, show = (options.pop(name) for name in ("query", "save_to", "show"))
-    result = QUERIES[query](build_session(), **options)
+    spark, data_dir = build_session(), options.pop("data_dir")
+    load_checked_tables(spark, data_dir, parquet_tables_in(spark, data_dir))
+    result = QUERIES[query](spark, data_dir, **options)
     if save_to:
         result.write.parquet(save_to)
     else:

@@ -46,6 +46,11 @@ def _least_overlap(size: Column) -> Column:
     return F.ceil(size * 4 / 5).cast("int")
 
 
+def _never_broadcast(exploded: DataFrame) -> DataFrame:
+    """Spark takes exploded rows to be as small as their source, so it must not choose here."""
+    return exploded.hint("merge")
+
+
 def _without_private_tokens(sets: DataFrame) -> DataFrame:
     """Each set's ``size``, its shared ``tokens`` rarest first, and how many are ``spare``."""
     members = sets.select(
@@ -53,7 +58,7 @@ def _without_private_tokens(sets: DataFrame) -> DataFrame:
     )
     shared = members.groupBy("group", "token").count().where(F.col("count") > 1)
     return (
-        lookup(members, shared, ["group", "token"], "inner")
+        lookup(_never_broadcast(members), shared, ["group", "token"], "inner")
         .groupBy("group", "id", "size")
         .agg(F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens"))
         .withColumn("spare", F.size("tokens") - _least_overlap(F.col("size")))
@@ -96,7 +101,7 @@ def _subset_partners(sets: DataFrame) -> DataFrame:
         .where(F.col("sets") > 1)
     )
     partner = F.get("earliest", F.least("allowance", F.lit(2)).cast("int"))
-    met = lookup(subsets, meetings, ["group", "subset"], "inner")
+    met = lookup(_never_broadcast(subsets), meetings, ["group", "subset"], "inner")
     return met.select("id", partner.alias("match_id"))
 
 
@@ -129,7 +134,8 @@ def _prefix_matches(sets: DataFrame, found: DataFrame) -> Iterator[DataFrame]:
     classes = F.sequence(_size_class(_least_overlap(size)), _size_class(F.floor(size * 5 / 4)))
     seeking = prefixes.withColumn("size_class", F.explode(classes))
     seeking = seeking.where((size >= _LONG_FROM) | (F.col("size_class") > 0))
-    seeking = lookup(seeking, buckets, _BUCKET, "inner").where(F.col("earliest") < F.col("id"))
+    seeking = lookup(_never_broadcast(seeking), buckets, _BUCKET, "inner")
+    seeking = seeking.where(F.col("earliest") < F.col("id"))
 
     searched = 0
     while True:
@@ -140,7 +146,8 @@ def _prefix_matches(sets: DataFrame, found: DataFrame) -> Iterator[DataFrame]:
         steps = F.explode(F.sequence(F.lit(searched), F.least(blocks, F.lit(reach)) - 1))
         visits = seeking.withColumn("step", steps)
         visits = visits.withColumn("block", F.pmod(own_block + F.col("step"), blocks))
-        found = materialized(_verified(visits.join(partners, [*_BUCKET, "block"]), sets))
+        proposed = _never_broadcast(visits).join(partners, [*_BUCKET, "block"])
+        found = materialized(_verified(proposed, sets))
         yield found
         searched = reach
 

@@ -45,10 +45,15 @@ def standard_reports(tables: Tables, as_of: date) -> dict[str, DataFrame]:
     }
 
 
-def publish_views(tables: Tables, as_of: date) -> None:
-    """Create or replace the nine views in the session that the tables belong to."""
+def publish_views(tables: Tables, as_of: date, to_all_sessions: bool = False) -> None:
+    """Create or replace the nine views in the session that the tables belong to.
+
+    With ``to_all_sessions``, the application's other sessions find them in ``global_temp`` too.
+    """
     for name, report in standard_reports(tables, as_of).items():
         report.createOrReplaceTempView(VIEW_NAMES[name])
+        if to_all_sessions:
+            report.createOrReplaceGlobalTempView(VIEW_NAMES[name])
 
 
 def view_sizes(spark: SparkSession) -> DataFrame:

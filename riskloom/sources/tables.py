@@ -92,6 +92,11 @@ def load_checked_tables(
     return load_tables(spark, data_dir)
 
 
+def parquet_tables_in(spark: SparkSession, data_dir: str) -> list[str]:
+    """Names of the input tables that a data folder holds as Parquet."""
+    return [name for name in SCHEMAS if exists(spark, table_path(data_dir, name))]
+
+
 def load_catalog_tables(spark: SparkSession, database: str | None = None) -> Tables:
     """Tables or views of the session's catalog, cast to the declared types.
 

@@ -78,6 +78,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether the location holds a single file, rather than a folder or nothing."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path) and file_system.getFileStatus(path).isFile()
+
+
 def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
     """Sorted names of the folders directly under ``parent`` that contain the named file."""
     file_system, pattern = _locate(spark, f"{parent}/*/{file_name}")

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.sources.schemas import SCHEMAS
 from riskloom.sources.stored import StoredTable
-from riskloom.sources.tables import Tables, load_tables
-from riskloom.sources.workspace import short_lived_scratch
+from riskloom.sources.tables import Tables, load_tables, table_path
+from riskloom.sources.workspace import is_file, short_lived_scratch
 
 
 def read_feeds(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> Tables:
@@ -19,8 +19,10 @@ def read_feeds(spark: SparkSession, data_dir: str, files_per_batch: int | None =
         reader = spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # As a pattern, the path may be a single file as well as a folder that keeps filling.
-        return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+        if is_file(spark, table_path(data_dir, name)):
+            # Spark streams from a single file only if it is given as a pattern.
+            return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+        return reader.parquet(table_path(data_dir, name))
 
     return Tables(open_feed)
 

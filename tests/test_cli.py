@@ -5,6 +5,7 @@ import pytest
 from riskloom import cli
 from riskloom.catalog import QUERIES
 from riskloom.cross_checks import cross_check_sql
+from riskloom.sources.tables import SchemaError, load_tables
 from tests.support import assert_matches_sql
 
 
@@ -35,3 +36,10 @@ def test_an_option_that_the_query_does_not_take_is_refused(capsys, messy_dir):
     with pytest.raises(SystemExit):
         cli.main(["control_effectiveness", messy_dir, "--as-of", "2026-03-01"])
     assert "--as-of" in capsys.readouterr().err
+
+
+def test_a_table_with_a_missing_column_stops_the_run(spark, tmp_path, messy_dir):
+    actions = load_tables(spark, messy_dir).issues_actions
+    actions.drop("due_date").write.parquet(f"{tmp_path}/issues_actions.parquet")
+    with pytest.raises(SchemaError, match="due_date"):
+        cli.main(["overdue_actions", str(tmp_path)])

@@ -4,6 +4,7 @@ import random
 from datetime import UTC, date, datetime, timedelta
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from riskloom.cross_checks import cross_check_sql
 from riskloom.streaming import queries
@@ -140,3 +141,8 @@ def test_a_job_refuses_to_resume_with_another_reporting_date(spark, tmp_path, em
     queries.stream_overdue_actions(spark, empty_dir, str(tmp_path), date(2026, 9, 1))
     with pytest.raises(ValueError, match="needs a new folder"):
         queries.stream_overdue_actions(spark, empty_dir, str(tmp_path), date(2026, 9, 2))
+
+
+def test_a_missing_feed_is_an_error_rather_than_an_empty_result(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        queries.stream_incident_storms(spark, str(tmp_path))

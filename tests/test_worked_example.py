@@ -5,8 +5,9 @@ from decimal import Decimal
 
 import pytest
 
-from riskloom import ExposureWeights, RagThresholds, load_tables
+from riskloom import ExposureWeights, RagThresholds, Tables, load_tables
 from riskloom.plans import executive, league_tables, queries, views
+from riskloom.sources.schemas import REGISTERS
 from tests.support import assert_same_rows, by_key, records, rows_of, write_tables
 
 AS_OF = date(2026, 6, 1)
@@ -233,3 +234,15 @@ def test_published_views_answer_sql_and_can_be_replaced(spark, example):
         published, direct = spark.sql(f"SELECT * FROM {view}"), getattr(queries, report)
         assert published.columns == direct(spark, example).columns
         assert_same_rows(rows_of(published), rows_of(direct(spark, example)))
+
+
+def test_other_sessions_can_read_views_over_logs_without_timestamps(spark, example):
+    full = load_tables(spark, example)
+    tables = Tables.of(
+        **{name: full[name] for name in REGISTERS},
+        control_tests=full.control_tests.drop("recorded_at"),
+        incidents=full.incidents.drop("opened_at", "resolved_at", "recorded_at"),
+    )
+    views.publish_views(tables, AS_OF, to_all_sessions=True)
+    summary = spark.newSession().table("global_temp.vw_ExecutiveRiskSummary_Final")
+    assert by_key(summary, "business_unit", "risk_exposure_score")["North"] == 23
