@@ -18,7 +18,7 @@ from riskloom.sources.csv_lines import (
     typed_records,
 )
 from riskloom.sources.schemas import REGISTERS, SOURCE_TABLES, id_column
-from riskloom.sources.stored import SnapshotTable, replace_tables
+from riskloom.sources.stored import SnapshotTable, TableSet
 from riskloom.sources.tables import Tables
 from riskloom.sources.workspace import materialized
 
@@ -41,7 +41,7 @@ def _store(
     rejected = parsed.where((destination == "not_loaded") & (F.col("outcome") != SKIPPED))
     fault = F.col("outcome").alias("fault")
     outputs["quarantine"] = rejected.select("table_name", *LINEAGE, "line_text", fault)
-    return replace_tables(output_dir, outputs)
+    return TableSet(parsed.sparkSession, output_dir).replace(outputs)
 
 
 def load_csv_lines(lines: DataFrame, output_dir: str) -> DataFrame:
@@ -65,8 +65,8 @@ def import_risks(lines: DataFrame, output_dir: str) -> DataFrame:
 
 
 def summarise_csv_lines(lines: DataFrame, output_dir: str, as_of: date) -> DataFrame:
-    """Load all six tables from CSV lines, then store and return their executive overview."""
-    stored = _store(_parse_once(lines), output_dir, SOURCE_TABLES, one_row_per_id=REGISTERS)
+    """Load CSV lines into ``tables``, then store their executive ``overview`` and return it."""
+    parsed = _parse_once(lines)
+    stored = _store(parsed, f"{output_dir}/tables", SOURCE_TABLES, one_row_per_id=REGISTERS)
     overview = executive_summary_ranked(Tables(lambda name: stored[name].drop(*LINEAGE)), as_of)
-    table = SnapshotTable(lines.sparkSession, f"{output_dir}/executive_summary_ranked")
-    return table.replace(overview)
+    return SnapshotTable(lines.sparkSession, f"{output_dir}/overview").replace(overview)

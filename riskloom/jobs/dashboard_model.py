@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from riskloom.functions import rules
 from riskloom.functions.dates import utc_date
 from riskloom.operators.reshape import stack
-from riskloom.plans.executive import business_units, relative_rag
+from riskloom.plans.executive import business_units
 from riskloom.plans.links import with_application
 from riskloom.plans.shared import SharedStages
-from riskloom.sources.stored import replace_tables
+from riskloom.sources.stored import TableSet
 from riskloom.sources.tables import Tables
 
 _UNASSIGNED = "(unassigned)"
@@ -74,7 +74,7 @@ def dashboard_model(tables: Tables, as_of: date) -> dict[str, DataFrame]:
         "dim_business_unit": _dimension(business_units(tables.applications)),
         "dim_theme": _dimension(tables.risks.select("risk_category")),
         "dim_application": _keyed(tables.applications),
-        "fact_unit_exposure": _keyed(relative_rag(reports["executive_summary"])),
+        "fact_unit_exposure": _keyed(reports["executive_summary_ranked"]),
         "fact_risk": _keyed(reports["risk_base"].drop(*described_by_application)),
         "fact_incident_day": _keyed(with_application(incident_days, tables, "business_unit")),
         "fact_theme_score": _keyed(reports["risk_themes"]),
@@ -87,7 +87,7 @@ def dashboard_model(tables: Tables, as_of: date) -> dict[str, DataFrame]:
 
 def export_dashboard_model(tables: Tables, output_dir: str, as_of: date) -> DataFrame:
     """Replace the stored model, and list its tables with their pages and stored sizes."""
-    stored = replace_tables(output_dir, dashboard_model(tables, as_of))
+    stored = TableSet(tables.risks.sparkSession, output_dir).replace(dashboard_model(tables, as_of))
     return stack(
         rows.select(
             F.lit(name).alias("table_name"),

@@ -1,27 +1,21 @@
 """Storing the nine reports for a series of reporting dates."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.concurrency import run_together
 from riskloom.operators.reshape import stack
-from riskloom.plans.executive import relative_rag
 from riskloom.plans.shared import SharedStages
-from riskloom.sources.stored import SnapshotTable
+from riskloom.sources.stored import TableSet
 from riskloom.sources.tables import Tables
 
-# Written last: a date is finished, and its new edition becomes visible, once this is stored.
-_CLOSING_REPORT = "executive_summary_ranked"
-
 
 class ReportArchive:
-    """The nine report tables under one folder, each divided by reporting date.
+    """The nine report tables under one folder, divided by reporting date.
 
-    Readers always get the nine reports of a date from one and the same finished run.
+    The reports of a date are replaced together, so readers never see a mix of two runs.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
@@ -37,31 +31,18 @@ class ReportArchive:
         if pending:
             stages = SharedStages(tables)
             for as_of in pending:
-                self._store_edition(stages.reports(as_of), as_of)
+                self._reports_on(as_of).replace(stages.reports(as_of))
 
     def is_finished(self, as_of: date) -> bool:
         """Whether some run has stored all nine reports of the date."""
-        return bool(self._table(_CLOSING_REPORT, as_of).writes())
+        return bool(self._reports_on(as_of).writes())
 
-    def read(self, report: str, dates: Sequence[date]) -> DataFrame:
+    def read(self, report: str, dates: Iterable[date]) -> DataFrame:
         """The stored rows of one report on the given dates, each preceded by its ``as_of``."""
+        return stack(
+            self._reports_on(as_of).read(report).select(F.lit(as_of).alias("as_of"), "*")
+            for as_of in sorted(set(dates))
+        )
 
-        def on(as_of: date) -> DataFrame:
-            edition = self._table(_CLOSING_REPORT, as_of).current().batch
-            rows = self._table(report, as_of).read(edition)
-            return rows.select(F.lit(as_of).alias("as_of"), "*")
-
-        return stack(map(on, sorted(set(dates))))
-
-    def _store_edition(self, reports: dict[str, DataFrame], as_of: date) -> None:
-        edition = uuid4().hex
-
-        def store(name: str) -> DataFrame:
-            return self._table(name, as_of).replace(reports[name], edition)
-
-        stored = dict(zip(reports, run_together(self.spark, store, reports)))
-        ranked = relative_rag(stored["executive_summary"])
-        self._table(_CLOSING_REPORT, as_of).replace(ranked, edition)
-
-    def _table(self, report: str, as_of: date) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.output_dir}/{report}/as_of={as_of}")
+    def _reports_on(self, as_of: date) -> TableSet:
+        return TableSet(self.spark, f"{self.output_dir}/as_of={as_of}")

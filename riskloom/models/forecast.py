@@ -2,17 +2,25 @@
 
 from datetime import date, timedelta
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.dates import days_since, each_day, utc_date
+from riskloom.functions.dates import each_day, utc_date
 from riskloom.operators.reshape import add_up
 from riskloom.plans.links import in_units
 from riskloom.sources.tables import Tables
 from riskloom.sources.workspace import materialized
 
-# Each week weighs this much of the one after it, so half the weight lies in the last two months.
-_WEEKLY_DECAY = 0.92
+# Each week weighs this much of the one after it. The level follows the last two months, the
+# trend the last half year, and after the given number of weeks no weight is left for either.
+_LEVEL_DECAY = 0.92
+_TREND_DECAY = 0.97
+_MEMORY_WEEKS = 156
+
+# A trend is fitted only to this many whole weeks, and may at most halve or double the level.
+_TREND_FROM_WEEKS = 12
+_TREND_LIMITS = (0.5, 2.0)
 
 # A unit's own weekday pattern counts as much as the common one once it has this many incidents.
 _PATTERN_PRIOR = 500
@@ -21,28 +29,27 @@ _PATTERN_PRIOR = 500
 def forecast_unit_incidents(tables: Tables, cut_off: date, weeks: int = 4) -> DataFrame:
     """Forecast and actual distinct incidents for each unit and day of the weeks from ``cut_off``.
 
-    The forecast is the unit's exponentially smoothed weekly volume, spread over the weekdays by
-    its own pattern blended with that of all units. The incidents are first reduced to one row
-    per unit and day, so the calendar bounds every window.
+    The forecast is the unit's exponentially smoothed weekly level, carried along the trend of all
+    units, and spread over the weekdays by its own pattern blended with theirs. The incidents are
+    first reduced to one row per unit and day, so the calendar bounds every window.
     """
     daily = materialized(
         in_units(tables.incidents.where(F.isnotnull("opened_at")), tables)
         .groupBy("business_unit", utc_date("opened_at").alias("day"))
         .agg(F.count_distinct("incident_id").alias("actual_incidents"))
     )
-    is_past, weekday = F.col("day") < F.lit(cut_off), F.weekday("day")
-    seen = F.when(is_past, F.col("actual_incidents")).otherwise(0)
-    weeks_back = F.when(is_past, F.ceil(days_since("day", cut_off) / 7)).otherwise(1)
-    weeks_on_record, *per_weekday = daily.select(
-        F.max(weeks_back), *(F.sum(F.when(weekday == number, seen)) for number in range(7))
-    ).first()
+    week, weekday = F.floor(F.datediff("day", F.lit(cut_off)) / 7).cast("int"), F.weekday("day")
+    is_past = week.between(-_MEMORY_WEEKS, -1)
+    history = _common_history(daily.where(is_past).groupBy(week, weekday).sum("actual_incidents"))
 
+    seen = F.when(is_past, F.col("actual_incidents")).otherwise(0)
     in_unit = Window.partitionBy("business_unit")
-    total_weight = sum(_WEEKLY_DECAY**week for week in range(weeks_on_record or 1))
-    weekly_volume = F.sum(seen * F.pow(_WEEKLY_DECAY, weeks_back - 1)).over(in_unit) / total_weight
+    weights = _LEVEL_DECAY ** np.arange(len(history))
+    level = F.sum(seen * F.pow(_LEVEL_DECAY, F.abs(week + 1))).over(in_unit) / float(weights.sum())
+    trend = F.get(F.lit(_trend_factors(history.sum(axis=1), weights, weeks)), week)
 
-    common_pattern = [(incidents or 0) + 1 for incidents in per_weekday]
-    prior = F.lit([_PATTERN_PRIOR * part / sum(common_pattern) for part in common_pattern])
+    pattern = history.sum(axis=0) + 1
+    prior = F.lit((_PATTERN_PRIOR * pattern / pattern.sum()).tolist())
     on_weekday = F.sum(seen).over(Window.partitionBy("business_unit", weekday)) + prior[weekday]
     weekday_share = on_weekday / (F.sum(seen).over(in_unit) + _PATTERN_PRIOR)
 
@@ -51,7 +58,28 @@ def forecast_unit_incidents(tables: Tables, cut_off: date, weeks: int = 4) -> Da
     horizon = units.withColumn("day", each_day(cut_off, last_day))
     return (
         add_up(["business_unit", "day"], daily, horizon)
-        .withColumn("forecast_incidents", weekly_volume * weekday_share)
+        .withColumn("forecast_incidents", level * trend * weekday_share)
         .where(F.col("day").between(cut_off, last_day))
         .select("business_unit", "day", "forecast_incidents", "actual_incidents")
     )
+
+
+def _common_history(totals: DataFrame) -> np.ndarray:
+    """Totals of all units: a row per week on record, latest first, and a column per weekday."""
+    days = totals.collect()
+    history = np.zeros((max((-week for week, _, _ in days), default=1), 7))
+    for week, weekday, incidents in days:
+        history[-week - 1, weekday] = incidents
+    return history
+
+
+def _trend_factors(weekly: np.ndarray, level_weights: np.ndarray, weeks: int) -> list[float]:
+    """For each coming week, how far a line through the weekly totals lies above their level."""
+    past = -1 - np.arange(len(weekly))
+    # The oldest week may have begun before the record did.
+    whole = slice(None, -1)
+    if np.count_nonzero(weekly[whole]) < _TREND_FROM_WEEKS:
+        return [1.0] * weeks
+    line = np.polyfit(past[whole], weekly[whole], 1, w=np.sqrt(_TREND_DECAY ** -past[whole]))
+    level = np.average(weekly, weights=level_weights)
+    return np.clip(np.polyval(line, np.arange(weeks)) / level, *_TREND_LIMITS).tolist()

@@ -39,17 +39,19 @@ class SharedStages:
         )
 
     def reports(self, as_of: date) -> dict[str, DataFrame]:
-        """The reports of one date by name, but for the ranked summary, which is a recolouring."""
+        """The nine reports of one date by name."""
         tables = self._tables
         high_risks = high_residual_risks(tables, as_of)
         overdue = repeat_rows(self.overdue_actions(as_of), "matches")
+        summary = self._executive_summary(as_of)
         return {
             "risk_base": risk_base(tables, as_of),
             "control_effectiveness": self._controls,
             "high_residual_risks": high_risks,
             "overdue_actions": overdue_actions(tables.issues_actions, as_of),
             "risk_themes": self._risk_themes(as_of),
-            "executive_summary": self._executive_summary(as_of),
+            "executive_summary": summary,
+            "executive_summary_ranked": executive.relative_rag(summary),
             "data_quality_checks": data_quality_checks(tables, as_of),
             "attention_items": worklist(high_risks, self._controls, overdue),
         }
@@ -67,5 +69,5 @@ class SharedStages:
         action_in_unit = ["action_id", "status", "due_date", "business_unit"]
         by_unit = add_up(action_in_unit, self._open_actions.select(*action_in_unit, "matches"))
         actions = executive.unit_action_rollup(by_unit, as_of)
-        scorecard = executive.unit_scorecard(self._unit_rollups, actions)
+        scorecard = materialized(executive.unit_scorecard(self._unit_rollups, actions))
         return executive.threshold_rag(executive.exposure_score(scorecard))

@@ -11,7 +11,7 @@ from riskloom.functions.text import WORD_PATTERN, words
 from riskloom.operators.joins import with_known
 from riskloom.operators.reshape import stack
 from riskloom.operators.similarity import match_earlier_sets
-from riskloom.sources.stored import replace_tables
+from riskloom.sources.stored import TableSet
 from riskloom.sources.tables import Tables
 
 
@@ -46,7 +46,7 @@ def validate_risks(tables: Tables, output_dir: str, as_of: date) -> DataFrame:
         "valid_risks": checked.where(is_valid).drop("faults"),
         "quarantined_risks": checked.where(~is_valid),
     }
-    stored = replace_tables(output_dir, parts)
+    stored = TableSet(checked.sparkSession, output_dir).replace(parts)
     outcomes = stack(stored.values()).withColumn("faults", F.coalesce("faults", F.array()))
     return outcomes.select("risk_id", is_valid.alias("is_valid"), "faults")
 

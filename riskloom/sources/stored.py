@@ -1,6 +1,6 @@
 """Output tables in plain Parquet that are safe to rerun and to interrupt.
 
-Every write goes to a new folder and counts only once Spark has left its success marker there.
+Every write goes to a new folder and counts only once it is marked as finished there.
 Readers therefore never see half a write, and nothing is ever overwritten or deleted. A table
 has one writer at a time.
 """
@@ -18,7 +18,10 @@ from pyspark.sql.types import StructField, StructType
 from riskloom.concurrency import run_together
 from riskloom.operators.joins import lookup
 from riskloom.sources.schemas import FLAG, LONG
-from riskloom.sources.workspace import folders_holding
+from riskloom.sources.tables import table_path
+from riskloom.sources.workspace import create_empty_file, folders_holding
+
+MARKER = "_FINISHED"
 
 _log = logging.getLogger(__name__)
 
@@ -47,20 +50,34 @@ class StoredTable:
 
     def writes(self) -> list[Write]:
         """The finished writes, oldest first."""
-        names = map(_FOLDER_NAME.fullmatch, folders_holding(self.spark, self.path, "_SUCCESS"))
+        names = map(_FOLDER_NAME.fullmatch, folders_holding(self.spark, self.path, MARKER))
         return [Write(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names if name]
 
     def has(self, batch: str) -> bool:
         """Whether the named batch is already stored in full."""
         return any(write.batch == batch for write in self.writes())
 
-    def _save(self, writer: DataFrameWriter, number: int, batch: str) -> Write:
+    def current(self) -> Write:
+        """The latest finished write."""
+        writes = self.writes()
+        if not writes:
+            raise FileNotFoundError(f"no finished write under {self.path}")
+        return writes[-1]
+
+    def _new_write(self, number: int, batch: str) -> Write:
         if not _BATCH_NAME.fullmatch(batch):
             raise ValueError(f"a batch name holds letters, digits, dots and dashes, not {batch!r}")
-        folder = f"{self.path}/{number:010d}_{batch}_{uuid4().hex[:8]}"
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
-        _log.info("stored %s", folder)
-        return Write(number, batch, folder)
+        return Write(number, batch, f"{self.path}/{number:010d}_{batch}_{uuid4().hex[:8]}")
+
+    def _commit(self, write: Write) -> None:
+        create_empty_file(self.spark, f"{write.folder}/{MARKER}")
+        _log.info("stored %s", write.folder)
+
+    def _save(self, writer: DataFrameWriter, number: int, batch: str) -> Write:
+        write = self._new_write(number, batch)
+        writer.save(write.folder)
+        self._commit(write)
+        return write
 
     def _scan(self, writes: Sequence[Write], schema: StructType | None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
@@ -88,28 +105,31 @@ class SnapshotTable(StoredTable):
         write = self.publish(rows.write.format("parquet").partitionBy(*partition_by), batch)
         return self._scan([write], rows.schema).select(*rows.columns)
 
-    def current(self, batch: str | None = None) -> Write:
-        """The write that readers should use: the latest, or the latest of the named batch."""
-        writes = [write for write in self.writes() if batch in (None, write.batch)]
-        if not writes:
-            raise FileNotFoundError(f"no finished write under {self.path}")
-        return writes[-1]
+    def read(self) -> DataFrame:
+        """The rows of the latest finished write. With a declared schema, it starts out empty."""
+        writes = [self.current()] if self.schema is None else self.writes()[-1:]
+        return self._scan(writes, self.schema)
+
 
-    def read(self, batch: str | None = None) -> DataFrame:
-        """The rows of the ``current`` write. A table with a declared schema starts out empty."""
-        if self.schema is not None and batch is None:
-            return self._scan(self.writes()[-1:], self.schema)
-        return self._scan([self.current(batch)], self.schema)
+class TableSet(StoredTable):
+    """Several tables that are replaced together. Each write is laid out like a data folder."""
 
+    def replace(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace all tables with these, side by side; return them as read back from storage."""
+        write = self._new_write(_next_number(self.writes()), "full")
 
-def replace_tables(output_dir: str, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Replace several named snapshot tables of one folder at once; return them as stored."""
-    spark = next(iter(frames.values())).sparkSession
+        def store(name: str) -> DataFrame:
+            path = table_path(write.folder, name)
+            frames[name].write.parquet(path)
+            return self.spark.read.schema(frames[name].schema).parquet(path)
 
-    def replace(name: str) -> DataFrame:
-        return SnapshotTable(spark, f"{output_dir}/{name}").replace(frames[name])
+        stored = run_together(self.spark, store, frames)
+        self._commit(write)
+        return dict(zip(frames, stored))
 
-    return dict(zip(frames, run_together(spark, replace, frames)))
+    def read(self, name: str) -> DataFrame:
+        """One table of the latest finished write."""
+        return self.spark.read.parquet(table_path(self.current().folder, name))
 
 
 class AppendTable(StoredTable):

@@ -84,6 +84,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path) and file_system.getFileStatus(path).isFile()
 
 
+def create_empty_file(spark: SparkSession, location: str) -> None:
+    """Create a file without contents, which must not exist yet."""
+    file_system, path = _locate(spark, location)
+    file_system.create(path, False).close()
+
+
 def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
     """Sorted names of the folders directly under ``parent`` that contain the named file."""
     file_system, pattern = _locate(spark, f"{parent}/*/{file_name}")

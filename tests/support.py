@@ -126,15 +126,13 @@ def session_settings(spark, settings):
 @contextmanager
 def stopping_at_write(number):
     """Expect a block to die at its n-th table write, which leaves its files but never commits."""
-    save, writes = StoredTable._save, count(1)
+    commit, writes = StoredTable._commit, count(1)
 
-    def interrupted_save(table, *arguments):
-        write = save(table, *arguments)
+    def interrupted_commit(table, write):
         if next(writes) >= number:
-            (Path(write.folder) / "_SUCCESS").unlink()
             raise RuntimeError("stopped on purpose")
-        return write
+        commit(table, write)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
-        patch.setattr(StoredTable, "_save", interrupted_save)
+        patch.setattr(StoredTable, "_commit", interrupted_commit)
         yield

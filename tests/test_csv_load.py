@@ -9,7 +9,7 @@ from riskloom.cross_checks import cross_check_sql
 from riskloom.jobs import queries
 from riskloom.sources.csv_lines import FAULTS, land_csv_files
 from riskloom.sources.schemas import REGISTERS, SCHEMAS, SOURCE_TABLES, id_column
-from riskloom.sources.stored import SnapshotTable
+from riskloom.sources.stored import TableSet
 from tests.brute_force import read_export_lines
 from tests.support import (
     assert_matches_sql,
@@ -38,10 +38,11 @@ def loaded(judged, table):
     return [(line, record) for line, _, record in judged if record and line["table_name"] == table]
 
 
-def test_every_line_is_accounted_for_after_a_restart(spark, tmp_path, data_dir, judged):
-    with stopping_at_write(4):
+def test_every_line_is_accounted_for_after_reruns(spark, tmp_path, data_dir, judged):
+    with stopping_at_write(1):
         queries.register_csv_load(spark, data_dir, str(tmp_path))
-    accounts = queries.register_csv_load(spark, data_dir, str(tmp_path))
+    for _ in range(2):
+        accounts = queries.register_csv_load(spark, data_dir, str(tmp_path))
 
     lines = read_table(data_dir, "export_lines")
     files = {(line["table_name"], line["file_name"]): Counter() for line in lines}
@@ -52,10 +53,10 @@ def test_every_line_is_accounted_for_after_a_restart(spark, tmp_path, data_dir,
         for file, counts in files.items()
     )
     for table in SOURCE_TABLES:
-        stored = SnapshotTable(spark, f"{tmp_path}/{table}").read().select(SCHEMAS[table].names)
+        stored = TableSet(spark, str(tmp_path)).read(table).select(SCHEMAS[table].names)
         assert stored.schema.simpleString() == SCHEMAS[table].simpleString()
         assert_same_rows(rows_of(stored), [record for _, record in loaded(judged, table)])
-    quarantine = SnapshotTable(spark, f"{tmp_path}/quarantine").read()
+    quarantine = TableSet(spark, str(tmp_path)).read("quarantine")
     assert by_key(quarantine, "line_id", "file_name", "line_no", "line_text", "fault") == {
         line["line_id"]: (line["file_name"], line["line_no"], line["line_text"], outcome)
         for line, outcome, _ in judged
@@ -104,7 +105,7 @@ def test_each_line_counts_under_its_first_fault(spark, tmp_path):
     lines = [{**file, "line_id": n, "line_no": n, "line_text": t} for n, t in enumerate(texts, 1)]
     data_dir = write_tables(tmp_path / "in", export_lines=lines)
     queries.register_csv_load(spark, data_dir, f"{tmp_path}/out")
-    quarantine = SnapshotTable(spark, f"{tmp_path}/out/quarantine").read()
+    quarantine = TableSet(spark, f"{tmp_path}/out").read("quarantine")
     rejected = {text: fault for text, fault in faults.items() if fault}
     assert by_key(quarantine, "line_text", "fault") == rejected
 

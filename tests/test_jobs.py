@@ -16,13 +16,14 @@ from riskloom.jobs.loads import in_monthly_loads, load_names, split_loads
 from riskloom.jobs.report_refresh import ReportArchive
 from riskloom.plans.views import VIEW_NAMES
 from riskloom.quality.queries import risk_register_validation
-from riskloom.sources.stored import SnapshotTable
+from riskloom.sources.stored import MARKER, SnapshotTable, TableSet
 from riskloom.sources.tables import SchemaError
 from tests.support import (
     add_file,
     assert_matches_sql,
     assert_same_rows,
     by_key,
+    read_table,
     rows_of,
     run_sql,
     stopping_at_write,
@@ -33,12 +34,12 @@ APRIL, JUNE = date(2026, 4, 1), date(2026, 6, 1)
 
 
 def finished_writes(folder):
-    return {marker.parent for marker in Path(folder).rglob("_SUCCESS")}
+    return {marker.parent for marker in Path(folder).rglob(MARKER)}
 
 
 def test_refresh_resumes_and_stores_all_reports_for_each_date(spark, tmp_path, messy_dir):
     archive, dates = ReportArchive(spark, str(tmp_path)), [APRIL, JUNE]
-    with stopping_at_write(13):
+    with stopping_at_write(2):
         queries.scheduled_report_refresh(spark, messy_dir, str(tmp_path), dates)
     assert archive.is_finished(APRIL) and not archive.is_finished(JUNE)
     before = finished_writes(tmp_path)
@@ -61,7 +62,7 @@ def test_refresh_replaces_only_its_own_date_and_only_as_a_whole(
 
     archive, risks = ReportArchive(spark, str(tmp_path)), len(messy["risks"])
     archive.refresh(load_tables(spark, messy_dir), [APRIL, JUNE])
-    with stopping_at_write(9):
+    with stopping_at_write(1):
         archive.refresh(load_tables(spark, empty_dir), [JUNE])
     assert stored_risks() == {APRIL: risks, JUNE: risks}
     archive.refresh(load_tables(spark, empty_dir), [JUNE])
@@ -98,10 +99,8 @@ def test_worklist_export_has_one_plain_csv_folder_per_unit(spark, tmp_path, mess
 def test_dashboard_facts_resolve_and_add_up(spark, tmp_path, messy_dir):
     manifest = queries.dashboard_model_export(spark, messy_dir, str(tmp_path))
     sizes = by_key(manifest.where(F.size("pages") > 0), "table_name", "row_count")
-    model = {
-        folder.name: rows_of(SnapshotTable(spark, str(folder)).read())
-        for folder in tmp_path.iterdir()
-    }
+    folder = Path(TableSet(spark, str(tmp_path)).current().folder)
+    model = {table.stem: read_table(folder, table.stem) for table in folder.glob("*.parquet")}
     assert sizes == {name: len(rows) for name, rows in model.items()}
     for key, dimension in [("unit_key", "dim_business_unit"), ("theme_key", "dim_theme")]:
         members = [row[key] for row in model[dimension]]
@@ -149,12 +148,11 @@ def test_control_totals_are_right_after_each_load_of_a_backfill(spark, tmp_path,
     totals = SnapshotTable(spark, f"{tmp_path}/out/totals")
     sql = cross_check_sql("control_test_summary_incremental")
     entries = [(f"{row['recorded_at']:%Y-%m}", row) for row in messy["control_tests"]]
-    loads = [write.batch for write in totals.writes()]
-    assert len(loads) == len(dict(entries))
-    for load in loads:
+    assert len(totals.writes()) == len(dict(entries))
+    for _, load, folder in totals.writes():
         arrived = [row for month, row in entries if month <= load]
         data_dir = write_tables(tmp_path / load, control_tests=arrived)
-        assert_matches_sql(totals.read(load), sql, data_dir)
+        assert_matches_sql(spark.read.parquet(folder), sql, data_dir)
 
 
 @pytest.mark.parametrize(
@@ -203,7 +201,7 @@ def test_compaction_is_divided_by_month_and_replaced_by_a_rerun(spark, tmp_path,
 
 def test_validation_stores_each_risk_unchanged_in_one_table(spark, tmp_path, messy, messy_dir):
     risk_register_validation(spark, messy_dir, str(tmp_path))
-    valid = SnapshotTable(spark, f"{tmp_path}/valid_risks").read()
-    quarantined = SnapshotTable(spark, f"{tmp_path}/quarantined_risks").read()
+    stored = TableSet(spark, str(tmp_path))
+    valid, quarantined = stored.read("valid_risks"), stored.read("quarantined_risks")
     assert not valid.isEmpty() and all(row.faults for row in quarantined.collect())
     assert_same_rows(rows_of(valid.union(quarantined.drop("faults"))), messy["risks"])

@@ -230,6 +230,18 @@ def test_forecast_beats_repeating_the_last_week(spark, sample_dir):
     assert math.dist([row.forecast_incidents for row in rows], truth) <= math.dist(repeated, truth)
 
 
+def test_forecast_follows_growth_and_weekdays_when_there_is_no_noise(spark, tmp_path):
+    start, incidents = datetime(2026, 5, 4, 9, tzinfo=UTC), []
+    for day in range(-210, 28):
+        volume = (60 + day // 7) * (1 if day % 7 >= 5 else 3)
+        opened = {"application_id": "a", "opened_at": start + timedelta(day)}
+        incidents += [{"incident_id": f"{day}/{number}", **opened} for number in range(volume)]
+    applications = [{"application_id": "a", "business_unit": "North"}]
+    data_dir = write_tables(tmp_path, applications=applications, incidents=incidents)
+    for row in queries.forecast_unit_incidents(spark, data_dir).collect():
+        assert row.forecast_incidents == pytest.approx(row.actual_incidents, rel=0.005)
+
+
 def test_forecast_ignores_later_incidents(spark, tmp_path, messy, messy_dir):
     def forecasts(data_dir):
         rows = queries.forecast_unit_incidents(spark, data_dir).collect()
