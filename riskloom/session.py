@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Above 2000 partitions Spark otherwise keeps only mean block sizes, which hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Join by hashing instead of sorting once every partition is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike the default INT96, this type has Parquet statistics, so time filters skip files.

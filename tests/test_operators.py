@@ -46,12 +46,14 @@ def test_lookup_refuses_keys_that_would_hash_differently(spark):
         lookup(frame_of(spark, "key int", (1,)), frame_of(spark, "key bigint", (1,)), "key")
 
 
-def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark):
+@pytest.mark.parametrize("partitions", ["32", "2100"])
+def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, partitions):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 997).alias("key")
     rows = spark.range(0, 30_000, 1, 16).select(key, F.xxhash64("id").alias("payload"))
     counts = rows.groupBy("key").count()
     small_partitions = {
-        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.shuffle.partitions": partitions,
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
     }
