@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.jobs.loads import pending_loads, split_loads
 from riskloom.operators.latest import CHANGE_ORDER, latest_rows
 from riskloom.sources.schemas import ACTION_UPDATES, ISSUES_ACTIONS
 from riskloom.sources.stored import KeyedTable
@@ -30,6 +31,11 @@ class ActionRegister:
         deciding = latest_rows(stored.unionByName(updates), "action_id", CHANGE_ORDER)
         self._table.merge(batch, deciding)
 
+    def merge_loads(self, updates: DataFrame) -> None:
+        """Apply changes one ``load`` at a time, skipping the loads that are finished already."""
+        for load, changes in split_loads(pending_loads(updates, self._table)).items():
+            self.merge(load, changes)
+
     def read(self) -> DataFrame:
         """The remaining actions, each with the ``last_update_id`` that shaped it."""
         return _remaining(self._table.read())

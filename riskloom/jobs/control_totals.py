@@ -6,13 +6,14 @@ from pyspark.sql.types import StructField, StructType
 
 from riskloom import policy
 from riskloom.functions.rules import has_result
-from riskloom.jobs.loads import load_names, split_loads
-from riskloom.operators.joins import lookup
+from riskloom.jobs.loads import load_names, pending_loads, split_loads
+from riskloom.operators.joins import lookup, touched_by
 from riskloom.operators.latest import ranked_row
 from riskloom.operators.reshape import stack, sums
 from riskloom.plans.controls import TEST_COUNTS
 from riskloom.sources.schemas import CONTROL_TESTS, INT, TEXT
 from riskloom.sources.stored import AppendTable, SnapshotTable
+from riskloom.sources.workspace import materialized
 
 _AMOUNTS = (*TEST_COUNTS, "failed_samples")
 _LEDGER = StructType([*CONTROL_TESTS, StructField("load", TEXT), StructField("sign", INT)])
@@ -40,8 +41,10 @@ class ControlTotals:
         Loads that are finished already are skipped.
         """
         self._post_latest_bookings()
-        finished = [write.batch for write in self._totals.writes()]
-        pending = entries.where(~F.col("load").isin(finished))
+        pending = pending_loads(entries, self._totals)
+        if self._ledger.writes():
+            # Once Spark knows that the new loads are small, it leaves the ledger unshuffled.
+            pending = materialized(pending)
         if loads := load_names(pending):
             self._ledger.append(loads[-1], self._bookings(pending))
             self._post_latest_bookings()
@@ -51,8 +54,7 @@ class ControlTotals:
         return self._totals.read()
 
     def _bookings(self, entries: DataFrame) -> DataFrame:
-        test_ids = entries.select("test_id").distinct()
-        booked = lookup(self._ledger.read(), test_ids, "test_id", "semi").drop("load", "sign")
+        booked = touched_by(self._ledger.read(), entries, "test_id").drop("load", "sign")
         entry = ranked_row(booked, "test_id", ["recorded_at"])
         # A test has one row per load here, led by what was booked before, which has no load.
         loads = Window.partitionBy("test_id").orderBy("load")

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import utc_month
+from riskloom.functions.scoring import translate
+from riskloom.sources.stored import StoredTable
 from riskloom.sources.workspace import write_scratch
 
 
@@ -15,7 +17,13 @@ def in_monthly_loads(log: DataFrame) -> DataFrame:
     month = utc_month("recorded_at").cast("string")
     sizes = log.groupBy(month).count().collect()
     names = {first_day: f"{first_day.removesuffix('-01')}.{rows}" for first_day, rows in sizes}
-    return log.withColumn("load", month).replace(names, subset="load")
+    return log.withColumn("load", translate(month, names) if names else month)
+
+
+def pending_loads(rows: DataFrame, table: StoredTable) -> DataFrame:
+    """The rows of the loads that the table does not hold yet."""
+    finished = [write.batch for write in table.writes()]
+    return rows.where(~F.col("load").isin(finished))
 
 
 def load_names(rows: DataFrame) -> list[str]:

@@ -14,7 +14,7 @@ from riskloom.jobs.action_register import ActionRegister
 from riskloom.jobs.control_totals import ControlTotals
 from riskloom.jobs.dashboard_model import export_dashboard_model
 from riskloom.jobs.incident_log import compact_incident_log
-from riskloom.jobs.loads import in_monthly_loads, split_loads
+from riskloom.jobs.loads import in_monthly_loads
 from riskloom.jobs.report_refresh import ReportArchive
 from riskloom.jobs.worklist_export import export_worklist
 from riskloom.plans.attention import attention_items
@@ -84,8 +84,7 @@ def action_register_upsert(
     tables = load_tables(spark, data_dir)
     register = ActionRegister(spark, output_dir or new_folder(spark, "action-register"))
     register.initialise(tables.issues_actions)
-    for load, updates in split_loads(in_monthly_loads(tables.action_updates)).items():
-        register.merge(load, updates)
+    register.merge_loads(in_monthly_loads(tables.action_updates))
     return register.read()
 
 

@@ -38,6 +38,11 @@ def with_known(rows: DataFrame, register: DataFrame, key: str, *columns: str) ->
     return lookup(rows, entries, key).withColumn("known", F.isnotnull("known"))
 
 
+def touched_by(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of ``table`` whose key occurs in a batch. A small batch needs no shuffle for it."""
+    return lookup(table, batch.select(key).distinct(), key, "semi")
+
+
 def narrowed_to(table: DataFrame, top: DataFrame, key: str) -> DataFrame:
     """The rows of ``table`` whose key occurs in ``top``, found without shuffling the table.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom import policy
 from riskloom.functions.rules import has_source
-from riskloom.operators.joins import lookup
+from riskloom.operators.joins import lookup, touched_by
 from riskloom.operators.reshape import repeat_rows, stack
 from riskloom.sources.tables import Tables
 
@@ -59,7 +59,7 @@ def control_units(tables: Tables) -> DataFrame:
 def cited_rows(table: DataFrame, id_column: str, actions: DataFrame, source: str) -> DataFrame:
     """The rows of a table that some action of the given source links to."""
     cited = actions.where(has_source(source)).select(F.col("linked_record_id").alias(id_column))
-    return lookup(table, cited.distinct(), id_column, "semi")
+    return touched_by(table, cited, id_column)
 
 
 def linked_records(actions: DataFrame, tables: Tables) -> DataFrame:

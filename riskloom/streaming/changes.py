@@ -8,7 +8,7 @@ from riskloom.functions.scoring import holds
 from riskloom.history.actions import RESPONSE_HOURS, signal_responses, signals_and_responses
 from riskloom.history.risks import risk_escalations, risk_states
 from riskloom.jobs.action_register import ActionRegister
-from riskloom.operators.joins import lookup
+from riskloom.operators.joins import touched_by
 from riskloom.operators.latest import CHANGE_ORDER, latest_rows
 from riskloom.plans.actions import overdue_actions
 from riskloom.sources.stored import AppendTable, KeyedTable
@@ -75,13 +75,12 @@ class RiskEscalations(FeedJob):
 
     def apply(self, batch: str, rows: DataFrame) -> None:
         arrived = self.changes.append(batch, rows)
-        touched = arrived.select("risk_id").distinct()
         affected = TimeSpan.of(arrived, "changed_at").has_begun_by("changed_at")
         states = risk_states(self.tables.replace(risk_updates=self.changes.read()))
-        states = lookup(states.select(*arrived.columns), touched, "risk_id", "semi")
+        states = touched_by(states.select(*arrived.columns), arrived, "risk_id")
         starting_points = latest_rows(states.where(~holds(affected)), "risk_id", CHANGE_ORDER)
         alerts = risk_escalations(starting_points.union(states.where(affected)))
-        outdated = self.alerts.read(matching=touched).where(affected)
+        outdated = self.alerts.read(matching=arrived.select("risk_id")).where(affected)
         self.alerts.merge(batch, alerts.where(affected), remove=outdated)
 
     def result(self) -> DataFrame:
@@ -107,7 +106,7 @@ class HighRiskResponses(FeedJob):
         arrived = self.events.append(batch, rows)
         span = TimeSpan.of(arrived, "changed_at")
         nearby = self.events.read().where(span.covers("changed_at", RESPONSE_HOURS, RESPONSE_HOURS))
-        events = lookup(nearby, arrived.select("risk_id").distinct(), "risk_id", "semi")
+        events = touched_by(nearby, arrived, "risk_id")
         affected = span.covers("changed_at", hours_before=RESPONSE_HOURS)
         self.signals.merge(batch, signal_responses(events).where(affected))
 

@@ -8,7 +8,7 @@ from riskloom import policy
 from riskloom.functions.dates import utc_date
 from riskloom.functions.rules import has_result
 from riskloom.functions.scoring import holds
-from riskloom.operators.joins import with_known
+from riskloom.operators.joins import touched_by, with_known
 from riskloom.plans.controls import TEST_COUNTS, result_counts, with_verdict
 from riskloom.sources.schemas import CONTROL_TESTS, INT, TEXT
 from riskloom.sources.stored import AppendTable, KeyedTable
@@ -27,7 +27,7 @@ _VERDICTS = (
 )
 
 
-def screen_tests(entries: DataFrame, tables: Tables) -> DataFrame:
+def screen_tests(entries: DataFrame, controls: DataFrame) -> DataFrame:
     """Add each test entry's ``outcome``, accepted or its first fault, and its ``days_late``."""
     days_late = F.datediff(utc_date("recorded_at"), "test_date")
     outcome = (
@@ -36,7 +36,7 @@ def screen_tests(entries: DataFrame, tables: Tables) -> DataFrame:
         .when(~holds(days_late >= 0), "bad_date")
         .otherwise(_ACCEPTED)
     )
-    return with_known(entries, tables.controls, "control_id").select(
+    return with_known(entries, controls, "control_id").select(
         *entries.columns, outcome.alias("outcome"), days_late.alias("days_late")
     )
 
@@ -53,7 +53,8 @@ class ControlTestIngest(FeedJob):
         return feeds.control_tests
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        screened = materialized(screen_tests(unseen_entries(rows, self.result()), self.tables))
+        controls = touched_by(self.tables.controls, rows, "control_id")
+        screened = materialized(screen_tests(unseen_entries(rows, self.result()), controls))
         self.accepted.append(batch, screened.where(F.col("outcome") == _ACCEPTED))
         self.quarantine.append(batch, screened.where(F.col("outcome") != _ACCEPTED))
 
@@ -84,7 +85,7 @@ class ControlVerdicts(FeedJob):
     def apply(self, batch: str, rows: DataFrame) -> None:
         # Spark saves its state only when a batch is read to the end, even a replayed one.
         counts = materialized(rows)
-        registered = counts.join(self.tables.controls, "control_id", "semi")
+        registered = counts.join(self.tables.controls, "control_id")
         self.verdicts.merge(batch, with_verdict(registered))
 
     def result(self) -> DataFrame:

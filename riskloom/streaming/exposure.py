@@ -6,18 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import policy
+from riskloom.concurrency import run_together
 from riskloom.functions import rules
 from riskloom.functions.scoring import SCORED_MEASURES
+from riskloom.operators.joins import lookup
 from riskloom.operators.reshape import stack, sums
 from riskloom.plans import executive
-from riskloom.plans.links import LINK, link_targets
-from riskloom.sources.schemas import LOGS, SCHEMAS
+from riskloom.plans.links import LINK, application_units, control_units
+from riskloom.sources.schemas import LOGS
 from riskloom.sources.stored import AppendTable, SnapshotTable
 from riskloom.sources.tables import Tables
 from riskloom.sources.workspace import materialized
 from riskloom.streaming.feed_job import FeedJob, is_started_for
 
-_TRACED_LINKS = "source_type string, linked_record_id string, actions bigint"
+_FED_MEASURES = ("failed_control_tests", "high_severity_incidents")
+_TRACED_LINKS = "source_type string, linked_record_id string, overdue_actions bigint"
 _SCORECARD = (
     "business_unit string, high_residual_risks bigint, failed_control_tests bigint, "
     "overdue_actions bigint, high_severity_incidents bigint, risk_exposure_score bigint, "
@@ -30,7 +33,8 @@ class UnitExposure(FeedJob):
 
     The measures are sums, so each batch only adds its own share. An overdue action waits in the
     fallback unit until the test or incident that it cites arrives; ``traced_links`` remembers
-    which have, so that it leaves the fallback exactly once.
+    which have, so that its wait ends exactly once. The registers are joined up once, on
+    construction, and a small batch then needs no shuffle of them.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str, as_of: date) -> None:
@@ -38,6 +42,12 @@ class UnitExposure(FeedJob):
         self.as_of = as_of
         self.traced_links = AppendTable(spark, f"{output_dir}/traced_links", _TRACED_LINKS)
         self.scorecard = SnapshotTable(spark, f"{output_dir}/scorecard", _SCORECARD)
+        on_a_log = F.col("source_type").isin(policy.TEST_SOURCE, policy.INCIDENT_SOURCE)
+        overdue = self.tables.issues_actions.where(rules.is_overdue_action(as_of) & on_a_log)
+        per_link = overdue.groupBy(*LINK).agg(F.count("*").alias("overdue_actions"))
+        self._overdue_per_link, self._control_units = run_together(
+            spark, materialized, [per_link, control_units(self.tables).dropna()]
+        )
 
     def prepare(self) -> None:
         if not is_started_for(self.scorecard, self.as_of):
@@ -45,39 +55,57 @@ class UnitExposure(FeedJob):
             self._publish(str(self.as_of), executive.executive_summary(no_logs, self.as_of))
 
     def stream(self, feeds: Tables) -> DataFrame:
-        return stack(feeds[log].withColumn("log", F.lit(log)) for log in LOGS)
+        tests = feeds.control_tests.select(
+            F.lit(policy.TEST_SOURCE).alias("source_type"),
+            F.col("test_id").alias("linked_record_id"),
+            "control_id",
+            rules.has_result(policy.FAIL).cast("int").alias("failed_control_tests"),
+        )
+        incidents = feeds.incidents.select(
+            F.lit(policy.INCIDENT_SOURCE).alias("source_type"),
+            F.col("incident_id").alias("linked_record_id"),
+            "application_id",
+            rules.is_severe_incident().cast("int").alias("high_severity_incidents"),
+        )
+        return stack([tests, incidents])
 
     def apply(self, batch: str, rows: DataFrame) -> None:
         if self.scorecard.has(batch):
             return
-        rows = materialized(rows, ["log"])
-        arrived = self.tables.replace(
-            **{log: rows.where(F.col("log") == log).select(*SCHEMAS[log].names) for log in LOGS}
-        )
+        scoring = rows.where(F.coalesce(*_FED_MEASURES) == 1)
+        entries = rows.drop(*_FED_MEASURES)
+        cited = materialized(lookup(entries, self._overdue_per_link, LINK, "inner"))
+        links = cited.select(*LINK, "overdue_actions")
+        newly_traced = self.traced_links.append(batch, links.subtract(self.traced_links.read()))
+        in_a_unit = materialized(self._per_unit(stack([scoring, cited])))
         self._publish(
             batch,
             self.scorecard.read(),
-            executive.unit_control_rollup(arrived),
-            executive.unit_incident_rollup(arrived),
-            self._action_moves(batch, arrived),
+            in_a_unit,
+            # The fallback keeps the matches that reach no unit, and loses the actions that waited.
+            _fallback_change(cited, +1),
+            _fallback_change(in_a_unit, -1),
+            _fallback_change(newly_traced, -1),
         )
 
     def result(self) -> DataFrame:
         return self.scorecard.read()
 
-    def _action_moves(self, batch: str, arrived: Tables) -> DataFrame:
-        """The overdue actions that the arrived rows add to units and take from the fallback."""
-        on_a_log = F.col("source_type").isin(policy.TEST_SOURCE, policy.INCIDENT_SOURCE)
-        waiting = self.tables.issues_actions.where(rules.is_overdue_action(self.as_of) & on_a_log)
-        per_link = waiting.groupBy(*LINK).agg(F.count("*").alias("actions"))
-        targets = link_targets(waiting, arrived, "business_unit").where(on_a_log)
-        matched = materialized(targets.join(per_link, list(LINK)))
-        links = matched.select(*LINK, "actions")
-        first_seen = self.traced_links.append(batch, links.subtract(self.traced_links.read()))
-        gains = matched.select("business_unit", F.col("actions") * F.col("matches"))
-        losses = first_seen.select(F.lit(policy.FALLBACK_UNIT), -F.col("actions"))
-        return gains.union(losses).toDF("business_unit", "overdue_actions")
+    def _per_unit(self, entries: DataFrame) -> DataFrame:
+        amounts = sums(*_FED_MEASURES, "overdue_actions")
+        per_control = entries.groupBy("control_id").agg(*amounts)
+        per_application = entries.groupBy("application_id").agg(*amounts)
+        placed = [
+            per_control.join(self._control_units, "control_id"),
+            per_application.join(application_units(self.tables), "application_id"),
+        ]
+        return stack(placed).groupBy("business_unit").agg(*amounts)
 
     def _publish(self, batch: str, *shares: DataFrame) -> None:
         totals = stack(shares).groupBy("business_unit").agg(*sums(*SCORED_MEASURES))
         self.scorecard.replace(executive.relative_rag(executive.exposure_score(totals)), batch)
+
+
+def _fallback_change(rows: DataFrame, sign: int) -> DataFrame:
+    change = rows.select(F.lit(policy.FALLBACK_UNIT), F.col("overdue_actions") * sign)
+    return change.toDF("business_unit", "overdue_actions")

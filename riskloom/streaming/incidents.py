@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.dates import MICROS_PER_SECOND, time_slot
 from riskloom.functions.rules import is_severe_incident
-from riskloom.operators.joins import lookup
+from riskloom.operators.joins import lookup, touched_by
 from riskloom.operators.reshape import add_up, stack
-from riskloom.plans.links import with_application
 from riskloom.sources.schemas import INCIDENTS
 from riskloom.sources.stored import AppendTable, KeyedTable
 from riskloom.sources.tables import Tables
@@ -43,8 +42,9 @@ class IncidentWindows(FeedJob):
 
     def apply(self, batch: str, rows: DataFrame) -> None:
         fresh = self.counted.append(batch, unseen_entries(rows, self.counted.read()))
+        applications = touched_by(self.tables.applications, fresh, "application_id")
         added = materialized(
-            with_application(fresh, self.tables, "business_unit")
+            lookup(fresh, applications, "application_id")
             .groupBy("business_unit", F.window("opened_at", "24 hours", "6 hours"))
             .agg(
                 F.count("*").alias("entries"),
