@@ -16,6 +16,7 @@ from riskloom.sources.tables import Tables
 from riskloom.sources.workspace import materialized
 
 _LONGEST_PHRASE = 5
+_FEWEST_RISKS = 5
 
 # Words that may stand inside a phrase but neither begin nor end one.
 _LINKING_WORDS = (
@@ -45,10 +46,11 @@ def emerging_risk_topics(
     share of earlier ones. ``trend`` calls it Growing or Fading only if chance is an unlikely
     cause, by a two-proportion ``z_score``.
     """
-    phrases = materialized(_phrase_counts(updated_tables(tables).risks, as_of, recent_days))
+    counted = _phrase_counts(updated_tables(tables).risks, as_of, recent_days)
+    phrases = materialized(counted.where(F.col("risks") >= _FEWEST_RISKS))
     register = phrases.where(F.col("topic") == "").select(*sums("risks", "recent", "earlier"))
     all_risks, all_recent, all_earlier = register.first()
-    frequent = phrases.where(F.col("risks") >= max(5, min_share * all_risks))
+    frequent = phrases.where(F.col("risks") >= min_share * all_risks)
 
     recent, earlier, z_score = F.col("recent"), F.col("earlier"), F.col("z_score")
     recent_share = F.try_divide(recent, F.lit(all_recent))

@@ -37,6 +37,9 @@ class SharedStages:
         self._controls, self._open_actions, self._unit_rollups, self._theme_controls = run_together(
             actions.sparkSession, materialized, stages
         )
+        action_in_unit = ["action_id", "status", "due_date", "business_unit"]
+        by_unit = add_up(action_in_unit, self._open_actions.select(*action_in_unit, "matches"))
+        self._actions_by_unit = materialized(by_unit.drop("action_id"))
 
     def reports(self, as_of: date) -> dict[str, DataFrame]:
         """The nine reports of one date by name."""
@@ -66,8 +69,6 @@ class SharedStages:
         return themes.theme_priority(themes.theme_score(risks, self._theme_controls, actions))
 
     def _executive_summary(self, as_of: date) -> DataFrame:
-        action_in_unit = ["action_id", "status", "due_date", "business_unit"]
-        by_unit = add_up(action_in_unit, self._open_actions.select(*action_in_unit, "matches"))
-        actions = executive.unit_action_rollup(by_unit, as_of)
+        actions = executive.unit_action_rollup(self._actions_by_unit, as_of)
         scorecard = materialized(executive.unit_scorecard(self._unit_rollups, actions))
         return executive.threshold_rag(executive.exposure_score(scorecard))

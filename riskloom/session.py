@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One report compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # A plan is described afresh after every adaptive step, and the long form is slow to build.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -16,7 +16,9 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_STRICT = {"mode": "FAILFAST", "enforceSchema": False}
+
+# Fail on a bad line or header. Without the last option, a NUL next to a quote would be lost.
+_STRICT = {"mode": "FAILFAST", "enforceSchema": False, "charToEscapeQuoteEscaping": '"'}
 
 # A file with line breaks inside fields is read by one task, so files are kept this short.
 _ROWS_PER_FILE = 1_000_000

@@ -16,6 +16,7 @@ def spark():
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "2m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

@@ -1,6 +1,7 @@
 """The CSV jobs against a character-by-character reading of the same lines."""
 
 import os
+import random
 from collections import Counter
 
 import pytest
@@ -23,7 +24,22 @@ from tests.support import (
 )
 
 
-@pytest.fixture(params=["messy_dir", "sample_dir", "empty_dir"])
+def one_file(table, texts):
+    """The landed lines of a file with a sound header."""
+    file = {"file_name": "f.csv", "table_name": table}
+    numbered = enumerate([",".join(SCHEMAS[table].names), *texts], start=1)
+    return [{**file, "line_id": n, "line_no": n, "line_text": text} for n, text in numbered]
+
+
+@pytest.fixture(scope="module")
+def scrambled_dir(tmp_path_factory):
+    """Made-up lines of random quotes, commas and spaces."""
+    dice, pieces = random.Random(4), ["a", " ", "\\", "\r", '"', '""', '"a"', '",', ',"', *"," * 9]
+    texts = ["".join(dice.choices(pieces, k=dice.randrange(8, 20))) for _ in range(8000)]
+    return write_tables(tmp_path_factory.mktemp("lines"), export_lines=one_file("controls", texts))
+
+
+@pytest.fixture(params=["messy_dir", "sample_dir", "scrambled_dir", "empty_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
@@ -100,10 +116,7 @@ def test_each_line_counts_under_its_first_fault(spark, tmp_path):
         'T1,"C1" ,,,,': "bad_shape",
         'T1,"C1\\",,,,"': "bad_shape",
     }
-    file = {"file_name": "f.csv", "table_name": "control_tests"}
-    texts = [",".join(SCHEMAS["control_tests"].names), *faults]
-    lines = [{**file, "line_id": n, "line_no": n, "line_text": t} for n, t in enumerate(texts, 1)]
-    data_dir = write_tables(tmp_path / "in", export_lines=lines)
+    data_dir = write_tables(tmp_path / "in", export_lines=one_file("control_tests", faults))
     queries.register_csv_load(spark, data_dir, f"{tmp_path}/out")
     quarantine = TableSet(spark, f"{tmp_path}/out").read("quarantine")
     rejected = {text: fault for text, fault in faults.items() if fault}

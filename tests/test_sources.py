@@ -1,5 +1,7 @@
 """Reading inputs, storing outputs and finding working space."""
 
+import random
+from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.sources import workspace
-from riskloom.sources.csv_files import read_register_csv
+from riskloom.sources.csv_files import lossless_csv_writer, read_lossless_csv, read_register_csv
 from riskloom.sources.schemas import RISKS, SCHEMAS, SOURCE_TABLES
 from riskloom.sources.stored import AppendTable, KeyedTable, SnapshotTable
 from riskloom.sources.tables import (
@@ -63,6 +65,20 @@ def test_a_damaged_extract_fails(spark, tmp_path, contents):
         read_register_csv(spark, str(tmp_path), "incidents").collect()
 
 
+def test_lossless_csv_round_trips_random_awkward_text(spark, tmp_path):
+    dice = random.Random(2)
+    pieces = [*'a ,"\\\r\n\t#\0\ufeff\x85\u2028é\U0001f3ed\'', '""', "null"]
+
+    def text():
+        return dice.choice([None, *["".join(dice.choices(pieces, k=dice.randrange(5)))] * 5])
+
+    triples = [(text(), text(), text()) for _ in range(20_000)]
+    rows = frame_of(spark, "a string, b string, c string", *triples)
+    lossless_csv_writer(rows).save(f"{tmp_path}/out")
+    read_back = read_lossless_csv(spark, f"{tmp_path}/out", rows.schema)
+    assert Counter(tuple(row.values()) for row in rows_of(read_back)) == Counter(triples)
+
+
 def test_schema_check_names_every_fault(spark, tmp_path, messy_dir):
     risks = load_tables(spark, messy_dir).risks
     altered = risks.drop("risk_owner").withColumn("residual_score", F.lit("high"))
@@ -129,11 +145,15 @@ def test_short_lived_scratch_frees_only_its_own_folders(spark):
     assert lasting.exists() and not passing.exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    def cluster(settings):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-        return SimpleNamespace(conf=settings, sparkContext=context)
+def test_only_a_local_session_may_leave_its_shared_folder_unnamed():
+    def folder_for(master, settings):
+        chosen = [None]
+        context = SimpleNamespace(
+            master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+        )
+        return workspace.shared_folder(SimpleNamespace(conf=settings, sparkContext=context))
 
-    assert workspace.shared_folder(cluster({"spark.checkpoint.dir": "hdfs:/work"})) == "hdfs:/work"
+    assert folder_for("yarn", {"spark.checkpoint.dir": "hdfs:/work"}) == "hdfs:/work"
+    assert Path(folder_for("local[2]", {})).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(cluster({}))
+        folder_for("yarn", {})
