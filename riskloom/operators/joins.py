@@ -11,8 +11,9 @@ def lookup(
 ) -> DataFrame:
     """Equi-join ``rows``, where any key may be hot, to a ``table`` with few rows per key.
 
-    The result is that of a plain join, and Spark still broadcasts a side that it finds small
-    enough. The join key is led by a hash of itself, which helps twice when both sides are large:
+    In an inner join, a key may be hot in ``table`` as well. The result is that of a plain join,
+    and Spark still broadcasts a side that it finds small enough. The join key is led by a hash of
+    itself, which helps twice when both sides are large:
 
     * Adaptive execution splits a hot partition between tasks only if the join has both of its
       shuffles to itself. No neighbouring aggregation or window can share these.

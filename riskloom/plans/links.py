@@ -82,29 +82,39 @@ def linked_records(actions: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
-def link_targets(actions: DataFrame, tables: Tables, *columns: str) -> DataFrame:
-    """Where the actions' links lead, in terms of ``business_unit`` and/or ``application_name``.
+def actions_by_unit(actions: DataFrame, tables: Tables) -> DataFrame:
+    """One row per action and distinct business unit that it reaches.
 
-    There is one row per link and destination; ``matches`` counts the record rows behind it.
-    Reports weigh by that count, so a much repeated record never multiplies a much used link.
+    ``matches`` counts the record rows that lead there; an action that leads nowhere is one match
+    in the fallback unit. Reports weigh by that count, so a much repeated record never multiplies
+    a much used link.
     """
-    records = with_application(linked_records(actions, tables), tables, *columns)
-    placed = records.fillna({column: _FALLBACKS[column] for column in columns})
-    return placed.groupBy(*LINK, *columns).agg(F.count("*").alias("matches"))
+    records = with_application(linked_records(actions, tables), tables, "business_unit")
+    fallback = {"business_unit": policy.FALLBACK_UNIT}
+    per_unit = records.fillna(fallback).groupBy(*LINK, "business_unit")
+    destinations = per_unit.agg(F.count("*").alias("matches"))
+    return lookup(actions, destinations, LINK).fillna({**fallback, "matches": 1})
 
 
-def place_actions(actions: DataFrame, targets: DataFrame) -> DataFrame:
-    """One row per action and destination in ``link_targets``, with its number of ``matches``.
+def actions_by_application(actions: DataFrame, tables: Tables) -> DataFrame:
+    """Like ``actions_by_unit``, with one row per distinct unit and ``application_name``.
 
-    An action whose link leads nowhere goes to the fallback destination, as a single match.
+    An id that is logged against many applications has as many destinations, and Spark can split
+    those between tasks only in an inner join. So the same aggregation also totals each link, and
+    a link without records gets the fallback as a destination of its own.
     """
-    fallbacks = {name: value for name, value in _FALLBACKS.items() if name in targets.columns}
-    return lookup(actions, targets, LINK).fillna({**fallbacks, "matches": 1})
-
-
-def actions_by_unit(actions: DataFrame, tables: Tables) -> DataFrame:
-    """One row per action and distinct business unit that it reaches, with its ``matches``."""
-    return place_actions(actions, link_targets(actions, tables, "business_unit"))
+    link, matches = F.struct(*LINK).alias("_link"), F.col("matches")
+    records = with_application(linked_records(actions, tables), tables, *_FALLBACKS)
+    placed = records.fillna(_FALLBACKS).select(link, *_FALLBACKS, F.lit(1).alias("record"))
+    destinations = (
+        stack([placed, actions.select(link)])
+        .groupingSets([["_link", *_FALLBACKS], ["_link"]], "_link", *_FALLBACKS)
+        .agg(F.count("record").alias("matches"), (F.grouping_id() > 0).alias("is_total"))
+        .where(F.col("is_total") == (matches == 0))
+        .select("_link", *_FALLBACKS, F.greatest(matches, F.lit(1)).alias("matches"))
+        .fillna(_FALLBACKS)
+    )
+    return lookup(actions.select("*", link), destinations, "_link", "inner").drop("_link")
 
 
 def attribute_actions(actions: DataFrame, tables: Tables) -> DataFrame:
@@ -113,5 +123,4 @@ def attribute_actions(actions: DataFrame, tables: Tables) -> DataFrame:
     A Control Test action matches on the test's id only, so one that cites a control falls back,
     and so does every action of a source other than Risk, Control Test and Incident PIR.
     """
-    targets = link_targets(actions, tables, "business_unit", "application_name")
-    return repeat_rows(place_actions(actions, targets), "matches")
+    return repeat_rows(actions_by_application(actions, tables), "matches")

@@ -12,7 +12,7 @@ from riskloom.plans.actions import overdue_actions
 from riskloom.plans.attention import worklist
 from riskloom.plans.checks import data_quality_checks
 from riskloom.plans.controls import control_effectiveness
-from riskloom.plans.links import link_targets, place_actions
+from riskloom.plans.links import actions_by_application
 from riskloom.plans.risks import high_residual_risks, risk_base
 from riskloom.sources.tables import Tables
 from riskloom.sources.workspace import materialized
@@ -26,10 +26,9 @@ class SharedStages:
 
     def __init__(self, tables: Tables) -> None:
         actions = tables.issues_actions.where(rules.is_open_action())
-        targets = link_targets(actions, tables, "business_unit", "application_name")
         stages = [
             control_effectiveness(tables),
-            place_actions(actions, targets),
+            actions_by_application(actions, tables),
             add_up("business_unit", *executive.undated_unit_rollups(tables)),
             themes.theme_control_rollup(tables),
         ]

@@ -9,14 +9,9 @@ from riskloom import policy
 from riskloom.functions import rules
 from riskloom.functions.scoring import SCORED_MEASURES, translate
 from riskloom.functions.text import fold_label
-from riskloom.operators.reshape import add_up
+from riskloom.operators.reshape import add_up, stack
 from riskloom.plans.executive import executive_summary, relative_rag
-from riskloom.plans.links import (
-    link_targets,
-    place_actions,
-    with_application,
-    with_control_application,
-)
+from riskloom.plans.links import actions_by_unit, with_application, with_control_application
 from riskloom.sources.tables import Tables
 
 # The label columns that the overview compares, each with the constants that it is compared to.
@@ -50,11 +45,9 @@ def unit_report_reconciliation(tables: Tables, as_of: date) -> DataFrame:
     failed = tables.control_tests.where(rules.has_result(policy.FAIL)).groupBy("control_id").count()
     severe = tables.incidents.where(rules.is_severe_incident()).groupBy("application_id").count()
     overdue = tables.issues_actions.where(rules.is_overdue_action(as_of))
-    actions = place_actions(overdue, link_targets(overdue, tables)).select(
-        F.lit("overdue_actions").alias("measure"),
-        F.lit(1).alias("source_count"),
-        (F.col("matches") - 1).alias("counted_again"),
-    )
+    all_matches = actions_by_unit(overdue, tables).select(F.col("matches").alias("counted_again"))
+    first_matches = overdue.select(F.lit(1).alias("source_count"), F.lit(-1).alias("counted_again"))
+    actions = stack([all_matches, first_matches]).withColumn("measure", F.lit("overdue_actions"))
     in_fallback = F.when(F.col("business_unit") == policy.FALLBACK_UNIT, F.col("reported_count"))
     reported = (
         executive_summary(tables, as_of)

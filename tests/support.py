@@ -20,6 +20,15 @@ CLUSTER_PLANS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+# Treat a few kilobytes as a large partition, so that a small hot key is worth splitting.
+TINY_PARTITIONS = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+}
+
 
 def records(columns, *rows):
     """Rows as dictionaries, from space-separated column names and tuples of values."""

@@ -16,7 +16,7 @@ from riskloom.operators.reshape import repeat_rows
 from riskloom.operators.sequences import scan_in_order
 from riskloom.operators.similarity import match_earlier_sets
 from tests import brute_force
-from tests.support import by_key, final_plan, frame_of, session_settings
+from tests.support import TINY_PARTITIONS, by_key, final_plan, frame_of, session_settings
 
 pytestmark = pytest.mark.usefixtures("cluster_plans")
 
@@ -51,13 +51,7 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, pa
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 997).alias("key")
     rows = spark.range(0, 30_000, 1, 16).select(key, F.xxhash64("id").alias("payload"))
     counts = rows.groupBy("key").count()
-    small_partitions = {
-        "spark.sql.shuffle.partitions": partitions,
-        "spark.sql.adaptive.coalescePartitions.enabled": "true",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
-    }
-    with session_settings(spark, small_partitions):
+    with session_settings(spark, {**TINY_PARTITIONS, "spark.sql.shuffle.partitions": partitions}):
         assert "skew=true" not in final_plan(rows.join(counts, "key", "left"))
         assert "skew=true" in final_plan(lookup(rows, counts, "key"))
 

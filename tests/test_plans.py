@@ -6,7 +6,7 @@ import pytest
 
 from riskloom.plans import queries
 from riskloom.plans.views import VIEW_NAMES
-from tests.support import final_plan, session_settings
+from tests.support import TINY_PARTITIONS, final_plan, records, session_settings, write_tables
 
 pytestmark = pytest.mark.usefixtures("cluster_plans")
 
@@ -50,3 +50,19 @@ def test_the_summary_reads_no_free_text_and_little_of_the_test_log(plan_of):
 
 def test_a_top_list_shuffles_no_table_to_describe_its_rows(plan_of):
     assert re.search(r"BroadcastHashJoin \[application_id.*LeftSemi", plan_of("top_risks"))
+
+
+def test_an_id_logged_against_many_applications_is_split_between_tasks(spark, tmp_path):
+    ids = [f"A{number}" for number in range(5000)]
+    data_dir = write_tables(
+        tmp_path,
+        applications=records("application_id application_name", *zip(ids, ids)),
+        incidents=[{"incident_id": "TBC", "application_id": owner} for owner in ids],
+        issues_actions=[
+            {"action_id": "X", "source_type": "Incident PIR", "linked_record_id": "TBC"}
+        ],
+    )
+    with session_settings(spark, TINY_PARTITIONS):
+        attribution = queries.action_attribution(spark, data_dir)
+        assert re.search(r"skew=true\) \[xxhash64\(_link", final_plan(attribution))
+    assert sorted(row.application_name for row in attribution.collect()) == sorted(ids)
