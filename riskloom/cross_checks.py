@@ -15,7 +15,7 @@ def _files() -> dict[str, Path]:
 
 
 def cross_check_names() -> list[str]:
-    """Names of all statements, including those that only serve other statements."""
+    """Names of all statements, including building blocks and the truths behind estimates."""
     return list(_files())
 
 

@@ -78,16 +78,15 @@ class ControlTotals:
             return
         bookings, earlier = self._ledger.read(writes[-1:]), self._ledger.read(writes[:-1])
         changes = _changes(bookings.where(F.isnotnull("control_id")), earlier)
-        per_load = split_loads(changes)
+        per_load = split_loads(pending_loads(changes, self._totals))
         per_load.setdefault(last_load, changes.limit(0))
 
         latest = F.when(F.bool_or("restated"), F.max("standing_date"))
         latest = latest.otherwise(F.max("latest_test_date")).alias("latest_test_date")
-        totals = [*sums(*_AMOUNTS), latest]
+        totals, stored = [*sums(*_AMOUNTS), latest], self.read()
         for load, change in per_load.items():
-            if not self._totals.has(load):
-                merged = stack([self.read(), change]).groupBy("control_id").agg(*totals)
-                self._totals.replace(merged.where(F.col("total_tests") > 0), load)
+            merged = stack([stored, change]).groupBy("control_id").agg(*totals)
+            stored = self._totals.replace(merged.where(F.col("total_tests") > 0), load)
 
 
 def _changes(bookings: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from riskloom.analysis.queries import key_person_centrality
-from riskloom.cross_checks import cross_check_sql
+from riskloom.catalog import QUERIES
+from riskloom.cross_checks import cross_check_names, cross_check_sql
 from riskloom.history.queries import exposure_change_after_updates
 from riskloom.quality.queries import executive_summary_loose_text, near_duplicate_risks
 from tests.brute_force import apply_updates, page_rank
@@ -86,3 +87,15 @@ def test_near_duplicate_risks_finds_every_match_and_no_other(spark, request, tab
     found = by_key(near_duplicate_risks(spark, data_dir), "risk_id", "match_risk_id", "similarity")
     assert set(found) == {risk for (risk, _), ratio in ratios.items() if ratio >= 0.8}
     assert all(0.8 <= ratio == ratios[risk, other] for risk, (other, ratio) in found.items())
+
+
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(cross_check_names())))
+def test_empty_tables_leave_only_the_rows_that_are_always_there(spark, empty_dir, name):
+    always_there = {
+        "csv_to_executive_summary": 1,
+        "executive_summary_loose_text": 1,
+        "exposure_change_after_updates": 1,
+        "scheduled_report_refresh": 3,
+        "dashboard_model_export": 11,
+    }
+    assert len(QUERIES[name](spark, empty_dir).collect()) == always_there.get(name, 0)

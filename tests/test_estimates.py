@@ -7,15 +7,11 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 
+from riskloom.cross_checks import cross_check_sql
 from riskloom.estimates import queries, sketches
 from riskloom.sources.stored import SnapshotTable
 from tests.support import assert_same_rows, by_key, read_table, rows_of, run_sql, write_tables
 
-PLACED_TESTS = """
-    FROM control_tests LEFT JOIN controls USING (control_id) LEFT JOIN risks USING (risk_id)
-    LEFT JOIN applications USING (application_id)
-"""
-
 
 @pytest.fixture(scope="module")
 def crowded_dir(tmp_path_factory):
@@ -52,20 +48,14 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-def grouped(sql, data_dir):
-    """The third column of a statement's result, for each pair of its first two."""
-    rows = (tuple(row.values()) for row in run_sql(sql, data_dir).to_pylist())
+def grouped(name, data_dir):
+    """The third column of the named statement's result, for each pair of its first two."""
+    rows = (tuple(row.values()) for row in run_sql(cross_check_sql(name), data_dir).to_pylist())
     return {row[:2]: row[2] for row in rows}
 
 
 def test_controls_tested_from_stored_sketches(spark, tmp_path, data_dir):
-    tested = grouped(
-        f"""SELECT business_unit, period, list(control_id) FROM (
-                SELECT *, unnest(['all', year(test_date) || '-Q' || quarter(test_date)]) AS period
-                {PLACED_TESTS} WHERE control_id IS NOT NULL AND test_date IS NOT NULL
-            ) GROUP BY ALL""",
-        data_dir,
-    )
+    tested = grouped("tested_controls", data_dir)
     rows = rows_of(queries.approx_controls_tested(spark, data_dir, str(tmp_path)))
     assert len(rows) == len(tested)
     for row in rows:
@@ -77,13 +67,7 @@ def test_controls_tested_from_stored_sketches(spark, tmp_path, data_dir):
 
 
 def test_percentiles_are_real_durations_near_their_rank(spark, data_dir):
-    durations = grouped(
-        """SELECT business_unit, severity,
-                list_sort(list((epoch_us(resolved_at) - epoch_us(opened_at)) // 1000000))
-            FROM incidents LEFT JOIN applications USING (application_id)
-            WHERE resolved_at >= opened_at GROUP BY ALL""",
-        data_dir,
-    )
+    durations = grouped("resolution_seconds", data_dir)
     rows = rows_of(queries.approx_resolution_percentiles(spark, data_dir))
     assert len(rows) == len(durations)
     for row in rows:
@@ -108,12 +92,7 @@ def test_noisy_applications_are_exactly_those_above_the_share(spark, data_dir):
 
 
 def test_sample_sizes_and_weights(spark, data_dir):
-    strata = grouped(
-        f"""SELECT business_unit, test_result, list(DISTINCT test_id) {PLACED_TESTS}
-            WHERE test_result IN ('Pass', 'Fail', 'Partial') AND business_unit IS NOT NULL
-            GROUP BY ALL""",
-        data_dir,
-    )
+    strata = grouped("audit_strata", data_dir)
     drawn = defaultdict(list)
     for row in rows_of(queries.audit_test_sample(spark, data_dir)):
         stratum = row["business_unit"], row["test_result"]

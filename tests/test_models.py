@@ -8,42 +8,22 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from riskloom.catalog import QUERIES
-from riskloom.cross_checks import cross_check_names
+from riskloom.cross_checks import cross_check_sql
 from riskloom.models import queries
 from tests.support import by_key, read_table, rows_of, run_sql, write_tables
 
 NEW_YEAR, MARCH, MAY = date(2026, 1, 1), date(2026, 3, 1), date(2026, 5, 4)
 
-# For each yes-or-no prediction: its rows and true outcomes, least AUC and greatest bias.
+# For each yes-or-no prediction: the statement of its true outcomes, least AUC and greatest bias.
 OUTCOMES = {
-    "predict_sla_breach": (
-        """SELECT incident_id, sla_breached FROM incidents
-            QUALIFY opened_at >= '2026-03-01' AND 1 = row_number() OVER (
-                PARTITION BY incident_id ORDER BY recorded_at DESC, application_id DESC,
-                severity DESC, sla_breached DESC, opened_at DESC)""",
-        0.65,
-        0.05,
-    ),
-    "predict_control_failure": (
-        """SELECT control_id, 0 < count(*) FILTER (
-                test_result = 'Fail' AND test_date BETWEEN '2026-03-01' AND '2026-05-31')
-            FROM controls LEFT JOIN control_tests USING (control_id) GROUP BY ALL""",
-        0.70,
-        0.04,
-    ),
-    "predict_action_closure": (
-        """SELECT action_id, action_id IN (
-                SELECT action_id FROM action_updates WHERE NOT is_delete AND status = 'Closed')
-            FROM issues_actions WHERE status != 'Closed'""",
-        0.68,
-        0.03,
-    ),
+    "predict_sla_breach": ("breach_outcomes", 0.65, 0.05),
+    "predict_control_failure": ("failure_outcomes", 0.70, 0.04),
+    "predict_action_closure": ("closure_outcomes", 0.68, 0.03),
 }
 
 
-def sql_by_key(sql, data_dir):
-    rows = (list(row.values()) for row in run_sql(sql, data_dir).to_pylist())
+def sql_by_key(name, data_dir):
+    rows = (list(row.values()) for row in run_sql(cross_check_sql(name), data_dir).to_pylist())
     return {key: values[0] if len(values) == 1 else tuple(values) for key, *values in rows}
 
 
@@ -80,11 +60,6 @@ def test_every_odd_row_gets_a_probability(spark, messy_dir, name):
     assert predictions(spark, name, messy_dir).size
 
 
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(cross_check_names())))
-def test_empty_tables_are_no_error(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).count() <= 11
-
-
 def test_nothing_to_learn_from_still_gives_answers(spark, tmp_path):
     moment = datetime(2026, 4, 1, tzinfo=UTC)
     data_dir = write_tables(
@@ -194,17 +169,8 @@ def test_every_remaining_titled_risk_gets_a_known_category(spark, messy, messy_d
 def test_segments_are_tight_and_rest_on_true_counts(spark, sample_dir):
     rows = queries.application_risk_segments(spark, sample_dir).toPandas()
     counts, segment = rows.iloc[:, 1:5].to_numpy(), rows.segment.to_numpy() - 1
-    assert dict(zip(rows.application_id, map(tuple, counts))) == sql_by_key(
-        """SELECT application_id AS id,
-            (SELECT count(*) FROM risks WHERE application_id = id AND risk_status != 'Closed'),
-            (SELECT count(*) FROM risks
-                WHERE application_id = id AND risk_status != 'Closed' AND residual_score >= 15),
-            (SELECT count(*) FROM control_tests JOIN controls USING (control_id)
-                JOIN risks USING (risk_id) WHERE application_id = id AND test_result = 'Fail'),
-            (SELECT count(DISTINCT incident_id) FROM incidents WHERE application_id = id)
-        FROM (SELECT application_id, application_id AS id FROM applications)""",
-        sample_dir,
-    )
+    true_counts = sql_by_key("application_counts", sample_dir)
+    assert dict(zip(rows.application_id, map(tuple, counts))) == true_counts
     logs = np.log1p(counts)
     profiles = (logs - logs.mean(axis=0)) / logs.std(axis=0)
     assert set(segment) == set(range(5))
@@ -215,12 +181,8 @@ def test_segments_are_tight_and_rest_on_true_counts(spark, sample_dir):
 
 
 def test_forecast_beats_repeating_the_last_week(spark, sample_dir):
-    counted = run_sql(
-        """SELECT business_unit, opened_at::DATE AS day, count(DISTINCT incident_id) AS n
-            FROM incidents JOIN applications USING (application_id) GROUP BY ALL""",
-        sample_dir,
-    )
-    actual = {(row["business_unit"], row["day"]): row["n"] for row in counted.to_pylist()}
+    counted = run_sql(cross_check_sql("daily_unit_incidents"), sample_dir).to_pylist()
+    actual = {(row["business_unit"], row["day"]): row["incidents"] for row in counted}
     units = {row["business_unit"] for row in read_table(sample_dir, "applications")} - {None}
     rows = queries.forecast_unit_incidents(spark, sample_dir).collect()
     assert len({row[:2] for row in rows}) == len(rows) == 28 * len(units)
