@@ -46,6 +46,14 @@ def _least_overlap(size: Column) -> Column:
     return F.ceil(size * 4 / 5).cast("int")
 
 
+def _combined(overlap: Column) -> Column:
+    return F.col("size") + F.col("match_size") - overlap
+
+
+def _alike(overlap: Column) -> Column:
+    return overlap * 5 >= _combined(overlap) * 4
+
+
 def _never_broadcast(exploded: DataFrame) -> DataFrame:
     """Spark takes exploded rows to be as small as their source, so it must not choose here."""
     return exploded.hint("merge")
@@ -110,6 +118,20 @@ def _size_class(size: Column) -> Column:
     return F.when(size < _LONG_FROM, 0).otherwise(F.floor(F.log(1.25, size / _LONG_FROM)) + 1)
 
 
+def _prefixes(sets: DataFrame) -> DataFrame:
+    """A row for each token that could be the rarest one that a set shares with a match.
+
+    Their overlap could then be no more than the tokens ``remaining`` from that one on.
+    """
+    prefix = F.posexplode(F.slice("tokens", 1, F.col("spare") + 1)).alias("place", "token")
+    return (
+        sets.withColumn("shared", F.size("tokens"))
+        .select("group", "id", "size", "shared", prefix)
+        .withColumn("remaining", F.col("shared") - F.col("place"))
+        .drop("shared", "place")
+    )
+
+
 def _prefix_matches(sets: DataFrame, found: DataFrame) -> Iterator[DataFrame]:
     """Matches in which at least one set is long, from passes over ever more blocks of partners.
 
@@ -117,9 +139,7 @@ def _prefix_matches(sets: DataFrame, found: DataFrame) -> Iterator[DataFrame]:
     and only the sets for which no match has been ``found`` go on to the remaining blocks.
     """
     size, blocks = F.col("size"), F.col("blocks")
-    prefixes = sets.where(size * 5 >= _LONG_FROM * 4).select(
-        "group", "id", size, F.explode(F.slice("tokens", 1, F.col("spare") + 1)).alias("token")
-    )
+    prefixes = _prefixes(sets.where(size * 5 >= _LONG_FROM * 4))
     entries = prefixes.withColumn("size_class", _size_class(size))
     buckets = materialized(
         entries.groupBy(*_BUCKET).agg(
@@ -129,8 +149,11 @@ def _prefix_matches(sets: DataFrame, found: DataFrame) -> Iterator[DataFrame]:
     )
     own_block = F.pmod(F.xxhash64("id"), blocks)
     partners = lookup(entries, buckets, _BUCKET).select(
-        *_BUCKET, own_block.alias("block"), F.col("id").alias("match_id")
+        *_BUCKET,
+        own_block.alias("block"),
+        *(F.col(name).alias(f"match_{name}") for name in ("id", "size", "remaining")),
     )
+    could_be_alike = _alike(F.least("remaining", "match_remaining"))
     classes = F.sequence(_size_class(_least_overlap(size)), _size_class(F.floor(size * 5 / 4)))
     seeking = prefixes.withColumn("size_class", F.explode(classes))
     seeking = seeking.where((size >= _LONG_FROM) | (F.col("size_class") > 0))
@@ -147,7 +170,7 @@ def _prefix_matches(sets: DataFrame, found: DataFrame) -> Iterator[DataFrame]:
         visits = seeking.withColumn("step", steps)
         visits = visits.withColumn("block", F.pmod(own_block + F.col("step"), blocks))
         proposed = _never_broadcast(visits).join(partners, [*_BUCKET, "block"])
-        found = materialized(_verified(proposed, sets))
+        found = materialized(_verified(proposed.where(could_be_alike), sets))
         yield found
         searched = reach
 
@@ -155,17 +178,16 @@ def _prefix_matches(sets: DataFrame, found: DataFrame) -> Iterator[DataFrame]:
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """For each id, the earliest proposed partner that really is earlier and alike."""
     own = sets.select("id", "size", "tokens")
-    other = own.toDF("match_id", "other_size", "other_tokens")
+    other = own.toDF("match_id", "match_size", "match_tokens")
     earlier = pairs.where(F.col("match_id") < F.col("id")).select("id", "match_id").distinct()
     overlap = F.col("overlap")
-    combined = F.col("size") + F.col("other_size") - overlap
     return (
         lookup(lookup(earlier, other, "match_id"), own, "id")
-        .withColumn("overlap", F.size(F.array_intersect("tokens", "other_tokens")))
-        .where(overlap * 5 >= combined * 4)
+        .withColumn("overlap", F.size(F.array_intersect("tokens", "match_tokens")))
+        .where(_alike(overlap))
         .groupBy("id")
         .agg(
             F.min("match_id").alias("match_id"),
-            F.min_by(overlap / combined, "match_id").alias("similarity"),
+            F.min_by(overlap / _combined(overlap), "match_id").alias("similarity"),
         )
     )

@@ -1,7 +1,6 @@
 """The reports in reading order, numbered from 1. Ties are broken by id, so results repeat.
 
-A top-k list picks its rows first and describes only those, so no table is shuffled just to
-label a handful of records.
+A top-k list picks its rows first, and looks up risks and applications only for those.
 """
 
 from datetime import date
