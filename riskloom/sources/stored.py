@@ -19,7 +19,7 @@ from riskloom.concurrency import run_together
 from riskloom.operators.joins import lookup
 from riskloom.sources.schemas import FLAG, LONG
 from riskloom.sources.tables import table_path
-from riskloom.sources.workspace import create_empty_file, folders_holding
+from riskloom.sources.workspace import create_file, folders_holding
 
 MARKER = "_FINISHED"
 
@@ -70,7 +70,7 @@ class StoredTable:
         return Write(number, batch, f"{self.path}/{number:010d}_{batch}_{uuid4().hex[:8]}")
 
     def _commit(self, write: Write) -> None:
-        create_empty_file(self.spark, f"{write.folder}/{MARKER}")
+        create_file(self.spark, f"{write.folder}/{MARKER}")
         _log.info("stored %s", write.folder)
 
     def _save(self, writer: DataFrameWriter, number: int, batch: str) -> Write:

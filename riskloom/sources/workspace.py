@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
@@ -84,10 +84,17 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path) and file_system.getFileStatus(path).isFile()
 
 
-def create_empty_file(spark: SparkSession, location: str) -> None:
-    """Create a file without contents, which must not exist yet."""
+def create_file(spark: SparkSession, location: str, contents: bytes = b"") -> None:
+    """Create a small file, which must not exist yet."""
     file_system, path = _locate(spark, location)
-    file_system.create(path, False).close()
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(contents)
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location in full, with the file system that Spark would resolve it against."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
 
 
 def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
