@@ -54,6 +54,11 @@ def replace_text(
     return map_batches(rows, derive, result)
 
 
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition small rows that stand for much work, which Spark would merge into a few tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str) -> Batches:
     """Cut batches into runs of whole rows that hold about half a megabyte of the given column."""
     for batch in batches:

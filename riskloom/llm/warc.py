@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.files import creating, file_numbers, open_file, unused_location
 from riskloom.llm.seekable_zstd import FrameReader, FrameWriter
-from riskloom.llm.tasks import Batches, map_batches, runs, slices
+from riskloom.llm.tasks import Batches, map_batches, runs, slices, spread_by
 from riskloom.operators.joins import lookup
 from riskloom.sources.workspace import materialized, qualified
 
@@ -81,9 +81,7 @@ class WarcArchive:
         places = self.index()
         if wanted is not None:
             places = lookup(places, wanted.select("record_id").distinct(), "record_id", "semi")
-        # The places are far smaller than what they lead to, so their partitions must not be merged.
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        by_frame = places.select(*_PLACE).repartition(tasks, "bundle", "frame")
+        by_frame = spread_by(places.select(*_PLACE), "bundle", "frame")
         read = partial(_read_records, qualified(self.spark, self.folder))
         return map_batches(by_frame.sortWithinPartitions(*_PLACE), read, _RECORDS)
 
