@@ -1,11 +1,21 @@
 """Each corpus operator applied to its whole table in a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.decontamination import contamination_report
+from riskloom.llm.identifier_rules import CANDIDATE, CONTACT_RULES, SEED_RULES, Rule
+from riskloom.llm.main_text import extract_main_text
 from riskloom.llm.packing import pack_sequences, pieces_of
+from riskloom.llm.personal_data import find_personal_data
+from riskloom.llm.quality import score_quality
+from riskloom.llm.simhash import near_duplicate_groups
+from riskloom.llm.token_counts import count_section_tokens, with_prose_sections
 from riskloom.llm.token_store import write_token_store
 from riskloom.llm.tokens import Vocabulary
+from riskloom.llm.top_k import quantized, top_inner_products
 from riskloom.llm.warc import resolve_revisits, write_warc
 from riskloom.sources.workspace import materialized, new_folder
 
@@ -15,6 +25,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and the group of near duplicates that it belongs to."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
     docs = read_table(spark, data_dir, "documents")
@@ -24,7 +39,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer: str | None = No
 def stored_token_ids(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer: str | None = None
 ) -> DataFrame:
-    """Write a token store, and read each document's position and checksum back through its index."""
+    """Write a token store, and read each document's place and checksum back through its index."""
     docs = read_table(spark, data_dir, "documents")
     folder = output_dir or new_folder(spark, "token-store")
     stored = write_token_store(docs, folder, Vocabulary.load(tokenizer)).fetch(docs)
@@ -42,3 +57,57 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     measured = materialized(records.withColumns(measures).drop("payload", "url"))
     resolved = resolve_revisits(measured, *measures)
     return resolved.select("page_id", *measures, "record_type", "refers_to")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts of e-mail, IP, card and phone spans, and the list of all its spans."""
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id",
+        *(F.size(_spans_of(rule)).cast("long").alias(f"n_{rule.kind}") for rule in CONTACT_RULES),
+        F.sha2(_listed(CONTACT_RULES), 256).alias("base_sha256"),
+        _listed([*SEED_RULES, CANDIDATE]).alias("spans"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is a multiple of 100, the ten others with the highest product."""
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", quantized(F.col("embedding"), 1024).alias("vector")
+    )
+    return top_inner_products(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains an item of the benchmark, and which one most fully."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return contamination_report(docs, benchmark)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, with its source as host and its language as path."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return score_quality(docs, labels, host=F.col("source"), path=F.col("lang"))
+
+
+def section_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """How each document's tokens divide between its first sentence and its paragraphs."""
+    docs = with_prose_sections(read_table(spark, data_dir, "documents"))
+    return count_section_tokens(docs, Vocabulary.load(tokenizer))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text, with its length."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _spans_of(rule: Rule) -> Column:
+    return F.filter("spans", lambda span: span["kind"] == rule.kind)
+
+
+def _listed(rules: Sequence[Rule]) -> Column:
+    """Spans as kind:start:end, by kind in the given order and then by start."""
+    spans = F.concat(*map(_spans_of, rules))
+    labels = F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+    return F.array_join(labels, ",")
