@@ -46,5 +46,6 @@ def _lengths(left: list[int], right: list[int]) -> np.ndarray:
     """The length of the longest common subsequence of ``left`` and each prefix of ``right``."""
     values, lengths = np.array(right), np.zeros(len(right) + 1, np.int32)
     for value in left:
-        lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], lengths[:-1] + (values == value)))
+        extended = lengths[:-1] + (values == value)
+        lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], extended))
     return lengths

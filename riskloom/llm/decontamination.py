@@ -156,7 +156,7 @@ def _item_shingles(benchmark: DataFrame, settings: Containment) -> DataFrame:
 
 
 def _shingles(rows: DataFrame, widest: int) -> DataFrame:
-    """Replace ``words`` by a row for each run of ``width`` of them: its ``shingle`` and ``hash``."""
+    """Replace ``words`` by the ``shingle`` and ``hash`` of each run of ``width`` of them."""
 
     def word(step: int) -> Column:
         return F.when(F.col("width") > step, F.get("words", F.col("first") + step))

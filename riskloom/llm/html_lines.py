@@ -18,15 +18,22 @@ _BLOCKS = _PROSE | frozenset(
     "address article aside body center details dialog div dl fieldset figure footer form header "
     "hgroup hr html legend main menu nav ol section summary table tbody tfoot thead tr ul".split()
 )
-_CLOSED_BY_SIBLING = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"},
-                      "th": {"td", "th", "tr"}, "tr": {"tr"}}
+_CLOSED_BY_SIBLING = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th", "tr"},
+    "th": {"td", "th", "tr"},
+    "tr": {"tr"},
+}
 
 # Words in a role, class or id that tell what an element is for.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert alertdialog aside banner breadcrumb breadcrumbs "
     "comment comments complementary consent contentinfo cookie cookies dialog foot footer masthead "
     "menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
-    "reply search share sharing side sidebar social sponsor sponsored subscribe topbar widget".split()
+    "reply search share sharing side sidebar social sponsor sponsored subscribe topbar "
+    "widget".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _MAIN_WORDS = frozenset("content main".split())
@@ -198,9 +205,10 @@ def _role_of(tag: str, attributes: str) -> _Role | None:
     if tag in ("html", "body"):
         return None
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    # The id of a heading usually repeats its words, and says nothing of its purpose.
-    telling = ("role", "class", "itemprop") if tag in _HEADINGS else ("role", "class", "itemprop", "id")
-    names = " ".join(values.get(name, "") for name in telling)
+    if tag in _HEADINGS:
+        # The id of a heading usually repeats its words, and says nothing of its purpose.
+        values.pop("id", None)
+    names = " ".join(values.get(name, "") for name in ("role", "class", "itemprop", "id"))
     words = {word.lower() for word in _NAME_WORD.findall(names)}
     if tag in _FURNITURE or "hidden" in values or _UNSEEN_STYLE.search(values.get("style", "")):
         return _Role.FURNITURE
@@ -221,7 +229,8 @@ def _resolve(elements: list[_Element]) -> None:
     """Pass roles down the tree. A form or "has-sidebar" around the main text is a mere wrapper."""
     for element in reversed(elements[1:]):
         element.holds_headline |= element.tag == "h1"
-        if element.tag == "article" and element.holds_headline and element.role is not _Role.FURNITURE:
+        is_headed_article = element.tag == "article" and element.holds_headline
+        if is_headed_article and element.role is not _Role.FURNITURE:
             element.role = _Role.ARTICLE
         is_region = element.role in (_Role.ARTICLE, _Role.MAIN)
         element.wraps_page |= element.tag == "main" or (is_region and element.holds_headline)

@@ -44,7 +44,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     ignored, and no pages give no rows.
     """
     pages = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), whole_text("html"))
-    placed = pages.where(F.col("host") != "").select("host", path_of(F.col("url")).alias("path"), "html")
+    placed = pages.select("host", path_of(F.col("url")).alias("path"), "html").where("host != ''")
     versions = materialized(
         replace_text(placed, "html", _outlines, "version long, headline long, outline binary")
         .groupBy(*_VERSION, "headline", "outline")

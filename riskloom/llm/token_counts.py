@@ -68,12 +68,14 @@ def with_prose_sections(docs: DataFrame) -> DataFrame:
 
 
 def with_field_sections(rows: DataFrame, fields: list[str], separator: str = "\n") -> DataFrame:
-    """Each ``doc_id`` with its fields joined into one ``text``, and ``sections`` named after them."""
+    """Each ``doc_id`` with its fields joined into one ``text``, and with them as ``sections``."""
     values = [whole_text(field) for field in fields]
     sections, start = [], F.lit(0)
     for field, value in zip(fields, values):
         end = start + F.length(value)
-        sections.append(F.struct(F.lit(field).alias("name"), start.alias("start"), end.alias("end")))
+        sections.append(
+            F.struct(F.lit(field).alias("name"), start.alias("start"), end.alias("end"))
+        )
         start = end + len(separator)
     text = F.concat_ws(separator, *values)
     return rows.select("doc_id", text.alias("text"), F.array(*sections).alias("sections"))
@@ -149,7 +151,9 @@ def _allocate(
     token = np.repeat(crossing, reach)
     first_pair = np.cumsum(reach) - reach
     section = first[token] + np.arange(len(token)) - np.repeat(first_pair, reach)
-    overlap = np.minimum(ends[token], edges[section + 1]) - np.maximum(starts[token], edges[section])
+    overlap = np.minimum(ends[token], edges[section + 1]) - np.maximum(
+        starts[token], edges[section]
+    )
     merit = {
         Allocation.FIRST_CHARACTER: -section,
         Allocation.LAST_CHARACTER: section,

@@ -120,7 +120,7 @@ class TokenStore:
     def _read(self, batches: Batches) -> Batches:
         for batch in batches:
             shards, offsets, lengths = (batch[name].to_numpy() for name in _PLACE)
-            # Both terms only rise, so their sum changes with the shard and whenever a batch is full.
+            # Both terms only rise, so their sum changes with the shard and when a batch is full.
             for start, end in runs(shards + np.cumsum(lengths) // _IDS_PER_BATCH):
                 with open_file(_shard_file(self.folder, shards[start])) as file:
                     ids = [

@@ -30,7 +30,7 @@ _NO_BLANK = set(range(0x21, 0x100)) - {0xC2, 0xE1, 0xE2, 0xE3}
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's definition. It travels with the tasks, so executors need no copy of the file."""
+    """A tokenizer's definition. It travels with the tasks, so executors need no file."""
 
     definition: str = field(repr=False)
 

@@ -10,9 +10,13 @@ from xxhash import xxh64_intdigest
 def simhash(text):
     lower = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
     words = re.findall(r"[^\x20\x09-\x0D]+", lower)
-    shingles = [" ".join(words[at : at + 3]) for at in range(max(1, len(words) - 2))] if words else []
+    shingles = [
+        " ".join(words[at : at + 3]) for at in range(max(1, len(words) - 2))
+    ] if words else []
     bits = [f"{xxh64_intdigest(shingle.encode(), 42):064b}" for shingle in shingles]
-    return sum(1 << 63 - at for at, column in enumerate(zip(*bits)) if 2 * column.count("1") > len(bits))
+    return sum(
+        1 << 63 - at for at, column in enumerate(zip(*bits)) if 2 * column.count("1") > len(bits)
+    )
 
 
 def hamming_groups(fingerprints, max_distance):
@@ -36,7 +40,9 @@ def containments(docs, items, threshold):
         return set(zip(*(sequence[skip:] for skip in range(width))))
 
     wanted = [(item_id, min(5, len(words(text))), words(text)) for item_id, text in items]
-    wanted = [(item_id, width, shingles(run, width)) for item_id, width, run in wanted if width >= 3]
+    wanted = [
+        (item_id, width, shingles(run, width)) for item_id, width, run in wanted if width >= 3
+    ]
     found = {}
     for doc_id, text in docs:
         held = {width: shingles(words(text), width) for width in {entry[1] for entry in wanted}}

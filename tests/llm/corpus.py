@@ -36,7 +36,7 @@ def odd_documents():
         "one",
         "two words",
         "a  b   c\n\n d \n",
-        "naïve Ünï 😀 字字    x\x00y ﻿",
+        "naïve Ünï 😀 字字 \u00a0\u2003 x\x00y \ufeff",
         "it's <|endoftext|> they'll",
         prose(1, 30_000),
         "z" * 20_000,
@@ -53,7 +53,9 @@ def documents(spark, rows):
 
 def with_clashing_columns(frame):
     """The same rows with extra columns that are named like the operators' own."""
-    return frame.withColumns({name: F.lit("x") for name in WORKING_NAMES if name not in frame.columns})
+    return frame.withColumns(
+        {name: F.lit("x") for name in WORKING_NAMES if name not in frame.columns}
+    )
 
 
 @contextmanager

@@ -29,12 +29,16 @@ def benchmark_of(spark, items):
 @pytest.mark.parametrize("settings", [Containment(), Containment(threshold=0.5, broadcast_rows=0)])
 def test_no_item_is_missed_on_either_side_of_the_threshold(spark, settings, cluster_plans):
     chance = random.Random(3)
-    items = [(size, prose(100 + size, size)) for size in (1, 2, 3, 4, 5, 6, 9, 14, 19, 20, 21, 37, 300)]
+    items = [
+        (size, prose(100 + size, size)) for size in (1, 2, 3, 4, 5, 6, 9, 14, 19, 20, 21, 37, 300)
+    ]
     rows = odd_documents()
     for number in range(100, 500):
         words = chance.choice(items)[1].split()
         part = " ".join(words[: round(len(words) * chance.uniform(0.5, 1.1))])
-        rows.append((number, f"{prose(number + 1000, chance.choice([0, 30, 900]))}\n{part.upper()}!"))
+        rows.append(
+            (number, f"{prose(number + 1000, chance.choice([0, 30, 900]))}\n{part.upper()}!")
+        )
     items += [(400, None), (401, ""), (None, items[8][1]), items[9]]
 
     docs, benchmark = documents(spark, rows), benchmark_of(spark, items)
@@ -54,7 +58,9 @@ def test_rows_are_judged_by_their_own_text_and_without_python(spark):
         kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
     assert by_key(kept, "doc_id", "text") == {1: clean, None: None}
-    assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", "".join([*plans, plan_of(kept)]))
+    assert not re.search(
+        "Python|Pandas|InArrow|Cartesian|NestedLoop", "".join([*plans, plan_of(kept)])
+    )
 
     report = [tuple(row.values()) for row in rows_of(contamination_report(docs, benchmark))]
     assert report.count((1, True, 2, 7, 1.0)) == 2 and (1, False, 0, None, None) in report

@@ -52,11 +52,20 @@ def test_the_common_subsequence_is_a_longest_one(left, right):
         ('<p class="cookieNotice">c<p>kept<div id=comments><article><p>reply</div>', ["kept"]),
         ('<p>a<span hidden>x</span><button>y</button>b<div style="display: none">z', ["ab"]),
         ("<div><a>Home</a> | <a>News</a></div><p>see <a>this</a> for more", ["see this for more"]),
-        ("<p>top<article><header><h1>T</h1>by X</header><p><a>link</a></article>end", ["T", "link"]),
+        (
+            "<p>top<article><header><h1>T</h1>by X</header><p><a>link</a></article>end",
+            ["T", "link"],
+        ),
         ('<form><div class="has-sidebar"><main><p>kept</main><div class=ad>x', ["kept"]),
-        ("<h1>T</h1><article><p>the whole story</article><article>tease</article>", ["T", "the whole story", "tease"]),
+        (
+            "<h1>T</h1><article><p>the whole story</article><article>tease</article>",
+            ["T", "the whole story", "tease"],
+        ),
         ("<p>a long unmarked story<article>tip</article>", ["a long unmarked story", "tip"]),
-        ("<ul><li class=share>s<li>one</ul><table><tr><td>a<td>b</table></div></b>", ["one", "a", "b"]),
+        (
+            "<ul><li class=share>s<li>one</ul><table><tr><td>a<td>b</table></div></b>",
+            ["one", "a", "b"],
+        ),
         ("<p>cut off <a href='x", ["cut off"]),
     ],
 )
@@ -73,7 +82,12 @@ def test_each_section_of_a_host_loses_its_own_template(spark, cluster_plans):
     pages = [
         (
             f"https://big.test/{section}/{number}",
-            unmarked(f"All {section}", prose(f"{section}{number}", 9), "Our terms", f"End {section}{number}"),
+            unmarked(
+                f"All {section}",
+                prose(f"{section}{number}", 9),
+                "Our terms",
+                f"End {section}{number}",
+            ),
         )
         for section in ("news", "shop", "wiki")
         for number in range(40)
@@ -133,4 +147,6 @@ def test_sample_pages_give_exactly_their_articles(spark, sample_dir):
         blocks = (" ".join(unescape(block).split()) for block in re.split("<[^>]*>", article))
         text = "\n".join(filter(None, blocks))
         expected[page["page_id"]] = page["url"], text, len(text)
-    assert by_key(queries.main_texts(spark, sample_dir), "page_id", "url", "text", "n_chars") == expected
+    assert by_key(
+        queries.main_texts(spark, sample_dir), "page_id", "url", "text", "n_chars"
+    ) == expected

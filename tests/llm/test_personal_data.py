@@ -9,13 +9,26 @@ import pytest
 from riskloom.llm import queries
 from riskloom.llm.personal_data import Bootstrapping, find_personal_data, redact, trusted_cues
 from tests.llm import brute_force
-from tests.llm.corpus import documents, odd_documents, plan_of, recorded_plans, with_clashing_columns
+from tests.llm.corpus import (
+    documents,
+    odd_documents,
+    plan_of,
+    recorded_plans,
+    with_clashing_columns,
+)
 from tests.support import by_key, read_table, rows_of
 
 SEEDS_ONLY = Bootstrapping(passes=0)
 FRAGMENTS = [
     *"a@b.c x_1%@m-n.org @ . - + ( ) 😀 é _ 7 00 255 256 1.2.3.4 0001.2.3.99999999999".split(),
-    *["4111111111111111", "4111 1111-1111 1111", "4111111111111112", "+1 (555) 010-0000", " ", "\n"],
+    *[
+        "4111111111111111",
+        "4111 1111-1111 1111",
+        "4111111111111112",
+        "+1 (555) 010-0000",
+        " ",
+        "\n",
+    ],
 ]
 
 
@@ -69,8 +82,8 @@ def test_common_phrases_and_copies_of_one_seed_are_no_cues(spark):
 def test_redaction_keeps_rows_columns_and_all_other_text_without_python(spark):
     secret = "0123456789abcdef" * 2 + "01234567"
     cases = [
-        (1, "😀 a@b.org﻿ and 10.0.0.1.", "😀 <EMAIL>﻿ and <IP>."),
-        (1, "😀 a@b.org﻿ and 10.0.0.1.", "😀 <EMAIL>﻿ and <IP>."),
+        (1, "😀 a@b.org\ufeff and 10.0.0.1.", "😀 <EMAIL>\ufeff and <IP>."),
+        (1, "😀 a@b.org\ufeff and 10.0.0.1.", "😀 <EMAIL>\ufeff and <IP>."),
         (1, "nothing in 2026", "nothing in 2026"),
         (None, "+1.22.33.444 5 or +1 10.20.30.40", "<PHONE> or <PHONE>"),
         (3, "+1 555 0100 99x@b.org", "<PHONE><EMAIL>"),
@@ -84,11 +97,19 @@ def test_redaction_keeps_rows_columns_and_all_other_text_without_python(spark):
     assert clean.columns == docs.columns
     texts = [(row["doc_id"], row["text"]) for row in rows_of(clean)]
     assert sorted(texts, key=str) == sorted(((case[0], case[2]) for case in cases), key=str)
-    assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", "".join([*plans, plan_of(clean)]))
+    assert not re.search(
+        "Python|Pandas|InArrow|Cartesian|NestedLoop", "".join([*plans, plan_of(clean)])
+    )
 
 
 def test_very_long_runs_and_very_many_spans(spark):
-    runs = ["1" * 300_000, "1 " * 150_000, "a" * 300_000 + "@", "+1" + "-" * 300_000, "1." * 9 + "a." * 150_000]
+    runs = [
+        "1" * 300_000,
+        "1 " * 150_000,
+        "a" * 300_000 + "@",
+        "+1" + "-" * 300_000,
+        "1." * 9 + "a." * 150_000,
+    ]
     rows = list(enumerate(["é a@b.org" * 30_000, "a@" + "b." * 150_000 + "c", *runs]))
     texts = by_key(redact(documents(spark, rows), SEEDS_ONLY), "doc_id", "text")
     assert [texts[0], texts[1]] == ["é <EMAIL>" * 30_000, "<EMAIL>"]

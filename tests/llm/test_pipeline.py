@@ -28,7 +28,9 @@ def corpus_dir(tmp_path_factory):
             {"doc_id": doc_id, "text": text, "lang": "en", "source": "web", "n_chars": len(text)}
             for doc_id, text in texts.items()
         ],
-        "labels": [{"doc_id": key, "quality": int(key in CLEAN)} for key in CLEAN | JUNK if key % 2],
+        "labels": [
+            {"doc_id": key, "quality": int(key in CLEAN)} for key in CLEAN | JUNK if key % 2
+        ],
         "benchmark": [{"item_id": 1, "text": ITEM}],
     }
     for name, rows in tables.items():

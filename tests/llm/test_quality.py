@@ -19,7 +19,9 @@ def test_held_out_accuracy(spark, sample_dir):
     is_held_out = F.col("doc_id") % 3 == 0
     rules = QualityRules(training_rows=200)
     scores = score_quality(docs, labels.where(~is_held_out), F.col("source"), F.col("lang"), rules)
-    keep, truth = by_key(scores, "doc_id", "keep"), by_key(labels.where(is_held_out), "doc_id", "quality")
+    keep, truth = by_key(scores, "doc_id", "keep"), by_key(
+        labels.where(is_held_out), "doc_id", "quality"
+    )
     assert len(keep) == docs.count()
     for label, least in ((1, 0.98), (0, 0.9)):
         right = [keep[doc_id] == label for doc_id in truth if truth[doc_id] == label]
@@ -36,7 +38,9 @@ def test_sites_decide_where_the_text_cannot_and_sparse_ones_shrink(spark, cluste
     labelled = [(url, label) for url, labels in sites.items() for label in labels]
     rows = [(number, "all the same", url) for number, (url, _) in enumerate(labelled)]
     rows += [(-number, "all the same", url) for number, url in enumerate(sites, start=1)]
-    labels = frame_of(spark, LABELS, *((number, label) for number, (_, label) in enumerate(labelled)))
+    labels = frame_of(
+        spark, LABELS, *((number, label) for number, (_, label) in enumerate(labelled))
+    )
 
     scores = score_quality(frame_of(spark, DOCS, *rows), labels, **site()).where("doc_id < 0")
     score = {(row["host"], row["path"]): row["quality_score"] for row in rows_of(scores)}
@@ -50,9 +54,17 @@ def test_odd_rows(spark):
     good = [(number, prose(number, 20 + number % 200), None) for number in range(100, 160)]
     junk = [(number, "BUY!!! $$$ " * (number - 195), "not a url") for number in range(200, 230)]
     odd = [(doc_id, text, "") for doc_id, text in odd_documents()]
-    unnamed = [(None, prose(7, 90), None), (None, "BUY!!! $$$ " * 9, None), (100, "BUY!!! $$$ " * 9, None)]
+    unnamed = [
+        (None, prose(7, 90), None), (None, "BUY!!! $$$ " * 9, None), (100, "BUY!!! $$$ " * 9, None)
+    ]
     docs = with_clashing_columns(frame_of(spark, DOCS, *good, good[1], *junk, *odd, *unnamed))
-    marks = [*((row[0], 1) for row in good[1:]), *((row[0], 0) for row in junk), (None, 1), (5, None), (101, 1)]
+    marks = [
+        *((row[0], 1) for row in good[1:]),
+        *((row[0], 0) for row in junk),
+        (None, 1),
+        (5, None),
+        (101, 1),
+    ]
     kept = drop_low_quality(docs, with_clashing_columns(frame_of(spark, LABELS, *marks)), **site())
     texts = [row["text"] for row in rows_of(kept)]
     assert kept.columns == docs.columns
@@ -65,4 +77,6 @@ def test_empty_tables(spark):
     docs, no_labels = frame_of(spark, DOCS, (1, "a", None), (2, "b", None)), frame_of(spark, LABELS)
     scores = by_key(score_quality(docs, no_labels, **site()), "doc_id", "quality_score", "keep")
     assert scores == {1: (0.5, True), 2: (0.5, True)}
-    assert rows_of(score_quality(frame_of(spark, DOCS), frame_of(spark, LABELS, (1, 1)), **site())) == []
+    assert rows_of(
+        score_quality(frame_of(spark, DOCS), frame_of(spark, LABELS, (1, 1)), **site())
+    ) == []

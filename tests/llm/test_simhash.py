@@ -28,7 +28,9 @@ def expected_groups(rows):
 
 
 @pytest.mark.parametrize(
-    ("max_distance", "shard_size", "links_per_task"), [(3, 150, 10**6), (3, 10**6, 100), (4, 900, 10**6)]
+    ("max_distance", "shard_size", "links_per_task"), [
+        (3, 150, 10**6), (3, 10**6, 100), (4, 900, 10**6)
+    ]
 )
 def test_trees_connect_what_all_pairs_connect(spark, max_distance, shard_size, links_per_task):
     chance = random.Random(shard_size)
@@ -51,14 +53,21 @@ def test_a_crowd_is_split_and_never_becomes_all_its_pairs(spark):
     chance = random.Random(1)
     crowd = {flipped(chance, 0, chance.randint(2, 8)) for _ in range(8000)}
     fingerprints = fingerprint_frame(spark, crowd)
-    sizes = [row["count"] for row in rows_of(overlapping_shards(fingerprints, 3, 3000).groupBy("tree", "shard").count())]
+    sizes = [
+        row["count"]
+        for row in rows_of(
+            overlapping_shards(fingerprints, 3, 3000).groupBy("tree", "shard").count()
+        )
+    ]
     assert max(sizes) <= 3000
     assert close_links(fingerprints, 3, 3000).count() < sum(sizes) < 20 * len(crowd)
 
 
 def test_odd_documents(spark, cluster_plans):
     long = prose(5, 3000)
-    rows = [*odd_documents(), (40, long), (41, long.upper()), (42, long + " more"), (43, "TWO\twords")]
+    rows = [
+        *odd_documents(), (40, long), (41, long.upper()), (42, long + " more"), (43, "TWO\twords")
+    ]
     groups = near_duplicate_groups(with_clashing_columns(documents(spark, rows)))
     found = by_key(groups, "doc_id", "fingerprint", "component_id")
     assert found == expected_groups(rows)

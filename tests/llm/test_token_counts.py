@@ -47,9 +47,15 @@ def test_allocation_equals_a_character_by_character_count(spark, vocabulary, enc
 
 
 def test_odd_sections(spark, vocabulary):
-    sections = [("b", 2, 7), ("a", -5, 3), None, ("c", None, 9), ("in", 4, 5), ("end", 13, 99), ("x", 9, 8)]
-    rows = [(1, "one two three four", sections), (None, "one", None), (2, None, sections), (2, None, [])]
-    counts = count_section_tokens(with_clashing_columns(frame_of(spark, SECTIONED, *rows)), vocabulary)
+    sections = [
+        ("b", 2, 7), ("a", -5, 3), None, ("c", None, 9), ("in", 4, 5), ("end", 13, 99), ("x", 9, 8)
+    ]
+    rows = [
+        (1, "one two three four", sections), (None, "one", None), (2, None, sections), (2, None, [])
+    ]
+    counts = count_section_tokens(
+        with_clashing_columns(frame_of(spark, SECTIONED, *rows)), vocabulary
+    )
     assert columns(counts, "doc_id", "name", "start", "end", "tokens", "doc_tokens") == [
         (1, "a", 0, 3, 1, 4),
         (1, "b", 3, 7, 1, 4),
@@ -62,7 +68,11 @@ def test_odd_sections(spark, vocabulary):
 
 
 def test_fields_with_either_kind_of_tokenizer(spark, vocabulary, word_vocabulary):
-    rows = frame_of(spark, "doc_id long, title string, note string, body string", (1, "A title", None, "the body"))
+    rows = frame_of(
+        spark,
+        "doc_id long, title string, note string, body string",
+        (1, "A title", None, "the body"),
+    )
     docs = with_field_sections(rows, ["title", "note", "body"], separator=" ")
     for tokenizer, between in ((vocabulary, 1), (word_vocabulary, 0)):
         counts = columns(count_section_tokens(docs, tokenizer), "name", "tokens")

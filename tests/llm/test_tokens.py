@@ -10,7 +10,14 @@ from riskloom.llm import word_memory
 from riskloom.llm.tokens import Encoder, encoder_for
 from tests.llm.corpus import odd_documents, prose
 
-_AWKWARD = [*" \n\t\r\x0b\x1c\x85  　\x00.,'-aZ9é字😀", "  ", "'s", "'ll", " the", "<|endoftext|>"]
+_AWKWARD = [
+    *" \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000\x00.,'-aZ9é字😀",
+    "  ",
+    "'s",
+    "'ll",
+    " the",
+    "<|endoftext|>",
+]
 _TEXTS = st.lists(st.lists(st.sampled_from(_AWKWARD)).map("".join) | st.text(), min_size=1)
 
 
@@ -25,7 +32,9 @@ def test_ids_and_spans_are_those_of_whole_texts(vocabulary, encode, texts):
     encoder = encoder_for(vocabulary)
     assert ids_by_text(encoder, texts) == [encode(text).ids for text in texts]
     origins = np.cumsum([0, *map(len, texts)])
-    expected = [(a + at, b + at) for text, at in zip(texts, origins) for a, b in encode(text).offsets]
+    expected = [
+        (a + at, b + at) for text, at in zip(texts, origins) for a, b in encode(text).offsets
+    ]
     assert list(zip(*encoder.spans(pa.array(texts)))) == expected
 
 

@@ -68,10 +68,14 @@ def test_bundles_are_plain_warc_to_other_tools_and_open_by_identifier(spark, tmp
 
     kinds = []
     for bundle in sorted((tmp_path / "archive" / "bundles").iterdir()):
-        unpacked = zstandard.ZstdDecompressor().stream_reader(bundle.read_bytes(), read_across_frames=True)
+        unpacked = zstandard.ZstdDecompressor().stream_reader(
+            bundle.read_bytes(), read_across_frames=True
+        )
         stream = io.BytesIO(unpacked.read())
         while version := stream.readline():
-            fields = dict(line.decode().strip().split(": ", 1) for line in iter(stream.readline, b"\r\n"))
+            fields = dict(
+                line.decode().strip().split(": ", 1) for line in iter(stream.readline, b"\r\n")
+            )
             stream.read(int(fields["Content-Length"]))
             assert (version, stream.read(4)) == (b"WARC/1.1\r\n", b"\r\n\r\n")
             assert fields["WARC-Date"] == "2026-06-01T00:00:00Z"
