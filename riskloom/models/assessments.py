@@ -1,26 +1,20 @@
-"""A second opinion on new risks: the residual score and the theme that similar ones were given."""
+"""A second opinion on new risks: the residual score that similar ones were given."""
 
 from datetime import date
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import FeatureHasher, HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom import policy
 from riskloom.functions.scoring import holds
-from riskloom.functions.text import is_blank, words
 from riskloom.models.examples import weighted_rows
 from riskloom.sources.tables import Tables
 
-# These fix the size of the models, whatever the register holds. Only the most used themes are
-# ever suggested, but every risk gets a suggestion.
+# This fixes the size of the model, whatever the register holds.
 _SCORE_FEATURES = 2**9
-_TITLE_FEATURES = 2**16
-_MOST_THEMES = 100
 
 
 def expected_residual_score(tables: Tables, cut_off: date, margin: int = 4) -> DataFrame:
@@ -61,34 +55,3 @@ def expected_residual_score(tables: Tables, cut_off: date, margin: int = 4) -> D
         "expected_score",
         holds(F.col("expected_score") - residual >= margin).alias("understated"),
     )
-
-
-def suggest_risk_category(tables: Tables, cut_off: date) -> DataFrame:
-    """A theme for each titled risk that is new, undated or uncategorised, from its title alone.
-
-    It is learned from the categorised risks identified before ``cut_off``, by complement naive
-    Bayes (Rennie et al., 2003), which does not favour the large themes. A word counts once per
-    title, so that pasted notes cannot drown out the title itself.
-    """
-    # Passing through upper case also equates spellings such as "Größe" and "GRÖSSE".
-    caseless = F.array_distinct(words(F.upper(F.lower("risk_title"))))
-    titled = tables.risks.where(~is_blank("risk_title")).withColumn("words", caseless)
-    teaches = holds(F.col("identified_date") < F.lit(cut_off)) & ~is_blank("risk_category")
-    examples, scored = titled.where(teaches), titled.where(~teaches)
-    by_use = examples.groupBy("risk_category").count().orderBy(F.desc("count"), "risk_category")
-    themes = [row.risk_category for row in by_use.take(_MOST_THEMES)]
-    suggestion, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
-    if themes:
-        label = F.array_position(F.lit(themes), F.col("risk_category")) - 1
-        labelled = examples.withColumn("label", label).where(F.col("label") >= 0)
-        hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=_TITLE_FEATURES)
-        model = Pipeline(stages=[hasher, NaiveBayes(modelType="complement")]).fit(labelled)
-        scored = model.transform(scored)
-        suggestion = F.get(F.lit(themes), F.col("prediction").cast("int"))
-        confidence = F.array_max(vector_to_array(F.col("probability")))
-    return scored.select(
-        "risk_id",
-        "risk_category",
-        suggestion.alias("suggested_category"),
-        confidence.alias("confidence"),
-    )

@@ -1,6 +1,7 @@
 """Forecasting each business unit's daily incidents."""
 
 from datetime import date, timedelta
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -12,18 +13,47 @@ from riskloom.plans.links import in_units
 from riskloom.sources.tables import Tables
 from riskloom.sources.workspace import materialized
 
-# Each week weighs this much of the one after it. The level follows the last two months, the
-# trend the last half year, and after the given number of weeks no weight is left for either.
+# Each week weighs this much of the one after it. All history counts, but the level mostly follows
+# the last two months, and the trend the last half year.
 _LEVEL_DECAY = 0.92
 _TREND_DECAY = 0.97
-_MEMORY_WEEKS = 156
 
-# A trend is fitted only to this many whole weeks, and may at most halve or double the level.
-_TREND_FROM_WEEKS = 12
-_TREND_LIMITS = (0.5, 2.0)
+# A week or more of silence in which this many incidents were due is a gap in the record.
+_MISSED_INCIDENTS = 10
 
 # A unit's own weekday pattern counts as much as the common one once it has this many incidents.
 _PATTERN_PRIOR = 500
+_FITTING_STEPS = 20
+
+
+class _Weeks(NamedTuple):
+    """The weeks on record: their number before the cut-off, incidents, and share observed."""
+
+    number: np.ndarray
+    incidents: np.ndarray
+    observed: np.ndarray
+
+    def weights(self, decay: float) -> np.ndarray:
+        return decay ** (self.number.max() - self.number) * self.observed
+
+    def level(self) -> float:
+        return np.average(self.incidents / self.observed, weights=self.weights(_LEVEL_DECAY))
+
+    def rise(self, coming: np.ndarray) -> np.ndarray:
+        """How far a line through the weeks lies above their level, as far as chance allows."""
+        # A week far below the level is more likely a fragment than a sign of growth.
+        credible = np.minimum(1, 2 * (self.incidents + 1) / (self.level() * self.observed + 1))
+        weights = self.weights(_TREND_DECAY) * credible**2
+        distances = self.number - np.average(self.number, weights=weights)
+        moment = weights @ (distances * self.incidents / self.observed)
+        noise = self.level() * ((weights * distances) ** 2 / self.observed).sum()
+        if not noise:
+            return np.zeros(len(coming))
+        slope = moment / (weights @ distances**2) * moment**2 / (moment**2 + noise)
+        return slope * (coming - np.average(self.number, weights=self.weights(_LEVEL_DECAY)))
+
+    def where(self, chosen: np.ndarray) -> "_Weeks":
+        return _Weeks(*(column[chosen] for column in self))
 
 
 def forecast_unit_incidents(tables: Tables, cut_off: date, weeks: int = 4) -> DataFrame:
@@ -38,20 +68,24 @@ def forecast_unit_incidents(tables: Tables, cut_off: date, weeks: int = 4) -> Da
         .groupBy("business_unit", utc_date("opened_at").alias("day"))
         .agg(F.count_distinct("incident_id").alias("actual_incidents"))
     )
-    week, weekday = F.floor(F.datediff("day", F.lit(cut_off)) / 7).cast("int"), F.weekday("day")
-    is_past = week.between(-_MEMORY_WEEKS, -1)
-    history = _common_history(daily.where(is_past).groupBy(week, weekday).sum("actual_incidents"))
+    offset = F.datediff("day", F.lit(cut_off))
+    week, weekday, is_past = F.floor(offset / 7).cast("int"), F.pmod(offset, F.lit(7)), offset < 0
+    counts, is_observed = _calendar(daily.where(is_past).groupBy(offset).sum("actual_incidents"))
+    pattern, share_seen = _weekday_pattern(counts, is_observed), _shares(counts.sum(axis=0) + 1)
+    history = _Weeks(np.arange(-len(counts), 0), counts.sum(axis=1), is_observed @ pattern)
+    history = history.where(history.observed > 0)
 
     seen = F.when(is_past, F.col("actual_incidents")).otherwise(0)
     in_unit = Window.partitionBy("business_unit")
-    weights = _LEVEL_DECAY ** np.arange(len(history))
-    level = F.sum(seen * F.pow(_LEVEL_DECAY, F.abs(week + 1))).over(in_unit) / float(weights.sum())
-    trend = F.get(F.lit(_trend_factors(history.sum(axis=1), weights, weeks)), week)
+    weight = F.pow(_LEVEL_DECAY, F.abs(int(history.number.max()) - week))
+    level = F.sum(seen * weight).over(in_unit) / float(history.weights(_LEVEL_DECAY).sum())
+    trend = F.get(F.lit(_trend_factors(history, weeks)), week)
 
-    pattern = history.sum(axis=0) + 1
-    prior = F.lit((_PATTERN_PRIOR * pattern / pattern.sum()).tolist())
+    prior = F.lit((_PATTERN_PRIOR * share_seen).tolist())
     on_weekday = F.sum(seen).over(Window.partitionBy("business_unit", weekday)) + prior[weekday]
     weekday_share = on_weekday / (F.sum(seen).over(in_unit) + _PATTERN_PRIOR)
+    # Some weekdays may have been observed more often than others.
+    weekday_share *= F.lit((pattern / share_seen).tolist())[weekday]
 
     last_day = cut_off + timedelta(weeks=weeks, days=-1)
     units = tables.applications.select("business_unit").dropna().distinct()
@@ -64,22 +98,49 @@ def forecast_unit_incidents(tables: Tables, cut_off: date, weeks: int = 4) -> Da
     )
 
 
-def _common_history(totals: DataFrame) -> np.ndarray:
-    """Totals of all units: a row per week on record, latest first, and a column per weekday."""
-    days = totals.collect()
-    history = np.zeros((max((-week for week, _, _ in days), default=1), 7))
-    for week, weekday, incidents in days:
-        history[-week - 1, weekday] = incidents
-    return history
+def _calendar(totals: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The daily incidents of all units, and whether each day was observed, with a row per week.
 
+    Days before the first incident, and in gaps of the record, are unobserved rather than quiet.
+    A stray old incident would otherwise make all the time since look like growth.
+    """
+    days, incidents = np.array(sorted(totals.collect()) or [(-1, 0)]).T
+    start = days[0] // 7 * 7
+    counts, is_observed = np.zeros(-start), np.arange(start, 0) >= days[0]
+    counts[days - start] = incidents
+    usual_day = np.median(counts.reshape(-1, 7).sum(axis=1)[(days - start) // 7] - 1) / 7
+    for day, following in zip(days, [*days[1:], 0]):
+        silence = following - day - 1
+        if silence >= 7 and silence * usual_day >= _MISSED_INCIDENTS:
+            is_observed[day + 1 - start : following - start] = False
+    return counts.reshape(-1, 7), is_observed.reshape(-1, 7)
 
-def _trend_factors(weekly: np.ndarray, level_weights: np.ndarray, weeks: int) -> list[float]:
-    """For each coming week, how far a line through the weekly totals lies above their level."""
-    past = -1 - np.arange(len(weekly))
-    # The oldest week may have begun before the record did.
-    whole = slice(None, -1)
-    if np.count_nonzero(weekly[whole]) < _TREND_FROM_WEEKS:
+
+def _weekday_pattern(counts: np.ndarray, is_observed: np.ndarray) -> np.ndarray:
+    """Each weekday's share of a whole week, by iterative proportional fitting."""
+    pattern, in_use = _shares(np.ones(7)), counts.any(axis=1)
+    counts, is_observed = counts[in_use], is_observed[in_use]
+    for _ in range(_FITTING_STEPS):
+        whole_weeks = counts.sum(axis=1) / (is_observed @ pattern)
+        pattern = _shares((counts.sum(axis=0) + 1) / (whole_weeks @ is_observed + 7))
+    return pattern
+
+
+def _shares(amounts: np.ndarray) -> np.ndarray:
+    return amounts / amounts.sum()
+
+
+def _trend_factors(history: _Weeks, weeks: int) -> list[float]:
+    """Each coming week as a multiple of the level.
+
+    The trend is trusted as far as it would have come true in the last weeks of the history. Trust
+    grows from none with the evidence that the weeks before those give.
+    """
+    level, is_trial = history.level(), history.number > history.number.max() - weeks
+    if is_trial.all():
         return [1.0] * weeks
-    line = np.polyfit(past[whole], weekly[whole], 1, w=np.sqrt(_TREND_DECAY ** -past[whole]))
-    level = np.average(weekly, weights=level_weights)
-    return np.clip(np.polyval(line, np.arange(weeks)) / level, *_TREND_LIMITS).tolist()
+    earlier, trial = history.where(~is_trial), history.where(is_trial)
+    foreseen = earlier.rise(trial.number) * trial.observed
+    happened = trial.incidents - earlier.level() * trial.observed
+    trust = np.clip(foreseen @ happened / (foreseen @ foreseen + level), 0, 1)
+    return np.maximum(1 + trust * history.rise(np.arange(weeks)) / level, 0).tolist()

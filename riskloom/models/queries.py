@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.models import assessments, forecast, outcomes, segments, topics
+from riskloom.models import assessments, categories, forecast, outcomes, segments, topics
 from riskloom.policy import NEXT_REPORTING_DATE, REPORTING_DATE
 from riskloom.sources.tables import load_tables
 
@@ -41,7 +41,7 @@ def suggest_risk_category(
     spark: SparkSession, data_dir: str, cut_off: date = date(2026, 1, 1)
 ) -> DataFrame:
     """A likely theme for each new or uncategorised risk, judged from its title."""
-    return assessments.suggest_risk_category(load_tables(spark, data_dir), cut_off)
+    return categories.suggest_risk_category(load_tables(spark, data_dir), cut_off)
 
 
 def application_risk_segments(spark: SparkSession, data_dir: str) -> DataFrame:

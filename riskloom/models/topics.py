@@ -1,22 +1,23 @@
 """Recurring topics in risk titles that cut across the official themes, and which are growing.
 
-A topic is a phrase that many titles use word for word. Phrases can be read at a glance and are
-the same on every run, and finding them takes one aggregation over the titles.
+A topic is a phrase, of any length, that many titles use word for word. Phrases can be read at a
+glance and are the same on every run. Short pieces of them are counted first, and pieces that
+overlap in a title are then joined, so the work stays linear in the length of the titles.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.text import words
 from riskloom.history.movement import updated_tables
+from riskloom.operators.joins import lookup
 from riskloom.operators.reshape import sums
 from riskloom.sources.tables import Tables
 from riskloom.sources.workspace import materialized
 
-_LONGEST_PHRASE = 5
-_FEWEST_RISKS = 5
+_WORDS_PER_PIECE = 5
 
 # Words that may stand inside a phrase but neither begin nor end one.
 _LINKING_WORDS = (
@@ -38,21 +39,38 @@ _TREND_Z = 2.5
 
 
 def emerging_risk_topics(
-    tables: Tables, as_of: date, recent_days: int = 180, min_share: float = 0.003
+    tables: Tables,
+    as_of: date,
+    recent_days: int = 180,
+    min_share: float = 0.003,
+    min_risks: int = 5,
 ) -> DataFrame:
     """Topics of the up-to-date register that span themes, with their growth among recent risks.
 
-    ``growth`` is the topic's share of the risks identified in the last ``recent_days`` over its
-    share of earlier ones. ``trend`` calls it Growing or Fading only if chance is an unlikely
-    cause, by a two-proportion ``z_score``.
+    A phrase recurs if at least ``min_risks`` use it, and they make up ``min_share`` of either all
+    risks or those identified in the last ``recent_days``. ``growth`` is its share of the recent
+    risks over its share of earlier ones. ``trend`` calls it Growing or Fading only if chance is an
+    unlikely cause, by a two-proportion ``z_score``.
     """
-    counted = _phrase_counts(updated_tables(tables).risks, as_of, recent_days)
-    phrases = materialized(counted.where(F.col("risks") >= _FEWEST_RISKS))
-    register = phrases.where(F.col("topic") == "").select(*sums("risks", "recent", "earlier"))
-    all_risks, all_recent, all_earlier = register.first()
-    frequent = phrases.where(F.col("risks") >= min_share * all_risks)
+    since, identified = as_of - timedelta(days=recent_days), F.col("identified_date")
+    titles = materialized(
+        updated_tables(tables).risks.select(
+            "risk_id",
+            "risk_category",
+            identified.between(since, as_of).alias("is_recent"),
+            (identified < F.lit(since)).alias("is_earlier"),
+            words("risk_title").alias("words"),
+        )
+    )
+    all_risks, all_recent, all_earlier = titles.agg(*_risk_counts()).first()
+
+    risks, recent, earlier, z_score = map(F.col, ("risks", "recent", "earlier", "z_score"))
+    is_common_lately = recent >= max(min_risks, min_share * all_recent)
+    recurs = (risks >= max(min_risks, min_share * all_risks)) | is_common_lately
+    pieces = F.explode(F.array_distinct(_pieces(F.col("words"))["topic"]))
+    frequent = materialized(_topic_counts(titles.withColumn("topic", pieces)).where(recurs))
+    topics = _topic_counts(_joined_pieces(titles, materialized(_whole_pieces(_cohesive(frequent)))))
 
-    recent, earlier, z_score = F.col("recent"), F.col("earlier"), F.col("z_score")
     recent_share = F.try_divide(recent, F.lit(all_recent))
     earlier_share = F.try_divide(earlier, F.lit(all_earlier))
     dated = (recent + earlier).cast("double")
@@ -60,15 +78,14 @@ def emerging_risk_topics(
         dated * (all_recent + all_earlier - dated),
         F.lit(float((all_recent + all_earlier) * all_recent * all_earlier)),
     )
-    leading_share = F.col("leader.risks") / F.col("risks")
+    leading_share = F.col("leader.risks") / risks
     trend = F.when(z_score >= _TREND_Z, "Growing").when(z_score <= -_TREND_Z, "Fading")
     return (
-        _whole_phrases(_cohesive(frequent))
-        .where((F.col("themes") >= 2) & (leading_share < _ONE_THEME_SHARE))
+        topics.where(recurs & (F.col("themes") >= 2) & (leading_share < _ONE_THEME_SHARE))
         .withColumn("z_score", F.try_divide(recent_share - earlier_share, F.sqrt(variance)))
         .select(
             "topic",
-            F.col("risks").alias("risk_count"),
+            risks.alias("risk_count"),
             F.col("themes").alias("theme_count"),
             F.col("leader.risk_category").alias("leading_theme"),
             leading_share.alias("leading_theme_share"),
@@ -82,33 +99,37 @@ def emerging_risk_topics(
     )
 
 
-def _phrases(title_words: Column) -> Column:
-    """The distinct runs of one or more words that begin and end with a word of substance."""
+def _pieces(title_words: Column) -> Column:
+    """The short runs of words that begin and end with a word of substance, with their places."""
 
     def starting_at(word: Column, place: Column) -> Column:
         def run(length: int) -> Column:
             last = F.get(title_words, place + length - 1)
-            text = F.array_join(F.slice(title_words, place + 1, length), " ")
-            return F.when(~word.isin(_LINKING_WORDS) & ~last.isin(_LINKING_WORDS), text)
+            text = F.concat_ws(" ", *(F.get(title_words, place + step) for step in range(length)))
+            piece = F.struct(
+                text.alias("topic"), place.alias("start"), (place + length).alias("end")
+            )
+            return F.when(~word.isin(_LINKING_WORDS) & ~last.isin(_LINKING_WORDS), piece)
 
-        return F.array(*map(run, range(1, _LONGEST_PHRASE + 1)))
+        return F.array(*map(run, range(1, _WORDS_PER_PIECE + 1)))
 
-    return F.array_distinct(F.array_compact(F.flatten(F.transform(title_words, starting_at))))
+    return F.array_compact(F.flatten(F.transform(title_words, starting_at)))
 
 
-def _phrase_counts(risks: DataFrame, as_of: date, recent_days: int) -> DataFrame:
-    """Risks and themes for each phrase. Every title holds the empty phrase, which gives totals."""
-    since, identified = as_of - timedelta(days=recent_days), F.col("identified_date")
+def _risk_counts() -> list[Column]:
+    return [
+        F.count("*").alias("risks"),
+        F.count_if("is_recent").alias("recent"),
+        F.count_if("is_earlier").alias("earlier"),
+    ]
+
+
+def _topic_counts(uses: DataFrame) -> DataFrame:
+    """Risks and themes for each ``topic``, from one row per risk that uses it."""
     in_a_theme = F.when(F.isnotnull("risk_category"), F.struct("risks", "risk_category"))
     return (
-        risks.withColumn("words", words("risk_title"))
-        .withColumn("topic", F.explode(F.array_append(_phrases(F.col("words")), "")))
-        .groupBy("topic", "risk_category")
-        .agg(
-            F.count("*").alias("risks"),
-            F.count_if(identified.between(since, as_of)).alias("recent"),
-            F.count_if(identified < F.lit(since)).alias("earlier"),
-        )
+        uses.groupBy("topic", "risk_category")
+        .agg(*_risk_counts())
         .groupBy("topic")
         .agg(
             *sums("risks", "recent", "earlier"),
@@ -118,24 +139,44 @@ def _phrase_counts(risks: DataFrame, as_of: date, recent_days: int) -> DataFrame
     )
 
 
-def _cohesive(phrases: DataFrame) -> DataFrame:
-    """The phrases of several words that account for most uses of their rarest word."""
-    single_words = phrases.select(F.col("topic").alias("word"), F.col("risks").alias("uses"))
+def _cohesive(pieces: DataFrame) -> DataFrame:
+    """The pieces of several words that account for most uses, or recent uses, of some word."""
+    single_words = pieces.select("topic", "risks", "recent").toDF("word", "uses", "recent_uses")
+    holds_lately = F.col("recent") > F.greatest(_COHESION * F.col("recent_uses"), F.col("earlier"))
     cohesive = (
-        phrases.where(F.col("topic").contains(" "))
+        pieces.where(F.col("topic").contains(" "))
         .withColumn("word", F.explode(F.split("topic", " ")))
         .join(single_words, "word")
-        .where(F.col("risks") >= _COHESION * F.col("uses"))
+        .where((F.col("risks") >= _COHESION * F.col("uses")) | holds_lately)
     )
-    return phrases.join(cohesive.select("topic"), "topic", "semi")
+    return pieces.join(cohesive.select("topic"), "topic", "semi")
 
 
-def _whole_phrases(phrases: DataFrame) -> DataFrame:
-    """The phrases that are not fragments of a longer one."""
+def _whole_pieces(pieces: DataFrame) -> DataFrame:
+    """The pieces that are not fragments of a longer one."""
     parts = (
-        phrases.withColumn("part", F.explode(_phrases(F.split("topic", " "))))
+        pieces.withColumn("part", F.explode(_pieces(F.split("topic", " "))["topic"]))
         .where(F.col("part") != F.col("topic"))
         .select("part", F.col("risks").alias("in_longer"))
     )
     explained = F.col("in_longer") >= _FRAGMENT_SHARE * F.col("risks")
-    return phrases.join(parts, (F.col("topic") == F.col("part")) & explained, "anti")
+    return pieces.join(parts, (F.col("topic") == F.col("part")) & explained, "anti")
+
+
+def _joined_pieces(titles: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Each title once per ``topic`` in it: a run of overlapping pieces that are about as common."""
+    placed = titles.select("risk_id", F.inline(_pieces(F.col("words"))))
+    in_title = Window.partitionBy("risk_id").orderBy("start", "end")
+    risks, risks_before = F.col("risks"), F.lag("risks").over(in_title)
+    as_common = F.least(risks, risks_before) >= _FRAGMENT_SHARE * F.greatest(risks, risks_before)
+    continues = (F.col("start") < F.lag("end").over(in_title)) & as_common
+    runs = (
+        lookup(placed, pieces.select("topic", "risks"), "topic", "inner")
+        .withColumn("breaks", ~continues)
+        .withColumn("run", F.count_if("breaks").over(in_title))
+        .groupBy("risk_id", "run")
+        .agg(F.min("start").alias("start"), (F.max("end") - F.min("start")).alias("length"))
+    )
+    topic = F.array_join(F.slice("words", F.col("start") + 1, F.col("length")), " ")
+    uses = titles.join(runs, "risk_id").withColumn("topic", topic)
+    return uses.drop("words", "run", "start", "length").distinct()

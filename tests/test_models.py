@@ -130,6 +130,21 @@ def test_categories_are_mostly_right(spark, sample_dir):
     assert (scored.risk_category == scored.suggested_category).mean() >= 0.8
 
 
+def test_every_one_of_many_categories_is_suggested(spark, tmp_path):
+    risks = [
+        {
+            "risk_id": f"{theme}/{number}",
+            "risk_category": f"Theme {theme}",
+            "risk_title": f"the subject{theme} fails",
+            "identified_date": date(2025, 1, 1) if number else MARCH,
+        }
+        for theme in range(160)
+        for number in range(2 + theme % 9)
+    ]
+    scored = queries.suggest_risk_category(spark, write_tables(tmp_path, risks=risks)).collect()
+    assert sum(row.suggested_category == row.risk_category for row in scored) == 160
+
+
 def test_second_opinions_ignore_what_new_risks_were_given(spark, tmp_path, messy, messy_dir):
     def is_new(risk):
         return risk["identified_date"] and risk["identified_date"] >= NEW_YEAR
@@ -204,6 +219,32 @@ def test_forecast_follows_growth_and_weekdays_when_there_is_no_noise(spark, tmp_
         assert row.forecast_incidents == pytest.approx(row.actual_incidents, rel=0.005)
 
 
+@pytest.mark.parametrize("days_on_record", [10, 365])
+def test_a_stray_old_incident_hardly_moves_the_forecast(spark, tmp_path, days_on_record):
+    start = datetime(2026, 5, 4, 9, tzinfo=UTC)
+    counts = np.random.default_rng(1).poisson(100, days_on_record + 28)
+    days = np.repeat(np.arange(-days_on_record, 28), counts).tolist()
+
+    def forecast(*strays):
+        incidents = [
+            {"incident_id": str(number), "application_id": "a", "opened_at": start + timedelta(day)}
+            for number, day in enumerate([*days, *strays])
+        ]
+        applications = [{"application_id": "a", "business_unit": "North"}]
+        data_dir = write_tables(
+            tmp_path / str(sum(strays)), applications=applications, incidents=incidents
+        )
+        return [
+            row.forecast_incidents
+            for row in sorted(queries.forecast_unit_incidents(spark, data_dir).collect())
+        ]
+
+    plain, truth = forecast(), counts[-28:]
+    assert math.dist(plain, truth) <= math.dist(np.tile(counts[-35:-28], 4), truth)
+    for weeks_old in (60, 150, 500):
+        assert forecast(-7 * weeks_old) == pytest.approx(plain, rel=0.02)
+
+
 def test_forecast_ignores_later_incidents(spark, tmp_path, messy, messy_dir):
     def forecasts(data_dir):
         rows = queries.forecast_unit_incidents(spark, data_dir).collect()
@@ -240,3 +281,26 @@ def test_topics_finds_planted_phrases_and_their_trends(spark, tmp_path):
     }
     for topic, row in topics.items():
         assert row["risk_count"] == sum(topic in risk["risk_title"] for risk in risks)
+
+
+def test_a_long_phrase_is_one_topic_even_if_only_a_few_recent_risks_use_it(spark, tmp_path):
+    phrase = "supplier access keys never rotated after staff leave"
+    note = " ".join(f"word{number}" for number in range(60))
+    titles = [
+        (f"{phrase.split()[number % 8]} no{number}", date(2025, 1, 1)) for number in range(5000)
+    ]
+    titles += [(f"no{number} {phrase}", MAY) for number in range(8)]
+    titles += [(f"{note} no{number}", MAY) for number in range(30)]
+    risks = [
+        {
+            "risk_id": str(number),
+            "risk_category": str(number % 3),
+            "risk_title": title,
+            "identified_date": day,
+        }
+        for number, (title, day) in enumerate(titles)
+    ]
+    report = queries.emerging_risk_topics(spark, write_tables(tmp_path, risks=risks))
+    assert by_key(report, "topic", "risk_count", "trend") == {
+        phrase: (8, "Growing"), note: (30, "Growing")
+    }
