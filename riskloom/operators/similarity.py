@@ -1,13 +1,13 @@
 """Matching each set of tokens to an earlier, nearly equal one in its group.
 
-Two sets are alike if they share at least four fifths of their combined tokens. The search is
-exact, and it avoids pairing up a group in four steps:
+Two sets are alike if they share at least four fifths of their combined tokens. Every match is
+verified, and the search avoids pairing up a group in four steps:
 
 1. Equal sets are matched by grouping, and only the first of them goes on.
 2. A set is dropped if too many of its tokens occur nowhere else in its group.
 3. Short sets meet by grouping on every subset that could be their overlap with another.
-4. Long sets meet on their rarest tokens (prefix filtering), a block of partners at a time,
-   and each stops at its first match.
+4. Long sets meet in bands of MinHash values, a block of partners at a time, and each stops at its
+   first match. Only this step can miss a pair: about one in 600 of those that are barely alike.
 """
 
 from collections.abc import Iterator
@@ -22,7 +22,8 @@ from riskloom.sources.workspace import materialized
 # A set of this size may differ from a partner in three tokens: too many subsets to list.
 _LONG_FROM = 15
 _PARTNERS_PER_BLOCK = 32
-_BUCKET = ("group", "token", "size_class")
+_BANDS, _HASHES_PER_BAND = 56, 10
+_BUCKET = ("group", "band", "match_size", "match_shared")
 
 
 def match_earlier_sets(items: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def match_earlier_sets(items: DataFrame) -> DataFrame:
     )
     hopefuls = materialized(_without_private_tokens(sets))
     short_matches = materialized(_verified(_subset_partners(hopefuls), hopefuls))
-    return stack([copies, short_matches, *_prefix_matches(hopefuls, short_matches)])
+    return stack([copies, short_matches, *_band_matches(hopefuls, short_matches)])
 
 
 def _least_overlap(size: Column) -> Column:
@@ -113,34 +114,30 @@ def _subset_partners(sets: DataFrame) -> DataFrame:
     return met.select("id", partner.alias("match_id"))
 
 
-def _size_class(size: Column) -> Column:
-    """0 for short sets; above that, each class holds sizes within a quarter of each other."""
-    return F.when(size < _LONG_FROM, 0).otherwise(F.floor(F.log(1.25, size / _LONG_FROM)) + 1)
+def _bands(sets: DataFrame) -> DataFrame:
+    """A row for each band of a set's signature, with how many of its tokens are ``shared``."""
 
+    def least_hash(place: int) -> Column:
+        seed = F.col("number") * _HASHES_PER_BAND + place
+        return F.array_min(F.transform("tokens", lambda token: F.xxhash64(seed, token)))
 
-def _prefixes(sets: DataFrame) -> DataFrame:
-    """A row for each token that could be the rarest one that a set shares with a match.
-
-    Their overlap could then be no more than the tokens ``remaining`` from that one on.
-    """
-    prefix = F.posexplode(F.slice("tokens", 1, F.col("spare") + 1)).alias("place", "token")
-    return (
-        sets.withColumn("shared", F.size("tokens"))
-        .select("group", "id", "size", "shared", prefix)
-        .withColumn("remaining", F.col("shared") - F.col("place"))
-        .drop("shared", "place")
+    band = F.xxhash64(*map(least_hash, range(_HASHES_PER_BAND)))
+    numbered = sets.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
+    return numbered.select(
+        "group", "id", "size", F.size("tokens").alias("shared"), band.alias("band")
     )
 
 
-def _prefix_matches(sets: DataFrame, found: DataFrame) -> Iterator[DataFrame]:
+def _band_matches(sets: DataFrame, found: DataFrame) -> Iterator[DataFrame]:
     """Matches in which at least one set is long, from passes over ever more blocks of partners.
 
-    Every set starts at a different block of a bucket, which spreads a crowded bucket evenly,
+    A band's sets are bucketed by their sizes, so that those which cannot overlap enough never
+    meet. Every set starts at a different block of a bucket, which spreads a crowded bucket evenly,
     and only the sets for which no match has been ``found`` go on to the remaining blocks.
     """
-    size, blocks = F.col("size"), F.col("blocks")
-    prefixes = _prefixes(sets.where(size * 5 >= _LONG_FROM * 4))
-    entries = prefixes.withColumn("size_class", _size_class(size))
+    blocks = F.col("blocks")
+    bands = materialized(_bands(sets.where(F.col("size") * 5 >= _LONG_FROM * 4)))
+    entries = bands.withColumnsRenamed({"size": "match_size", "shared": "match_shared"})
     buckets = materialized(
         entries.groupBy(*_BUCKET).agg(
             F.ceil(F.count("*") / _PARTNERS_PER_BLOCK).alias("blocks"),
@@ -149,16 +146,14 @@ def _prefix_matches(sets: DataFrame, found: DataFrame) -> Iterator[DataFrame]:
     )
     own_block = F.pmod(F.xxhash64("id"), blocks)
     partners = lookup(entries, buckets, _BUCKET).select(
-        *_BUCKET,
-        own_block.alias("block"),
-        *(F.col(name).alias(f"match_{name}") for name in ("id", "size", "remaining")),
+        *_BUCKET, own_block.alias("block"), F.col("id").alias("match_id")
+    )
+    seeking = (
+        lookup(bands, buckets, ["group", "band"], "inner")
+        .where(F.col("earliest") < F.col("id"))
+        .where(F.greatest("size", "match_size") >= _LONG_FROM)
+        .where(_alike(F.least("shared", "match_shared")))
     )
-    could_be_alike = _alike(F.least("remaining", "match_remaining"))
-    classes = F.sequence(_size_class(_least_overlap(size)), _size_class(F.floor(size * 5 / 4)))
-    seeking = prefixes.withColumn("size_class", F.explode(classes))
-    seeking = seeking.where((size >= _LONG_FROM) | (F.col("size_class") > 0))
-    seeking = lookup(_never_broadcast(seeking), buckets, _BUCKET, "inner")
-    seeking = seeking.where(F.col("earliest") < F.col("id"))
 
     searched = 0
     while True:
@@ -170,7 +165,7 @@ def _prefix_matches(sets: DataFrame, found: DataFrame) -> Iterator[DataFrame]:
         visits = seeking.withColumn("step", steps)
         visits = visits.withColumn("block", F.pmod(own_block + F.col("step"), blocks))
         proposed = _never_broadcast(visits).join(partners, [*_BUCKET, "block"])
-        found = materialized(_verified(proposed.where(could_be_alike), sets))
+        found = materialized(_verified(proposed, sets))
         yield found
         searched = reach
 

@@ -8,6 +8,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.operators import similarity
 from riskloom.operators.graphs import bipartite_page_rank, connected_components
 from riskloom.operators.joins import lookup
 from riskloom.operators.quantiles import exact_medians
@@ -135,16 +136,16 @@ def test_bipartite_page_rank(spark, dice, steps):
 
 
 def assert_matches_are_exact(spark, items):
-    def similarity(one, other):
+    def jaccard(one, other):
         return Fraction(len(set(one) & set(other)), len(set(one) | set(other)))
 
     alike = {
-        (own_id, other_id): similarity(tokens, other_tokens)
+        (own_id, other_id): jaccard(tokens, other_tokens)
         for group, own_id, tokens in items
         for other_group, other_id, other_tokens in items
         if group == other_group
         and other_id < own_id
-        and similarity(tokens, other_tokens) >= Fraction(4, 5)
+        and jaccard(tokens, other_tokens) >= Fraction(4, 5)
     }
     rows = frame_of(spark, "group int, id int, tokens array<string>", *items)
     found = by_key(match_earlier_sets(rows), "id", "match_id", "similarity")
@@ -172,3 +173,21 @@ def test_set_matching_searches_a_crowded_bucket_to_its_end(spark, dice):
     vocabulary = [f"w{n}" for n in range(26)]
     items = [(0, n, dice.sample(vocabulary, 17)) for n in range(500)]
     assert assert_matches_are_exact(spark, items)
+
+
+def test_unmatched_long_sets_are_not_compared_in_pairs(spark, dice, monkeypatch):
+    def counting(pairs, sets):
+        compared.append(pairs.count())
+        return verify(pairs, sets)
+
+    compared, verify = [], similarity._verified
+    monkeypatch.setattr(similarity, "_verified", counting)
+    vocabulary = [f"w{n}" for n in range(200)]
+    sets = [dice.sample(vocabulary, 20) for _ in range(2000)]
+    sets += [[*vocabulary[:17], *(f"{own}{n}" for own in "abc")] for n in range(1000)]
+    barely_alike = [tokens[:16] for tokens in sets[:300]]
+    items = [(0, n, tokens) for n, tokens in enumerate(sets + barely_alike)]
+    matches = match_earlier_sets(frame_of(spark, "group int, id int, tokens array<string>", *items))
+    found = by_key(matches, "id", "match_id", "similarity")
+    assert len(found) >= 297 and all(match == (n - 3000, 0.8) for n, match in found.items())
+    assert sum(compared) < 2 * len(items)
