@@ -10,13 +10,18 @@ from riskloom.sources.workspace import write_scratch
 
 
 def in_monthly_loads(log: DataFrame) -> DataFrame:
-    """Add each row's ``load``, named like 2026-06.1500 after its UTC month and that month's rows.
+    """Add each row's ``load``, named after its UTC month and a digest of that month's rows.
 
-    A month that has grown since it was merged thus counts as a new load and is not skipped.
+    A month whose rows differ in any way from when it was merged thus counts as a new load, and
+    the same rows in another order do not.
     """
     month = utc_month("recorded_at").cast("string")
-    sizes = log.groupBy(month).count().collect()
-    names = {first_day: f"{first_day.removesuffix('-01')}.{rows}" for first_day, rows in sizes}
+    # Hashing passes over nulls, so their places are hashed as well.
+    row_hash = F.xxhash64(*log.columns, *map(F.isnull, log.columns)).cast("decimal(28,0)")
+    names = {
+        first_day: f"{first_day.removesuffix('-01')}.{int(total) % 2**64:016x}"
+        for first_day, total in log.groupBy(month).agg(F.sum(row_hash)).collect()
+    }
     return log.withColumn("load", translate(month, names) if names else month)
 
 
