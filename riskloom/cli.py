@@ -9,7 +9,7 @@ from datetime import UTC, date, datetime
 from riskloom.catalog import QUERIES
 from riskloom.policy import RagThresholds
 from riskloom.session import build_session
-from riskloom.sources.tables import load_checked_tables, parquet_tables_in
+from riskloom.sources.csv_files import MULTI_LINE_SETTING
 
 
 def day(text: str) -> date:
@@ -26,7 +26,7 @@ def thresholds(text: str) -> RagThresholds:
 # How each parameter that a query may take is given on the command line.
 _OPTIONS = {
     "as_of": {"type": day, "help": "reporting date, or 'today'"},
-    "since": {"type": day, "help": "date of the earlier report"},
+    "since": {"type": day, "help": "date of the earlier report or load"},
     "cut_off": {"type": day, "help": "first day that the model does not learn from"},
     "first_day": {"type": day, "help": "first day shown"},
     "last_day": {"type": day, "help": "last day shown"},
@@ -34,6 +34,10 @@ _OPTIONS = {
     "thresholds": {"type": thresholds, "metavar": "RED,AMBER", "help": "lowest score per colour"},
     "output_dir": {"help": "folder for the job's stored tables"},
     "resume": {"action": "store_true", "help": "skip dates that are already stored"},
+    "files_per_batch": {"type": int, "help": "most files that one micro-batch takes"},
+    "database": {"help": "catalog database that receives the tables"},
+    "allowed_share": {"type": float, "help": "share of a unit's checks that may fail"},
+    "keep_from": {"type": day, "help": "first day whose records stay in the live logs"},
     "seed": {"type": int, "help": "draws another sample"},
 }
 
@@ -44,7 +48,12 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="query", required=True, metavar="QUERY")
     for name, query in QUERIES.items():
         command = commands.add_parser(name, help=query.__doc__, description=query.__doc__)
-        command.add_argument("data_dir", help="folder that holds the input tables")
+        command.add_argument("data_dir", help="folder of input tables, or catalog:DATABASE")
+        command.add_argument(
+            "--csv-multi-line",
+            choices=["true", "false"],
+            help="whether CSV fields may hold line breaks; false lets tasks share a large file",
+        )
         command.add_argument("--save-to", help="write the result as Parquet to this new folder")
         command.add_argument("--show", type=int, default=20, help="rows to print otherwise")
         for parameter in list(inspect.signature(query).parameters)[2:]:
@@ -54,13 +63,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Check the schemas of the input, run the chosen query, and print or save its result."""
+    """Run the chosen query, and print or save its result."""
     options = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
     query, save_to, show = (options.pop(name) for name in ("query", "save_to", "show"))
     spark, data_dir = build_session(), options.pop("data_dir")
-    load_checked_tables(spark, data_dir, parquet_tables_in(spark, data_dir))
+    if multi_line := options.pop("csv_multi_line"):
+        spark.conf.set(MULTI_LINE_SETTING, multi_line)
     result = QUERIES[query](spark, data_dir, **options)
     if save_to:
         result.write.parquet(save_to)

@@ -7,16 +7,17 @@ from pyspark.sql.types import StructField, StructType
 from riskloom import policy
 from riskloom.functions.rules import has_result
 from riskloom.jobs.loads import load_names, pending_loads, split_loads
-from riskloom.operators.joins import lookup, touched_by
+from riskloom.operators.joins import lookup
 from riskloom.operators.latest import ranked_row
-from riskloom.operators.reshape import stack, sums
+from riskloom.operators.reshape import add_up, stack, sums
 from riskloom.plans.controls import TEST_COUNTS
 from riskloom.sources.schemas import CONTROL_TESTS, INT, TEXT
-from riskloom.sources.stored import AppendTable, SnapshotTable
+from riskloom.sources.stored import AppendTable, KeyedTable
 from riskloom.sources.workspace import materialized
 
 _AMOUNTS = (*TEST_COUNTS, "failed_samples")
 _LEDGER = StructType([*CONTROL_TESTS, StructField("load", TEXT), StructField("sign", INT)])
+_TEST_DAYS = "control_id string, test_date date, sign bigint"
 _TOTALS = (
     "control_id string, total_tests bigint, passed_tests bigint, failed_tests bigint, "
     "partial_tests bigint, failed_samples bigint, latest_test_date date"
@@ -27,13 +28,14 @@ class ControlTotals:
     """Totals over the standing entry of each test, which is the one recorded last.
 
     A ledger books every entry that comes to stand with sign +1, and the entry that it displaces
-    with sign -1. Each load's bookings are then posted to the stored totals. Loads that arrive
-    together are booked together, so a backfill reads the ledger once rather than once per load.
+    with sign -1. Each load then writes new totals for just the controls that it has bookings for.
+    Loads that arrive together are booked together, so a backfill reads each stored table once.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._ledger = AppendTable(spark, f"{path}/ledger", _LEDGER)
-        self._totals = SnapshotTable(spark, f"{path}/totals", _TOTALS)
+        self._ledger = AppendTable(spark, f"{path}/ledger", _LEDGER, ["test_id"])
+        self._test_days = AppendTable(spark, f"{path}/test_days", _TEST_DAYS, ["control_id"])
+        self._totals = KeyedTable(spark, f"{path}/totals", _TOTALS, ["control_id"])
 
     def merge(self, entries: DataFrame) -> None:
         """Apply test entries by their ``load``, after completing any merge that was interrupted.
@@ -49,12 +51,12 @@ class ControlTotals:
             self._ledger.append(loads[-1], self._bookings(pending))
             self._post_latest_bookings()
 
-    def read(self) -> DataFrame:
-        """The totals after the last finished load, for every control id with a standing test."""
-        return self._totals.read()
+    def read(self, before: str | None = None) -> DataFrame:
+        """The totals of every control id with a standing test, now or ``before`` a named load."""
+        return self._totals.read(before=before).where(F.col("total_tests") > 0)
 
     def _bookings(self, entries: DataFrame) -> DataFrame:
-        booked = touched_by(self._ledger.read(), entries, "test_id").drop("load", "sign")
+        booked = self._ledger.read(matching=entries.select("test_id")).drop("load", "sign")
         entry = ranked_row(booked, "test_id", ["recorded_at"])
         # A test has one row per load here, led by what was booked before, which has no load.
         loads = Window.partitionBy("test_id").orderBy("load")
@@ -76,20 +78,39 @@ class ControlTotals:
         writes = self._ledger.writes()
         if not writes or self._totals.has(last_load := writes[-1].batch):
             return
-        bookings, earlier = self._ledger.read(writes[-1:]), self._ledger.read(writes[:-1])
-        changes = _changes(bookings.where(F.isnotnull("control_id")), earlier)
-        per_load = split_loads(pending_loads(changes, self._totals))
-        per_load.setdefault(last_load, changes.limit(0))
-
-        latest = F.when(F.bool_or("restated"), F.max("standing_date"))
-        latest = latest.otherwise(F.max("latest_test_date")).alias("latest_test_date")
-        totals, stored = [*sums(*_AMOUNTS), latest], self.read()
-        for load, change in per_load.items():
-            merged = stack([stored, change]).groupBy("control_id").agg(*totals)
-            stored = self._totals.replace(merged.where(F.col("total_tests") > 0), load)
+        bookings = self._ledger.written_by(last_load).where(F.isnotnull("control_id"))
+        days = bookings.select("control_id", "test_date", "sign")
+        self._test_days.append(last_load, add_up(["control_id", "test_date"], days))
+
+        corrections = bookings.where(F.col("sign") < 0).select("control_id", "load")
+        earlier_days = self._test_days.read(corrections.drop("load"), before=last_load)
+        standing = _standing_dates(bookings, corrections.distinct(), earlier_days)
+        changes = pending_loads(_changes(bookings, standing), self._totals)
+        so_far = self._totals.read(matching=bookings.select("control_id"))
+        per_load = split_loads(_running_totals(so_far, changes))
+        per_load.setdefault(last_load, so_far.limit(0))
+        for load, totals in per_load.items():
+            self._totals.merge(load, totals)
+
+
+def _running_totals(so_far: DataFrame, changes: DataFrame) -> DataFrame:
+    """The totals of each control after each ``load`` that changes them."""
+    loads = Window.partitionBy("control_id").orderBy("load")
+    since_restated = Window.partitionBy("control_id", "restatements").orderBy("load")
+    return (
+        stack([so_far, changes])
+        .withColumn("restatements", F.count_if("restated").over(loads))
+        .select(
+            "control_id",
+            "load",
+            *(F.sum(amount).over(loads).alias(amount) for amount in _AMOUNTS),
+            F.max("latest_test_date").over(since_restated).alias("latest_test_date"),
+        )
+        .where(F.isnotnull("load"))
+    )
 
 
-def _changes(bookings: DataFrame, earlier: DataFrame) -> DataFrame:
+def _changes(bookings: DataFrame, standing_dates: DataFrame) -> DataFrame:
     """What each load adds to the totals of each control."""
     sign = F.col("sign")
     amounts = bookings.select(
@@ -102,25 +123,21 @@ def _changes(bookings: DataFrame, earlier: DataFrame) -> DataFrame:
         F.when(has_result(policy.PARTIAL), sign).alias("partial_tests"),
         (F.col("failed_samples").cast("long") * sign).alias("failed_samples"),
     )
+    restated = F.bool_or("restated")
+    latest = F.when(restated, F.max("standing_date")).otherwise(F.max("test_date"))
     return (
-        stack([amounts, _standing_dates(bookings, earlier)])
+        stack([amounts, standing_dates])
         .groupBy("control_id", "load")
-        .agg(
-            *sums(*_AMOUNTS),
-            F.max("test_date").alias("latest_test_date"),
-            F.bool_or("restated").alias("restated"),
-            F.max("standing_date").alias("standing_date"),
-        )
+        .agg(*sums(*_AMOUNTS), latest.alias("latest_test_date"), restated.alias("restated"))
     )
 
 
-def _standing_dates(bookings: DataFrame, earlier: DataFrame) -> DataFrame:
+def _standing_dates(bookings: DataFrame, corrections: DataFrame, earlier: DataFrame) -> DataFrame:
     """The test dates that still stand after each load in which a control lost an entry.
 
     A maximum cannot be undone by subtraction, so these controls get their latest date afresh.
     """
-    corrections = bookings.where(F.col("sign") < 0).select("control_id", "load").distinct()
-    ledger = stack([earlier.drop("load"), bookings.withColumnRenamed("load", "booked_in")])
+    ledger = stack([earlier, bookings.withColumnRenamed("load", "booked_in")])
     days = (
         lookup(ledger, corrections, "control_id", "semi")
         .groupBy("control_id", "test_date", "booked_in")

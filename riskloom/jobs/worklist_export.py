@@ -21,7 +21,8 @@ def unit_folder(unit: Column) -> Column:
 def export_worklist(items: DataFrame, output_dir: str) -> DataFrame:
     """Replace the export with one folder of CSV files per unit; return the rows read back.
 
-    A small unit gets a single file, and a very large one is written by many tasks.
+    A unit always finds its files in ``current/unit=<name>``. A small unit gets a single file, and
+    a very large one is written by many tasks.
     """
     folder = unit_folder(F.col("business_unit"))
     by_unit = items.withColumn("unit", folder).hint("rebalance", "unit")

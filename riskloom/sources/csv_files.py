@@ -2,12 +2,14 @@
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from riskloom.sources.schemas import FLAG, SCHEMAS, TEXT
 
+MULTI_LINE_SETTING = "spark.riskloom.csv.multiLine"
+
 # Inner quotes are doubled, a backslash is an ordinary character and nothing is trimmed.
 _DIALECT = {
     "header": True,
@@ -25,14 +27,17 @@ _ROWS_PER_FILE = 1_000_000
 
 
 def read_register_csv(
-    spark: SparkSession, path: str, table: str, multi_line: bool = True
+    spark: SparkSession, path: str, table: str, multi_line: bool | None = None
 ) -> DataFrame:
     """Read CSV extracts of one table, failing on a wrong header or an unreadable value.
 
     Dates are ISO, lines may end in CRLF, an empty field is null, and flags may be 0/1 or
-    true/false. Pass ``multi_line=False`` when no field holds a line break, which lets Spark
-    split one large file between tasks.
+    true/false. Spark splits a large file between tasks unless ``multi_line`` allows line breaks in
+    fields. If neither that nor the session's ``MULTI_LINE_SETTING`` says, the files are searched.
     """
+    if multi_line is None:
+        setting = spark.conf.get(MULTI_LINE_SETTING, None)
+        multi_line = setting == "true" if setting else _breaks_lines_in_fields(spark, path)
     schema = SCHEMAS[table]
     flags_as_text = StructType(
         [StructField(field.name, TEXT) if field.dataType == FLAG else field for field in schema]
@@ -41,6 +46,15 @@ def read_register_csv(
     return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
 
 
+def opens_or_closes_quote(line: Column) -> Column:
+    """A physical line has an odd number of quotes, so a quoted field begins or ends beyond it."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
+def _breaks_lines_in_fields(spark: SparkSession, path: str) -> bool:
+    return not spark.read.text(path).where(opens_or_closes_quote(F.col("value"))).isEmpty()
+
+
 def lossless_csv_writer(rows: DataFrame) -> DataFrameWriter:
     """A CSV writer that leaves null as an empty field and writes empty text as two quotes."""
     return rows.write.format("csv").options(

@@ -16,6 +16,7 @@ from riskloom.functions.scoring import holds, translate
 from riskloom.operators.joins import lookup
 from riskloom.operators.reshape import stack
 from riskloom.operators.sequences import scan_in_order
+from riskloom.sources.csv_files import opens_or_closes_quote
 from riskloom.sources.schemas import DATE, FLAG, INT, SCHEMAS, SOURCE_TABLES, TEXT, TIME
 from riskloom.sources.workspace import materialized
 
@@ -27,7 +28,11 @@ FAULTS = ("bad_header", "bad_shape", "missing_id", "bad_value")
 
 # A field is either quoted, with inner quotes doubled, or free of quotes and commas. The
 # quantifiers are possessive, so matching takes one pass and no stack however long the line is.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'"{_QUOTED_TEXT}"|[^",]*+'
+
+# Quotes further apart than this are taken for strays. The lines between them are kept, unjoined.
+_LONGEST_RECORD_BYTES = 16 << 20
 
 # How a value of each type must be written. Casting then rejects impossible days and overflows.
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -44,6 +49,9 @@ def land_csv_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
 
     ``line_id`` follows the files' modification times. A large file is read in many splits, each
     of which counts its own lines; only those counts are put in order, never the lines.
+
+    Every line feed ends a line, so a stray quote spoils only its own. Where quoted fields may hold
+    line breaks, pass the result through ``join_quoted_lines``.
     """
     splits = [
         F.col("_metadata.file_modification_time").alias("received"),
@@ -71,6 +79,41 @@ def land_csv_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     )
 
 
+def join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Join the lines of records whose quoted fields hold line breaks, under the first's numbers.
+
+    Lines are joined only if they then form a record with the right number of fields. Any others,
+    such as those between two stray quotes, stay as they are and are judged one by one.
+    """
+    text = F.col("line_text")
+    is_odd = opens_or_closes_quote(text)
+    closes = is_odd & ~text.rlike(r',"\r?\z')
+    closes &= text.rlike(rf'\A{_QUOTED_TEXT}"(?:,(?:{_FIELD}))*+\r?\z')
+    marked = lines.withColumns({"odd": is_odd.cast("int"), "closes": closes})
+    counted = scan_in_order(marked, FILE, ["line_no"], totals={"odd_lines": "odd"})
+    # A stretch runs from one line with an odd number of quotes to a line that closes a field.
+    number = F.col("odd_lines") - F.col("closes").cast("int")
+    stretches, stretch = materialized(counted.withColumn("stretch", number)), [*FILE, "stretch"]
+    enclosed = (
+        stretches.groupBy(*stretch)
+        .agg(F.sum("odd").alias("ends"), F.sum(F.octet_length(text) + 1).alias("bytes"))
+        .where((F.col("ends") == 2) & (F.col("bytes") <= _LONGEST_RECORD_BYTES))
+    )
+    parts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    fields = _split(F.regexp_replace(text, r"\r\z", ""))
+    records = materialized(
+        lookup(stretches, enclosed, stretch, "semi")
+        .groupBy(*stretch)
+        .agg(
+            F.min("line_id").alias("line_id"),
+            F.min("line_no").alias("line_no"),
+            F.array_join(parts, "\n").alias("line_text"),
+        )
+        .where(F.array_size(fields) == F.array_size(_column_names()))
+    )
+    return stack([lookup(stretches, records, stretch, "anti"), records]).select(*lines.columns)
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``outcome``: loaded, skipped (a header or empty line) or its first fault.
 
@@ -78,7 +121,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """
     text = F.regexp_replace("line_text", r"\r\z", "")
     table, is_first = F.col("table_name"), F.col("line_no") == 1
-    columns = translate(table, {name: SCHEMAS[name].names for name in SOURCE_TABLES})
+    columns = _column_names()
     sound_files = materialized(
         lines.where(is_first & (_split(text) == columns))
         .select(*FILE, F.lit(True).alias("has_header"))
@@ -119,6 +162,10 @@ def typed_records(loaded_lines: DataFrame, table: str) -> DataFrame:
     return loaded_lines.select(*columns, *LINEAGE)
 
 
+def _column_names() -> Column:
+    return translate(F.col("table_name"), {name: SCHEMAS[name].names for name in SOURCE_TABLES})
+
+
 def _split(text: Column) -> Column:
     """The unquoted fields of a line with empty ones as null, or null if its quoting is broken."""
 

@@ -108,6 +108,12 @@ REGISTERS = ("applications", "risks", "controls", "issues_actions")
 LOGS = ("control_tests", "incidents")
 SOURCE_TABLES = REGISTERS + LOGS
 
+# The nine reports read none of these, so a log may come without them.
+OPTIONAL_COLUMNS = {
+    "control_tests": ("recorded_at",),
+    "incidents": ("opened_at", "resolved_at", "recorded_at"),
+}
+
 
 def id_column(table: str) -> str:
     """Name of the column that identifies a record of the table."""

@@ -1,33 +1,37 @@
 """Output tables in plain Parquet that are safe to rerun and to interrupt.
 
-Every write goes to a new folder and counts only once it is marked as finished there.
-Readers therefore never see half a write, and nothing is ever overwritten or deleted. A table
-has one writer at a time.
+Every write goes to a new folder and counts only once it is finished. Readers therefore never see
+half a write, and nothing is ever overwritten or deleted. A table has one writer at a time.
 """
 
 import logging
 import re
-from collections.abc import Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from riskloom.concurrency import run_together
 from riskloom.operators.joins import lookup
-from riskloom.sources.schemas import FLAG, LONG
+from riskloom.sources.buckets import BUCKET, bucketed_writer, rows_matching
+from riskloom.sources.schemas import FLAG, INT, LONG
 from riskloom.sources.tables import table_path
-from riskloom.sources.workspace import create_file, folders_holding
+from riskloom.sources.workspace import create_file, matching_paths, move
 
 MARKER = "_FINISHED"
+CURRENT = "current"
 
 _log = logging.getLogger(__name__)
 
 _BATCH_NAME = re.compile(r"[A-Za-z0-9.-]+")
-_FOLDER_NAME = re.compile(rf"(\d+)_({_BATCH_NAME.pattern})_[0-9a-f]+")
-_COMPACTED = "compacted"
+_WRITE_NAME = re.compile(rf"(\d+)_({_BATCH_NAME.pattern})_[0-9a-f]+")
+_COMPACTION = re.compile(r"compacted\.level(\d+)\.from(\d+)")
+_LABEL = "_WRITE_"
 
 
 class Write(NamedTuple):
@@ -38,7 +42,7 @@ class Write(NamedTuple):
     folder: str
 
 
-class StoredTable:
+class StoredTable(ABC):
     """A folder of numbered writes, each named after the batch of input that it came from."""
 
     def __init__(
@@ -48,52 +52,62 @@ class StoredTable:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
+    @abstractmethod
     def writes(self) -> list[Write]:
         """The finished writes, oldest first."""
-        names = map(_FOLDER_NAME.fullmatch, folders_holding(self.spark, self.path, MARKER))
-        return [Write(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names if name]
 
     def has(self, batch: str) -> bool:
         """Whether the named batch is already stored in full."""
         return any(write.batch == batch for write in self.writes())
 
-    def current(self) -> Write:
-        """The latest finished write."""
-        writes = self.writes()
-        if not writes:
-            raise FileNotFoundError(f"no finished write under {self.path}")
-        return writes[-1]
-
-    def _new_write(self, number: int, batch: str) -> Write:
-        if not _BATCH_NAME.fullmatch(batch):
-            raise ValueError(f"a batch name holds letters, digits, dots and dashes, not {batch!r}")
-        return Write(number, batch, f"{self.path}/{number:010d}_{batch}_{uuid4().hex[:8]}")
-
     def _commit(self, write: Write) -> None:
         create_file(self.spark, f"{write.folder}/{MARKER}")
         _log.info("stored %s", write.folder)
 
-    def _save(self, writer: DataFrameWriter, number: int, batch: str) -> Write:
-        write = self._new_write(number, batch)
-        writer.save(write.folder)
-        self._commit(write)
-        return write
 
-    def _scan(self, writes: Sequence[Write], schema: StructType | None) -> DataFrame:
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*(write.folder for write in writes))
+class ReplacedTable(StoredTable):
+    """A table whose latest write lies in the folder ``current``, where any tool can read it.
+
+    A write is prepared out of sight and takes effect by being renamed. The one that it replaces
+    is kept, and stays readable, in ``_history``; Spark and Arrow skip that folder.
+    """
+
+    def writes(self) -> list[Write]:
+        names = self._labels("_history/*")
+        history = [_write_named(name, f"{self.path}/_history/{name}") for name in names]
+        return history + self._published()
+
+    def current(self) -> Write:
+        """The latest finished write, even if a stop has caught it between two folders."""
+        if not (writes := self._published() or self.writes()):
+            raise FileNotFoundError(f"no finished write under {self.path}")
+        return writes[-1]
 
+    def _publish(self, batch: str, save: Callable[[str], object]) -> Write:
+        name = _next_name(self._published() or self.writes(), batch)
+        write = _write_named(name, f"{self.path}/_incoming/{name}")
+        save(write.folder)
+        create_file(self.spark, f"{write.folder}/{_LABEL}{name}")
+        self._commit(write)
+        for earlier in self._labels(CURRENT):
+            move(self.spark, f"{self.path}/{CURRENT}", f"{self.path}/_history/{earlier}")
+        move(self.spark, write.folder, f"{self.path}/{CURRENT}")
+        return write._replace(folder=f"{self.path}/{CURRENT}")
 
-def _next_number(writes: Sequence[Write]) -> int:
-    return writes[-1].number + 1 if writes else 1
+    def _published(self) -> list[Write]:
+        return [_write_named(name, f"{self.path}/{CURRENT}") for name in self._labels(CURRENT)]
 
+    def _labels(self, folders: str) -> list[str]:
+        labels = matching_paths(self.spark, f"{self.path}/{folders}/{_LABEL}*")
+        return [label.rpartition(_LABEL)[2] for label in labels]
 
-class SnapshotTable(StoredTable):
+
+class SnapshotTable(ReplacedTable):
     """A table that each write replaces as a whole."""
 
     def publish(self, writer: DataFrameWriter, batch: str = "full") -> Write:
         """Replace the table with the output of a prepared writer of any format."""
-        return self._save(writer, _next_number(self.writes()), batch)
+        return self._publish(batch, writer.save)
 
     def replace(
         self, rows: DataFrame, batch: str = "full", partition_by: Sequence[str] = ()
@@ -103,122 +117,201 @@ class SnapshotTable(StoredTable):
             # Gives a small partition one file, and splits a large one between tasks.
             rows = rows.hint("rebalance", *partition_by)
         write = self.publish(rows.write.format("parquet").partitionBy(*partition_by), batch)
-        return self._scan([write], rows.schema).select(*rows.columns)
+        return self.spark.read.schema(rows.schema).parquet(write.folder).select(*rows.columns)
 
     def read(self) -> DataFrame:
-        """The rows of the latest finished write. With a declared schema, it starts out empty."""
-        writes = [self.current()] if self.schema is None else self.writes()[-1:]
-        return self._scan(writes, self.schema)
+        """The rows of the latest finished write."""
+        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+        return reader.parquet(self.current().folder)
 
 
-class TableSet(StoredTable):
+class TableSet(ReplacedTable):
     """Several tables that are replaced together. Each write is laid out like a data folder."""
 
     def replace(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace all tables with these, side by side; return them as read back from storage."""
-        write = self._new_write(_next_number(self.writes()), "full")
 
-        def store(name: str) -> DataFrame:
-            path = table_path(write.folder, name)
-            frames[name].write.parquet(path)
-            return self.spark.read.schema(frames[name].schema).parquet(path)
+        def save(folder: str) -> None:
+            def store(name: str) -> None:
+                frames[name].write.parquet(table_path(folder, name))
 
-        stored = run_together(self.spark, store, frames)
-        self._commit(write)
-        return dict(zip(frames, stored))
+            run_together(self.spark, store, frames)
+
+        folder = self._publish("full", save).folder
+        return {
+            name: self.spark.read.schema(rows.schema).parquet(table_path(folder, name))
+            for name, rows in frames.items()
+        }
 
     def read(self, name: str) -> DataFrame:
         """One table of the latest finished write."""
         return self.spark.read.parquet(table_path(self.current().folder, name))
 
 
-class AppendTable(StoredTable):
-    """A table that grows by named batches, each stored exactly once."""
-
-    def append(self, batch: str, rows: DataFrame) -> DataFrame:
-        """Add a batch unless it is already there; return the batch as read back from storage."""
-        writes = self.writes()
-        stored = [write for write in writes if write.batch == batch]
-        if not stored:
-            writer = rows.select(*self.schema.names).write.format("parquet")
-            stored = [self._save(writer, _next_number(writes), batch)]
-        return self._scan(stored, self.schema)
-
-    def read(self, writes: Sequence[Write] | None = None) -> DataFrame:
-        """The rows of all finished writes, or of the given ones."""
-        return self._scan(self.writes() if writes is None else writes, self.schema)
+class IncrementalTable(StoredTable):
+    """A table to which each batch adds one write, bucketed by the first of its ``keys``, if any.
 
-
-class KeyedTable(StoredTable):
-    """A table with one row per key, where a batch writes only the rows that it changes.
-
-    Reading picks each key's latest row. Once ``compact_after`` writes have piled up, they are
-    folded into a single one to keep that cheap.
+    More than ``compact_after`` writes of one level are folded into one of the next. A reader thus
+    opens few writes, and a row is rewritten only a logarithmic number of times.
     """
 
+    _BOOKKEEPING: Sequence[StructField] = ()
+
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: StructType | str,
-        keys: Sequence[str],
-        compact_after: int = 32,
+        keys: Sequence[str] = (),
+        compact_after: int = 16,
     ) -> None:
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.compact_after = compact_after
+        self._known: list[Write] = []
+
+    def writes(self) -> list[Write]:
+        """The finished writes, oldest first. After one full listing, only newer ones are sought."""
+        self._known = self._known or self._find("*")
+        while self._known and (newer := self._find(f"{self._known[-1].number + 1:010d}_*")):
+            self._known = self._known + newer
+        return self._known
+
+    @abstractmethod
+    def _folded(self, writes: Sequence[Write]) -> DataFrame:
+        """The rows of one write that could stand in for all these."""
+
+    def _find(self, names: str) -> list[Write]:
+        markers = matching_paths(self.spark, f"{self.path}/{names}/{MARKER}")
+        found = filter(_WRITE_NAME.fullmatch, (marker.split("/")[-2] for marker in markers))
+        return [_write_named(name, f"{self.path}/{name}") for name in found]
+
+    def _live(self, before: str | None = None) -> list[Write]:
+        """The writes that make up the table now, or did before the named batch."""
+        live: list[Write] = []
+        for write in takewhile(lambda write: write.batch != before, self.writes()):
+            if compaction := _COMPACTION.fullmatch(write.batch):
+                live = [earlier for earlier in live if earlier.number < int(compaction[2])]
+            live.append(write)
+        return live
+
+    def _save(self, batch: str, rows: DataFrame) -> None:
+        name = _next_name(self.writes(), batch)
+        write = _write_named(name, f"{self.path}/{name}")
+        writer = bucketed_writer(rows, self.keys) if self.keys else rows.write.format("parquet")
+        writer.save(write.folder)
+        self._commit(write)
+
+    def _compact(self) -> None:
+        while live := self._live():
+            pile = [write for write in live if _level(write) <= _level(live[-1])]
+            if len(pile) <= self.compact_after:
+                return
+            batch = f"compacted.level{_level(live[-1]) + 1}.from{pile[0].number}"
+            self._save(batch, self._folded(pile))
+
+    def _scan(self, writes: Sequence[Write], matching: DataFrame | None = None) -> DataFrame:
+        schema = StructType([*self.schema, *self._BOOKKEEPING, StructField(BUCKET, INT)])
+        rows = self.spark.read.schema(schema).parquet(*(write.folder for write in writes))
+        if matching is not None and writes:
+            rows = rows_matching(rows, matching, self.keys[0])
+        return rows.drop(BUCKET)
+
+    def _of_batch(self, batch: str) -> DataFrame:
+        return self._scan([write for write in self.writes() if write.batch == batch])
+
+
+class AppendTable(IncrementalTable):
+    """A table that grows by named batches, each stored exactly once."""
+
+    def append(self, batch: str, rows: DataFrame) -> DataFrame:
+        """Add a batch unless it is already there; return the batch as read back from storage."""
+        if not self.has(batch):
+            self._compact()
+            self._save(batch, rows.select(*self.schema.names))
+        return self.written_by(batch)
+
+    def written_by(self, batch: str) -> DataFrame:
+        """The rows of the named batch."""
+        return self._of_batch(batch)
+
+    def read(self, matching: DataFrame | None = None, before: str | None = None) -> DataFrame:
+        """All rows, or those that agree with a row of ``matching``, or came ``before`` a batch."""
+        return self._scan(self._live(before), matching)
+
+    def _folded(self, writes: Sequence[Write]) -> DataFrame:
+        return self._scan(writes)
+
+
+class KeyedTable(IncrementalTable):
+    """A table with one row per key, where a batch writes only the rows that it changes."""
+
+    _BOOKKEEPING = (StructField("_write", LONG), StructField("_present", FLAG))
 
     def merge(self, batch: str, rows: DataFrame, remove: DataFrame | None = None) -> None:
         """Drop the keys in ``remove``, then insert or replace ``rows``, once per batch name."""
-        writes = self.writes()
-        if any(write.batch == batch for write in writes):
+        if self.has(batch):
             return
-        write = self._save_changes(_next_number(writes), batch, rows, remove)
-        if len(_since_compaction(writes)) >= self.compact_after:
-            self._save_changes(write.number + 1, _COMPACTED, self.read())
+        changes = rows.select(*self.schema.names, F.lit(True).alias("_present"))
+        if remove is not None:
+            known = [name for name in self.schema.names if name in remove.columns]
+            removals = remove.select(*known, F.lit(False).alias("_present"))
+            changes = changes.unionByName(removals, allowMissingColumns=True)
+        self._save(batch, changes.withColumn("_write", F.lit(len(self.writes())).cast(LONG)))
+        self._compact()
 
     def written_by(self, batch: str) -> DataFrame:
         """The rows that the named batch inserted or replaced."""
-        return self._current([write for write in self.writes() if write.batch == batch])
+        return self._present(self._of_batch(batch))
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching``.
+    def read(
+        self,
+        matching: DataFrame | None = None,
+        where: Column | None = None,
+        before: str | None = None,
+    ) -> DataFrame:
+        """The current rows, or those that stood ``before`` a batch.
 
-        ``matching`` holds some or all of the key columns; a null in it matches a null key.
+        ``matching`` holds the first key column and any others; a null in it matches a null key.
+        ``where`` is applied as the files are read, so a condition that holds for a row must also
+        hold for whatever replaces or removes it.
         """
-        writes = _since_compaction(self.writes())
-        if matching is not None or len(writes) < 2:
-            return self._current(writes, matching)
+        writes = self._live(before)
+        if matching is not None or where is not None:
+            changes = self._scan(writes, matching)
+            return self._present(self._latest(changes if where is None else changes.where(where)))
+        base = self._scan(writes[:1])
+        if len(writes) < 2:
+            return self._present(base)
         # The first write is the large one. It needs no shuffle while the later ones are small.
-        key = F.struct(*self.keys).alias("_key")
-        changed = self._scan(writes[1:], self.schema).select(key)
-        unchanged = lookup(self._current(writes[:1]).select("*", key), changed, "_key", "anti")
-        return unchanged.drop("_key").union(self._current(writes[1:]))
-
-    def _save_changes(
-        self, number: int, batch: str, rows: DataFrame, remove: DataFrame | None = None
-    ) -> Write:
-        changes = rows.select(*self.schema.names, F.lit(True).alias("_present"))
-        if remove is not None:
-            removals = remove.select(*self.keys, F.lit(False).alias("_present"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        numbered = changes.withColumn("_write", F.lit(number).cast(LONG))
-        return self._save(numbered.write.format("parquet"), number, batch)
-
-    def _current(self, writes: Sequence[Write], matching: DataFrame | None = None) -> DataFrame:
-        bookkeeping = [StructField("_present", FLAG), StructField("_write", LONG)]
-        changes = self._scan(writes, StructType(self.schema.fields + bookkeeping))
-        if matching is not None:
-            key = F.struct(*matching.columns).alias("_key")
-            wanted = matching.distinct().select(key)
-            changes = lookup(changes.select("*", key), wanted, "_key", "semi")
-        if len(writes) > 1:
-            values = [name for name in self.schema.names if name not in self.keys]
-            latest = F.max(F.struct("_write", "_present", *values)).alias("_latest")
-            changes = changes.groupBy(*self.keys).agg(latest).select(*self.keys, "_latest.*")
+        key, later = F.struct(*self.keys).alias("_key"), self._scan(writes[1:])
+        unchanged = lookup(base.select("*", key), later.select(key), "_key", "anti")
+        return self._present(unchanged).union(self._present(self._latest(later)))
+
+    def _folded(self, writes: Sequence[Write]) -> DataFrame:
+        changes = self._latest(self._scan(writes))
+        return changes.where("_present") if writes == self._live() else changes
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        values = [name for name in self.schema.names if name not in self.keys]
+        latest = F.max(F.struct("_write", "_present", *values)).alias("_latest")
+        return changes.groupBy(*self.keys).agg(latest).select(*self.keys, "_latest.*")
+
+    def _present(self, changes: DataFrame) -> DataFrame:
         return changes.where("_present").select(*self.schema.names)
 
 
-def _since_compaction(writes: Sequence[Write]) -> Sequence[Write]:
-    compactions = [place for place, write in enumerate(writes) if write.batch == _COMPACTED]
-    return writes[max(compactions, default=0) :]
+def _next_name(writes: Sequence[Write], batch: str) -> str:
+    if not _BATCH_NAME.fullmatch(batch):
+        raise ValueError(f"a batch name holds letters, digits, dots and dashes, not {batch!r}")
+    return f"{writes[-1].number + 1 if writes else 1:010d}_{batch}_{uuid4().hex[:8]}"
+
+
+def _write_named(name: str, folder: str) -> Write:
+    number, batch = _WRITE_NAME.fullmatch(name).groups()
+    return Write(int(number), batch, folder)
+
+
+def _level(write: Write) -> int:
+    compaction = _COMPACTION.fullmatch(write.batch)
+    return int(compaction[1]) if compaction else 0

@@ -2,13 +2,21 @@
 
 from collections.abc import Callable, Iterable
 from functools import cache
+from operator import eq
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType, StructType, TimestampNTZType
 
 from riskloom.sources.csv_files import read_register_csv
-from riskloom.sources.schemas import SCHEMAS, SOURCE_TABLES
-from riskloom.sources.workspace import exists
+from riskloom.sources.schemas import DATE, OPTIONAL_COLUMNS, SCHEMAS, SOURCE_TABLES, TIME
+from riskloom.sources.workspace import exists, last_changed, materialized
+
+CATALOG_PREFIX = "catalog:"
+
+# For each Parquet table that has passed its check: when it was last changed then, and its columns.
+_checked: dict[str, tuple[int | None, StructType]] = {}
 
 
 class SchemaError(ValueError):
@@ -54,59 +62,86 @@ def table_path(data_dir: str, table: str, file_format: str = "parquet") -> str:
 
 
 def load_tables(spark: SparkSession, data_dir: str) -> Tables:
-    """The tables of a data folder with their declared schemas.
+    """The tables of a data folder, or of a catalog database given as ``catalog:<name>``.
 
-    A table is read from ``<name>.parquet`` or, if there is only that, from ``<name>.csv``.
+    A table is read from ``<name>.parquet`` or, if there is only that, from ``<name>.csv``, which
+    is parsed once however often a report reads it. A table that lacks a column or mistypes one
+    raises ``SchemaError`` on its first use.
     """
+    if data_dir.startswith(CATALOG_PREFIX):
+        return load_catalog_tables(spark, data_dir.removeprefix(CATALOG_PREFIX))
 
     def open_table(name: str) -> DataFrame:
-        if _is_csv_only(spark, data_dir, name):
-            return read_register_csv(spark, table_path(data_dir, name, "csv"), name)
-        return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+        table, extract = table_path(data_dir, name), table_path(data_dir, name, "csv")
+        if not exists(spark, table) and exists(spark, extract):
+            return materialized(read_register_csv(spark, extract, name))
+        return spark.read.schema(checked_schema(spark, data_dir, name)).parquet(table)
 
     return Tables(open_table)
 
 
-def _is_csv_only(spark: SparkSession, data_dir: str, name: str) -> bool:
-    extract, table = table_path(data_dir, name, "csv"), table_path(data_dir, name)
-    return exists(spark, extract) and not exists(spark, table)
-
-
 def load_checked_tables(
     spark: SparkSession, data_dir: str, names: Iterable[str] = SOURCE_TABLES
 ) -> Tables:
-    """Like ``load_tables``, but fail at once if a named table lacks a column or mistypes one.
+    """Like ``load_tables``, but open the named tables at once, before a job writes anything."""
+    tables = load_tables(spark, data_dir)
+    return tables.replace(**{name: tables[name] for name in names})
 
-    A declared schema alone would fill a missing Parquet column with nulls and report zeros.
-    CSV files need no such check, as reading them fails on a wrong header.
-    """
-    faults = []
-    for name in (name for name in names if not _is_csv_only(spark, data_dir, name)):
-        stored = dict(spark.read.parquet(table_path(data_dir, name)).dtypes)
-        for field in SCHEMAS[name]:
-            declared, found = field.dataType.simpleString(), stored.get(field.name, "missing")
-            if found != declared:
-                faults.append(f"{name}.{field.name} should be {declared} but is {found}")
-    if faults:
-        raise SchemaError("; ".join(faults))
-    return load_tables(spark, data_dir)
 
+def checked_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
+    """The declared columns of a Parquet table, once its files are seen to have them.
 
-def parquet_tables_in(spark: SparkSession, data_dir: str) -> list[str]:
-    """Names of the input tables that a data folder holds as Parquet."""
-    return [name for name in SCHEMAS if exists(spark, table_path(data_dir, name))]
+    A declared schema alone would fill a missing column with nulls, and reports would show zeros.
+    The files are looked at again only when the table has changed.
+    """
+    path = table_path(data_dir, name)
+    changed = last_changed(spark, path)
+    if changed is None or path not in _checked or _checked[path][0] != changed:
+        try:
+            stored = spark.read.parquet(path).schema
+        except AnalysisException as error:
+            # A folder to which nothing has been delivered yet is an empty table.
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            stored = SCHEMAS[name]
+        _checked[path] = changed, _declared_columns(name, stored, eq)
+    return _checked[path][1]
 
 
 def load_catalog_tables(spark: SparkSession, database: str | None = None) -> Tables:
-    """Tables or views of the session's catalog, cast to the declared types.
+    """Tables or views of the session's catalog, checked and cast to the declared types.
 
-    Numeric ids become text here, once, so that no join has to cast its key.
+    Whole numbers may stand for ids and flags, and timestamps for dates. Numeric ids become text
+    here, once, so that no join has to cast its key.
     """
 
     def open_table(name: str) -> DataFrame:
         table = spark.table(f"{database}.{name}" if database else name)
+        columns = _declared_columns(name, table.schema, _can_stand_for)
         return table.select(
-            *(F.col(field.name).cast(field.dataType).alias(field.name) for field in SCHEMAS[name])
+            *(F.col(one.name).cast(one.dataType).alias(one.name) for one in columns)
         )
 
     return Tables(open_table)
+
+
+def _can_stand_for(found: DataType, declared: DataType) -> bool:
+    if declared in (DATE, TIME):
+        return found in (declared, TIME, TimestampNTZType())
+    return isinstance(found, (type(declared), IntegralType))
+
+
+def _declared_columns(
+    name: str, stored: StructType, suits: Callable[[DataType, DataType], bool]
+) -> StructType:
+    """An optional column that is absent is left out, so a job that does need it fails too."""
+    found, faults = {field.name: field.dataType for field in stored}, []
+    for field in SCHEMAS[name]:
+        should_be = f"{name}.{field.name} should be {field.dataType.simpleString()}"
+        if field.name in found and not suits(found[field.name], field.dataType):
+            faults.append(f"{should_be} but is {found[field.name].simpleString()}")
+        elif field.name not in (*found, *OPTIONAL_COLUMNS.get(name, ())):
+            faults.append(f"{should_be} but is missing")
+    if faults:
+        raise SchemaError("; ".join(faults))
+    return StructType([field for field in SCHEMAS[name] if field.name in found])

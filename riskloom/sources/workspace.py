@@ -97,11 +97,26 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
-    """Sorted names of the folders directly under ``parent`` that contain the named file."""
-    file_system, pattern = _locate(spark, f"{parent}/*/{file_name}")
-    matches = file_system.globStatus(pattern) or []
-    return sorted(match.getPath().getParent().getName() for match in matches)
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a pattern with wildcards."""
+    file_system, path = _locate(spark, pattern)
+    return sorted(match.getPath().toString() for match in file_system.globStatus(path) or [])
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new name, which nothing may have yet."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise FileExistsError(f"cannot rename {source} to {target}")
+
+
+def last_changed(spark: SparkSession, location: str) -> int | None:
+    """When a file or folder was last changed, if it exists and its storage can tell."""
+    file_system, path = _locate(spark, location)
+    if not file_system.exists(path):
+        return None
+    return file_system.getFileStatus(path).getModificationTime() or None
 
 
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:

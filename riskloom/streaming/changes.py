@@ -3,16 +3,17 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.functions.scoring import holds
 from riskloom.history.actions import RESPONSE_HOURS, signal_responses, signals_and_responses
-from riskloom.history.risks import risk_escalations, risk_states
+from riskloom.history.risks import risk_escalations
 from riskloom.jobs.action_register import ActionRegister
-from riskloom.operators.joins import touched_by
 from riskloom.operators.latest import CHANGE_ORDER, latest_rows
 from riskloom.plans.actions import overdue_actions
 from riskloom.sources.stored import AppendTable, KeyedTable
 from riskloom.sources.tables import Tables
+from riskloom.sources.workspace import materialized
 from riskloom.streaming.feed_job import FeedJob, is_started_for
 from riskloom.streaming.spans import TimeSpan
 
@@ -62,22 +63,26 @@ class RiskEscalations(FeedJob):
     """Keeps an alert in ``alerts`` for every change that makes a risk open and high.
 
     A late change can add, alter or withdraw alerts, so the risks in a batch are judged afresh
-    from their stored ``changes``, starting at the time of the batch's earliest one.
+    from their stored ``changes``, starting at the time of the batch's earliest one. The snapshot
+    is stored there too, so a batch reads the history of its own risks and nothing else.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str) -> None:
         super().__init__(spark, data_dir, output_dir)
-        self.changes = AppendTable(spark, f"{output_dir}/changes", _RISK_CHANGES)
+        self.changes = AppendTable(spark, f"{output_dir}/changes", _RISK_CHANGES, ["risk_id"])
         self.alerts = KeyedTable(spark, f"{output_dir}/alerts", _ALERTS, ["risk_id", "update_id"])
 
+    def prepare(self) -> None:
+        snapshot = self.tables.risks.withColumn("is_delete", F.lit(False))
+        self.changes.append("snapshot", snapshot.to(self.changes.schema))
+
     def stream(self, feeds: Tables) -> DataFrame:
         return feeds.risk_updates.select(*self.changes.schema.names)
 
     def apply(self, batch: str, rows: DataFrame) -> None:
         arrived = self.changes.append(batch, rows)
         affected = TimeSpan.of(arrived, "changed_at").has_begun_by("changed_at")
-        states = risk_states(self.tables.replace(risk_updates=self.changes.read()))
-        states = touched_by(states.select(*arrived.columns), arrived, "risk_id")
+        states = materialized(self.changes.read(matching=arrived.select("risk_id")))
         starting_points = latest_rows(states.where(~holds(affected)), "risk_id", CHANGE_ORDER)
         alerts = risk_escalations(starting_points.union(states.where(affected)))
         outdated = self.alerts.read(matching=arrived.select("risk_id")).where(affected)
@@ -96,7 +101,7 @@ class HighRiskResponses(FeedJob):
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str) -> None:
         super().__init__(spark, data_dir, output_dir)
-        self.events = AppendTable(spark, f"{output_dir}/events", _EVENTS)
+        self.events = AppendTable(spark, f"{output_dir}/events", _EVENTS, ["risk_id", "changed_at"])
         self.signals = KeyedTable(spark, f"{output_dir}/signals", _SIGNALS, ["update_id"])
 
     def stream(self, feeds: Tables) -> DataFrame:
@@ -105,8 +110,8 @@ class HighRiskResponses(FeedJob):
     def apply(self, batch: str, rows: DataFrame) -> None:
         arrived = self.events.append(batch, rows)
         span = TimeSpan.of(arrived, "changed_at")
-        nearby = self.events.read().where(span.covers("changed_at", RESPONSE_HOURS, RESPONSE_HOURS))
-        events = touched_by(nearby, arrived, "risk_id")
+        history = self.events.read(matching=arrived.select("risk_id"))
+        events = history.where(span.covers("changed_at", RESPONSE_HOURS, RESPONSE_HOURS))
         affected = span.covers("changed_at", hours_before=RESPONSE_HOURS)
         self.signals.merge(batch, signal_responses(events).where(affected))
 

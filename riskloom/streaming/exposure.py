@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import policy
-from riskloom.concurrency import run_together
 from riskloom.functions import rules
 from riskloom.functions.scoring import SCORED_MEASURES
 from riskloom.operators.joins import lookup
@@ -20,7 +19,8 @@ from riskloom.sources.workspace import materialized
 from riskloom.streaming.feed_job import FeedJob, is_started_for
 
 _FED_MEASURES = ("failed_control_tests", "high_severity_incidents")
-_TRACED_LINKS = "source_type string, linked_record_id string, overdue_actions bigint"
+_LINKS = "source_type string, linked_record_id string, overdue_actions bigint"
+_UNITS = "control_id string, business_unit string"
 _SCORECARD = (
     "business_unit string, high_residual_risks bigint, failed_control_tests bigint, "
     "overdue_actions bigint, high_severity_incidents bigint, risk_exposure_score bigint, "
@@ -33,26 +33,30 @@ class UnitExposure(FeedJob):
 
     The measures are sums, so each batch only adds its own share. An overdue action waits in the
     fallback unit until the test or incident that it cites arrives; ``traced_links`` remembers
-    which have, so that its wait ends exactly once. The registers are joined up once, on
-    construction, and a small batch then needs no shuffle of them.
+    which have, so that its wait ends exactly once. The registers are joined up and stored on the
+    first start, and a batch looks up only its own controls and links.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str, as_of: date) -> None:
         super().__init__(spark, data_dir, output_dir)
         self.as_of = as_of
-        self.traced_links = AppendTable(spark, f"{output_dir}/traced_links", _TRACED_LINKS)
+        link, control = ["linked_record_id"], ["control_id"]
+        self.overdue_links = AppendTable(spark, f"{output_dir}/overdue_links", _LINKS, link)
+        self.traced_links = AppendTable(spark, f"{output_dir}/traced_links", _LINKS, link)
+        self.control_units = AppendTable(spark, f"{output_dir}/control_units", _UNITS, control)
         self.scorecard = SnapshotTable(spark, f"{output_dir}/scorecard", _SCORECARD)
-        on_a_log = F.col("source_type").isin(policy.TEST_SOURCE, policy.INCIDENT_SOURCE)
-        overdue = self.tables.issues_actions.where(rules.is_overdue_action(as_of) & on_a_log)
-        per_link = overdue.groupBy(*LINK).agg(F.count("*").alias("overdue_actions"))
-        self._overdue_per_link, self._control_units = run_together(
-            spark, materialized, [per_link, control_units(self.tables).dropna()]
-        )
 
     def prepare(self) -> None:
-        if not is_started_for(self.scorecard, self.as_of):
-            no_logs = self.tables.replace(**{log: self.tables[log].limit(0) for log in LOGS})
-            self._publish(str(self.as_of), executive.executive_summary(no_logs, self.as_of))
+        if is_started_for(self.scorecard, self.as_of):
+            return
+        on_a_log = F.col("source_type").isin(policy.TEST_SOURCE, policy.INCIDENT_SOURCE)
+        overdue = self.tables.issues_actions.where(rules.is_overdue_action(self.as_of) & on_a_log)
+        per_link = overdue.groupBy(*LINK).agg(F.count("*").alias("overdue_actions"))
+        if not is_started_for(self.overdue_links, self.as_of):
+            self.overdue_links.append(str(self.as_of), per_link)
+        self.control_units.append("snapshot", control_units(self.tables).dropna())
+        no_logs = self.tables.replace(**{log: self.tables[log].limit(0) for log in LOGS})
+        self._publish(str(self.as_of), executive.executive_summary(no_logs, self.as_of))
 
     def stream(self, feeds: Tables) -> DataFrame:
         tests = feeds.control_tests.select(
@@ -70,13 +74,15 @@ class UnitExposure(FeedJob):
         return stack([tests, incidents])
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        if self.scorecard.has(batch):
+        if self.scorecard.current().batch == batch:
             return
         scoring = rows.where(F.coalesce(*_FED_MEASURES) == 1)
         entries = rows.drop(*_FED_MEASURES)
-        cited = materialized(lookup(entries, self._overdue_per_link, LINK, "inner"))
+        overdue = self.overdue_links.read(matching=entries.select(*LINK))
+        cited = materialized(lookup(entries, overdue, LINK, "inner"))
         links = cited.select(*LINK, "overdue_actions")
-        newly_traced = self.traced_links.append(batch, links.subtract(self.traced_links.read()))
+        traced = self.traced_links.read(matching=cited.select(*LINK))
+        newly_traced = self.traced_links.append(batch, links.subtract(traced))
         in_a_unit = materialized(self._per_unit(stack([scoring, cited])))
         self._publish(
             batch,
@@ -95,8 +101,9 @@ class UnitExposure(FeedJob):
         amounts = sums(*_FED_MEASURES, "overdue_actions")
         per_control = entries.groupBy("control_id").agg(*amounts)
         per_application = entries.groupBy("application_id").agg(*amounts)
+        controls = self.control_units.read(matching=entries.select("control_id"))
         placed = [
-            per_control.join(self._control_units, "control_id"),
+            per_control.join(controls, "control_id"),
             per_application.join(application_units(self.tables), "application_id"),
         ]
         return stack(placed).groupBy("business_unit").agg(*amounts)

@@ -6,17 +6,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.sources.schemas import SCHEMAS
 from riskloom.sources.stored import StoredTable
-from riskloom.sources.tables import Tables, load_tables, table_path
+from riskloom.sources.tables import Tables, checked_schema, load_tables, table_path
 from riskloom.sources.workspace import is_file, short_lived_scratch
 
 
 def read_feeds(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> Tables:
-    """The tables of a data folder as streams of their files, with the declared schemas."""
+    """The tables of a data folder as streams of their files, once their columns are checked."""
 
     def open_feed(name: str) -> DataFrame:
-        reader = spark.readStream.schema(SCHEMAS[name])
+        reader = spark.readStream.schema(checked_schema(spark, data_dir, name))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if is_file(spark, table_path(data_dir, name)):

@@ -75,9 +75,9 @@ class IncidentStorms(FeedJob):
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str) -> None:
         super().__init__(spark, data_dir, output_dir)
-        keys = ["application_id", "first_opened_at"]
-        self.openings = AppendTable(spark, f"{output_dir}/openings", _OPENINGS)
-        self.bursts = KeyedTable(spark, f"{output_dir}/bursts", _BURSTS, keys)
+        opening, burst = ["application_id", "opened_at"], ["application_id", "first_opened_at"]
+        self.openings = AppendTable(spark, f"{output_dir}/openings", _OPENINGS, opening)
+        self.bursts = KeyedTable(spark, f"{output_dir}/bursts", _BURSTS, burst)
 
     def stream(self, feeds: Tables) -> DataFrame:
         return feeds.incidents.dropna(subset=["application_id", "opened_at"])
@@ -99,7 +99,9 @@ class IncidentStorms(FeedJob):
             F.max("opened_at").alias("last_opened_at"),
             F.lit(True).alias("is_new"),
         )
-        stored = self.bursts.read(matching=arrived.select("application_id"))
+        span = TimeSpan.of(arrived, "opened_at")
+        nearby = span.meets("first_opened_at", "last_opened_at", BURST_GAP_SECONDS)
+        stored = self.bursts.read(matching=arrived.select("application_id"), where=nearby)
         in_order = Window.partitionBy("application_id").orderBy("first_opened_at")
         reached = F.max("last_opened_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         silence = F.unix_micros("first_opened_at") - F.unix_micros(reached)
@@ -120,7 +122,8 @@ class IncidentStorms(FeedJob):
             F.max("last_opened_at").alias("last_opened_at"),
         )
         slots = bursts.withColumn("slot", F.explode(F.sequence(*map(_slot, bounds))))
-        openings = self.openings.read().where(TimeSpan.of(spans, *bounds).covers("opened_at"))
+        openings = self.openings.read(matching=spans.select("application_id"))
+        openings = openings.where(TimeSpan.of(spans, *bounds).covers("opened_at"))
         slotted = openings.withColumn("slot", _slot("opened_at"))
         return (
             lookup(slotted, slots, ["application_id", "slot"], "inner")

@@ -1,7 +1,8 @@
 """The streaming jobs, each run until it has caught up with a folder of Parquet tables.
 
 Run a job again with the same ``output_dir`` to process only the files that have arrived since.
-Without one, it starts afresh in a new folder in the cluster's shared space.
+Without one, it starts afresh in a new folder in the cluster's shared space. A backlog is taken
+``files_per_batch`` at a time, which is the most work that a stop can lose.
 """
 
 from datetime import date
@@ -15,45 +16,63 @@ from riskloom.streaming.control_tests import ControlTestIngest, ControlVerdicts
 from riskloom.streaming.exposure import UnitExposure
 from riskloom.streaming.incidents import IncidentStorms, IncidentWindows
 
+FILES_PER_BATCH = 1000
+
 
 def stream_test_log_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Take in the test feed without redeliveries, setting unusable entries aside."""
     output_dir = output_dir or new_folder(spark, "test-ingest")
-    return ControlTestIngest(spark, data_dir, output_dir).catch_up()
+    return ControlTestIngest(spark, data_dir, output_dir).catch_up(files_per_batch)
 
 
 def stream_control_effectiveness(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Update each control's verdict as its test results arrive."""
     output_dir = output_dir or new_folder(spark, "control-verdicts")
-    return ControlVerdicts(spark, data_dir, output_dir).catch_up()
+    return ControlVerdicts(spark, data_dir, output_dir).catch_up(files_per_batch)
 
 
 def stream_unit_exposure(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = REPORTING_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = REPORTING_DATE,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Update each unit's exposure score as tests and incidents arrive."""
     output_dir = output_dir or new_folder(spark, "unit-exposure")
-    return UnitExposure(spark, data_dir, output_dir, as_of).catch_up()
+    return UnitExposure(spark, data_dir, output_dir, as_of).catch_up(files_per_batch)
 
 
 def stream_incident_windows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Count each unit's arriving incidents in overlapping periods of a day."""
     output_dir = output_dir or new_folder(spark, "incident-windows")
-    return IncidentWindows(spark, data_dir, output_dir).catch_up()
+    return IncidentWindows(spark, data_dir, output_dir).catch_up(files_per_batch)
 
 
 def stream_incident_storms(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Spot runs of three or more incidents in quick succession on one application."""
     output_dir = output_dir or new_folder(spark, "incident-storms")
-    return IncidentStorms(spark, data_dir, output_dir).catch_up()
+    return IncidentStorms(spark, data_dir, output_dir).catch_up(files_per_batch)
 
 
 def stream_overdue_actions(
@@ -61,23 +80,30 @@ def stream_overdue_actions(
     data_dir: str,
     output_dir: str | None = None,
     as_of: date = NEXT_REPORTING_DATE,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Update the list of overdue actions as changes to actions arrive."""
     output_dir = output_dir or new_folder(spark, "overdue-list")
-    return OverdueList(spark, data_dir, output_dir, as_of).catch_up()
+    return OverdueList(spark, data_dir, output_dir, as_of).catch_up(files_per_batch)
 
 
 def stream_risk_escalations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Alert on each arriving change that makes a risk open and high."""
     output_dir = output_dir or new_folder(spark, "risk-escalations")
-    return RiskEscalations(spark, data_dir, output_dir).catch_up()
+    return RiskEscalations(spark, data_dir, output_dir).catch_up(files_per_batch)
 
 
 def stream_high_risk_response(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Track whether work on actions follows each high risk score within a week."""
     output_dir = output_dir or new_folder(spark, "risk-responses")
-    return HighRiskResponses(spark, data_dir, output_dir).catch_up()
+    return HighRiskResponses(spark, data_dir, output_dir).catch_up(files_per_batch)

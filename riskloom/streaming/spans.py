@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.dates import MICROS_PER_HOUR
+from riskloom.functions.dates import MICROS_PER_HOUR, MICROS_PER_SECOND
 
 
 class TimeSpan(NamedTuple):
@@ -27,6 +27,12 @@ class TimeSpan(NamedTuple):
             F.timestamp_micros(F.lit(self.last + hours_after * MICROS_PER_HOUR)),
         )
 
+    def meets(self, start: str, end: str, gap_seconds: int) -> Column:
+        """The period between two columns overlaps the span, or misses it by at most the gap."""
+        gap = gap_seconds * MICROS_PER_SECOND
+        begins_in_time = F.col(start) <= F.timestamp_micros(F.lit(self.last + gap))
+        return begins_in_time & (F.col(end) >= F.timestamp_micros(F.lit(self.first - gap)))
+
     def has_begun_by(self, column: str) -> Column:
         """The time in the column lies in the span or after it."""
         return F.col(column) >= F.timestamp_micros(F.lit(self.first))

@@ -4,8 +4,9 @@ from pathlib import Path
 import pytest
 
 from riskloom import build_session
+from riskloom.catalog import QUERIES
 from tests.messy_data import extreme_rows, messy_rows
-from tests.support import CLUSTER_PLANS, session_settings, write_tables
+from tests.support import CLUSTER_PLANS, rows_of, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +29,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables, large enough to judge a model on."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -56,3 +59,15 @@ def empty_dir(tmp_path_factory):
 def cluster_plans(spark):
     with session_settings(spark, CLUSTER_PLANS):
         yield
+
+
+@pytest.fixture
+def worked(spark, tmp_path_factory):
+    """Runs a query on the given tables, and returns its rows as tuples, sorted with null last."""
+
+    def run(name, **tables):
+        report = QUERIES[name](spark, write_tables(tmp_path_factory.mktemp("worked"), **tables))
+        rows = (tuple(row.values()) for row in rows_of(report))
+        return sorted(rows, key=lambda row: [(value is None, value) for value in row])
+
+    return run

@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import json
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
@@ -119,6 +120,29 @@ def final_plan(frame):
     return plan.split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def logged_tasks(spark, folder):
+    """Keep an event log in a new folder during a block; the list then has each task's metrics."""
+    java, context, metrics = spark._jvm, spark.sparkContext._jsc.sc(), []
+    folder.mkdir()
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    log = java.org.apache.spark.scheduler.EventLoggingListener(
+        "test", java.scala.Option.empty(), java.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield metrics
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    lines = (line for file in folder.rglob("events_*") for line in file.read_bytes().splitlines())
+    metrics += [
+        event["Task Metrics"] for event in map(json.loads, lines) if "Task Metrics" in event
+    ]
+
+
 @contextmanager
 def session_settings(spark, settings):
     """Change settings of the session for the length of a block."""

@@ -5,6 +5,7 @@ import pytest
 from riskloom import cli
 from riskloom.catalog import QUERIES
 from riskloom.cross_checks import cross_check_sql
+from riskloom.sources.csv_files import MULTI_LINE_SETTING
 from riskloom.sources.tables import SchemaError, load_tables
 from tests.support import assert_matches_sql
 
@@ -43,3 +44,13 @@ def test_a_table_with_a_missing_column_stops_the_run(spark, tmp_path, messy_dir)
     actions.drop("due_date").write.parquet(f"{tmp_path}/issues_actions.parquet")
     with pytest.raises(SchemaError, match="due_date"):
         cli.main(["overdue_actions", str(tmp_path)])
+
+
+def test_csv_splitting_and_catalog_tables_can_be_chosen(spark, capsys, messy_dir):
+    load_tables(spark, messy_dir).issues_actions.createOrReplaceGlobalTempView("issues_actions")
+    try:
+        cli.main(["overdue_actions", "catalog:global_temp", "--csv-multi-line", "false"])
+        assert spark.conf.get(MULTI_LINE_SETTING) == "false"
+    finally:
+        spark.conf.unset(MULTI_LINE_SETTING)
+    assert "90+ days" in capsys.readouterr().out

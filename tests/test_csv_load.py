@@ -8,7 +8,7 @@ import pytest
 
 from riskloom.cross_checks import cross_check_sql
 from riskloom.jobs import queries
-from riskloom.sources.csv_lines import FAULTS, land_csv_files
+from riskloom.sources.csv_lines import FAULTS, join_quoted_lines, land_csv_files
 from riskloom.sources.schemas import REGISTERS, SCHEMAS, SOURCE_TABLES, id_column
 from riskloom.sources.stored import TableSet
 from tests.brute_force import read_export_lines
@@ -137,3 +137,18 @@ def test_landing_numbers_lines_across_splits_in_order_of_receipt(spark, tmp_path
         lines = land_csv_files(spark, {table: f"{tmp_path}/{table}" for table, _, _ in files})
     assert lines.schema.simpleString() == SCHEMAS["export_lines"].simpleString()
     assert by_key(lines, *lines.columns) == dict(enumerate(expected, start=1))
+
+
+def test_quoted_line_breaks_are_joined_and_stray_quotes_spoil_only_their_lines(spark, tmp_path):
+    # Some of these records are damaged on purpose, and all are made up for the test.
+    records = [
+        'C1,R1,"two\r\nlines",,,,,\r',
+        'C2,R1,"stray,,,,,\r',
+        "C3,R1,plain,,,,,\r",
+        'C4,R1,"\nsay ""so""\n\nend",,,,,',
+        'C5,R1,5" disk,,,,,',
+        'C6,R1,3" disk,,,,,',
+    ]
+    (tmp_path / "controls.csv").write_bytes("\n".join(records).encode())
+    lines = join_quoted_lines(land_csv_files(spark, {"controls": f"{tmp_path}/controls.csv"}))
+    assert by_key(lines, "line_no", "line_text") == dict(zip([1, 3, 4, 5, 9, 10], records))

@@ -7,9 +7,12 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from riskloom.catalog import QUERIES
 from riskloom.sources import workspace
 from riskloom.sources.csv_files import lossless_csv_writer, read_lossless_csv, read_register_csv
 from riskloom.sources.schemas import RISKS, SCHEMAS, SOURCE_TABLES
@@ -21,12 +24,27 @@ from riskloom.sources.tables import (
     load_tables,
 )
 from tests.messy_data import csv_line
-from tests.support import assert_same_rows, by_key, frame_of, rows_of, stopping_at_write
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    frame_of,
+    rows_of,
+    session_settings,
+    stopping_at_write,
+    write_tables,
+)
 
 PAIRS = "key string, value int"
 INCIDENT_HEADER = ",".join(SCHEMAS["incidents"].names)
 
 
+def without_column(data_dir, table, column):
+    (file,) = (data_dir / f"{table}.parquet").iterdir()
+    narrower = file.with_name(".narrower")
+    pq.write_table(pq.read_table(file).drop_columns(column), narrower)
+    narrower.replace(file)
+
+
 @pytest.mark.parametrize("table", SOURCE_TABLES)
 def test_csv_extracts_read_back_typed(spark, tmp_path, messy, table):
     def as_csv_holds_it(value):
@@ -87,6 +105,45 @@ def test_schema_check_names_every_fault(spark, tmp_path, messy_dir):
         load_checked_tables(spark, str(tmp_path), ["risks"])
 
 
+@pytest.mark.parametrize("name", ["executive_summary", "stream_control_effectiveness"])
+def test_a_missing_column_fails_a_report_and_a_stream(spark, tmp_path, messy, name):
+    data_dir = write_tables(tmp_path, **messy)
+    QUERIES["control_test_summary"](spark, data_dir)
+    without_column(tmp_path, "control_tests", "test_result")
+    with pytest.raises(SchemaError, match="control_tests.test_result"):
+        QUERIES[name](spark, data_dir)
+
+
+def test_a_log_without_times_serves_the_reports_but_no_job_that_needs_them(spark, tmp_path, messy):
+    data_dir = write_tables(tmp_path, **messy)
+    expected = rows_of(QUERIES["executive_summary"](spark, data_dir))
+    without_column(tmp_path, "incidents", "recorded_at")
+    assert_same_rows(rows_of(QUERIES["executive_summary"](spark, data_dir)), expected)
+    with pytest.raises(AnalysisException, match="recorded_at"):
+        QUERIES["incident_log_compaction"](spark, data_dir)
+
+
+def test_a_csv_table_is_split_unless_fields_break_lines_and_is_parsed_once(spark, tmp_path):
+    def tasks():
+        return read_register_csv(spark, str(extract), "incidents").rdd.getNumPartitions()
+
+    extract = tmp_path / "incidents.csv"
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        extract.write_text(INCIDENT_HEADER + '\nI1,"A ""1""",Low,1,,,' * 500)
+        assert tasks() > 5
+        extract.write_text(INCIDENT_HEADER + '\nI1,"A\n1",Low,1,,,' * 500)
+        assert tasks() == 1
+    parsed = load_tables(spark, str(tmp_path)).incidents
+    assert parsed.count() == 500 and all(file.endswith(".parquet") for file in parsed.inputFiles())
+
+
+def test_a_mistyped_catalog_column_is_refused(spark, messy_dir):
+    controls = load_tables(spark, messy_dir).controls.drop("frequency")
+    controls.withColumn("risk_id", F.lit(1.5)).createOrReplaceTempView("controls")
+    with pytest.raises(SchemaError, match="risk_id.*is double.*frequency.*is missing"):
+        load_catalog_tables(spark)["controls"]
+
+
 def test_catalog_tables_are_cast_to_the_declared_schema(spark, messy_dir):
     risks = load_tables(spark, messy_dir).risks.limit(1)
     risks.withColumns({"risk_id": F.lit(7), "note": F.lit("x")}).createOrReplaceTempView("risks")
@@ -107,6 +164,54 @@ def test_a_snapshot_is_replaced_only_by_a_finished_write(spark, tmp_path):
     assert by_key(table.read(), "key", "value") == {"c": 3}
 
 
+def test_a_replaced_write_is_kept_and_a_stop_between_the_renames_loses_nothing(spark, tmp_path):
+    def move_only_into_history(session, source, target):
+        if "_history" not in target:
+            raise InterruptedError
+        workspace.move(session, source, target)
+
+    table = SnapshotTable(spark, str(tmp_path))
+    table.replace(frame_of(spark, PAIRS, ("a", 1)))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("riskloom.sources.stored.move", move_only_into_history)
+        table.replace(frame_of(spark, PAIRS, ("b", 2)))
+    assert by_key(table.read(), "key", "value") == {"a": 1}
+    table.replace(frame_of(spark, PAIRS, ("c", 3)))
+    assert pq.read_table(tmp_path).to_pylist() == [{"key": "c", "value": 3}]
+    assert [spark.read.parquet(write.folder).first().key for write in table.writes()] == ["a", "c"]
+
+
+def test_a_folder_that_the_table_did_not_write_is_left_alone(spark, tmp_path):
+    (tmp_path / "current").mkdir()
+    (tmp_path / "current" / "notes.txt").touch()
+    with pytest.raises(FileExistsError):
+        SnapshotTable(spark, str(tmp_path)).replace(frame_of(spark, PAIRS, ("a", 1)))
+    assert [file.name for file in (tmp_path / "current").iterdir()] == ["notes.txt"]
+
+
+def test_many_batches_are_folded_into_few_writes(spark, tmp_path):
+    appended = AppendTable(spark, f"{tmp_path}/appended", PAIRS, ["key"], compact_after=1)
+    keyed = KeyedTable(spark, f"{tmp_path}/keyed", PAIRS, ["key"], compact_after=1)
+    for number in range(7):
+        row = frame_of(spark, PAIRS, (str(number), number))
+        appended.append(str(number), row)
+        keyed.merge(str(number), row, remove=frame_of(spark, "key string", (str(number - 3),)))
+    for table, first in ((appended, 0), (keyed, 4)):
+        reopened = type(table)(spark, table.path, PAIRS, ["key"])
+        assert sorted(row.value for row in reopened.read().collect()) == list(range(first, 7))
+        assert len({Path(file).parent for file in reopened.read().inputFiles()}) == 3
+        assert reopened.has("0") and reopened.read(before="2").count() == 2
+
+
+def test_a_lookup_of_more_keys_than_a_filter_can_list_finds_them_all(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr("string(id) AS key", "int(id) AS value")
+    table = AppendTable(spark, str(tmp_path), PAIRS, ["key"])
+    table.append("all", rows)
+    for count in (0, 1, 400, 5000):
+        found = table.read(matching=rows.where(F.col("value") < count).select("key"))
+        assert sorted(row.value for row in found.collect()) == list(range(count))
+
+
 def test_a_batch_is_appended_once(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), PAIRS)
     assert table.read().isEmpty()

@@ -83,6 +83,17 @@ def test_stretches_of_time_delivered_out_of_order(spark, tmp_path, messy, name,
         assert_matches_sql(stored, cross_check_sql(name), data_dir)
 
 
+def test_a_backlog_is_taken_in_several_batches(spark, tmp_path, messy):
+    data_dir = write_tables(
+        tmp_path / "in", **{**messy, "action_updates": messy["action_updates"][::3]}
+    )
+    for part in (1, 2):
+        add_file(data_dir, "action_updates", messy["action_updates"][part::3])
+    stored = queries.stream_overdue_actions(spark, data_dir, f"{tmp_path}/out", files_per_batch=1)
+    assert_matches_sql(stored, cross_check_sql("stream_overdue_actions"), data_dir)
+    assert len(list((tmp_path / "out" / "checkpoint" / "commits").glob("[0-9]"))) == 3
+
+
 def test_a_running_job_follows_new_files(spark, tmp_path):
     def verdicts_after(*results):
         entry = {"test_id": "t", "control_id": "c1", "recorded_at": NOON}
