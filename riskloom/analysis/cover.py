@@ -14,6 +14,7 @@ from riskloom.operators.sequences import scan_in_order
 from riskloom.plans.controls import judged_controls
 from riskloom.plans.links import cited_rows, with_control
 from riskloom.sources.tables import Tables
+from riskloom.sources.workspace import materialized
 
 
 def _high_risks(tables: Tables) -> DataFrame:
@@ -64,6 +65,9 @@ def risk_dossier_pages(tables: Tables, as_of: date, page_size: int = 100) -> Dat
 def _dossier_entries(tables: Tables, as_of: date) -> DataFrame:
     """A row for each ``control`` and ``action`` of a high risk, and one for the risk itself."""
     verdict = F.col("control_effectiveness").alias("verdict")
+    risks = _high_risks(tables)
+    guards = lookup(tables.controls.select("control_id", "risk_id"), risks, "risk_id", "semi")
+    tables = tables.replace(controls=materialized(guards))
     controls = judged_controls(tables).select(
         "risk_id", F.struct("control_id", verdict, "failed_tests").alias("control")
     )
@@ -78,7 +82,6 @@ def _dossier_entries(tables: Tables, as_of: date) -> DataFrame:
     test_risks = with_control(tests, tables, "risk_id").select("test_id", "risk_id").distinct()
     via_tests = lookup(linking(policy.TEST_SOURCE, "test_id"), test_risks, "test_id", "inner")
     entries = stack([controls, linking(policy.RISK_SOURCE, "risk_id"), via_tests.drop("test_id")])
-    risks = _high_risks(tables)
     return stack([risks, lookup(entries, risks, "risk_id", "inner")])
 
 

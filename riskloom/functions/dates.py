@@ -10,8 +10,11 @@ SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = SECONDS_PER_HOUR * MICROS_PER_SECOND
 
+# A reporting date: a fixed day, or an expression such as ``utc_today()``.
+Day = date | Column
 
-def days_since(day: Column | str, as_of: date) -> Column:
+
+def days_since(day: Column | str, as_of: Day) -> Column:
     """Days from ``day`` to the reporting date: negative for a later day, null for none."""
     return F.datediff(F.lit(as_of), day)
 
@@ -31,6 +34,11 @@ def utc_date(moment: Column | str) -> Column:
     return F.date_from_unix_date(time_slot(moment, SECONDS_PER_DAY).cast("int"))
 
 
+def utc_today() -> Column:
+    """The UTC date on which a query runs. It is taken afresh for each, and is fixed within it."""
+    return utc_date(F.current_timestamp())
+
+
 def utc_month(moment: Column | str) -> Column:
     """The first day of the UTC month of a timestamp."""
     return F.trunc(utc_date(moment), "month")

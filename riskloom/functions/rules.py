@@ -1,12 +1,10 @@
 """The business rules that classify a single risk, control, incident, action or score."""
 
-from datetime import date
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskloom import policy
-from riskloom.functions.dates import days_since
+from riskloom.functions.dates import Day, days_since
 from riskloom.functions.scoring import band, exact_ratio, translate
 from riskloom.policy import RagThresholds
 
@@ -48,11 +46,16 @@ def is_open_action() -> Column:
     return F.col("status") != policy.CLOSED
 
 
-def is_overdue_action(as_of: date) -> Column:
+def is_overdue_action(as_of: Day) -> Column:
     """The action is open and past its due date. The stored status Overdue plays no part."""
     return is_open_action() & (F.col("due_date") < F.lit(as_of))
 
 
+def is_critical_application() -> Column:
+    """The application's criticality is Critical."""
+    return F.col("criticality") == policy.CRITICAL_APPLICATION
+
+
 def is_live_control() -> Column:
     """The control is not known to be retired."""
     return ~F.col("control_status").eqNullSafe(policy.RETIRED)
@@ -78,12 +81,12 @@ def score_rating(score: Column) -> Column:
     return band(score, RATINGS, "Low")
 
 
-def risk_age_days(identified: Column, as_of: date) -> Column:
+def risk_age_days(identified: Column, as_of: Day) -> Column:
     """Days since the risk was identified. The age keeps growing after the risk is closed."""
     return days_since(identified, as_of)
 
 
-def treatment_status(target: Column, status: Column, as_of: date) -> Column:
+def treatment_status(target: Column, status: Column, as_of: Day) -> Column:
     """Whether a risk is still open after the date by which it should have been treated."""
     missed = (status != policy.CLOSED) & (target < F.lit(as_of))
     return F.when(missed, "Treatment Overdue").otherwise("On Track / Closed")

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from riskloom import policy
 from riskloom.concurrency import run_together
+from riskloom.functions import rules
 from riskloom.operators.latest import apply_updates
+from riskloom.operators.reshape import stack
 from riskloom.plans.actions import overdue_actions
 from riskloom.plans.attention import attention_actions, attention_risks
 from riskloom.plans.executive import executive_summary_ranked
+from riskloom.plans.shared import with_scoring_logs
 from riskloom.policy import ExposureWeights
 from riskloom.sources.tables import Tables
 from riskloom.sources.workspace import materialized
@@ -48,6 +51,8 @@ def exposure_change_after_updates(
     risks, actions = run_together(
         tables.risks.sparkSession, materialized, [untitled.risks, untitled.issues_actions]
     )
+    old_and_new = stack([tables.issues_actions, actions])
+    tables = with_scoring_logs(tables, old_and_new.where(rules.is_open_action()))
 
     def overview(source: Tables, as_of: date) -> DataFrame:
         return executive_summary_ranked(source, as_of, weights).select(

@@ -15,12 +15,14 @@ def highest_first(score: str, name: str) -> list[Column]:
     return [F.desc(score), F.asc_nulls_last(name)]
 
 
-def label_thirds(order: Order, labels: Sequence[str]) -> Column:
+def label_thirds(order: Order, labels: Sequence[str], within: Sequence[str] = ()) -> Column:
     """Label the first, middle and last third of a short table; earlier thirds take the remainder.
 
-    All rows meet in one task, so this is for one row per unit or theme, never for records.
+    All rows that agree in ``within`` meet in one task, so this is for one row per unit or theme,
+    never for records.
     """
-    return F.element_at(F.lit(list(labels)), F.ntile(3).over(Window.orderBy(*order)))
+    third = F.ntile(3).over(Window.partitionBy(*within).orderBy(*order))
+    return F.element_at(F.lit(list(labels)), third)
 
 
 def number_short_list(rows: DataFrame, order: Order) -> DataFrame:

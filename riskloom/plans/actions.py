@@ -1,17 +1,15 @@
 """Ageing remediation actions and tracing them to their owners in the business."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import rules
-from riskloom.functions.dates import days_since
+from riskloom.functions.dates import Day, days_since
 from riskloom.plans.links import LINK, attribute_actions
 from riskloom.sources.tables import Tables
 
 
-def action_ageing(actions: DataFrame, as_of: date) -> DataFrame:
+def action_ageing(actions: DataFrame, as_of: Day) -> DataFrame:
     """Add the days overdue, ageing band and priority to actions, late or not."""
     days = F.col("days_overdue")
     return actions.withColumn("days_overdue", days_since("due_date", as_of)).withColumns(
@@ -23,7 +21,7 @@ def action_ageing(actions: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def overdue_actions(actions: DataFrame, as_of: date) -> DataFrame:
+def overdue_actions(actions: DataFrame, as_of: Day) -> DataFrame:
     """The open actions that were due before the reporting date, aged and prioritised."""
     return action_ageing(actions.where(rules.is_overdue_action(as_of)), as_of)
 

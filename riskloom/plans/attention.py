@@ -1,12 +1,11 @@
 """The management worklist: high risks, weak controls and overdue actions in one shape."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom import policy
 from riskloom.functions import rules
+from riskloom.functions.dates import Day
 from riskloom.operators.reshape import stack
 from riskloom.plans.actions import overdue_actions
 from riskloom.plans.controls import control_effectiveness
@@ -92,7 +91,7 @@ def worklist(risks: DataFrame, controls: DataFrame, overdue: DataFrame) -> DataF
     return stack([attention_risks(risks), attention_controls(controls), attention_actions(overdue)])
 
 
-def attention_items(tables: Tables, as_of: date) -> DataFrame:
+def attention_items(tables: Tables, as_of: Day) -> DataFrame:
     """Everything that needs management's attention on the reporting date.
 
     Priority scores keep their own units (points, tests, days), and an action appears once for

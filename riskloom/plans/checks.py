@@ -2,14 +2,13 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom import policy
 from riskloom.functions import rules
+from riskloom.functions.dates import Day
 from riskloom.functions.text import is_blank
 from riskloom.operators.reshape import stack
 from riskloom.sources.tables import Tables
@@ -27,7 +26,7 @@ def dq_control_owner(tables: Tables) -> DataFrame:
 
 def dq_critical_app_owner(tables: Tables) -> DataFrame:
     """Ids of the critical applications that have no technology owner."""
-    critical = tables.applications.where(F.col("criticality") == policy.CRITICAL_APPLICATION)
+    critical = tables.applications.where(rules.is_critical_application())
     return critical.where(is_blank("technology_owner")).select("application_id")
 
 
@@ -37,7 +36,7 @@ def dq_uncontrolled_risks(tables: Tables) -> DataFrame:
     return high.join(tables.controls.select("risk_id").distinct(), "risk_id", "anti")
 
 
-def dq_overdue_action_owner(tables: Tables, as_of: date) -> DataFrame:
+def dq_overdue_action_owner(tables: Tables, as_of: Day) -> DataFrame:
     """Ids of the overdue actions that have no owner."""
     overdue = tables.issues_actions.where(rules.is_overdue_action(as_of))
     return overdue.where(is_blank("action_owner")).select("action_id")
@@ -54,7 +53,7 @@ class QualityRule:
     offenders: Callable[[Tables], DataFrame]
 
 
-def quality_rules(as_of: date) -> list[QualityRule]:
+def quality_rules(as_of: Day) -> list[QualityRule]:
     """The rules as they apply on a reporting date."""
     return [
         QualityRule(
@@ -95,7 +94,7 @@ def quality_rules(as_of: date) -> list[QualityRule]:
     ]
 
 
-def data_quality_checks(tables: Tables, as_of: date) -> DataFrame:
+def data_quality_checks(tables: Tables, as_of: Day) -> DataFrame:
     """One row per rule with the number of records that break it, even when that is 0."""
     return stack(
         rule.offenders(tables).select(
@@ -109,7 +108,7 @@ def data_quality_checks(tables: Tables, as_of: date) -> DataFrame:
     )
 
 
-def data_quality_offenders(tables: Tables, as_of: date) -> DataFrame:
+def data_quality_offenders(tables: Tables, as_of: Day) -> DataFrame:
     """One row per rule and record that breaks it: the to-do list behind the counts."""
     return stack(
         rule.offenders(tables)

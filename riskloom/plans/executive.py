@@ -1,15 +1,16 @@
 """The executive overview: one scored and coloured row per business unit."""
 
-from datetime import date
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom import policy
 from riskloom.functions import rules
+from riskloom.functions.dates import Day
 from riskloom.functions.scoring import weighted_score
 from riskloom.operators.ranking import highest_first, label_thirds
-from riskloom.operators.reshape import add_up
+from riskloom.operators.reshape import add_up, stack
 from riskloom.plans import measures
 from riskloom.plans.links import actions_by_unit, application_units, in_units
 from riskloom.policy import ExposureWeights, RagThresholds
@@ -22,25 +23,19 @@ def business_units(applications: DataFrame) -> DataFrame:
     return applications.select("business_unit").union(fallback).distinct()
 
 
-def _add_up_by_unit(per_application: DataFrame, tables: Tables) -> DataFrame:
-    placed = per_application.join(application_units(tables), "application_id")
-    return add_up("business_unit", placed.drop("application_id"))
+def unit_register_rollup(tables: Tables) -> DataFrame:
+    """The measures of each unit's open risks, and of the controls of all its risks.
 
-
-def unit_risk_rollup(tables: Tables) -> DataFrame:
-    """Counts and residual points of each unit's open risks, and the applications they sit on."""
-    per_application = (
+    Both are added up per application first, so that they reach their units in a single join.
+    """
+    open_risks = (
         tables.risks.where(rules.is_open_risk())
         .groupBy("application_id")
         .agg(F.lit(1).alias("applications_with_risks"), *measures.risk_counts())
     )
-    return _add_up_by_unit(per_application, tables)
-
-
-def unit_control_rollup(tables: Tables) -> DataFrame:
-    """Controls and their failed and partial tests for each unit."""
-    per_application = measures.control_rollup(tables, "application_id")
-    return _add_up_by_unit(per_application, tables)
+    per_application = stack([open_risks, measures.control_rollup(tables, "application_id")])
+    placed = per_application.join(application_units(tables), "application_id")
+    return add_up("business_unit", placed.drop("application_id"))
 
 
 def unit_incident_rollup(tables: Tables) -> DataFrame:
@@ -56,7 +51,7 @@ def unit_incident_rollup(tables: Tables) -> DataFrame:
     )
 
 
-def unit_action_rollup(open_actions: DataFrame, as_of: date) -> DataFrame:
+def unit_action_rollup(open_actions: DataFrame, as_of: Day) -> DataFrame:
     """Distinct actions and overdue matches per unit, from open rows of ``actions_by_unit``."""
     overdue_matches = F.when(rules.is_overdue_action(as_of), F.col("matches")).otherwise(0)
     return open_actions.groupBy("business_unit").agg(
@@ -66,12 +61,8 @@ def unit_action_rollup(open_actions: DataFrame, as_of: date) -> DataFrame:
 
 def undated_unit_rollups(tables: Tables) -> list[DataFrame]:
     """The parts of the scorecard that are the same on every reporting date."""
-    return [
-        business_units(tables.applications),
-        unit_risk_rollup(tables),
-        unit_control_rollup(tables),
-        unit_incident_rollup(tables),
-    ]
+    units = business_units(tables.applications)
+    return [units, unit_register_rollup(tables), unit_incident_rollup(tables)]
 
 
 def unit_scorecard(*rollups: DataFrame) -> DataFrame:
@@ -106,15 +97,15 @@ def threshold_rag(
     return scored.withColumn("executive_rag", colour)
 
 
-def relative_rag(scored: DataFrame) -> DataFrame:
+def relative_rag(scored: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Colour scored units by thirds of the league table, so that some unit is always red."""
     order = highest_first("risk_exposure_score", "business_unit")
-    return scored.withColumn("executive_rag", label_thirds(order, policy.RAG_COLOURS))
+    return scored.withColumn("executive_rag", label_thirds(order, policy.RAG_COLOURS, within))
 
 
 def executive_summary(
     tables: Tables,
-    as_of: date,
+    as_of: Day,
     thresholds: RagThresholds = policy.STANDARD_THRESHOLDS,
     weights: ExposureWeights = policy.STANDARD_WEIGHTS,
 ) -> DataFrame:
@@ -129,7 +120,7 @@ def executive_summary(
 
 
 def executive_summary_ranked(
-    tables: Tables, as_of: date, weights: ExposureWeights = policy.STANDARD_WEIGHTS
+    tables: Tables, as_of: Day, weights: ExposureWeights = policy.STANDARD_WEIGHTS
 ) -> DataFrame:
     """The executive summary coloured by thirds, which still tells units apart at any volume."""
     return relative_rag(executive_summary(tables, as_of, weights=weights))

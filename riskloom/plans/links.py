@@ -7,11 +7,13 @@ from riskloom import policy
 from riskloom.functions.rules import has_source
 from riskloom.operators.joins import lookup, touched_by
 from riskloom.operators.reshape import repeat_rows, stack
+from riskloom.sources.schemas import id_column
 from riskloom.sources.tables import Tables
 
 # An action names its record by both columns. The id alone never decides what it is linked to.
 LINK = ("source_type", "linked_record_id")
 
+_TRACEABLE_SOURCES = [policy.RISK_SOURCE, policy.TEST_SOURCE, policy.INCIDENT_SOURCE]
 _FALLBACKS = {
     "business_unit": policy.FALLBACK_UNIT,
     "application_name": policy.FALLBACK_APPLICATION,
@@ -56,29 +58,33 @@ def control_units(tables: Tables) -> DataFrame:
     return with_application(guarded, tables, "business_unit").select("control_id", "business_unit")
 
 
-def cited_rows(table: DataFrame, id_column: str, actions: DataFrame, source: str) -> DataFrame:
+def cited_rows(table: DataFrame, record_id: str, actions: DataFrame, source: str) -> DataFrame:
     """The rows of a table that some action of the given source links to."""
-    cited = actions.where(has_source(source)).select(F.col("linked_record_id").alias(id_column))
-    return touched_by(table, cited, id_column)
+    cited = actions.where(has_source(source)).select(F.col("linked_record_id").alias(record_id))
+    return touched_by(table, cited, record_id)
 
 
 def linked_records(actions: DataFrame, tables: Tables) -> DataFrame:
     """The link and ``application_id`` of every risk, test and incident row that the actions cite.
 
     Each table is first cut down to the rows that an action cites, so that the rest of it never
-    travels along the chain of joins.
+    travels along the chain of joins. All three use one list of ids, which Spark computes once. A
+    record that is cited only under another source passes that list, and later matches no link.
     """
-    risks = cited_rows(tables.risks, "risk_id", actions, policy.RISK_SOURCE)
-    tests = cited_rows(tables.control_tests, "test_id", actions, policy.TEST_SOURCE)
-    incidents = cited_rows(tables.incidents, "incident_id", actions, policy.INCIDENT_SOURCE)
+    traceable = F.col("source_type").isin(_TRACEABLE_SOURCES)
+    cited = actions.where(traceable).select("linked_record_id").distinct()
+    risks, tests, incidents = (
+        lookup(tables[name], cited.toDF(id_column(name)), id_column(name), "semi")
+        for name in ("risks", "control_tests", "incidents")
+    )
     paths = [
         (policy.RISK_SOURCE, "risk_id", risks),
         (policy.TEST_SOURCE, "test_id", with_control_application(tests, tables)),
         (policy.INCIDENT_SOURCE, "incident_id", incidents),
     ]
     return stack(
-        records.select(F.lit(source), id_column, "application_id").toDF(*LINK, "application_id")
-        for source, id_column, records in paths
+        records.select(F.lit(source), record_id, "application_id").toDF(*LINK, "application_id")
+        for source, record_id, records in paths
     )
 
 
@@ -97,7 +103,26 @@ def actions_by_unit(actions: DataFrame, tables: Tables) -> DataFrame:
 
 
 def actions_by_application(actions: DataFrame, tables: Tables) -> DataFrame:
-    """Like ``actions_by_unit``, with one row per distinct unit and ``application_name``.
+    """Like ``actions_by_unit``, with one row per distinct unit and ``application_name``."""
+    return _along_links(actions, _destinations(actions, tables))
+
+
+def attribute_actions(actions: DataFrame, tables: Tables) -> DataFrame:
+    """Give actions their business unit and application, once for every record row they match.
+
+    A Control Test action matches on the test's id only, so one that cites a control falls back,
+    and so does every action of a source other than Risk, Control Test and Incident PIR.
+    """
+    return _along_links(actions, repeat_rows(_destinations(actions, tables), "matches"))
+
+
+def _along_links(actions: DataFrame, destinations: DataFrame) -> DataFrame:
+    linked = actions.select("*", F.struct(*LINK).alias("_link"))
+    return lookup(linked, destinations, "_link", "inner").drop("_link")
+
+
+def _destinations(actions: DataFrame, tables: Tables) -> DataFrame:
+    """The units and application names that each of the actions' links leads to, with ``matches``.
 
     An id that is logged against many applications has as many destinations, and Spark can split
     those between tasks only in an inner join. So the same aggregation also totals each link, and
@@ -106,7 +131,7 @@ def actions_by_application(actions: DataFrame, tables: Tables) -> DataFrame:
     link, matches = F.struct(*LINK).alias("_link"), F.col("matches")
     records = with_application(linked_records(actions, tables), tables, *_FALLBACKS)
     placed = records.fillna(_FALLBACKS).select(link, *_FALLBACKS, F.lit(1).alias("record"))
-    destinations = (
+    return (
         stack([placed, actions.select(link)])
         .groupingSets([["_link", *_FALLBACKS], ["_link"]], "_link", *_FALLBACKS)
         .agg(F.count("record").alias("matches"), (F.grouping_id() > 0).alias("is_total"))
@@ -114,13 +139,3 @@ def actions_by_application(actions: DataFrame, tables: Tables) -> DataFrame:
         .select("_link", *_FALLBACKS, F.greatest(matches, F.lit(1)).alias("matches"))
         .fillna(_FALLBACKS)
     )
-    return lookup(actions.select("*", link), destinations, "_link", "inner").drop("_link")
-
-
-def attribute_actions(actions: DataFrame, tables: Tables) -> DataFrame:
-    """Give actions their business unit and application, once for every record row they match.
-
-    A Control Test action matches on the test's id only, so one that cites a control falls back,
-    and so does every action of a source other than Risk, Control Test and Incident PIR.
-    """
-    return repeat_rows(actions_by_application(actions, tables), "matches")

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.functions.dates import utc_today
 from riskloom.plans import (
     actions,
     attention,
@@ -100,6 +101,12 @@ def publish_report_views(
     return views.view_sizes(spark)
 
 
+def live_clock_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the nine reports on a date that moves on each midnight, and total one reading."""
+    views.publish_views(load_checked_tables(spark, data_dir), utc_today())
+    return views.view_totals(spark, utc_today())
+
+
 def top_risks(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The twenty highest residual scores."""
     return league_tables.top_risks(load_tables(spark, data_dir), as_of)

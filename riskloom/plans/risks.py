@@ -1,11 +1,10 @@
 """Reports with one row per risk."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import rules
+from riskloom.functions.dates import Day
 from riskloom.plans.links import with_application
 from riskloom.sources.tables import Tables
 
@@ -19,7 +18,7 @@ _APPLICATION_COLUMNS = (
 )
 
 
-def risk_base(tables: Tables, as_of: date) -> DataFrame:
+def risk_base(tables: Tables, as_of: Day) -> DataFrame:
     """Every risk, closed ones included, with its application, ratings, age and treatment status.
 
     Scores are assessments and are taken as stored, never derived from likelihood and impact.
@@ -44,7 +43,7 @@ def risk_base(tables: Tables, as_of: date) -> DataFrame:
     )
 
 
-def high_residual_risks(tables: Tables, as_of: date) -> DataFrame:
+def high_residual_risks(tables: Tables, as_of: Day) -> DataFrame:
     """The open risks that stay High or Critical after controls, and what to do about each."""
     advice = rules.risk_recommendation(F.col("residual_score"))
     high = risk_base(tables, as_of).where(rules.is_high_risk())

@@ -1,11 +1,14 @@
-"""Producing all standard reports together without repeating their common work."""
+"""Producing several reports together without repeating their common work."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from riskloom import policy
 from riskloom.concurrency import run_together
 from riskloom.functions import rules
+from riskloom.operators.joins import with_known
 from riskloom.operators.reshape import add_up, repeat_rows
 from riskloom.plans import executive, themes
 from riskloom.plans.actions import overdue_actions
@@ -18,6 +21,28 @@ from riskloom.sources.tables import Tables
 from riskloom.sources.workspace import materialized
 
 
+def with_scoring_logs(tables: Tables, actions: DataFrame) -> Tables:
+    """The tables with each log read once, and cut down to the rows that can move an exposure score.
+
+    These are the failed tests, the severe incidents, and every row that one of ``actions`` cites.
+    """
+
+    def scoring(log: DataFrame, source: str, is_scored: Column) -> DataFrame:
+        record_id = log.columns[0]
+        cited = actions.where(rules.has_source(source)).select("linked_record_id").distinct()
+        marked = with_known(log, cited.toDF(record_id), record_id)
+        return marked.where(is_scored | F.col("known")).drop("known")
+
+    tests = tables.control_tests.select("test_id", "control_id", "test_result")
+    incidents = tables.incidents.select("incident_id", "application_id", "severity", "sla_breached")
+    reduced = [
+        scoring(tests, policy.TEST_SOURCE, rules.has_result(policy.FAIL)),
+        scoring(incidents, policy.INCIDENT_SOURCE, rules.is_severe_incident()),
+    ]
+    tests, incidents = run_together(actions.sparkSession, materialized, reduced)
+    return tables.replace(control_tests=tests, incidents=incidents)
+
+
 class SharedStages:
     """The stages that the clock does not affect, computed on construction.
 

@@ -1,12 +1,11 @@
 """The scorecard of risk themes: which categories of risk drive the exposure."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom import policy
 from riskloom.functions import rules
+from riskloom.functions.dates import Day
 from riskloom.functions.scoring import weighted_score
 from riskloom.operators.ranking import highest_first, label_thirds
 from riskloom.operators.reshape import add_up, sums
@@ -29,7 +28,7 @@ def theme_control_rollup(tables: Tables) -> DataFrame:
     return measures.control_rollup(tables, "risk_category").where(F.isnotnull("risk_category"))
 
 
-def theme_action_rollup(tables: Tables, as_of: date) -> DataFrame:
+def theme_action_rollup(tables: Tables, as_of: Day) -> DataFrame:
     """Open and overdue actions raised directly on a risk of each named category."""
     per_risk = (
         tables.issues_actions.where(rules.is_open_action() & rules.has_source(policy.RISK_SOURCE))
@@ -69,7 +68,7 @@ def theme_priority(scores: DataFrame) -> DataFrame:
 
 
 def risk_themes(
-    tables: Tables, as_of: date, weights: ExposureWeights = policy.STANDARD_WEIGHTS
+    tables: Tables, as_of: Day, weights: ExposureWeights = policy.STANDARD_WEIGHTS
 ) -> DataFrame:
     """Score and prioritise categories by their high risks, failed tests and overdue actions.
 

@@ -1,10 +1,9 @@
 """The nine reports as named views, for SQL users and dashboards."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.dates import Day
 from riskloom.operators.reshape import stack
 from riskloom.plans.actions import overdue_actions
 from riskloom.plans.attention import attention_items
@@ -28,8 +27,21 @@ VIEW_NAMES = {
     "attention_items": "vw_ManagementAttentionItems",
 }
 
+# What each report adds up to, as a check on a reading of it.
+_CHECK_TOTALS = {
+    "risk_base": "risk_age_days",
+    "control_effectiveness": "total_tests",
+    "high_residual_risks": "int(treatment_status = 'Treatment Overdue')",
+    "overdue_actions": "days_overdue",
+    "risk_themes": "theme_risk_score",
+    "executive_summary": "risk_exposure_score",
+    "executive_summary_ranked": "risk_exposure_score",
+    "data_quality_checks": "issue_count",
+    "attention_items": "priority_score",
+}
+
 
-def standard_reports(tables: Tables, as_of: date) -> dict[str, DataFrame]:
+def standard_reports(tables: Tables, as_of: Day) -> dict[str, DataFrame]:
     """The nine reports by name. Nothing is computed until one of them is read."""
     summary = executive_summary(tables, as_of)
     return {
@@ -45,10 +57,11 @@ def standard_reports(tables: Tables, as_of: date) -> dict[str, DataFrame]:
     }
 
 
-def publish_views(tables: Tables, as_of: date, to_all_sessions: bool = False) -> None:
+def publish_views(tables: Tables, as_of: Day, to_all_sessions: bool = False) -> None:
     """Create or replace the nine views in the session that the tables belong to.
 
-    With ``to_all_sessions``, the application's other sessions find them in ``global_temp`` too.
+    Given ``utc_today()`` as the date, they follow the clock without being published again. With
+    ``to_all_sessions``, the application's other sessions find them in ``global_temp`` too.
     """
     for name, report in standard_reports(tables, as_of).items():
         report.createOrReplaceTempView(VIEW_NAMES[name])
@@ -56,6 +69,25 @@ def publish_views(tables: Tables, as_of: date, to_all_sessions: bool = False) ->
             report.createOrReplaceGlobalTempView(VIEW_NAMES[name])
 
 
+def refresh_views(spark: SparkSession) -> None:
+    """Let the published views see files that were added to their tables since they were listed."""
+    for name in VIEW_NAMES.values():
+        spark.catalog.refreshTable(name)
+
+
+def view_totals(spark: SparkSession, read_on: Day) -> DataFrame:
+    """The rows of each published view and the total of its main figure, all in one reading."""
+    return stack(
+        spark.table(view).select(
+            F.lit(view).alias("view_name"),
+            F.lit(read_on).alias("read_on"),
+            F.count("*").alias("row_count"),
+            F.coalesce(F.sum(F.expr(_CHECK_TOTALS[name])), F.lit(0)).alias("check_total"),
+        )
+        for name, view in VIEW_NAMES.items()
+    )
+
+
 def view_sizes(spark: SparkSession) -> DataFrame:
     """The rows and columns that a reader finds in each published view."""
     views = {name: spark.table(name) for name in VIEW_NAMES.values()}
