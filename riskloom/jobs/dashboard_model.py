@@ -1,8 +1,8 @@
 """A star schema for the three dashboard pages.
 
-Dashboard tools join text without regard to case and cannot join on null, so units and themes get
-numeric keys. A key is a hash of the exact name: it is the same in every export, and facts get
-it without a join. Every key in a fact table has its row in the dimension.
+Dashboard tools join text without regard to case and cannot join on null, so units, themes and
+applications get numeric keys. A key is a hash of the exact name or id, and so is the same in every
+export. Every key in a fact table has its row in the dimension, if only as "(unassigned)".
 """
 
 from datetime import date
@@ -20,7 +20,12 @@ from riskloom.sources.stored import TableSet
 from riskloom.sources.tables import Tables
 
 _UNASSIGNED = "(unassigned)"
-_KEYS = {"business_unit": "unit_key", "risk_category": "theme_key"}
+_KEYS = {
+    "business_unit": "unit_key",
+    "risk_category": "theme_key",
+    "application_name": "application_key",
+}
+_ID_MARK = "#"
 
 # The tables that each dashboard page draws on.
 PAGES = {
@@ -32,9 +37,16 @@ PAGES = {
         "fact_risk",
         "fact_incident_day",
     ),
-    "Themes and controls": ("dim_business_unit", "dim_theme", "fact_theme_score", "fact_control"),
+    "Themes and controls": (
+        "dim_business_unit",
+        "dim_application",
+        "dim_theme",
+        "fact_theme_score",
+        "fact_control",
+    ),
     "Remediation and data quality": (
         "dim_business_unit",
+        "dim_application",
         "fact_overdue_action",
         "fact_attention_item",
         "fact_data_quality",
@@ -43,7 +55,10 @@ PAGES = {
 
 
 def _key(name: str) -> Column:
-    return F.xxhash64(name).alias(_KEYS[name])
+    member = F.col(name)
+    if name == "application_name":
+        member = F.when(member.startswith(_ID_MARK), member)
+    return F.xxhash64(member).alias(_KEYS[name])
 
 
 def _dimension(names: DataFrame) -> DataFrame:
@@ -58,11 +73,25 @@ def _keyed(rows: DataFrame) -> DataFrame:
     return rows.select(*(_key(name) if name in _KEYS else name for name in rows.columns))
 
 
+def _named_by_id(applications: DataFrame) -> DataFrame:
+    """Names repeat, so the reports are given each application's id to carry in its name's place."""
+    return applications.withColumn("application_name", F.concat(F.lit(_ID_MARK), "application_id"))
+
+
+def _application_dimension(applications: DataFrame) -> DataFrame:
+    missing = applications.sparkSession.range(0, 1, 1, 1).select(F.lit(_UNASSIGNED).alias("label"))
+    labelled = applications.withColumn("label", F.coalesce("application_name", "application_id"))
+    return _keyed(_named_by_id(stack([labelled, missing])))
+
+
 def dashboard_model(tables: Tables, as_of: date) -> dict[str, DataFrame]:
     """The dimension and fact tables by name."""
+    applications = tables.applications
+    tables = tables.replace(applications=_named_by_id(applications))
     stages = SharedStages(tables)
     reports = stages.reports(as_of)
-    described_by_application = tables.applications.drop("application_id", "business_unit").columns
+    described_by_application = applications.drop("application_id", *_KEYS).columns
+    places = ("application_name", "business_unit")
     incident_days = tables.incidents.groupBy(
         "application_id", utc_date("opened_at").alias("opened_date")
     ).agg(
@@ -73,10 +102,10 @@ def dashboard_model(tables: Tables, as_of: date) -> dict[str, DataFrame]:
     return {
         "dim_business_unit": _dimension(business_units(tables.applications)),
         "dim_theme": _dimension(tables.risks.select("risk_category")),
-        "dim_application": _keyed(tables.applications),
+        "dim_application": _application_dimension(applications),
         "fact_unit_exposure": _keyed(reports["executive_summary_ranked"]),
         "fact_risk": _keyed(reports["risk_base"].drop(*described_by_application)),
-        "fact_incident_day": _keyed(with_application(incident_days, tables, "business_unit")),
+        "fact_incident_day": _keyed(with_application(incident_days, tables, *places)),
         "fact_theme_score": _keyed(reports["risk_themes"]),
         "fact_control": _keyed(reports["control_effectiveness"].drop("risk_title")),
         "fact_overdue_action": _keyed(stages.overdue_actions(as_of)),
