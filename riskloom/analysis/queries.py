@@ -10,6 +10,7 @@ from riskloom.analysis import (
     exposure,
     incidents,
     landscape,
+    ledger,
     ownership,
     remediation,
 )
@@ -60,6 +61,11 @@ def application_scorecard(
     return exposure.application_scorecard(load_tables(spark, data_dir), as_of)
 
 
+def exposure_ledger(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """The risks, tests, actions and incidents behind every point of each unit's score."""
+    return ledger.exposure_ledger(load_tables(spark, data_dir), as_of)
+
+
 def exposure_concentration(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
