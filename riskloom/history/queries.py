@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.history import actions, movement, risks
+from riskloom.history import actions, daily, movement, risks
 from riskloom.policy import NEXT_REPORTING_DATE, REPORTING_DATE
 from riskloom.sources.stored import SnapshotTable
 from riskloom.sources.tables import load_tables
@@ -29,6 +29,18 @@ def high_risks_point_in_time(
     return risks.high_risks_point_in_time(load_tables(spark, data_dir), dates)
 
 
+def daily_exposure_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_day: date = REPORTING_DATE,
+    last_day: date = NEXT_REPORTING_DATE,
+) -> DataFrame:
+    """Store each unit's score and colour for every day, from the records as they stood that day."""
+    output_dir = output_dir or new_folder(spark, "exposure-history")
+    return daily.store_daily_exposure(load_tables(spark, data_dir), output_dir, first_day, last_day)
+
+
 def risk_rating_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How risks moved between ratings since the snapshot."""
     return risks.risk_rating_migration(load_tables(spark, data_dir))
