@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.policy import REPORTING_DATE
-from riskloom.quality import audits, reconciliation, risk_register
-from riskloom.sources.tables import load_tables
+from riskloom.quality import audits, labels, reconciliation, release, risk_register
+from riskloom.sources.tables import load_checked_tables, load_tables
 from riskloom.sources.workspace import new_folder
 
 
@@ -36,7 +36,27 @@ def executive_summary_loose_text(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """The ranked executive summary when case and trailing spaces in labels are ignored."""
-    return reconciliation.executive_summary_loose_text(load_tables(spark, data_dir), as_of)
+    return labels.executive_summary_loose_text(load_tables(spark, data_dir), as_of)
+
+
+def label_matching_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """Store all nine reports with loosely matched labels, and count the rows that this changes."""
+    output_dir = output_dir or new_folder(spark, "label-audit")
+    return labels.audit_label_matching(load_checked_tables(spark, data_dir), output_dir, as_of)
+
+
+def quality_gated_release(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = REPORTING_DATE,
+    allowed_share: float = 0.05,
+) -> DataFrame:
+    """Publish the scorecards of units with sound data, and hold back the rest with what to fix."""
+    tables, output_dir = load_tables(spark, data_dir), output_dir or new_folder(spark, "release")
+    return release.release_scorecard(tables, output_dir, as_of, allowed_share)
 
 
 def risk_register_validation(

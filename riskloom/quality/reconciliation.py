@@ -2,30 +2,18 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom import policy
 from riskloom.functions import rules
-from riskloom.functions.scoring import SCORED_MEASURES, translate
-from riskloom.functions.text import fold_label
+from riskloom.functions.scoring import SCORED_MEASURES
 from riskloom.operators.reshape import add_up, stack
-from riskloom.plans.executive import executive_summary, relative_rag
-from riskloom.plans.links import actions_by_unit, with_application, with_control_application
+from riskloom.plans.executive import executive_summary
+from riskloom.plans.links import actions_by_unit, application_units, control_units
+from riskloom.plans.shared import with_scoring_logs
 from riskloom.sources.tables import Tables
 
-# The label columns that the overview compares, each with the constants that it is compared to.
-_COMPARED_LABELS = {
-    "applications": {"business_unit": (policy.FALLBACK_UNIT,)},
-    "risks": {"risk_status": (policy.CLOSED,)},
-    "control_tests": {"test_result": (policy.FAIL, policy.PARTIAL)},
-    "incidents": {"severity": policy.SEVERE_INCIDENT_LEVELS},
-    "issues_actions": {
-        "source_type": (policy.RISK_SOURCE, policy.TEST_SOURCE, policy.INCIDENT_SOURCE),
-        "status": (policy.CLOSED,),
-    },
-}
-
 
 def unit_report_reconciliation(tables: Tables, as_of: date) -> DataFrame:
     """For each scored measure, the source rows that the overview drops or counts again.
@@ -34,17 +22,18 @@ def unit_report_reconciliation(tables: Tables, as_of: date) -> DataFrame:
     ``reported_count = source_count - dropped + counted_again`` is a real check on it.
     """
 
-    def traced(measure: str, counts: DataFrame) -> DataFrame:
-        return with_application(counts, tables, "business_unit").select(
+    def traced(measure: str, counts: DataFrame, units: DataFrame) -> DataFrame:
+        return counts.join(units, units.columns[0], "left").select(
             F.lit(measure).alias("measure"),
             F.col("count").alias("source_count"),
             F.when(F.isnull("business_unit"), F.col("count")).alias("dropped"),
         )
 
+    overdue = tables.issues_actions.where(rules.is_overdue_action(as_of))
+    tables = with_scoring_logs(tables, overdue)
     high = tables.risks.where(rules.is_high_risk()).groupBy("application_id").count()
     failed = tables.control_tests.where(rules.has_result(policy.FAIL)).groupBy("control_id").count()
     severe = tables.incidents.where(rules.is_severe_incident()).groupBy("application_id").count()
-    overdue = tables.issues_actions.where(rules.is_overdue_action(as_of))
     all_matches = actions_by_unit(overdue, tables).select(F.col("matches").alias("counted_again"))
     first_matches = overdue.select(F.lit(1).alias("source_count"), F.lit(-1).alias("counted_again"))
     actions = stack([all_matches, first_matches]).withColumn("measure", F.lit("overdue_actions"))
@@ -56,38 +45,12 @@ def unit_report_reconciliation(tables: Tables, as_of: date) -> DataFrame:
     )
     totals = add_up(
         "measure",
-        traced("high_residual_risks", high),
-        traced("failed_control_tests", with_control_application(failed, tables)),
-        traced("high_severity_incidents", severe),
+        traced("high_residual_risks", high, application_units(tables)),
+        traced("failed_control_tests", failed, control_units(tables)),
+        traced("high_severity_incidents", severe, application_units(tables)),
         actions,
         reported,
     )
     return totals.select(
         "measure", "source_count", "reported_count", "dropped", "counted_again", "in_fallback"
     )
-
-
-def with_loose_labels(tables: Tables) -> Tables:
-    """The tables with the overview's labels folded to lower case without trailing spaces.
-
-    A label that folds to one of the policy's constants takes that constant's own spelling, so
-    the standard reports recognise it with no change to their exact comparisons.
-    """
-
-    def loose(column: str, constants: tuple[str, ...]) -> Column:
-        folded = fold_label(column)
-        spellings = {constant.lower(): constant for constant in constants}
-        return F.coalesce(translate(folded, spellings), folded)
-
-    def loosened(name: str) -> DataFrame:
-        labels = _COMPARED_LABELS.get(name, {}).items()
-        return tables[name].withColumns({column: loose(column, known) for column, known in labels})
-
-    return Tables(loosened)
-
-
-def executive_summary_loose_text(tables: Tables, as_of: date) -> DataFrame:
-    """The ranked overview as a database would give it that ignores case and trailing spaces."""
-    summary = executive_summary(with_loose_labels(tables), as_of)
-    fallback = policy.FALLBACK_UNIT
-    return relative_rag(summary.replace(fallback, fallback.lower(), "business_unit"))

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from riskloom.catalog import QUERIES
 from riskloom.plans import queries
 from riskloom.plans.views import VIEW_NAMES
 from tests.support import TINY_PARTITIONS, final_plan, records, session_settings, write_tables
@@ -14,7 +15,7 @@ pytestmark = pytest.mark.usefixtures("cluster_plans")
 @pytest.fixture
 def plan_of(spark, messy_dir):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-        yield lambda report: final_plan(getattr(queries, report)(spark, messy_dir))
+        yield lambda report: final_plan(QUERIES[report](spark, messy_dir))
 
 
 def scans(plan, table):
@@ -48,6 +49,24 @@ def test_the_summary_reads_no_free_text_and_little_of_the_test_log(plan_of):
     }
 
 
+@pytest.mark.parametrize(
+    "report, most",
+    [
+        (
+            "executive_summary",
+            {"issues_actions": 2, "control_tests": 2, "incidents": 2, "applications": 4},
+        ),
+        ("attention_items", {"issues_actions": 3, "control_tests": 2, "incidents": 1}),
+        ("unit_report_reconciliation", {"control_tests": 0, "incidents": 0}),
+        ("exposure_change_after_updates", {"control_tests": 0, "incidents": 0}),
+    ],
+)
+def test_tables_are_not_scanned_over_and_over(plan_of, report, most):
+    """The last two reports have read each log once before their own plan starts."""
+    plan = plan_of(report)
+    assert {table: max(len(scans(plan, table)), most[table]) for table in most} == most
+
+
 def test_a_top_list_shuffles_no_table_to_describe_its_rows(plan_of):
     assert re.search(r"BroadcastHashJoin \[application_id.*LeftSemi", plan_of("top_risks"))
 
