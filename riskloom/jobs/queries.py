@@ -9,12 +9,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.jobs import csv_load
+from riskloom.jobs import csv_load, retention
 from riskloom.jobs.action_register import ActionRegister
 from riskloom.jobs.control_totals import ControlTotals
 from riskloom.jobs.dashboard_model import export_dashboard_model
 from riskloom.jobs.incident_log import compact_incident_log
 from riskloom.jobs.loads import in_monthly_loads
+from riskloom.jobs.report_database import ReportDatabase, overview_across_a_load
 from riskloom.jobs.report_refresh import ReportArchive
 from riskloom.jobs.worklist_export import export_worklist
 from riskloom.plans.attention import attention_items
@@ -103,3 +104,30 @@ def incident_log_compaction(
     """Rewrite the incident log with one current row per incident, divided by month."""
     incidents = load_tables(spark, data_dir).incidents
     return compact_incident_log(incidents, output_dir or new_folder(spark, "incidents"))
+
+
+def log_retention_archive(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    keep_from: date = date(2025, 6, 1),
+    as_of: date = REPORTING_DATE,
+) -> DataFrame:
+    """Split both logs into live and archived rows, and score the units without the archive."""
+    tables = load_checked_tables(spark, data_dir)
+    stored = retention.archive_logs(tables, output_dir or new_folder(spark, "retention"), keep_from)
+    return retention.retention_report(tables, stored, as_of)
+
+
+def catalog_report_database(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: str = "risk_reporting",
+    as_of: date = REPORTING_DATE,
+    since: date = date(2026, 3, 1),
+) -> DataFrame:
+    """Install the tables and views in a catalog, and read the overview before and after a load."""
+    tables = load_checked_tables(spark, data_dir)
+    target = ReportDatabase(spark, database, output_dir or new_folder(spark, "database"))
+    return overview_across_a_load(tables, target, as_of, since)

@@ -97,5 +97,8 @@ def test_empty_tables_leave_only_the_rows_that_are_always_there(spark, empty_dir
         "exposure_change_after_updates": 1,
         "scheduled_report_refresh": 3,
         "dashboard_model_export": 11,
+        "catalog_report_database": 2,
+        "live_clock_views": 9,
+        "label_matching_audit": 9,
     }
     assert len(QUERIES[name](spark, empty_dir).collect()) == always_there.get(name, 0)

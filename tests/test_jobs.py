@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from riskloom import load_tables
 from riskloom.cross_checks import cross_check_sql
+from riskloom.history.queries import daily_exposure_history
 from riskloom.jobs import queries
 from riskloom.jobs.action_register import ActionRegister
 from riskloom.jobs.control_totals import ControlTotals
 from riskloom.jobs.loads import in_monthly_loads, load_names, split_loads
 from riskloom.jobs.report_refresh import ReportArchive
 from riskloom.plans.views import VIEW_NAMES
-from riskloom.quality.queries import risk_register_validation
-from riskloom.sources.stored import MARKER, SnapshotTable, TableSet
+from riskloom.quality.queries import quality_gated_release, risk_register_validation
+from riskloom.sources.stored import MARKER, KeyedTable, SnapshotTable, TableSet
 from riskloom.sources.tables import SchemaError
 from tests.support import (
     add_file,
@@ -84,7 +85,7 @@ def test_worklist_export_has_one_plain_csv_folder_per_unit(spark, tmp_path, mess
     assert_matches_sql(exported, cross_check_sql("attention_items"), messy_dir)
 
     rows, plain_rows = rows_of(exported), []
-    folders = list(Path(SnapshotTable(spark, str(tmp_path)).current().folder).glob("unit=*"))
+    folders = list(tmp_path.glob("current/unit=*"))
     for folder in folders:
         (file,) = folder.glob("*.csv")
         with file.open(encoding="utf-8", newline="") as lines:
@@ -94,6 +95,9 @@ def test_worklist_export_has_one_plain_csv_folder_per_unit(spark, tmp_path, mess
     assert len(folders) == len({row["business_unit"] for row in rows})
     as_text = [{name: "" if v is None else str(v) for name, v in row.items()} for row in rows]
     assert_same_rows(plain_rows, as_text)
+    assert spark.read.csv(
+        str(tmp_path), header=True, multiLine=True, escape='"'
+    ).count() == len(rows)
 
 
 def test_dashboard_facts_resolve_and_add_up(spark, tmp_path, messy_dir):
@@ -102,11 +106,27 @@ def test_dashboard_facts_resolve_and_add_up(spark, tmp_path, messy_dir):
     folder = Path(TableSet(spark, str(tmp_path)).current().folder)
     model = {table.stem: read_table(folder, table.stem) for table in folder.glob("*.parquet")}
     assert sizes == {name: len(rows) for name, rows in model.items()}
-    for key, dimension in [("unit_key", "dim_business_unit"), ("theme_key", "dim_theme")]:
+    for key, dimension in [
+        ("unit_key", "dim_business_unit"),
+        ("theme_key", "dim_theme"),
+        ("application_key", "dim_application"),
+    ]:
         members = [row[key] for row in model[dimension]]
         assert len(members) == len(set(members)) and None not in members
         assert {row[key] for rows in model.values() for row in rows if key in row} <= set(members)
 
+    applications = {
+        row["application_key"]: row["application_id"] for row in model["dim_application"]
+    }
+    of_risk = {row["risk_id"]: applications[row["application_key"]] for row in model["fact_risk"]}
+    for row in [*model["fact_risk"], *model["fact_incident_day"]]:
+        is_known = row["application_id"] in applications.values()
+        assert applications[row["application_key"]] == (row["application_id"] if is_known else None)
+    for row in model["fact_control"]:
+        assert applications[row["application_key"]] == of_risk.get(row["risk_id"])
+    for row in (row for row in model["fact_overdue_action"] if row["source_type"] == "Risk"):
+        assert applications[row["application_key"]] == of_risk.get(row["linked_record_id"])
+
     units = {row["business_unit"]: row["unit_key"] for row in model["dim_business_unit"]}
     drill_downs = {
         "failed_control_tests": ("fact_control", "failed_tests"),
@@ -145,14 +165,15 @@ def test_control_totals_take_batches_in_any_order_and_twice(spark, tmp_path, mes
 
 def test_control_totals_are_right_after_each_load_of_a_backfill(spark, tmp_path, messy, messy_dir):
     queries.control_test_summary_incremental(spark, messy_dir, f"{tmp_path}/out")
-    totals = SnapshotTable(spark, f"{tmp_path}/out/totals")
+    totals = ControlTotals(spark, f"{tmp_path}/out")
     sql = cross_check_sql("control_test_summary_incremental")
     entries = [(f"{row['recorded_at']:%Y-%m}", row) for row in messy["control_tests"]]
-    assert len(totals.writes()) == len(dict(entries))
-    for _, load, folder in totals.writes():
+    loads = sorted(write.name.split("_")[1] for write in finished_writes(tmp_path / "out/totals"))
+    assert len(loads) == len(dict(entries))
+    for load, following in zip(loads, [*loads[1:], None]):
         arrived = [row for month, row in entries if month <= load]
         data_dir = write_tables(tmp_path / load, control_tests=arrived)
-        assert_matches_sql(spark.read.parquet(folder), sql, data_dir)
+        assert_matches_sql(totals.read(before=following), sql, data_dir)
 
 
 @pytest.mark.parametrize(
@@ -189,11 +210,75 @@ def test_a_rerun_picks_up_rows_added_to_a_merged_month(spark, tmp_path, messy, n
     assert_matches_sql(job(spark, data_dir, f"{tmp_path}/out"), cross_check_sql(name), data_dir)
 
 
+@pytest.mark.parametrize(
+    "name, log",
+    [
+        ("action_register_upsert", "action_updates"),
+        ("control_test_summary_incremental", "control_tests"),
+    ],
+)
+def test_a_load_is_known_by_its_rows_and_not_by_their_number(spark, tmp_path, messy, name, log):
+    def deliver(folder, rows):
+        data_dir = write_tables(tmp_path / folder, **{log: rows})
+        return getattr(queries, name)(spark, data_dir, f"{tmp_path}/out")
+
+    june = [row for row in messy[log] if row["recorded_at"].month == 6][:60]
+    deliver("first", june[:30])
+    both = write_tables(tmp_path / "both", **{log: june})
+    assert_matches_sql(deliver("second", june[30:]), cross_check_sql(name), both)
+    finished = finished_writes(tmp_path / "out")
+    deliver("reordered", june[:29:-1])
+    assert finished_writes(tmp_path / "out") == finished
+
+
+def test_daily_history_replaces_only_its_own_days(spark, tmp_path, messy_dir, empty_dir):
+    days = [date(2026, 6, day) for day in (10, 11, 12)]
+    units = daily_exposure_history(spark, messy_dir, str(tmp_path), days[0], days[2]).count() // 3
+    rerun = daily_exposure_history(spark, empty_dir, str(tmp_path), days[1], days[1])
+    stored = KeyedTable(spark, str(tmp_path), rerun.schema, ["day", "business_unit"]).read()
+    assert by_key(stored.groupBy("day").count(), "day", "count") == dict(
+        zip(days, [units, 1, units])
+    )
+    sql = f"SELECT * FROM ({cross_check_sql('daily_exposure_history')}) WHERE day = '{days[0]}'"
+    assert_matches_sql(stored.where(F.col("day") == days[0]), sql, messy_dir)
+
+
+def test_a_release_holds_units_apart_and_outlives_a_stopped_rerun(
+    spark, tmp_path, messy_dir, empty_dir
+):
+    units = quality_gated_release(spark, messy_dir, str(tmp_path), allowed_share=0.5)
+    held = by_key(units.where("NOT released"), "business_unit", "failed_checks")
+    released = set(by_key(units, "business_unit")) - set(held)
+    with stopping_at_write(1):
+        quality_gated_release(spark, empty_dir, str(tmp_path))
+    stored = TableSet(spark, str(tmp_path))
+    to_fix = stored.read("failed_checks").groupBy("business_unit").count()
+    assert held and by_key(to_fix, "business_unit", "count") == held
+    assert released and set(by_key(stored.read("released_units"), "business_unit")) == released
+
+
+def test_archiving_twice_keeps_every_row_once_and_scores_without_them(
+    spark, tmp_path, messy, messy_dir
+):
+    for _ in range(2):
+        report = queries.log_retention_archive(spark, messy_dir, str(tmp_path), keep_from=APRIL)
+    assert not [file for file in report.inputFiles() if "archived" in file and "totals" not in file]
+    summary = cross_check_sql("executive_summary")
+    scores = f"SELECT business_unit, risk_exposure_score FROM ({summary})"
+    assert_matches_sql(report.select("business_unit", "risk_exposure_score"), scores, messy_dir)
+    stored = TableSet(spark, str(tmp_path))
+    for log in ("control_tests", "incidents"):
+        live, archived = rows_of(stored.read(log)), rows_of(stored.read(f"archived_{log}"))
+        assert live and archived
+        assert_same_rows(live + archived, messy[log])
+
+
 def test_compaction_is_divided_by_month_and_replaced_by_a_rerun(spark, tmp_path, messy, messy_dir):
     for _ in range(2):
         queries.incident_log_compaction(spark, messy_dir, str(tmp_path))
     table = SnapshotTable(spark, str(tmp_path))
-    rows = rows_of(table.read())
+    rows = rows_of(spark.read.parquet(str(tmp_path)))
+    assert_same_rows(rows_of(table.read()), rows)
     assert sum(row["entries"] for row in rows) == len(messy["incidents"])
     months = list(Path(table.current().folder).glob("opened_month=*"))
     assert len(months) == len({row["opened_month"] for row in rows})
