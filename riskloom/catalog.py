@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,9 +15,17 @@ from riskloom.plans import queries as plans
 from riskloom.quality import queries as quality
 from riskloom.streaming import queries as streaming
 
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: query
-    for module in (plans, analysis, quality, history, jobs, streaming, estimates, models)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_")
-}
+Queries = dict[str, Callable[..., DataFrame]]
+
+
+def queries_in(*modules: ModuleType) -> Queries:
+    """The public functions that the modules define, by name."""
+    return {
+        name: query
+        for module in modules
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = queries_in(plans, analysis, quality, history, jobs, streaming, estimates, models)

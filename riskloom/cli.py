@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
-from riskloom.catalog import QUERIES
+from riskloom.catalog import QUERIES, Queries
 from riskloom.policy import RagThresholds
 from riskloom.session import build_session
 from riskloom.sources.csv_files import MULTI_LINE_SETTING
@@ -38,15 +38,16 @@ _OPTIONS = {
     "database": {"help": "catalog database that receives the tables"},
     "allowed_share": {"type": float, "help": "share of a unit's checks that may fail"},
     "keep_from": {"type": day, "help": "first day whose records stay in the live logs"},
+    "tokenizer": {"help": "tokenizer file, instead of the default in TOKENIZER_DIR"},
     "seed": {"type": int, "help": "draws another sample"},
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(queries: Queries = QUERIES) -> argparse.ArgumentParser:
     """One subcommand per query, with an option for each parameter that the query takes."""
     parser = argparse.ArgumentParser(prog="riskloom", description="Run a report or job.")
     commands = parser.add_subparsers(dest="query", required=True, metavar="QUERY")
-    for name, query in QUERIES.items():
+    for name, query in queries.items():
         command = commands.add_parser(name, help=query.__doc__, description=query.__doc__)
         command.add_argument("data_dir", help="folder of input tables, or catalog:DATABASE")
         command.add_argument(
@@ -62,16 +63,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, queries: Queries = QUERIES) -> None:
     """Run the chosen query, and print or save its result."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(queries).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
     query, save_to, show = (options.pop(name) for name in ("query", "save_to", "show"))
     spark, data_dir = build_session(), options.pop("data_dir")
     if multi_line := options.pop("csv_multi_line"):
         spark.conf.set(MULTI_LINE_SETTING, multi_line)
-    result = QUERIES[query](spark, data_dir, **options)
+    result = queries[query](spark, data_dir, **options)
     if save_to:
         result.write.parquet(save_to)
     else:
