@@ -1,17 +1,23 @@
-"""Column expressions and joins that the operators on documents have in common."""
+"""The reading, expressions and joins that the operators on documents have in common."""
 
 from collections.abc import Callable
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import lookup
+from riskloom.sources.tables import table_path
 
 # A table of a few numbers per row is broadcast up to this length, which is some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
 
 
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One Parquet table of a corpus."""
+    return spark.read.parquet(table_path(data_dir, table))
+
+
 def whole_text(column: str = "text") -> Column:
     """The text with null as empty, and with U+FFFD for any bytes that are not UTF-8."""
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit("")).alias(column)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.decontamination import contamination_report
+from riskloom.llm.documents import read_table
 from riskloom.llm.identifier_rules import CANDIDATE, CONTACT_RULES, SEED_RULES, Rule
 from riskloom.llm.main_text import extract_main_text
 from riskloom.llm.packing import pack_sequences, pieces_of
@@ -20,11 +21,6 @@ from riskloom.llm.warc import resolve_revisits, write_warc
 from riskloom.sources.workspace import materialized, new_folder
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One Parquet table of a corpus."""
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
-
-
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the group of near duplicates that it belongs to."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"))

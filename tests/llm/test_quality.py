@@ -1,8 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.llm.documents import read_table
 from riskloom.llm.quality import QualityRules, drop_low_quality, score_quality
-from riskloom.llm.queries import read_table
 from riskloom.llm.urls import host_of, section_of
 from tests.llm.corpus import odd_documents, prose, with_clashing_columns
 from tests.support import by_key, frame_of, rows_of
