@@ -46,6 +46,8 @@ _MARKUP = re.compile(
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as "has-sidebar" or "tag-social" tell what an element holds, not what it is.
+_QUALIFIER = re.compile(r"(?<![\w-])(?:category|has|is|no|tag|with|without)[_-]\S*")
 _UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
@@ -53,6 +55,8 @@ _LONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _MENU_SHARE = 0.7
 # A marked region without the headline is believed only if it has this share of the page's text.
 _REGION_SHARE = 0.25
+# An element with the headline and this share of the text holds the article, whatever it is called.
+_BULK_SHARE = 0.5
 
 
 class Line(NamedTuple):
@@ -83,6 +87,7 @@ class _Element:
     role: _Role | None
     parent: "_Element | None"
     block_depth: int
+    size: int = 0
     holds_headline: bool = False
     wraps_page: bool = False
     is_furniture: bool = False
@@ -105,7 +110,7 @@ def read_page(html: str) -> Page:
     """
     reader = _Reader()
     reader.read(html)
-    _resolve(reader.elements)
+    _resolve(reader.elements, reader.blocks)
     blocks = [block for block in reader.blocks if _may_be_content(block)]
     blocks = _narrowed(_narrowed(blocks, "main"), "article")
     heading = next((block.text for block in blocks if block.element.tag == "h1"), "")
@@ -209,7 +214,7 @@ def _role_of(tag: str, attributes: str) -> _Role | None:
         # The id of a heading usually repeats its words, and says nothing of its purpose.
         values.pop("id", None)
     names = " ".join(values.get(name, "") for name in ("role", "class", "itemprop", "id"))
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    words = {word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", names))}
     if tag in _FURNITURE or "hidden" in values or _UNSEEN_STYLE.search(values.get("style", "")):
         return _Role.FURNITURE
     if tag == "main":
@@ -225,20 +230,27 @@ def _role_of(tag: str, attributes: str) -> _Role | None:
     return _Role.MAIN if words & _MAIN_WORDS else None
 
 
-def _resolve(elements: list[_Element]) -> None:
-    """Pass roles down the tree. A form or "has-sidebar" around the main text is a mere wrapper."""
+def _resolve(elements: list[_Element], blocks: list[_Block]) -> None:
+    """Pass roles down the tree. A form or "sidebar-left" around the main text is a mere wrapper."""
+    for block in blocks:
+        block.element.size += 0 if block.is_links or block.element.tag == "h1" else len(block.text)
+    bulk = _BULK_SHARE * sum(element.size for element in elements)
     for element in reversed(elements[1:]):
         element.holds_headline |= element.tag == "h1"
         is_headed_article = element.tag == "article" and element.holds_headline
         if is_headed_article and element.role is not _Role.FURNITURE:
             element.role = _Role.ARTICLE
+        if element.holds_headline and element.size > bulk:
+            element.wraps_page = True
         is_region = element.role in (_Role.ARTICLE, _Role.MAIN)
         element.wraps_page |= element.tag == "main" or (is_region and element.holds_headline)
+        element.parent.size += element.size
         element.parent.holds_headline |= element.holds_headline
         element.parent.wraps_page |= element.wraps_page
     for element in elements[1:]:
         parent, role = element.parent, element.role
-        wraps_page = element.wraps_page or (element.tag == "form" and element.holds_headline)
+        is_page_form = element.tag == "form" and element.holds_headline
+        wraps_page = element.wraps_page or is_page_form
         element.is_furniture = (
             parent.is_furniture
             or role is _Role.FURNITURE

@@ -7,7 +7,8 @@ are spread over many tasks.
 
 Differencing cannot see furniture that changes from page to page, and it would delete a sentence
 that two articles happen to share. So markup is heeded where there is any: declared furniture is
-never a line, and the prose of a declared article is never deleted.
+never a line, and a paragraph of a declared article is deleted only if nearly every pair of its
+host shares it.
 """
 
 from os.path import commonprefix
@@ -30,6 +31,10 @@ from riskloom.sources.workspace import materialized
 # What is kept of a line for the alignment.
 _OUTLINE = np.dtype([("hash", "<i8"), ("length", "<u4"), ("is_article_prose", "?")])
 _VERSION = ["host", "version"]
+_SHARED_LINES = pa.list_(pa.struct({"place": pa.int32(), "prose": pa.int64()}))
+
+# A paragraph belongs to the template if this share of a host's pairs has it, and at least so many.
+_TEMPLATE_SHARE, _TEMPLATE_PAIRS = 0.8, 5
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -52,9 +57,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     )
     # Reading the pages a second time is cheaper than storing the text of all of them.
     lines = replace_text(pages, "html", _lines, "version long, lines array<string>")
+    places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "deleted")
     kept = let(
-        F.col("deleted"),
-        lambda deleted: F.filter("lines", lambda _, at: ~F.coalesce(deleted[at], F.lit(False))),
+        F.col("lines"), lambda own: F.coalesce(F.transform(places, lambda at: own[at]), own)
     )
     return lookup(lines, materialized(_deletions(versions)), _VERSION).select(
         "page_id", "url", F.array_join(kept, "\n").alias("text")
@@ -62,7 +67,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 
 def _deletions(versions: DataFrame) -> DataFrame:
-    """For each version of a page that loses any lines, a flag for each of its lines."""
+    """For each version of a page that loses any lines, the places of those that are ``deleted``."""
     page = F.struct("version", "path", "headline", "outline")
     in_order = scan_in_order(
         versions.select("host", "path", "version"),
@@ -76,12 +81,23 @@ def _deletions(versions: DataFrame) -> DataFrame:
     verdicts = map_batches(
         pairs.select("host", "earlier", "later"),
         _compare_pairs,
-        "host string, version long, nearness long, deleted array<boolean>",
+        "host string, version long, nearness long, shared array<struct<place: int, prose: long>>",
+    )
+    nearest = materialized(
+        verdicts.groupBy(*_VERSION).agg(F.max_by("shared", "nearness").alias("shared"))
+    )
+    shared = nearest.select(*_VERSION, F.inline("shared"))
+    prose = shared.where(F.isnotnull("prose"))
+    host_pairs = nearest.groupBy("host").agg(F.count("*").alias("pairs"))
+    sharers = prose.groupBy("host", "prose").agg(F.count_distinct("version").alias("sharers"))
+    template = lookup(sharers, host_pairs, "host").where(
+        F.col("sharers") >= F.greatest(F.col("pairs") * _TEMPLATE_SHARE, F.lit(_TEMPLATE_PAIRS))
     )
     return (
-        verdicts.groupBy(*_VERSION)
-        .agg(F.max_by("deleted", "nearness").alias("deleted"))
-        .where(F.array_contains("deleted", True))
+        shared.where(F.isnull("prose"))
+        .union(lookup(prose, template, ["host", "prose"], "semi"))
+        .groupBy(*_VERSION)
+        .agg(F.collect_list("place").alias("deleted"))
     )
 
 
@@ -96,15 +112,28 @@ def _compare_pairs(batches: Batches) -> Batches:
             same_headline = sides[0]["headline"] == sides[1]["headline"] != 0
             common_path = len(commonprefix([side["path"] for side in sides]))
             for number, (side, outline) in enumerate(zip(sides, outlines)):
-                is_shared = np.zeros(len(outline), bool)
-                is_shared[[places[number] for places in aligned]] = True
-                if is_shared.all() or (same_headline and is_shared[outline["length"].argmax()]):
-                    continue
-                deleted = (is_shared & ~outline["is_article_prose"]).tolist()
-                verdicts.append((pair["host"], side["version"], 2 * common_path + number, deleted))
+                shared = [places[number] for places in aligned]
+                shares_longest = bool(shared) and outline["length"].argmax() in shared
+                if len(shared) < len(outline) and not (same_headline and shares_longest):
+                    lines = _deletable(outline, shared, spare_prose=shares_longest)
+                    verdicts.append(
+                        (pair["host"], side["version"], 2 * common_path + number, lines)
+                    )
         if verdicts:
-            columns = map(pa.array, zip(*verdicts))
-            yield pa.record_batch(list(columns), names=["host", "version", "nearness", "deleted"])
+            *keys, lines = zip(*verdicts)
+            columns = [*map(pa.array, keys), pa.array(lines, _SHARED_LINES)]
+            yield pa.record_batch(columns, names=["host", "version", "nearness", "shared"])
+
+
+def _deletable(
+    outline: np.ndarray, shared: list[int], spare_prose: bool
+) -> list[tuple[int, int | None]]:
+    """The place of each shared line, with its hash if it is prose and so needs further evidence."""
+    return [
+        (place, line_hash if is_prose else None)
+        for place, (line_hash, _, is_prose) in zip(shared, outline[shared].tolist())
+        if not (is_prose and spare_prose)
+    ]
 
 
 def _outlines(htmls: pa.Array) -> list[pa.Array]:

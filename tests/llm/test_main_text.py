@@ -66,6 +66,11 @@ def test_the_common_subsequence_is_a_longest_one(left, right):
             "<ul><li class=share>s<li>one</ul><table><tr><td>a<td>b</table></div></b>",
             ["one", "a", "b"],
         ),
+        (
+            '<div class="sidebar-left"><h1>T</h1><p>the story<div class=sidebar>s',
+            ["T", "the story"],
+        ),
+        ('<article class="post tag-social"><h2>T</h2></article>', ["T"]),
         ("<p>cut off <a href='x", ["cut off"]),
     ],
 )
@@ -123,6 +128,31 @@ def test_only_aligned_lines_go_and_articles_survive_their_copies(spark):
     ]
 
 
+def test_a_paragraph_goes_only_if_nearly_all_pairs_of_its_host_share_it(spark):
+    def article(*paragraphs):
+        return "<article>" + "".join(f"<p>{text}</p>" for text in paragraphs) + "</article>"
+
+    stories = [prose(number, 20) for number in range(12)]
+    kept = {
+        "always": [[story] for story in stories],
+        "often": [[story, "Read on."] for story in stories[:6]] + [
+            [story] for story in stories[6:]
+        ],
+        "copies": [[stories[0], f"Edition {number}"] for number in range(12)],
+    }
+    pages = [
+        (
+            f"http://{host}.test/{number:02}",
+            article(*paragraphs, *["Read on."] * (host == "always")),
+        )
+        for host, texts in kept.items()
+        for number, paragraphs in enumerate(texts)
+    ]
+    assert extracted(spark, *pages) == [
+        "\n".join(text) for texts in kept.values() for text in texts
+    ]
+
+
 def test_odd_pages(spark):
     long = [f"line {number}" for number in range(30_000)]
     rows = [
