@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.documents import whole_text
-from riskloom.llm.tasks import Batches, map_batches, slices, type_of
+from riskloom.llm.tasks import Batches, estimated_bytes, map_batches, slices, type_of
 from riskloom.llm.tokens import ID_TYPE, Vocabulary, encoder_for
 
 _PIECE_NUMBERS = ("start", "length", "doc_tokens", "offset")
-_SEQUENCES_PER_TASK = 1 << 33
+_SEQUENCES_PER_TASK, _MOST_TASKS = 1 << 33, 1 << 30
+_LEAST_BYTES_PER_TASK = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,10 @@ def pack_sequences(
     if its id is null or repeated. Equal lengths are taken in order of id. Columns other than
     ``doc_id`` and ``text`` are ignored, and no documents give no sequences.
     """
-    texts = docs.select("doc_id", whole_text()).sortWithinPartitions("doc_id", "text")
+    # Every task ends in a partly filled sequence, so tiny partitions are first run together.
+    tasks = min(estimated_bytes(docs) // _LEAST_BYTES_PER_TASK + 1, _MOST_TASKS)
+    texts = docs.select("doc_id", whole_text()).coalesce(tasks)
+    texts = texts.sortWithinPartitions("doc_id", "text")
     numbers = ", ".join(f"{name}: long" for name in _PIECE_NUMBERS)
     schema = (
         "sequence_id long, n_tokens long, ids binary, "

@@ -83,6 +83,11 @@ def utf8_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's guess at the size of a table. Where it has none, the guess is huge."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def type_of(rows: DataFrame, column: str) -> str:
     """The type of a column as it is written in a schema."""
     return rows.schema[column].dataType.simpleString()
