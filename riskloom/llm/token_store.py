@@ -29,7 +29,7 @@ from xxhash import xxh64_intdigest
 from riskloom.llm.documents import whole_text
 from riskloom.llm.files import creating, file_numbers, open_file, unused_location
 from riskloom.llm.perfect_hash import PILOT_TYPE, bucket_count, buckets_of, find_pilots, slots_of
-from riskloom.llm.tasks import Batches, map_batches, runs, slices, type_of
+from riskloom.llm.tasks import Batches, map_batches, runs, slices, spread_by, type_of
 from riskloom.llm.tokens import ID_TYPE, Vocabulary, encoder_for
 from riskloom.operators.joins import lookup
 from riskloom.sources.workspace import create_file, materialized, short_lived_scratch
@@ -87,12 +87,9 @@ class TokenStore:
         by_part = asked.repartition("part").sortWithinPartitions("part")
         places = map_batches(by_part, self._locate, f"{key}, {_PLACE_SCHEMA}")
         starts = keys.sparkSession.read.parquet(f"{self.folder}/shard_starts")
-        by_shard = (
-            lookup(places, starts, "shard")
-            .select("doc_id", (F.col("ids_before") + F.col("offset")).alias("start"), *_PLACE)
-            .repartition("shard")
-            .sortWithinPartitions("shard", "offset")
-        )
+        start = (F.col("ids_before") + F.col("offset")).alias("start")
+        located = lookup(places, starts, "shard").select("doc_id", start, *_PLACE)
+        by_shard = spread_by(located, "shard").sortWithinPartitions("shard", "offset")
         return map_batches(by_shard, self._read, f"{key}, start long, n_tokens long, ids binary")
 
     def _locate(self, batches: Batches) -> Batches:
