@@ -42,14 +42,19 @@ def row_key(*also: Column) -> Column:
     )
 
 
-def join_findings(docs: DataFrame, key: Column, findings: DataFrame, how: str) -> DataFrame:
-    """Join documents, whatever columns they have, to ``findings`` whose ``row`` is their ``key``.
+def join_findings(
+    docs: DataFrame, key: Column, findings: DataFrame, how: str, entries: Column | int = 1
+) -> DataFrame:
+    """Join documents, with any columns, to stored ``findings`` whose ``row`` is their key.
 
-    Spark broadcasts the findings if it measures them to be small, and splits a hot key otherwise.
+    The findings are counted, at ``entries`` for each row. Up to a fixed number they are broadcast,
+    so that no text has to move. Beyond it both sides are shuffled, and a hot key is split.
     """
     name = unused_name()
-    keyed = docs.withColumn(name, key)
-    return lookup(keyed, findings.withColumnRenamed("row", name), name, how).drop(name)
+    keyed, findings = docs.withColumn(name, key), findings.withColumnRenamed("row", name)
+    if (findings.agg(F.sum(F.lit(entries))).first()[0] or 0) <= BROADCAST_ROWS:
+        return keyed.join(F.broadcast(findings), name, how).drop(name)
+    return lookup(keyed, findings, name, how).drop(name)
 
 
 def unused_name() -> str:

@@ -79,7 +79,8 @@ def redact(docs: DataFrame, settings: Bootstrapping = Bootstrapping()) -> DataFr
         .agg(F.sort_array(F.collect_list(F.struct("resume", "start", "end", "kind"))).alias(cuts))
     )
     text = F.when(F.isnull(cuts), F.col("text")).otherwise(_cut_out(whole_text(), F.col(cuts)))
-    return join_findings(docs, row_key(), findings, "left").withColumn("text", text).drop(cuts)
+    marked = join_findings(docs, row_key(), findings, "left", entries=F.size(cuts))
+    return marked.withColumn("text", text).drop(cuts)
 
 
 def trusted_cues(docs: DataFrame, settings: Bootstrapping = Bootstrapping()) -> DataFrame:
