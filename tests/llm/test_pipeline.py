@@ -6,8 +6,8 @@ import pytest
 
 import corpus_pipeline
 from riskloom.sources.stored import SnapshotTable
+from tests.llm.brute_force import assert_packs_every_id_once
 from tests.llm.corpus import odd_documents, prose, with_clashing_columns
-from tests.llm.test_packing import assert_packs_every_id_once
 from tests.support import by_key, frame_of, rows_of, stopping_at_write
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
