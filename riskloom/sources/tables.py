@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructType, TimestampNTZType
 
 from riskloom.sources.csv_files import read_register_csv
+from riskloom.sources.csv_lines import join_quoted_lines, land_csv_files
 from riskloom.sources.schemas import DATE, OPTIONAL_COLUMNS, SCHEMAS, SOURCE_TABLES, TIME
 from riskloom.sources.workspace import exists, last_changed, materialized
 
@@ -65,16 +66,20 @@ def load_tables(spark: SparkSession, data_dir: str) -> Tables:
     """The tables of a data folder, or of a catalog database given as ``catalog:<name>``.
 
     A table is read from ``<name>.parquet`` or, if there is only that, from ``<name>.csv``, which
-    is parsed once however often a report reads it. A table that lacks a column or mistypes one
-    raises ``SchemaError`` on its first use.
+    is parsed once however often a report reads it. Without a table of ``export_lines``, these are
+    the lines of the folder's CSV files. A table that lacks a column or mistypes one raises
+    ``SchemaError`` on its first use.
     """
     if data_dir.startswith(CATALOG_PREFIX):
         return load_catalog_tables(spark, data_dir.removeprefix(CATALOG_PREFIX))
 
     def open_table(name: str) -> DataFrame:
         table, extract = table_path(data_dir, name), table_path(data_dir, name, "csv")
-        if not exists(spark, table) and exists(spark, extract):
-            return materialized(read_register_csv(spark, extract, name))
+        if not exists(spark, table):
+            if exists(spark, extract):
+                return materialized(read_register_csv(spark, extract, name))
+            if name == "export_lines" and (raw_files := _csv_paths(spark, data_dir)):
+                return join_quoted_lines(land_csv_files(spark, raw_files))
         return spark.read.schema(checked_schema(spark, data_dir, name)).parquet(table)
 
     return Tables(open_table)
@@ -125,6 +130,11 @@ def load_catalog_tables(spark: SparkSession, database: str | None = None) -> Tab
     return Tables(open_table)
 
 
+def _csv_paths(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    paths = {name: table_path(data_dir, name, "csv") for name in SOURCE_TABLES}
+    return {name: path for name, path in paths.items() if exists(spark, path)}
+
+
 def _can_stand_for(found: DataType, declared: DataType) -> bool:
     if declared in (DATE, TIME):
         return found in (declared, TIME, TimestampNTZType())
