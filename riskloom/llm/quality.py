@@ -120,12 +120,13 @@ def _fit(docs: DataFrame, labels: DataFrame, training_rows: int) -> TextClassifi
         .toArrow()
         .sort_by("doc_id")
     )
-    features = np.frombuffer(b"".join(examples["features"].to_pylist()), np.float32)
-    return TextClassifier.fit(features.reshape(-1, FEATURE_COUNT), examples["label"].to_numpy())
+    rows = (np.frombuffer(packed.as_buffer(), np.float16) for packed in examples["features"])
+    features = np.fromiter(rows, np.dtype((np.float32, FEATURE_COUNT)), len(examples))
+    return TextClassifier.fit(features, examples["label"].to_numpy())
 
 
 def _packed_features(texts: pa.Array) -> list[pa.Array]:
-    return [pa.array([row.tobytes() for row in features_of(texts)], pa.binary())]
+    return [pa.array([row.astype(np.float16).tobytes() for row in features_of(texts)], pa.binary())]
 
 
 def _read(classifier: TextClassifier, texts: pa.Array) -> list[pa.Array]:

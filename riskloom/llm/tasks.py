@@ -15,26 +15,23 @@ from riskloom.sources.workspace import create_file, new_folder
 Batches = Iterator[pa.RecordBatch]
 
 _ARCHIVE = "riskloom-library.zip"
+_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SLICE_BYTES = 1 << 19
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on executors, including those that join the job later."""
-    context, package = spark.sparkContext, Path(__file__).parents[1]
-    if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
-    contents = io.BytesIO()
-    with ZipFile(contents, "w", strict_timestamps=False) as archive:
-        for source in package.rglob("*.py"):
-            archive.write(source, source.relative_to(package.parent))
-    location = f"{new_folder(spark, 'library')}/{_ARCHIVE}"
-    create_file(spark, location, contents.getvalue())
-    context.addPyFile(location)
+def prepare_session(spark: SparkSession) -> None:
+    """Ship this library, and ask for small Arrow batches unless the session names a size itself.
+
+    Both Spark and Python hold several copies of a batch outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(_BATCH_SIZE_SETTING, "2m")
+    _ship_library(spark)
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Stream each partition through a function of this library."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -91,3 +88,17 @@ def estimated_bytes(rows: DataFrame) -> int:
 def type_of(rows: DataFrame, column: str) -> str:
     """The type of a column as it is written in a schema."""
     return rows.schema[column].dataType.simpleString()
+
+
+def _ship_library(spark: SparkSession) -> None:
+    """Make this library importable on executors, including those that join the job later."""
+    context, package = spark.sparkContext, Path(__file__).parents[1]
+    if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
+        return
+    contents = io.BytesIO()
+    with ZipFile(contents, "w", strict_timestamps=False) as archive:
+        for source in package.rglob("*.py"):
+            archive.write(source, source.relative_to(package.parent))
+    location = f"{new_folder(spark, 'library')}/{_ARCHIVE}"
+    create_file(spark, location, contents.getvalue())
+    context.addPyFile(location)

@@ -21,6 +21,7 @@ FEATURE_COUNT = _SHAPE_FEATURES + _WORD_BUCKETS
 _BENDS = (0, 0.05, 0.5, 0.95, 1)
 _RIDGE = 0.1
 _MOST_STEPS = 50
+_PARTS = 16
 
 
 def features_of(texts: pa.Array) -> np.ndarray:
@@ -60,8 +61,7 @@ class TextClassifier:
         for _ in range(_MOST_STEPS):
             chances = (1 + np.tanh((base_log_odds + design @ weights) / 2)) / 2
             slope = design.T @ (chances - labels) + _RIDGE * weights
-            weighted = design * np.sqrt(chances * (1 - chances))[:, None]
-            step = np.linalg.solve(weighted.T @ weighted + _RIDGE * np.eye(len(weights)), slope)
+            step = np.linalg.solve(_curvature(design, chances), slope)
             if slope @ step < 1e-4:
                 break
             while loss(weights - step) > loss(weights):
@@ -74,6 +74,15 @@ class TextClassifier:
         return _design(features_of(texts), self.bends) @ self.weights
 
 
+def _curvature(design: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """The second derivatives of the loss, summed in parts so that no copy of the design is made."""
+    total = _RIDGE * np.eye(design.shape[1])
+    for rows, own in zip(np.array_split(design, _PARTS), np.array_split(chances, _PARTS)):
+        weighted = rows * np.sqrt(own * (1 - own))[:, None]
+        total += weighted.T @ weighted
+    return total
+
+
 def _shape(text: bytes, words: list[bytes], hashes: np.ndarray) -> list[float]:
     lines = text.splitlines()
     lengths = np.fromiter(map(len, words), np.int64, len(words))

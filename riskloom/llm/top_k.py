@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
-from riskloom.llm.tasks import ship_library, spread_by
+from riskloom.llm.tasks import prepare_session, spread_by
 from riskloom.sources.workspace import materialized
 
 _CELL = ("candidate_block", "query_block")
@@ -59,7 +59,7 @@ def top_inner_products(
         query, found, score = ThresholdSearch(ids, vectors).run(query_ids, weights, k).T
         return pa.table({"query_id": query_ids[query], "vec_id": ids[found], "score": score})
 
-    ship_library(queries.sparkSession)
+    prepare_session(queries.sparkSession)
     queries, candidates = _usable(queries), _usable(candidates)
     counts = {
         "candidate_block": max(1, ceil(candidates.count() / blocks.candidates)),

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.components import unite
-from riskloom.llm.tasks import ship_library, spread_by
+from riskloom.llm.tasks import prepare_session, spread_by
 from riskloom.operators.joins import lookup
 from riskloom.operators.reshape import stack
 from riskloom.sources.workspace import materialized
@@ -81,7 +81,7 @@ def close_links(fingerprints: DataFrame, max_distance: int, shard_size: int) ->
         linked = roots != np.arange(len(members))
         return pa.table({"a": members[linked], "b": members[roots[linked]]})
 
-    ship_library(fingerprints.sparkSession)
+    prepare_session(fingerprints.sparkSession)
     shards = overlapping_shards(fingerprints, max_distance, shard_size)
     return spread_by(shards, *_SHARD).groupBy(*_SHARD).applyInArrow(search, "a long, b long")
 

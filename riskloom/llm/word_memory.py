@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from riskloom.llm.tasks import utf8_of
 
-_SLOT_BITS = 21
+_SLOT_BITS = 19
 _KEY_BYTES = 24
 _IDS_PER_WORD = 11
 _KEY_MASKS = (np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8) * np.uint8(255)).view(np.uint64)
