@@ -29,11 +29,11 @@ _CLOSED_BY_SIBLING = {
 
 # Words in a role, class or id that tell what an element is for.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert alertdialog aside banner breadcrumb breadcrumbs "
-    "comment comments complementary consent contentinfo cookie cookies dialog foot footer masthead "
-    "menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
-    "reply search share sharing side sidebar social sponsor sponsored subscribe topbar "
-    "widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside "
+    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+    "cookies copyright dialog foot footer gdpr masthead menu modal nav navbar navigation "
+    "newsletter notice pagination popup promo related replies reply search share sharing side "
+    "sidebar social sponsor sponsored subscribe topbar widget".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _MAIN_WORDS = frozenset("content main".split())
@@ -83,17 +83,20 @@ class _Role(Enum):
 
 @dataclass(slots=True, eq=False)
 class _Element:
+    """``article``, ``main`` and ``headed`` are its regions; the last is the nearest with an h1."""
+
     tag: str
     role: _Role | None
     parent: "_Element | None"
     block_depth: int
     size: int = 0
-    holds_headline: bool = False
-    wraps_page: bool = False
+    headlines: int = 0
+    holds_region: bool = False
     is_furniture: bool = False
     in_header: bool = False
     article: "_Element | None" = None
     main: "_Element | None" = None
+    headed: "_Element | None" = None
 
 
 class _Block(NamedTuple):
@@ -112,7 +115,8 @@ def read_page(html: str) -> Page:
     reader.read(html)
     _resolve(reader.elements, reader.blocks)
     blocks = [block for block in reader.blocks if _may_be_content(block)]
-    blocks = _narrowed(_narrowed(blocks, "main"), "article")
+    blocks = _in_regions(blocks, "main") or blocks
+    blocks = _in_regions(blocks, "article") or _around_headline(blocks)
     heading = next((block.text for block in blocks if block.element.tag == "h1"), "")
     lines = [Line(block.text, _is_article_prose(block.element)) for block in blocks]
     return Page(lines, reader.title and heading and f"{reader.title}\n{heading}")
@@ -231,34 +235,37 @@ def _role_of(tag: str, attributes: str) -> _Role | None:
 
 
 def _resolve(elements: list[_Element], blocks: list[_Block]) -> None:
-    """Pass roles down the tree. A form or "sidebar-left" around the main text is a mere wrapper."""
+    """Pass roles down the tree. A form or unclosed menu around the main text is a mere wrapper."""
     for block in blocks:
-        block.element.size += 0 if block.is_links or block.element.tag == "h1" else len(block.text)
-    bulk = _BULK_SHARE * sum(element.size for element in elements)
-    for element in reversed(elements[1:]):
-        element.holds_headline |= element.tag == "h1"
-        is_headed_article = element.tag == "article" and element.holds_headline
-        if is_headed_article and element.role is not _Role.FURNITURE:
+        block.element.size += 0 if block.is_links else _weight(block)
+    body, *inner = elements
+    for element in reversed(inner):
+        element.headlines += element.tag == "h1"
+        if element.tag == "article" and element.headlines and element.role is not _Role.FURNITURE:
             element.role = _Role.ARTICLE
-        if element.holds_headline and element.size > bulk:
-            element.wraps_page = True
-        is_region = element.role in (_Role.ARTICLE, _Role.MAIN)
-        element.wraps_page |= element.tag == "main" or (is_region and element.holds_headline)
+        is_headed_region = element.headlines and element.role in (_Role.ARTICLE, _Role.MAIN)
+        element.holds_region |= element.tag == "main" or bool(is_headed_region)
         element.parent.size += element.size
-        element.parent.holds_headline |= element.holds_headline
-        element.parent.wraps_page |= element.wraps_page
-    for element in elements[1:]:
+        element.parent.headlines += element.headlines
+        element.parent.holds_region |= element.holds_region
+
+    body.headed = body
+    for element in inner:
         parent, role = element.parent, element.role
-        is_page_form = element.tag == "form" and element.holds_headline
-        wraps_page = element.wraps_page or is_page_form
-        element.is_furniture = (
-            parent.is_furniture
-            or role is _Role.FURNITURE
-            or (role is _Role.LIKELY_FURNITURE and not wraps_page)
+        holds_page = 0 < element.headlines == body.headlines and (
+            element.tag == "form" or element.size > _BULK_SHARE * body.size
         )
-        element.in_header = parent.in_header or (role is _Role.HEADER and not wraps_page)
+        is_wrapper = holds_page or (element.holds_region and role is not _Role.FURNITURE)
+        is_furniture = role in (_Role.FURNITURE, _Role.LIKELY_FURNITURE) and not is_wrapper
+        element.is_furniture = parent.is_furniture or is_furniture
+        element.in_header = parent.in_header or (role is _Role.HEADER and not is_wrapper)
         element.article = parent.article or (element if role is _Role.ARTICLE else None)
         element.main = parent.main or (element if role is _Role.MAIN else None)
+        element.headed = element if element.headlines else parent.headed
+
+
+def _weight(block: _Block) -> int:
+    return 0 if block.element.tag == "h1" else len(block.text)
 
 
 def _is_article_prose(element: _Element) -> bool:
@@ -274,18 +281,36 @@ def _may_be_content(block: _Block) -> bool:
     return not block.is_links or element.tag == "h1" or _is_article_prose(element)
 
 
-def _narrowed(blocks: list[_Block], kind: str) -> list[_Block]:
+def _in_regions(blocks: list[_Block], kind: str) -> list[_Block]:
     """The blocks inside the believable regions of a kind, if any, and a headline that they lack."""
     sizes: Counter[_Element | None] = Counter()
     for block in blocks:
-        sizes[getattr(block.element, kind)] += len(block.text) * (block.element.tag != "h1")
+        sizes[getattr(block.element, kind)] += _weight(block)
     enough = _REGION_SHARE * sizes.total()
-    regions = {one for one in sizes if one and (one.holds_headline or sizes[one] >= enough)}
-    if not any(sizes[region] for region in regions):
-        return blocks
-    lacks_headline = not any(region.holds_headline for region in regions)
+    regions = {one for one in sizes if one and (one.headlines or sizes[one] >= enough)}
+    if any(one.tag == "article" and one.headlines and sizes[one] for one in regions):
+        # Beside a complete article, those without a headline are teasers or comments.
+        regions = {one for one in regions if one.headlines}
+    if not any(sizes[one] for one in regions):
+        return []
+    lacks_headline = not any(one.headlines for one in regions)
     return [
         block
         for block in blocks
         if getattr(block.element, kind) in regions or (lacks_headline and block.element.tag == "h1")
     ]
+
+
+def _around_headline(blocks: list[_Block]) -> list[_Block]:
+    """The blocks of the smallest element that holds the only headline and the bulk of the text."""
+    headlines = {block.element for block in blocks if block.element.tag == "h1"}
+    if len(headlines) != 1:
+        return blocks
+    sizes: Counter[_Element] = Counter()
+    for block in blocks:
+        sizes[block.element.headed] += _weight(block)
+    element, missing, inside = headlines.pop(), _BULK_SHARE * sizes.total(), set()
+    while element and missing >= 0:
+        inside.add(element)
+        element, missing = element.parent, missing - sizes[element]
+    return [block for block in blocks if block.element.headed in inside]

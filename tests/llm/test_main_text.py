@@ -71,6 +71,10 @@ def test_the_common_subsequence_is_a_longest_one(left, right):
             ["T", "the story"],
         ),
         ('<article class="post tag-social"><h2>T</h2></article>', ["T"]),
+        ("<nav><a>x</a><article><h1>T</h1>the story</article>", ["T", "the story"]),
+        ("<article><h1>T</h1>story</article><article>a longer reply</article>", ["T", "story"]),
+        ("<div>top</div><div><h1>T</h1><p>the whole story</div>a reply", ["T", "the whole story"]),
+        ("<div><h1>T</h1><p>lead</div><p>the whole story", ["T", "lead", "the whole story"]),
         ("<p>cut off <a href='x", ["cut off"]),
     ],
 )
