@@ -133,30 +133,48 @@ def difference(lengths: Sequence[int], ways: int) -> list[list[int]]:
 def pack_pool(pool: list[Piece], packing: Packing) -> list[list[Piece]]:
     """Balance pieces over the fewest windows that could hold them, adding more while any overflows.
 
-    Once further windows would miss the padding goal, the overflow is cut off instead. It returns
-    as short pieces, which are what differencing needs to even the windows out.
+    Once further windows would miss the padding goal, what overflows is cut off and moved instead.
     """
     capacity = packing.capacity
     full = [[piece] for piece in pool if len(piece.ids) == capacity]
-    loose = [piece for piece in pool if len(piece.ids) < capacity]
-    exact_fit = sum(len(piece.ids) for piece in loose) / capacity
-    ways = ceil(exact_fit)
-    most = max(ways, floor(exact_fit * (1 + packing.padding_goal)))
+    loose = sorted((piece for piece in pool if len(piece.ids) < capacity), key=_length)
+    lengths = list(map(_length, loose))
+    ways = ceil(sum(lengths) / capacity)
+    most = max(ways, floor(sum(lengths) / capacity * (1 + packing.padding_goal)))
     while True:
-        lengths = [len(piece.ids) for piece in loose]
-        windows = difference(lengths, ways)
-        excess = [max(0, sum(map(lengths.__getitem__, window)) - capacity) for window in windows]
-        if not any(excess):
-            return full + [[loose[item] for item in sorted(window)] for window in windows]
-        if ways < most:
-            ways = min(most, ways + ceil(sum(excess) / capacity))
-            continue
-        for window, overflow in zip(windows, excess):
-            if overflow:
-                longest = max(window, key=lengths.__getitem__)
-                kept = max(lengths[longest] - overflow, ceil(lengths[longest] / 2))
-                loose[longest], rest = loose[longest].cut(kept)
-                loose.append(rest)
+        windows = [[loose[item] for item in sorted(part)] for part in difference(lengths, ways)]
+        excess = sum(max(0, _load(window) - capacity) for window in windows)
+        if not excess or ways == most:
+            return full + _without_overflow(windows, capacity)
+        ways = min(most, ways + ceil(excess / capacity))
+
+
+def _without_overflow(windows: list[list[Piece]], capacity: int) -> list[list[Piece]]:
+    """The offcuts are a partial partition too, so the longest goes to the emptiest window."""
+    while any(offcuts := [_cut_off(window, capacity) for window in windows]):
+        for window, offcut in zip(sorted(windows, key=_load), sorted(offcuts, key=_load)[::-1]):
+            window += offcut
+    return windows
+
+
+def _cut_off(window: list[Piece], capacity: int) -> list[Piece]:
+    """Take from the end of a window whatever exceeds the capacity."""
+    offcut = []
+    while (excess := _load(window) - capacity) > 0:
+        last = window.pop()
+        if (kept := _length(last) - excess) > 0:
+            window.append(last._replace(ids=last.ids[:kept]))
+            last = last._replace(start=last.start + kept, ids=last.ids[kept:])
+        offcut.append(last)
+    return offcut
+
+
+def _length(piece: Piece) -> int:
+    return len(piece.ids)
+
+
+def _load(window: list[Piece]) -> int:
+    return sum(map(_length, window))
 
 
 def _pools(vocabulary: Vocabulary, packing: Packing, batches: Batches) -> Iterator[list[Piece]]:
