@@ -116,7 +116,9 @@ def last_changed(spark: SparkSession, location: str) -> int | None:
     file_system, path = _locate(spark, location)
     if not file_system.exists(path):
         return None
-    return file_system.getFileStatus(path).getModificationTime() or None
+    status = file_system.getFileStatus(path)
+    changed = status.getModificationTime()
+    return changed if changed or status.isFile() else None
 
 
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
