@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from riskloom.llm.documents import whole_text
+from riskloom.llm.documents import join_findings, whole_text
 from riskloom.llm.files import creating, file_numbers, open_file, unused_location
 from riskloom.llm.perfect_hash import PILOT_TYPE, bucket_count, buckets_of, find_pilots, slots_of
 from riskloom.llm.tasks import Batches, map_batches, runs, slices, spread_by, type_of
@@ -144,9 +144,10 @@ def write_token_store(
     Keys are integers or strings, and ``folder`` must be new. A task starts another shard once one
     holds ``shard_tokens`` ids. A file's contents depend only on its rows, so retries are harmless.
 
-    A null or empty text is just the end id. A row without a key could never be asked for, and is
-    left out. Of rows that share a key, the one with the least text is stored. Other columns are
-    ignored, and no documents give a store in which nothing is found.
+    A null or empty text is just the end id, and a very long one lies whole in one shard. A row
+    without a key could never be asked for, and is left out. Of rows that share a key, the one with
+    the least text is stored, once. Other columns are ignored, and no documents give a store in
+    which nothing is found.
     """
     if not 0 < shard_tokens <= 1 << 31:
         raise ValueError("shard_tokens must lie between 1 and 2**31")
@@ -154,10 +155,10 @@ def write_token_store(
     folder = unused_location(spark, folder)
     id_bytes = 2 if max(encoder_for(vocabulary).id_count - 1, end_id) < 1 << 16 else 4
     write = partial(_write_shards, folder, vocabulary, end_id, id_bytes, shard_tokens)
-    ordered = docs.select("doc_id", whole_text()).dropna(subset="doc_id")
-    ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
 
     with short_lived_scratch():
+        texts = _one_text_per_key(docs)
+        ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
         schema = f"doc_id {type_of(ordered, 'doc_id')}, {_PLACE_SCHEMA}"
         places = materialized(map_batches(ordered, write, schema))
         index_files = max(1, ceil(places.count() / keys_per_index_file))
@@ -168,6 +169,17 @@ def write_token_store(
     return TokenStore(folder, **settings)
 
 
+def _one_text_per_key(docs: DataFrame) -> DataFrame:
+    """Texts that share a key are reduced where they lie, as sorting would give them to one task."""
+    key, texts = F.col("doc_id"), docs.select("doc_id", whole_text()).dropna(subset="doc_id")
+    counts = texts.groupBy(key.alias("row")).count()
+    shared = materialized(counts.where(F.col("count") > 1).select("row"))
+    if shared.isEmpty():
+        return texts
+    least = join_findings(texts, key, shared, "semi").groupBy(key).agg(F.min("text").alias("text"))
+    return join_findings(texts, key, shared, "anti").unionByName(least)
+
+
 def _write_shards(
     folder: str,
     vocabulary: Vocabulary,
@@ -176,7 +188,7 @@ def _write_shards(
     shard_tokens: int,
     batches: Batches,
 ) -> Batches:
-    remaining = slices(_first_of_each_key(batches), "text")
+    remaining = slices(batches, "text")
     for shard, first in zip(file_numbers(), remaining):
         written = 0
         with creating(_shard_file(folder, shard)) as file:
@@ -190,15 +202,6 @@ def _write_shards(
                     break
 
 
-def _first_of_each_key(batches: Batches) -> Batches:
-    last_key = None
-    for batch in filter(len, batches):
-        keys = batch["doc_id"].to_numpy(zero_copy_only=False)
-        is_new = np.r_[keys[0] != last_key, keys[1:] != keys[:-1]]
-        last_key = keys[-1]
-        yield batch if is_new.all() else batch.filter(pa.array(is_new))
-
-
 def _shard_starts(places: DataFrame) -> DataFrame:
     """Only one row per shard is brought together."""
     sizes = places.groupBy("shard").agg(F.sum("n_tokens").alias("size"))

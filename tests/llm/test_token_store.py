@@ -3,13 +3,14 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.llm import queries
 from riskloom.llm.files import creating
 from riskloom.llm.perfect_hash import buckets_of, find_pilots, slots_of
 from riskloom.llm.token_store import TokenStore, write_token_store
 from tests.llm.corpus import documents, odd_documents, prose, with_clashing_columns
-from tests.support import by_key, frame_of, read_table, rows_of
+from tests.support import by_key, frame_of, logged_tasks, read_table, rows_of
 
 
 @pytest.mark.parametrize("keys", [0, 1, 2, 3, 4, 7, 100, 50_000])
@@ -57,6 +58,16 @@ def test_text_keys_wide_ids_and_full_shards(spark, vocabulary, encode, tmp_path)
     assert by_key(store.fetch(docs), "doc_id", "start") == {"a": 0, "é": 300_002, "字": 600_004}
 
 
+def test_no_task_gets_all_texts_of_a_hot_key(spark, vocabulary, encode, tmp_path, cluster_plans):
+    key = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id"))
+    docs = spark.range(8000).select(key.alias("doc_id"), F.col("id").cast("string").alias("text"))
+    with logged_tasks(spark, tmp_path / "events") as tasks:
+        store = write_token_store(docs, f"{tmp_path}/store", vocabulary, keys_per_index_file=100)
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 2000
+    assert store.get(-1).tolist() == [*encode("0").ids, 2]
+    assert store.fetch(docs).count() == 4001
+
+
 def test_no_documents_and_no_overwriting(spark, vocabulary, tmp_path):
     store = write_token_store(documents(spark, []), f"{tmp_path}/store", vocabulary)
     assert store.get(1) is None
