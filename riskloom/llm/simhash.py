@@ -1,5 +1,7 @@
 """Near-duplicate documents by SimHash fingerprints (Charikar, 2002)."""
 
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice, repeat
@@ -18,6 +20,8 @@ from riskloom.operators.joins import lookup
 from riskloom.sources.workspace import materialized
 
 _HASH_SEED = 42
+_STRETCH_BYTES = 1 << 16
+_WORD_END = re.compile(rb"\s|\Z")
 
 
 @dataclass(frozen=True)
@@ -44,12 +48,11 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     Words are parted by ASCII white space, and only A to Z are put in lower case. A text with too
     few words is a single shingle, and one without any has the fingerprint zero.
     """
-    words = text.lower().split()
-    columns = (islice(words, skipped, None) for skipped in range(min(shingle_words, len(words))))
-    shingles = map(b" ".join, zip(*columns))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return int(np.packbits(votes > len(hashes) // 2).view(np.uint64)[0])
+    votes, shingles = np.zeros(64, np.uint32), 0
+    for hashes in _shingle_hashes(text, shingle_words):
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        shingles += len(hashes)
+    return int(np.packbits(votes > shingles // 2).view(np.uint64)[0])
 
 
 def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
@@ -58,9 +61,10 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
     That is the least id that any chain of links reaches, the document's own included. Equal
     fingerprints are searched as one, however many documents have them.
 
-    A null text is empty, and all texts without words form one group. Every row is returned, even
-    if it is repeated. A null id names a group only if the group has no other. Columns besides
-    ``doc_id`` and ``text`` are ignored, and no documents give no rows.
+    A null text is empty, and all texts without words form one group. In a very long text every
+    shingle votes, and a tied bit is 0. Every row is returned, even if it is repeated. A null id
+    names a group only if the group has no other. Columns besides ``doc_id`` and ``text`` are
+    ignored, and no documents give no rows.
     """
     return _with_leaders(docs, settings).select(
         F.col("row.doc_id"),
@@ -113,3 +117,22 @@ def _with_leaders(docs: DataFrame, settings: SimHash) -> DataFrame:
 def _fingerprints(shingle_words: int, texts: pa.Array) -> list[pa.Array]:
     values = [fingerprint(text or b"", shingle_words) for text in texts.to_pylist()]
     return [pa.array(np.array(values, np.uint64).view(np.int64))]
+
+
+def _shingle_hashes(text: bytes, shingle_words: int) -> Iterator[np.ndarray]:
+    """The hashes of one stretch of a text after another, so that its length costs no memory."""
+    words, start, word_count = [], 0, 0
+    while start < len(text):
+        end = _WORD_END.search(text, start + _STRETCH_BYTES).end()
+        stretch = text[start:end].lower().split()
+        words += stretch
+        columns = (islice(words, skipped, None) for skipped in range(shingle_words))
+        yield (hashes := _hashes_of(zip(*columns)))
+        words, start, word_count = words[len(hashes) :], end, word_count + len(stretch)
+    if 0 < word_count < shingle_words:
+        yield _hashes_of([words])
+
+
+def _hashes_of(shingles: Iterable[Sequence[bytes]]) -> np.ndarray:
+    joined = map(b" ".join, shingles)
+    return np.fromiter(map(xxh64_intdigest, joined, repeat(_HASH_SEED)), np.uint64)

@@ -1,11 +1,12 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 
 from riskloom.llm import queries
 from riskloom.llm.components import components_of
-from riskloom.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from riskloom.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
 from riskloom.llm.vantage_tree import close_links, overlapping_shards
 from tests.llm import brute_force
 from tests.llm.corpus import documents, odd_documents, prose, with_clashing_columns
@@ -63,6 +64,24 @@ def test_a_crowd_is_split_and_never_becomes_all_its_pairs(spark):
     assert close_links(fingerprints, 3, 3000).count() < sum(sizes) < 20 * len(crowd)
 
 
+@pytest.mark.parametrize("stretch_bytes", [1, 7, 1000])
+def test_a_fingerprint_is_the_same_in_stretches_of_any_size(monkeypatch, stretch_bytes):
+    monkeypatch.setattr("riskloom.llm.simhash._STRETCH_BYTES", stretch_bytes)
+    for _, text in odd_documents():
+        assert fingerprint((text or "").encode(), 3) == brute_force.simhash(text)
+
+
+def test_a_very_long_text_needs_less_memory_than_its_own_size():
+    text = f"{prose(1, 5000)} ".encode() * 150
+    tracemalloc.start()
+    try:
+        fingerprint(text, 3)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < len(text)
+
+
 def test_odd_documents(spark, cluster_plans):
     long = prose(5, 3000)
     rows = [
