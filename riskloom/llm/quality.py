@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.documents import join_findings, row_key
-from riskloom.llm.tasks import replace_text
+from riskloom.llm.tasks import replace_text, type_of
 from riskloom.llm.text_classifier import FEATURE_COUNT, TextClassifier, features_of
 from riskloom.operators.joins import lookup
 from riskloom.sources.workspace import materialized
@@ -54,8 +54,9 @@ def score_quality(
     document. In its site's rates a document counts with its label, or else with its text score.
     It is left out of the rates by which it is judged itself.
 
-    A null text, host or path is an empty one, and a text without words is never kept. Null labels
-    are ignored and conflicting ones averaged; without any, all scores are one half. Every row is
+    A null text, host or path is an empty one. A text without words is never kept, and a very long
+    one is judged whole. Null labels are ignored and conflicting ones averaged; without any, all
+    scores are one half. A score that ties with the threshold keeps its document. Every row is
     scored and counted, even if its id is null or repeated. Other columns are ignored, and no
     documents give no rows.
     """
@@ -78,7 +79,8 @@ def drop_low_quality(
 def _scores(
     docs: DataFrame, labels: DataFrame, host: Column, path: Column, rules: QualityRules
 ) -> DataFrame:
-    known = labels.select("doc_id", F.col("quality").cast("double")).where("quality IN (0, 1)")
+    doc_id = F.col("doc_id").try_cast(type_of(docs, "doc_id")).alias("doc_id")
+    known = labels.select(doc_id, F.col("quality").cast("double")).where("quality IN (0, 1)")
     known = known.groupBy("doc_id").agg(F.avg("quality").alias("label"))
     classifier = _fit(docs, known, rules.training_rows)
 
@@ -91,7 +93,7 @@ def _scores(
     read = replace_text(texts, "text", partial(_read, classifier), "evidence double, blank boolean")
     text_score = _chance(F.col("evidence") + classifier.base_log_odds)
     rows = materialized(
-        read.join(known, F.col("row.doc_id") == F.col("doc_id"), "left")
+        lookup(read.withColumn("doc_id", F.col("row.doc_id")), known, "doc_id")
         .withColumn("own", F.coalesce("label", text_score))
         .drop("doc_id", "label")
     )

@@ -5,7 +5,7 @@ from riskloom.llm.documents import read_table
 from riskloom.llm.quality import QualityRules, drop_low_quality, score_quality
 from riskloom.llm.urls import host_of, section_of
 from tests.llm.corpus import odd_documents, prose, with_clashing_columns
-from tests.support import by_key, frame_of, rows_of
+from tests.support import TINY_PARTITIONS, by_key, frame_of, logged_tasks, rows_of, session_settings
 
 DOCS, LABELS = "doc_id long, text string, url string", "doc_id long, quality int"
 
@@ -73,6 +73,18 @@ def test_odd_rows(spark):
     assert all(text and text.strip() and "BUY" not in text for text in texts)
 
 
+def test_rows_without_an_id_do_not_meet_in_one_task(spark, tmp_path, cluster_plans):
+    docs = spark.range(0, 9000, numPartitions=8).select(
+        F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id"),
+        F.col("id").cast("string").alias("text"),
+        F.format_string("http://%d.test/", "id").alias("url"),
+    )
+    labels = frame_of(spark, LABELS, (1, 1), (2, 0))
+    with session_settings(spark, TINY_PARTITIONS), logged_tasks(spark, tmp_path / "log") as tasks:
+        assert len(rows_of(score_quality(docs, labels, **site()))) == 9000
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 2000
+
+
 def test_empty_tables(spark):
     docs, no_labels = frame_of(spark, DOCS, (1, "a", None), (2, "b", None)), frame_of(spark, LABELS)
     scores = by_key(score_quality(docs, no_labels, **site()), "doc_id", "quality_score", "keep")
