@@ -12,20 +12,34 @@ from riskloom.sources.tables import table_path
 # A table of a few numbers per row is broadcast up to this length, which is some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
 
+# The blocks of kana and of the common Han characters, which are written without spaces.
+_UNSPACED = r"\u3040-\u30FF\u3400-\u9FFF"
+_WORD = rf"[\p{{L}}\p{{N}}\p{{M}}&&[^{_UNSPACED}]]+|[\p{{L}}&&[{_UNSPACED}]]"
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One Parquet table of a corpus."""
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def edition_of(spark: SparkSession, data_dir: str, *tables: str) -> str:
+    """A name that changes when a file of the tables is added, removed or rewritten.
+
+    It is made from the names, sizes and dates of the files, so none of them is read.
+    """
+    paths = [table_path(data_dir, table) for table in tables]
+    files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+    return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+
+
 def whole_text(column: str = "text") -> Column:
     """The text with null as empty, and with U+FFFD for any bytes that are not UTF-8."""
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit("")).alias(column)
 
 
 def words_of(text: Column) -> Column:
-    """The runs of letters and digits in lower case."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
+    """The runs of letters and digits in lower case. A Chinese or Japanese character is a word."""
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
