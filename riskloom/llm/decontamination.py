@@ -27,9 +27,10 @@ _ROUNDING_ROOM = 1e-9
 class Containment:
     """A document contains an item if it holds the share ``threshold`` of its distinct shingles.
 
-    Words are runs of letters and digits, in lower case. An item shorter than a shingle must occur
-    whole, and one below ``fewest_item_words`` is too common a phrase to count as a leak. The
-    benchmark's hashes are broadcast while there are at most ``broadcast_rows``, and else shuffled.
+    Words are runs of letters and digits in lower case, or single Chinese or Japanese characters.
+    An item shorter than a shingle must occur whole, and one below ``fewest_item_words`` is too
+    common a phrase to count as a leak. The benchmark's hashes are broadcast while there are at most
+    ``broadcast_rows``, and else shuffled.
     """
 
     shingle_words: int = 5
@@ -47,9 +48,9 @@ def contained_items(
 ) -> DataFrame:
     """Each ``doc_id`` and ``item_id`` whose exact ``containment`` reaches the threshold.
 
-    A null or empty text contains nothing and is contained in nothing. Rows that repeat both id
-    and text count once; null ids are returned as they are. Other columns are ignored, and an
-    empty table on either side gives no rows.
+    A null or empty text contains nothing and is contained in nothing, and a very long one is
+    searched to its end. Rows that repeat both id and text count once; null ids are returned as they
+    are. Other columns are ignored, and an empty table on either side gives no rows.
     """
     return _matches(docs, benchmark, settings).select("row.doc_id", "item.item_id", "containment")
 
@@ -114,8 +115,11 @@ def _matches(docs: DataFrame, benchmark: DataFrame, settings: Containment) -> Da
         .select("row", "item")
     )
 
-    texts = docs.select("doc_id", "text")
-    suspects = join_findings(texts, row_key(), candidates.select("row"), "semi")
+    # Picking out more suspects than can be broadcast would shuffle every text. While the items can
+    # be broadcast, it costs less to take the shingles of all texts again where they lie.
+    suspects = docs.select("doc_id", "text")
+    if candidates.count() <= settings.broadcast_rows or shingle_count > settings.broadcast_rows:
+        suspects = join_findings(suspects, row_key(), candidates.select("row"), "semi")
     offered = shingles_of(suspects).select("row", "hash", "shingle")
     present = look_up(offered, items.select("hash").distinct(), shingle_count, "semi").drop("hash")
     wanted = lookup(candidates, items.select("item", "size", "shingle"), "item", "inner")

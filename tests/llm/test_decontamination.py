@@ -19,7 +19,7 @@ from tests.llm.corpus import (
     recorded_plans,
     with_clashing_columns,
 )
-from tests.support import by_key, frame_of, read_table, rows_of
+from tests.support import by_key, frame_of, logged_tasks, read_table, rows_of
 
 
 def benchmark_of(spark, items):
@@ -66,6 +66,28 @@ def test_rows_are_judged_by_their_own_text_and_without_python(spark):
     assert report.count((1, True, 2, 7, 1.0)) == 2 and (1, False, 0, None, None) in report
 
 
+def test_items_are_found_in_scripts_that_have_no_spaces(spark):
+    # These sentences are made up for the test.
+    chinese, japanese = "小明有三个苹果又买了五个现在一共有几个", "りんごをみっつかうといくらになりますか"
+    rows = [(1, f"请回答{chinese}答案是八"), (2, f"では{japanese}とたずねた"), (3, chinese[:9])]
+    benchmark = benchmark_of(spark, [(7, chinese), (8, japanese)])
+    found = contained_items(documents(spark, rows), benchmark)
+    assert by_key(found, "doc_id", "item_id", "containment") == {1: (7, 1.0), 2: (8, 1.0)}
+
+
+def test_texts_stay_in_place_however_many_are_suspect(spark, tmp_path, monkeypatch, cluster_plans):
+    monkeypatch.setattr("riskloom.llm.documents.BROADCAST_ROWS", 20)
+    item = prose("item", 12)
+    rows = [(number, f"{prose(number, 5000)} {item * (number % 2)}") for number in range(60)]
+    docs, benchmark = documents(spark, rows), benchmark_of(spark, [(1, item)])
+    with logged_tasks(spark, tmp_path / "events") as tasks:
+        report = contamination_report(docs, benchmark, Containment(broadcast_rows=20))
+        flags = by_key(report, "doc_id", "contaminated")
+    assert flags == {number: number % 2 == 1 for number, _ in rows}
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+    assert shuffled < sum(len(text) for _, text in rows) / 10
+
+
 def test_empty_tables(spark):
     some = [(1, prose(1, 20))]
     assert rows_of(contamination_report(documents(spark, []), benchmark_of(spark, some))) == []
