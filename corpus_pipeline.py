@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskloom import build_session
 from riskloom.llm.decontamination import drop_contaminated
-from riskloom.llm.documents import read_table
+from riskloom.llm.documents import edition_of, read_table
 from riskloom.llm.packing import pack_sequences, pieces_of
 from riskloom.llm.personal_data import redact
 from riskloom.llm.quality import drop_low_quality
@@ -62,15 +62,17 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, writing each result as Parquet for the next to read.
 
-    Run again with the same ``output_dir``, it resumes after the last stage that finished.
+    Run again with the same ``output_dir``, it resumes after the last stage that finished. If any
+    input file has changed since, it starts afresh and replaces the earlier results.
     """
     output_dir = output_dir or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
+    edition = edition_of(spark, sf_dir, "documents", "labels", "benchmark")
     for name, stage in STAGES:
         table = SnapshotTable(spark, f"{output_dir}/{name}")
-        if not table.writes():
+        if not table.writes() or table.current().batch != edition:
             with short_lived_scratch():
-                table.replace(stage(spark, docs, sf_dir))
+                table.replace(stage(spark, docs, sf_dir), edition)
         docs = table.read()
     return docs
 
