@@ -19,7 +19,7 @@ LEAKING = {300: f"{prose(300, 200)} {ITEM} {prose(301, 200)}"}
 PRIVATE = {400: f"{prose(400, 90)} kim@example.com {prose(401, 90)}"}
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def corpus_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     texts = CLEAN | JUNK | COPIES | LEAKING | PRIVATE
@@ -58,6 +58,20 @@ def test_every_stage_takes_effect_and_a_stopped_run_resumes(spark, corpus_dir, t
     assert_packs_every_id_once(pieces, ids, 2048)
 
 
+def test_results_of_other_inputs_are_not_resumed(spark, corpus_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("clean", corpus_pipeline.decontaminate)])
+
+    def dropped():
+        kept = by_key(corpus_pipeline.run(spark, corpus_dir, str(tmp_path)), "doc_id", "text")
+        return (CLEAN | LEAKING).keys() - kept.keys()
+
+    assert dropped() == {300}
+    newer = pa.Table.from_pylist([{"item_id": 1, "text": CLEAN[0]}])
+    pq.write_table(newer, f"{corpus_dir}/benchmark.parquet")
+    assert dropped() == dropped() == {0}
+    assert len(SnapshotTable(spark, f"{tmp_path}/clean").writes()) == 2
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_and_empty_tables(spark, corpus_dir, name, stage):
     rows = [(doc_id, text, None, None, None) for doc_id, text in odd_documents()]
