@@ -44,9 +44,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     that sorts first is taken. Pages of a host with the same lines count as one, and a neighbour
     that carries the same article is passed over, so a copy never erases its original.
 
-    Null or empty html gives an empty text. A page without a host, or alone on it, is read by its
-    markup only. Every row is returned, even if its id is null or repeated. Other columns are
-    ignored, and no pages give no rows.
+    Null or empty html gives an empty text, and a very long page is read to its end. A page without
+    a host, or alone on it, is read by its markup only. Every row is returned, even if its id is
+    null or repeated. Other columns are ignored, and no pages give no rows.
     """
     pages = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), whole_text("html"))
     placed = pages.select("host", path_of(F.col("url")).alias("path"), "html").where("host != ''")

@@ -48,9 +48,10 @@ def find_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrapping(
     Spans count code points, exclude their end and are sorted. Seeds have confidence 1 and may
     overlap seeds of other kinds. A discovered value has the kind ``identifier`` wherever it occurs.
 
-    A null or empty text has no spans. Every row is returned, even if its id is null or repeated;
-    copies of a value support a cue only once. Other columns are ignored, and no documents give
-    no rows.
+    A null or empty text has no spans, and a very long one is searched to its end. Spans that start
+    together are ordered by end and then kind. Every row is returned, even if its id is null or
+    repeated; copies of a value support a cue only once. Other columns are ignored, and no documents
+    give no rows.
     """
     span = F.struct("start", "end", "kind", "confidence")
     lists = _spans(docs, settings).groupBy("row").agg(F.collect_list(span).alias("spans"))

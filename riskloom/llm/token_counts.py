@@ -49,9 +49,9 @@ def count_section_tokens(
 
     Sections are clipped to the text, and where two overlap the earlier or longer keeps the
     overlap. One that is null, lacks a bound or is left empty is dropped. Text in no section forms
-    sections without a name, and a null or empty text is one such section with no tokens. Every
-    row is counted, even if its id is null or repeated. Other columns are ignored, and no
-    documents give no rows.
+    sections without a name, and a null or empty text is one such section with no tokens. A very
+    long text is encoded whole. Every row is counted, even if its id is null or repeated. Other
+    columns are ignored, and no documents give no rows.
     """
     sections = F.transform(
         "sections", lambda one: F.struct(one["name"], one["start"], one["end"])
