@@ -4,7 +4,8 @@
 
 The data folder holds the Parquet tables ``documents``, ``labels`` and ``benchmark``. Each stage
 works on all that the one before it kept, and all but the last return the columns they were given.
-Every stage accepts nulls in any column, repeated rows, extra columns and an empty table.
+Every stage reads whole texts however long, and turns an empty table into an empty one. Any column
+may be null, and extra columns of any name pass through untouched until packing leaves them out.
 """
 
 import argparse
@@ -25,28 +26,46 @@ from riskloom.sources.workspace import new_folder, short_lived_scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects, given source and language. Null and blank texts go too."""
+    """Drop what the classifier rejects, given source and language.
+
+    Null and blank texts go too, and a null source or language counts as an empty one. A score at
+    the threshold stays. Repeated rows stay or go together.
+    """
     labels = read_table(spark, sf_dir, "labels")
     return drop_low_quality(docs, labels, host=F.col("source"), path=F.col("lang"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of exact and near copies: that with the least id."""
+    """Keep one row of each group of exact and near copies: that with the least id.
+
+    A null id comes last, and a hash of the text decides between equal ids. A repeated row stays
+    once at most, and all null and blank texts are one group.
+    """
     return drop_near_duplicates(docs, SimHash(shingle_words=3, max_distance=3))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that contains an item of the benchmark. Null and empty texts stay."""
+    """Drop every row that contains an item of the benchmark.
+
+    A row exactly at the threshold goes. Null and empty texts stay, and repeated rows stay or go
+    together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks and count ``n_chars`` again. A null text changes nothing."""
+    """Replace personal data by marks and count ``n_chars`` again.
+
+    No row is dropped, and repeated rows are redacted alike. A null text changes nothing.
+    """
     return redact(docs).withColumn("n_chars", F.coalesce(F.length("text"), "n_chars").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2048 tokens, and return the pieces with their ids."""
+    """Pack every row into sequences of 2048 tokens, and return the pieces with their ids.
+
+    A null or empty text is just the end id, and a repeated row is packed each time.
+    """
     return pieces_of(pack_sequences(docs, Vocabulary.load()))
 
 
