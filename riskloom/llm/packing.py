@@ -29,8 +29,8 @@ class Packing:
     """The shape of the sequences.
 
     A document is cut where it exceeds ``capacity``, and further only if its pool would otherwise
-    waste more than the share ``padding_goal``. A pool is ``pool_pieces`` pieces that are balanced
-    together; it bounds a task's memory.
+    waste more than the share ``padding_goal``. A pool is ``pool_pieces`` pieces, and as many more
+    as fill its last window, that are balanced together; it bounds a task's memory.
     """
 
     capacity: int = 2048
@@ -59,6 +59,11 @@ class Piece(NamedTuple):
             for at in range(0, len(self.ids), length)
         ]
 
+    def split(self, length: int) -> tuple["Piece", "Piece"]:
+        """The first ``length`` ids, and the rest."""
+        rest = self._replace(start=self.start + length, ids=self.ids[length:])
+        return self._replace(ids=self.ids[:length]), rest
+
 
 def pack_sequences(
     docs: DataFrame, vocabulary: Vocabulary, packing: Packing = Packing()
@@ -164,8 +169,8 @@ def _cut_off(window: list[Piece], capacity: int) -> list[Piece]:
     while (excess := _load(window) - capacity) > 0:
         last = window.pop()
         if (kept := _length(last) - excess) > 0:
-            window.append(last._replace(ids=last.ids[:kept]))
-            last = last._replace(start=last.start + kept, ids=last.ids[kept:])
+            head, last = last.split(kept)
+            window.append(head)
         offcut.append(last)
     return offcut
 
@@ -178,23 +183,33 @@ def _load(window: list[Piece]) -> int:
     return sum(map(_length, window))
 
 
-def _pools(vocabulary: Vocabulary, packing: Packing, batches: Batches) -> Iterator[list[Piece]]:
-    pool: list[Piece] = []
+def _pieces(vocabulary: Vocabulary, packing: Packing, batches: Batches) -> Iterator[Piece]:
     for batch in slices(batches, "text"):
         ids, bounds = encoder_for(vocabulary).encode(batch["text"], packing.end_id)
         for doc_id, document in zip(batch["doc_id"], np.split(ids, bounds[1:-1])):
-            for piece in Piece(doc_id, len(document), 0, document).cut(packing.capacity):
-                pool.append(piece)
-                if len(pool) == packing.pool_pieces:
-                    yield pool
-                    pool = []
+            yield from Piece(doc_id, len(document), 0, document).cut(packing.capacity)
+
+
+def _pools(pieces: Iterator[Piece], packing: Packing) -> Iterator[list[Piece]]:
+    """Pools end at a whole number of windows, as one of short documents fills only a few."""
+    pool, tokens = [], 0
+    for piece in pieces:
+        room = -tokens % packing.capacity
+        if len(pool) >= packing.pool_pieces and _length(piece) > room:
+            if room > packing.padding_goal * tokens:
+                head, piece = piece.split(room)
+                pool.append(head)
+            yield pool
+            pool, tokens = [], 0
+        pool.append(piece)
+        tokens += _length(piece)
     if pool:
         yield pool
 
 
 def _pack_partition(vocabulary: Vocabulary, packing: Packing, batches: Batches) -> Batches:
     sequence_ids = count(TaskContext.get().partitionId() * _SEQUENCES_PER_TASK)
-    for pool in _pools(vocabulary, packing, batches):
+    for pool in _pools(_pieces(vocabulary, packing, batches), packing):
         windows = pack_pool(pool, packing)
         contents = [np.concatenate([piece.ids for piece in window]) for window in windows]
         yield pa.record_batch(
