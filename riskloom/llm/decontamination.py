@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.documents import BROADCAST_ROWS, join_findings, row_key, words_of
+from riskloom.llm.documents import BROADCAST_ROWS, join_findings, row_key, sifted, words_of
 from riskloom.operators.joins import lookup
 from riskloom.sources.workspace import materialized
 
@@ -30,7 +30,7 @@ class Containment:
     Words are runs of letters and digits in lower case, or single Chinese or Japanese characters.
     An item shorter than a shingle must occur whole, and one below ``fewest_item_words`` is too
     common a phrase to count as a leak. The benchmark's hashes are broadcast while there are at most
-    ``broadcast_rows``, and else shuffled.
+    ``broadcast_rows``. More are shuffled, with just the shingles that pass a Bloom filter of them.
     """
 
     shingle_words: int = 5
@@ -104,7 +104,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, settings: Containment) -> Da
     def look_up(shingles: DataFrame, hashes: DataFrame, count: int, how: str) -> DataFrame:
         if count <= settings.broadcast_rows:
             return shingles.join(F.broadcast(hashes), "hash", how).distinct()
-        return lookup(shingles.distinct(), hashes, "hash", how)
+        return lookup(sifted(shingles, hashes, "hash").distinct(), hashes, "hash", how)
 
     sketches = items.where("in_sketch").select("hash", "item", "hits_needed")
     candidates = materialized(

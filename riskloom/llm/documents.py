@@ -1,6 +1,7 @@
 """The reading, expressions and joins that the operators on documents have in common."""
 
 from collections.abc import Callable
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,9 @@ from riskloom.sources.tables import table_path
 # A table of a few numbers per row is broadcast up to this length, which is some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
 
+# A hash sets this many bits in one 64-bit cell of a Bloom filter, each chosen by six of its own.
+_BLOOM_BITS = 4
+
 # The blocks of kana and of the common Han characters, which are written without spaces.
 _UNSPACED = r"\u3040-\u30FF\u3400-\u9FFF"
 _WORD = rf"[\p{{L}}\p{{N}}\p{{M}}&&[^{_UNSPACED}]]+|[\p{{L}}&&[{_UNSPACED}]]"
@@ -71,6 +75,26 @@ def join_findings(
     return lookup(keyed, findings, name, how).drop(name)
 
 
+def sifted(
+    rows: DataFrame, wanted: DataFrame, column: str, cells: int = BROADCAST_ROWS
+) -> DataFrame:
+    """All rows whose 64-bit hash in ``column`` is among those ``wanted``, and a few others.
+
+    The rows stay where they are. What is broadcast is a Bloom filter of at most ``cells`` rows,
+    however many hashes are wanted. At five hashes a cell, about 1% of the other rows get through.
+    """
+    value, one = F.col(column), F.lit(1).cast("long")
+    places = (F.shiftright(value, 6 * number).bitwiseAND(63) for number in range(_BLOOM_BITS))
+    bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+    mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
+    cell = F.shiftrightunsigned(value, 6 * _BLOOM_BITS) % cells
+
+    number, contents = unused_name(), unused_name()
+    bloom = wanted.groupBy(cell.alias(number)).agg(F.bit_or(mask).alias(contents))
+    passes = (cell == F.col(number)) & (F.bitwise_not(contents).bitwiseAND(mask) == 0)
+    return rows.join(F.broadcast(bloom), passes, "semi")
+
+
 def unused_name() -> str:
     """A name for a working column that no input column has."""
     return f"_{uuid4().hex}"

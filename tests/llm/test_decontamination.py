@@ -88,6 +88,18 @@ def test_texts_stay_in_place_however_many_are_suspect(spark, tmp_path, monkeypat
     assert shuffled < sum(len(text) for _, text in rows) / 10
 
 
+def test_a_benchmark_too_large_to_broadcast_moves_few_shingles(spark, tmp_path, cluster_plans):
+    items = [(number, prose(f"item {number}", 30)) for number in range(10)]
+    rows = [(number, prose(number, 5000)) for number in range(10, 60)]
+    rows += [(number, f"{prose(number, 5000)} {item}") for number, item in items]
+    docs, benchmark = documents(spark, rows), benchmark_of(spark, items)
+    with logged_tasks(spark, tmp_path / "events") as tasks:
+        found = contained_items(docs, benchmark, Containment(broadcast_rows=20))
+        assert by_key(found, "doc_id", "item_id") == {number: number for number, _ in items}
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+    assert shuffled < sum(len(text) for _, text in rows) / 10
+
+
 def test_empty_tables(spark):
     some = [(1, prose(1, 20))]
     assert rows_of(contamination_report(documents(spark, []), benchmark_of(spark, some))) == []

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.llm.documents import BROADCAST_ROWS, join_findings, row_key
+from riskloom.llm.documents import BROADCAST_ROWS, join_findings, row_key, sifted
 from tests.llm.corpus import documents, plan_of, with_clashing_columns
 from tests.support import by_key
 
@@ -13,3 +13,11 @@ def test_texts_move_only_if_the_findings_are_too_many(spark, cluster_plans, entr
     kept = join_findings(docs, row_key(), findings, "anti", F.lit(entries))
     assert kept.columns == docs.columns and by_key(kept, "doc_id", "text") == {1: "b", None: "c"}
     assert ("hashpartitioning" in plan_of(kept)) == shuffles
+
+
+def test_sifting_keeps_every_wanted_hash_and_few_others(spark):
+    rows = spark.range(105_000).withColumn("hash", F.xxhash64("id"))
+    passed = sifted(rows, rows.where("id < 5000"), "hash", cells=1000)
+    wanted, others = passed.selectExpr("count_if(id < 5000)", "count_if(id >= 5000)").first()
+    assert passed.columns == rows.columns
+    assert wanted == 5000 and others < 1500
