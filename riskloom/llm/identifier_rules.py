@@ -1,7 +1,8 @@
 """Formats that identify a person or an account by their shape alone.
 
 The patterns are in Java's dialect. Their possessive repeats and look-behinds change no match.
-They keep the search linear, and off the stack, in very long runs of letters or digits.
+They keep the search linear, and off the stack, in very long runs of letters or digits. A number
+that is too short to be accepted is not matched at all, as every match becomes a row to shuffle.
 """
 
 from collections.abc import Callable
@@ -64,7 +65,7 @@ EMAIL = Rule(
     r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
 )
 IP = Rule("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _is_address)
-CARD = Rule("card", r"[0-9](?:[\x20-]?[0-9])++", _is_card)
+CARD = Rule("card", r"[0-9](?:[\x20-]?[0-9]){15,}+", _is_card)
 PHONE = Rule("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone)
 # An access token of 40 hexadecimal digits in quotes.
 SECRET = Rule("secret", r"""(?<=["'])[0-9a-f]{40}(?=["'])""", _is_secret)
@@ -76,6 +77,8 @@ SEED_RULES = (*CONTACT_RULES, SECRET)
 # digit or an at sign, together with any groups of digits that continue it after a space.
 CANDIDATE = Rule(
     "identifier",
-    r"(?<![\w.@+/-])[A-Za-z_.+/-]*+[0-9@](?:[.@+/-]*+\w++|(?<=[0-9])\x20[0-9]++)++",
+    r"(?<![\w.@+/-])(?=[A-Za-z_.+/-]*+[0-9@])"
+    rf"(?=(?:[\w.@+/-]|\x20(?=[0-9])){{{_SHORTEST_IDENTIFIER}}})"
+    r"[A-Za-z_.+/-]*+[0-9@](?:[.@+/-]*+\w++|(?<=[0-9])\x20[0-9]++)++",
     _could_identify,
 )

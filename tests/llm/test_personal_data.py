@@ -5,8 +5,10 @@ import re
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.llm import queries
+from riskloom.llm.identifier_rules import CANDIDATE
 from riskloom.llm.personal_data import Bootstrapping, find_personal_data, redact, trusted_cues
 from tests.llm import brute_force
 from tests.llm.corpus import (
@@ -16,7 +18,7 @@ from tests.llm.corpus import (
     recorded_plans,
     with_clashing_columns,
 )
-from tests.support import by_key, read_table, rows_of
+from tests.support import by_key, logged_tasks, read_table, rows_of
 
 SEEDS_ONLY = Bootstrapping(passes=0)
 FRAGMENTS = [
@@ -117,6 +119,31 @@ def test_very_long_runs_and_very_many_spans(spark):
     assert texts[6] == "<IP>.<IP>.1." + "a." * 150_000
 
 
+def test_short_numbers_are_passed_over_where_they_lie(spark, tmp_path):
+    chance = random.Random(2)
+    tables = [", ".join(str(chance.randrange(10_000)) for _ in range(3000)) for _ in range(30)]
+    docs = documents(spark, enumerate(f"{table}, a@b.org" for table in tables))
+    with logged_tasks(spark, tmp_path / "events") as tasks:
+        spans = by_key(find_personal_data(docs), "doc_id", "spans")
+    assert [[span["start"] for span in spans[number]] for number in range(len(tables))] == [
+        [len(table) + 2] for table in tables
+    ]
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+    assert shuffled < sum(map(len, tables)) / 10
+
+
+def test_candidates_are_the_long_matches_of_the_plain_pattern(spark):
+    plain = r"(?a)(?<![\w.@+/-])[A-Za-z_.+/-]*[0-9@](?:[.@+/-]*\w++|(?<=[0-9]) [0-9]++)+"
+    chance = random.Random(6)
+    rows = [(number, "".join(chance.choices("11122  ab@.-/,é", k=30))) for number in range(3000)]
+    matches = F.regexp_extract_all("text", F.lit(CANDIDATE.pattern), 0)
+    found = documents(spark, rows).withColumn("found", F.filter(matches, CANDIDATE.accepts))
+    assert by_key(found, "doc_id", "found") == {
+        number: [match for match in re.findall(plain, text) if len(match) >= 6]
+        for number, text in rows
+    }
+
+
 def test_no_documents(spark):
     assert rows_of(find_personal_data(documents(spark, []))) == []
 
