@@ -4,6 +4,8 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
+_STRIPE = 8192
+
 
 def common_subsequence(left: Sequence[int], right: Sequence[int]) -> list[tuple[int, int]]:
     """The pairs of positions, in rising order, at which a longest common subsequence lies."""
@@ -43,9 +45,21 @@ def _equal_head(left: list[int], right: list[int]) -> int:
 
 
 def _lengths(left: list[int], right: list[int]) -> np.ndarray:
-    """The length of the longest common subsequence of ``left`` and each prefix of ``right``."""
-    values, lengths = np.array(right), np.zeros(len(right) + 1, np.int32)
-    for value in left:
-        extended = lengths[:-1] + (values == value)
-        lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], extended))
-    return lengths
+    """The length of the longest common subsequence of ``left`` and each prefix of ``right``.
+
+    A stripe of places is the bits of one integer, set where the length does not rise, and a single
+    addition advances them all (Hyyrö, 2004). What it carries over goes to the next stripe.
+    """
+    carries, rises = [0] * len(left), [False]
+    for start in range(0, len(right), _STRIPE):
+        stripe, places = right[start : start + _STRIPE], {}
+        for place, value in enumerate(stripe):
+            places[value] = places.get(value, 0) | 1 << place
+        width = len(stripe)
+        level = everywhere = (1 << width) - 1
+        for row, value in enumerate(left):
+            matched = level & places.get(value, 0)
+            total = level + matched + carries[row]
+            level, carries[row] = (total | (level ^ matched)) & everywhere, total >> width
+        rises += (bit == "0" for bit in reversed(f"{level:0{width}b}"))
+    return np.cumsum(rises)

@@ -3,6 +3,7 @@
 import re
 from html import unescape
 from itertools import pairwise
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
@@ -30,14 +31,15 @@ def extracted(spark, *pages):
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(SEQUENCES, SEQUENCES)
-def test_the_common_subsequence_is_a_longest_one(left, right):
+@given(SEQUENCES, SEQUENCES, st.sampled_from([1, 3, 8, 100]))
+def test_the_common_subsequence_is_a_longest_one(left, right, stripe):
     lengths = [0] * (len(right) + 1)
     for value in left:
         above, lengths = lengths, [0]
         for at, other in enumerate(right):
             lengths.append(above[at] + 1 if value == other else max(lengths[-1], above[at + 1]))
-    pairs = common_subsequence(left, right)
+    with patch("riskloom.llm.alignment._STRIPE", stripe):
+        pairs = common_subsequence(left, right)
     assert len(pairs) == lengths[-1]
     assert all(left[one] == right[other] for one, other in pairs)
     assert all(a[0] < b[0] and a[1] < b[1] for a, b in pairwise(pairs))
