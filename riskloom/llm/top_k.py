@@ -6,6 +6,7 @@ lists from their best ends, scoring each candidate that it meets. No unmet candi
 sum of the values reached, so a query stops as soon as its k-th result does.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil
 
@@ -22,14 +23,19 @@ from riskloom.sources.workspace import materialized
 _CELL = ("candidate_block", "query_block")
 _SCORES_AT_ONCE = 1 << 20
 _LONG = np.iinfo(np.int64)
+_EXACT_IN_DOUBLES = 2**53
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """How many candidates and queries meet in a task. The result does not depend on them."""
+    """How many candidates and queries meet in a task. The result does not depend on them.
+
+    Of long vectors there are fewer, so that neither side has much over ``components`` numbers.
+    """
 
     candidates: int = 16_384
     queries: int = 8_192
+    components: int = 1 << 22
 
 
 def quantized(vector: Column, scale: int) -> Column:
@@ -54,16 +60,13 @@ def top_inner_products(
         raise ValueError("k must be at least 1")
 
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        query_ids, weights = _as_matrix(asked)
-        ids, vectors = _as_matrix(offered.sort_by("vec_id"))
-        query, found, score = ThresholdSearch(ids, vectors).run(query_ids, weights, k).T
-        return pa.table({"query_id": query_ids[query], "vec_id": ids[found], "score": score})
+        return _search_cell(k, asked, offered)
 
     prepare_session(queries.sparkSession)
     queries, candidates = _usable(queries), _usable(candidates)
     counts = {
-        "candidate_block": max(1, ceil(candidates.count() / blocks.candidates)),
-        "query_block": max(1, ceil(queries.count() / blocks.queries)),
+        "candidate_block": _block_count(candidates, blocks.candidates, blocks.components),
+        "query_block": _block_count(queries, blocks.queries, blocks.components),
     }
     leaders = (
         _by_cell(queries, "query_block", "candidate_block", counts)
@@ -123,6 +126,30 @@ class ThresholdSearch:
         return best
 
 
+def _search_cell(k: int, asked: pa.Table, offered: pa.Table) -> pa.Table:
+    """Each query's k best of every kind of vector in a block of candidates."""
+    leaders, queries = [np.empty((0, 3), np.int64)], list(_kinds_of(asked))
+    for ids, vectors in _kinds_of(offered.sort_by("vec_id")):
+        lists = ThresholdSearch(ids, vectors)
+        for query_ids, weights in queries:
+            query, found, score = lists.run(query_ids, weights, k).T
+            leaders.append(np.column_stack([query_ids[query], ids[found], score]))
+    return pa.table(list(np.vstack(leaders).T), names=["query_id", "vec_id", "score"])
+
+
+def _kinds_of(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and vectors in groups of like length and magnitude.
+
+    One very long vector thus does not pad the others, nor a huge one force slow arithmetic on them.
+    """
+    _, length_classes = np.frexp(pc.list_value_length(rows["vector"]).to_numpy())
+    for length_class in np.unique(length_classes):
+        ids, vectors = _as_matrix(rows.filter(length_classes == length_class))
+        largest = np.abs(vectors, dtype=float).max(axis=1)
+        is_huge = largest**2 * vectors.shape[1] >= _EXACT_IN_DOUBLES
+        yield from ((ids[kind], vectors[kind]) for kind in (~is_huge, is_huge) if kind.any())
+
+
 def _bar(scores: np.ndarray, kth: np.ndarray, k: int) -> np.ndarray:
     """The least score that can still enter each query's results. One place is left for itself."""
     if scores.shape[1] > k + 1:
@@ -142,7 +169,7 @@ def _keep_best(offers: np.ndarray, kth: np.ndarray, k: int) -> np.ndarray:
 def _exactly_multipliable(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Doubles are fast, and exact while no sum passes 2**53. Python's integers serve beyond."""
     largest = [np.abs(side.astype(float)).max(initial=0) for side in (left, right)]
-    kind = float if largest[0] * largest[1] * left.shape[1] < 2**53 else object
+    kind = float if largest[0] * largest[1] * left.shape[1] < _EXACT_IN_DOUBLES else object
     return left.astype(kind), right.astype(kind)
 
 
@@ -166,6 +193,11 @@ def _usable(rows: DataFrame) -> DataFrame:
     return materialized(typed.groupBy("vec_id").agg(F.max(whole).alias("vector")).dropna())
 
 
+def _block_count(rows: DataFrame, most_rows: int, most_components: int) -> int:
+    count, components = rows.agg(F.count("*"), F.sum(F.size("vector"))).first()
+    return max(1, ceil(count / most_rows), ceil((components or 0) / most_components))
+
+
 def _by_cell(rows: DataFrame, own: str, other: str, counts: dict[str, int]) -> GroupedData:
     """Each row lies in one block of its own side, and is sent to every block of the other."""
     block = F.pmod(F.xxhash64("vec_id"), F.lit(counts[own])).cast("int")
