@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.documents import BROADCAST_ROWS, join_findings, row_key, sifted, words_of
+from riskloom.llm.documents import BROADCAST_ROWS, row_key, sifted, words_of
+from riskloom.llm.findings import join_findings
 from riskloom.operators.joins import lookup
 from riskloom.sources.workspace import materialized
 

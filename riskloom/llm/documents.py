@@ -7,7 +7,6 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.joins import lookup
 from riskloom.sources.tables import table_path
 
 # A table of a few numbers per row is broadcast up to this length, which is some tens of megabytes.
@@ -60,21 +59,6 @@ def row_key(*also: Column) -> Column:
     )
 
 
-def join_findings(
-    docs: DataFrame, key: Column, findings: DataFrame, how: str, entries: Column | int = 1
-) -> DataFrame:
-    """Join documents, with any columns, to stored ``findings`` whose ``row`` is their key.
-
-    The findings are counted, at ``entries`` for each row. Up to a fixed number they are broadcast,
-    so that no text has to move. Beyond it both sides are shuffled, and a hot key is split.
-    """
-    name = unused_name()
-    keyed, findings = docs.withColumn(name, key), findings.withColumnRenamed("row", name)
-    if (findings.agg(F.sum(F.lit(entries))).first()[0] or 0) <= BROADCAST_ROWS:
-        return keyed.join(F.broadcast(findings), name, how).drop(name)
-    return lookup(keyed, findings, name, how).drop(name)
-
-
 def sifted(
     rows: DataFrame, wanted: DataFrame, column: str, cells: int = BROADCAST_ROWS
 ) -> DataFrame:

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.documents import (
     BROADCAST_ROWS,
-    join_findings,
     let,
     row_key,
     unused_name,
     whole_text,
     words_of,
 )
+from riskloom.llm.findings import join_findings
 from riskloom.llm.identifier_rules import CANDIDATE, SEED_RULES, TELLTALE, Rule
 from riskloom.operators.joins import lookup
 from riskloom.sources.workspace import materialized

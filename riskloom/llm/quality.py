@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.documents import join_findings, row_key
+from riskloom.llm.documents import row_key
+from riskloom.llm.findings import join_findings
 from riskloom.llm.tasks import replace_text, type_of
 from riskloom.llm.text_classifier import FEATURE_COUNT, TextClassifier, features_of
 from riskloom.operators.joins import lookup

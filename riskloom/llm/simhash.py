@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from riskloom.llm.components import components_of
-from riskloom.llm.documents import join_findings, row_key, unused_name
+from riskloom.llm.documents import row_key, unused_name
+from riskloom.llm.findings import join_findings
 from riskloom.llm.tasks import replace_text
 from riskloom.llm.vantage_tree import close_links
 from riskloom.operators.joins import lookup

@@ -26,8 +26,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from riskloom.llm.documents import join_findings, whole_text
+from riskloom.llm.documents import whole_text
 from riskloom.llm.files import creating, file_numbers, open_file, unused_location
+from riskloom.llm.findings import join_findings
 from riskloom.llm.perfect_hash import PILOT_TYPE, bucket_count, buckets_of, find_pilots, slots_of
 from riskloom.llm.tasks import Batches, map_batches, runs, slices, spread_by, type_of
 from riskloom.llm.tokens import ID_TYPE, Vocabulary, encoder_for

@@ -1,8 +1,10 @@
 """Small corpora for the tests. All their text is made up."""
 
 import random
+import tracemalloc
 from contextlib import contextmanager
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,11 +13,15 @@ from tests.support import frame_of
 
 _SYLLABLES = "ka to mi ra su ne lo pi da vé gu hö ban ter".split()
 
+# An Arrow pool must outlive every buffer that was taken from it.
+_POOLS = []
+
 # Names of columns that the operators make or return.
 WORKING_NAMES = (
     "row hash count words width first fingerprint leader component_id host path own label keep "
     "evidence start end kind value spans confidence item shingle part shard offset payload "
-    "contents capture version lines deleted score rank query_id sequence_id ids _lookup_row"
+    "contents capture version lines deleted score rank query_id sequence_id ids _lookup_row "
+    "set_id size sketch bucket band tile component kept length terms counts number file position"
 ).split()
 
 
@@ -72,6 +78,24 @@ def recorded_plans():
         yield plans
 
 
+def peak_bytes(work):
+    """The result of a call, and the most memory that Python, NumPy and Arrow held for it."""
+    default = pa.default_memory_pool()
+    _POOLS.append(pa.proxy_memory_pool(default))
+    pa.set_memory_pool(_POOLS[-1])
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1] + _POOLS[-1].max_memory()
+    finally:
+        tracemalloc.stop()
+        pa.set_memory_pool(default)
+
+
+def shuffled_bytes(tasks):
+    """How much the tasks of an event log wrote to shuffles."""
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+
+
 def plan_of(frame):
     """The physical plan of a DataFrame before it runs."""
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -1,18 +1,6 @@
-import pytest
 from pyspark.sql import functions as F
 
-from riskloom.llm.documents import BROADCAST_ROWS, join_findings, row_key, sifted
-from tests.llm.corpus import documents, plan_of, with_clashing_columns
-from tests.support import by_key
-
-
-@pytest.mark.parametrize(("entries", "shuffles"), [(1, False), (BROADCAST_ROWS, True)])
-def test_texts_move_only_if_the_findings_are_too_many(spark, cluster_plans, entries, shuffles):
-    docs = with_clashing_columns(documents(spark, [(1, "a"), (1, "b"), (None, "c"), (None, None)]))
-    findings = documents(spark, [(1, "a"), (None, None)]).select(row_key().alias("row"))
-    kept = join_findings(docs, row_key(), findings, "anti", F.lit(entries))
-    assert kept.columns == docs.columns and by_key(kept, "doc_id", "text") == {1: "b", None: "c"}
-    assert ("hashpartitioning" in plan_of(kept)) == shuffles
+from riskloom.llm.documents import sifted
 
 
 def test_sifting_keeps_every_wanted_hash_and_few_others(spark):
