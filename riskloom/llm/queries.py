@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from riskloom.llm.decontamination import contamination_report
 from riskloom.llm.documents import read_table
 from riskloom.llm.identifier_rules import CANDIDATE, CONTACT_RULES, SEED_RULES, Rule
+from riskloom.llm.lexical_search import rank_documents
 from riskloom.llm.main_text import extract_main_text
+from riskloom.llm.minhash import MinHash, resemblance_groups
 from riskloom.llm.packing import pack_sequences, pieces_of
 from riskloom.llm.personal_data import find_personal_data
 from riskloom.llm.quality import score_quality
@@ -16,10 +18,14 @@ from riskloom.llm.simhash import near_duplicate_groups
 from riskloom.llm.token_counts import count_section_tokens, with_prose_sections
 from riskloom.llm.token_store import write_token_store
 from riskloom.llm.tokens import Vocabulary
-from riskloom.llm.top_k import quantized, top_inner_products
+from riskloom.llm.top_k import top_inner_products
+from riskloom.llm.vectors import quantized
 from riskloom.llm.warc import resolve_revisits, write_warc
+from riskloom.llm.whitening import Whitening, fit_whitening
 from riskloom.sources.workspace import materialized, new_folder
 
+_COMPONENTS = 4
+
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the group of near duplicates that it belongs to."""
@@ -98,6 +104,50 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def minhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that are linked by sharing four in five of their pairs of words."""
+    return resemblance_groups(read_table(spark, data_dir, "documents"), MinHash(shingle_words=2))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding on its first four whitened components, with the measures of the fit."""
+    x = F.col("x")
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", quantized(F.col("embedding"), 256).alias("x")
+    )
+    fit = fit_whitening(vectors, x)
+    explained = F.lit(fit.explained[:_COMPONENTS].tolist()).cast("array<double>")
+    measured = vectors.select(
+        "vec_id", _deviation(x, fit).alias("deviation"), fit.whitened(x, _COMPONENTS).alias("all")
+    )
+    return measured.select("*", F.posexplode("all").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fit.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        explained[F.col("place")].alias("explained"),
+        F.lit(fit.identity_error(_COMPONENTS)).alias("identity_error"),
+    )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each item of the benchmark, the twenty documents that match its terms best."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return rank_documents(docs, benchmark)
+
+
+def _deviation(vector: Column, fit: Whitening) -> Column:
+    """The squared distance from the mean times the squared count; null where it passes 64 bits."""
+
+    def square(value: Column, total: Column) -> Column:
+        offset = F.try_subtract(F.try_multiply(F.zeroifnull(value), F.lit(fit.count)), total)
+        return F.try_multiply(offset, offset)
+
+    sums = F.lit([total if abs(total) < 2**63 else None for total in fit.sums]).cast("array<long>")
+    return F.aggregate(F.zip_with(vector, sums, square), F.lit(0).cast("long"), F.try_add)
+
+
 def _spans_of(rule: Rule) -> Column:
     return F.filter("spans", lambda span: span["kind"] == rule.kind)
 

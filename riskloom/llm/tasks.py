@@ -1,6 +1,7 @@
 """Running Python inside Spark tasks, on Arrow batches of bounded size."""
 
 import io
+import re
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 from zipfile import ZipFile
@@ -17,6 +18,7 @@ Batches = Iterator[pa.RecordBatch]
 _ARCHIVE = "riskloom-library.zip"
 _BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SLICE_BYTES = 1 << 19
+_STRETCH_BYTES = 3 << 18
 
 
 def prepare_session(spark: SparkSession) -> None:
@@ -53,15 +55,49 @@ def replace_text(
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition small rows that stand for much work, which Spark would merge into a few tasks."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many tasks the session divides a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str) -> Batches:
     """Cut batches into runs of whole rows that hold about half a megabyte of the given column."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        for start, end in runs((np.cumsum(sizes, dtype=np.int64) - sizes) // _SLICE_BYTES):
-            yield batch[start:end]
+        yield from (batch[rows] for rows in chunks(sizes, _SLICE_BYTES))
+
+
+def stretches(texts: pa.Array, edge: re.Pattern[bytes]) -> Iterator[pa.Array]:
+    """Cut non-null texts into parts of under a megabyte, each just before a match of ``edge``.
+
+    Every part has a row for every text, and a text is its rows of all parts joined. Nothing is
+    copied. A part is longer only where a text goes on without any edge.
+    """
+    data, bounds = utf8_of(texts)
+    start = 0
+    while True:
+        wanted = min(start + _STRETCH_BYTES, len(data))
+        end = int(bounds[np.searchsorted(bounds, wanted)])
+        if wanted < end and (found := edge.search(data, wanted, end)):
+            end = found.start()
+        buffers = map(pa.py_buffer, (bounds.clip(start, end), data))
+        yield pa.LargeStringArray.from_buffers(len(texts), *buffers)
+        if (start := end) == len(data):
+            return
+
+
+def chunks(costs: np.ndarray, budget: int) -> list[slice]:
+    """Runs of items whose costs add up to at most the budget and one more item."""
+    return [slice(*run) for run in runs((np.cumsum(costs, dtype=np.int64) - costs) // budget)]
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions in all the given ranges, one range after another."""
+    shifts = starts - (np.cumsum(lengths) - lengths)
+    return np.repeat(shifts, lengths) + np.arange(lengths.sum())
 
 
 def runs(values: np.ndarray) -> list[tuple[int, int]]:

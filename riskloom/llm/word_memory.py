@@ -5,7 +5,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from riskloom.llm.tasks import utf8_of
+from riskloom.llm.tasks import ranges, utf8_of
 
 _SLOT_BITS = 19
 _KEY_BYTES = 24
@@ -42,8 +42,8 @@ class WordMemory:
         counts[unknown] = np.diff(fresh_bounds)
 
         bounds = np.r_[0, np.cumsum(counts)]
-        ids = self._ids.take(_ranges(slots * self._ids.shape[1] + 1, counts), mode="clip")
-        ids[_ranges(bounds[unknown], counts[unknown])] = fresh_ids
+        ids = self._ids.take(ranges(slots * self._ids.shape[1] + 1, counts), mode="clip")
+        ids[ranges(bounds[unknown], counts[unknown])] = fresh_ids
 
         storable = unknown[fits[unknown] & (counts[unknown] <= _IDS_PER_WORD)]
         free, first = np.unique(slots[storable], return_index=True)
@@ -66,9 +66,3 @@ def _keys_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for part in keys.T:
         hashes = (hashes ^ (hashes >> np.uint64(32)) ^ part) * _GOLDEN_RATIO
     return keys, sizes <= _KEY_BYTES, (hashes >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
-
-
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The positions in all the given ranges, one range after another."""
-    shifts = starts - (np.cumsum(lengths) - lengths)
-    return np.repeat(shifts, lengths) + np.arange(lengths.sum())

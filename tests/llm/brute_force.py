@@ -1,8 +1,9 @@
 """Slow, plain versions of what the corpus operators compute."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
+from math import floor, log
 from zlib import crc32
 
 import numpy as np
@@ -10,29 +11,75 @@ import regex
 from xxhash import xxh64_intdigest
 
 
+def _ascii_lower(text):
+    return re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
+
+
+def word_shingles(text, width):
+    words = re.findall(r"[^\x20\x09-\x0D]+", _ascii_lower(text))
+    starts = range(max(1, len(words) - width + 1)) if words else []
+    return [" ".join(words[at : at + width]) for at in starts]
+
+
 def simhash(text):
-    lower = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
-    words = re.findall(r"[^\x20\x09-\x0D]+", lower)
-    shingles = [
-        " ".join(words[at : at + 3]) for at in range(max(1, len(words) - 2))
-    ] if words else []
-    bits = [f"{xxh64_intdigest(shingle.encode(), 42):064b}" for shingle in shingles]
+    bits = [f"{xxh64_intdigest(shingle.encode(), 42):064b}" for shingle in word_shingles(text, 3)]
     return sum(
         1 << 63 - at for at, column in enumerate(zip(*bits)) if 2 * column.count("1") > len(bits)
     )
 
 
-def hamming_groups(fingerprints, max_distance):
-    """The least key that each key's fingerprint is connected to."""
-    groups = {key: {key} for key in fingerprints}
-    for one, other in combinations(fingerprints, 2):
-        is_close = (fingerprints[one] ^ fingerprints[other]).bit_count() <= max_distance
-        if is_close and groups[one] is not groups[other]:
+def _linked_groups(values, are_linked):
+    """The least key that each key's value is connected to."""
+    groups = {key: {key} for key in values}
+    for one, other in combinations(values, 2):
+        if groups[one] is not groups[other] and are_linked(values[one], values[other]):
             merged = groups[one] | groups[other]
             groups.update(dict.fromkeys(merged, merged))
     return {key: min(group) for key, group in groups.items()}
 
 
+def hamming_groups(fingerprints, max_distance):
+    return _linked_groups(fingerprints, lambda a, b: (a ^ b).bit_count() <= max_distance)
+
+
+def jaccard_groups(docs, width, percent=80):
+    """Each document's number of shingles, the least id of its group, and whether that is its own."""
+
+    def are_linked(one, other):
+        common = len(one & other)
+        return common and 100 * common >= percent * (len(one) + len(other) - common)
+
+    sets = {doc_id: set(word_shingles(text, width)) for doc_id, text in docs}
+    groups = _linked_groups(sets, are_linked)
+    return {key: (len(sets[key]), group, key == group) for key, group in groups.items()}
+
+
+def bm25_rankings(docs, items, top):
+    """Item id, rank, document id and score, from every pair of an item and a document."""
+
+    def terms(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", _ascii_lower(text))
+
+    counted = [(doc_id, counts) for doc_id, text in docs if (counts := Counter(terms(text)))]
+    holders = Counter(term for _, counts in counted for term in counts)
+    length = sum(counts.total() for _, counts in counted)
+
+    def score(asked, counts):
+        norm = 75 + 25 * counts.total() * len(counted) // length
+        return sum(
+            floor(1000 * log((2 * len(counted) + 2) / (2 * holders[term] + 1)))
+            * (10**9 * counts[term] // (1000 * counts[term] + 12 * norm))
+            for term in asked
+        )
+
+    results = []
+    for item_id, text in set(items):
+        scores = [(doc_id, score(terms(text), counts)) for doc_id, counts in counted]
+        scores.sort(key=lambda pair: (-pair[1], pair[0] is None, pair[0] or 0))
+        results += [(item_id, rank, *pair) for rank, pair in enumerate(scores[:top], 1) if pair[1]]
+    return sorted(results, key=str)
+
+
 def containments(docs, items, threshold):
     """The share of each item's shingles that each document holds, where it is high enough."""
 

@@ -9,14 +9,14 @@ from riskloom.llm import queries
 from tests.support import assert_matches_sql
 
 
-@pytest.mark.parametrize("name", ["archived_pages", "nearest_vectors"])
+@pytest.mark.parametrize("name", ["archived_pages", "nearest_vectors", "ranked_documents"])
 def test_saved_result_agrees_with_its_statement(spark, sample_dir, tmp_path, monkeypatch, name):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     cli.main([name, sample_dir, "--save-to", f"{tmp_path}/out"], queries_in(queries))
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), cross_check_sql(name), sample_dir)
 
 
-def test_help_lists_the_ten_queries():
+def test_help_lists_the_thirteen_queries():
     offered = queries_in(queries)
     listing = cli.build_parser(offered).format_help()
-    assert len(offered) == 10 and all(name in listing for name in offered)
+    assert len(offered) == 13 and all(name in listing for name in offered)
