@@ -1,20 +1,20 @@
-"""Reading HTML, however broken, as lines of text without what its markup declares as furniture."""
+"""Reading HTML, however broken, as all its lines of text, each with what its markup declares."""
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from dataclasses import dataclass
-from enum import Enum, auto
-from functools import lru_cache
+from enum import IntEnum
 from html import unescape
 from typing import NamedTuple
 
+from xxhash import xxh3_64_intdigest
+
+from riskloom.llm.html_roles import HEADINGS, PROSE, Role, role_of
+
 # Kinds of HTML elements.
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PROSE = _HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
-_FURNITURE = frozenset("aside button dialog footer menu nav select svg template".split())
-_BLOCKS = _PROSE | frozenset(
+_BLOCKS = PROSE | frozenset(
     "address article aside body center details dialog div dl fieldset figure footer form header "
     "hgroup hr html legend main menu nav ol section summary table tbody tfoot thead tr ul".split()
 )
@@ -27,98 +27,92 @@ _CLOSED_BY_SIBLING = {
     "tr": {"tr"},
 }
 
-# Words in a role, class or id that tell what an element is for.
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside "
-    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
-    "cookies copyright dialog foot footer gdpr masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply search share sharing side "
-    "sidebar social sponsor sponsored subscribe topbar widget".split()
-)
-_ARTICLE_WORDS = frozenset("article entry post story".split())
-_MAIN_WORDS = frozenset("content main".split())
-
 _MARKUP = re.compile(
     r"""<(?:(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?"""
     r"|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?)",
     re.DOTALL,
 )
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-# Classes such as "has-sidebar" or "tag-social" tell what an element holds, not what it is.
-_QUALIFIER = re.compile(r"(?<![\w-])(?:category|has|is|no|tag|with|without)[_-]\S*")
-_UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
+_WORD_CHARACTER = re.compile(r"\w")
+
+_FURNITURE_ROLES = (Role.FURNITURE, Role.NAMED_FURNITURE)
+_ARTICLE_ROLES = (Role.ARTICLE, Role.ARTICLE_BODY)
+
+
+class Standing(IntEnum):
+    """What the markup plainly declares a line to be. No size or share has a say in it."""
 
-# A line with this share of its text in links is a menu.
-_MENU_SHARE = 0.7
-# A marked region without the headline is believed only if it has this share of the page's text.
-_REGION_SHARE = 0.25
-# An element with the headline and this share of the text holds the article, whatever it is called.
-_BULK_SHARE = 0.5
+    FURNITURE = 0
+    UNDECLARED = 1
+    ARTICLE_PROSE = 2
 
 
 class Line(NamedTuple):
-    """A block of text, and whether the markup declares it as prose of the article."""
+    """A block of text. Lines of two pages are the same if their ``key`` is.
+
+    That is a hash of the text. In a slot of the template, such as an advert that changes from page
+    to page, it is a hash of the elements around the line instead.
+    """
 
     text: str
-    is_article_prose: bool
+    key: int
+    standing: Standing
+    in_slot: bool
+    is_prose: bool
 
 
 class Page(NamedTuple):
-    """The lines that may be main text. ``headline`` is empty without both a title and an h1."""
+    """All lines of a page. ``headline`` is its title and first h1, or empty if it lacks either."""
 
     lines: list[Line]
     headline: str
 
 
-class _Role(Enum):
-    FURNITURE = auto()
-    LIKELY_FURNITURE = auto()
-    HEADER = auto()
-    ARTICLE = auto()
-    MAIN = auto()
-
-
 @dataclass(slots=True, eq=False)
 class _Element:
-    """``article``, ``main`` and ``headed`` are its regions; the last is the nearest with an h1."""
+    """``own_lines`` counts its lines that are no heading and lie in no inner furniture."""
 
     tag: str
-    role: _Role | None
+    role: Role | None
     parent: "_Element | None"
     block_depth: int
-    size: int = 0
+    own_lines: int = 0
     headlines: int = 0
     holds_region: bool = False
-    is_furniture: bool = False
+    path: int = 0
+    in_furniture: bool = False
     in_header: bool = False
-    article: "_Element | None" = None
-    main: "_Element | None" = None
-    headed: "_Element | None" = None
+    in_slot: bool = False
+    in_main: bool = False
+    in_article: bool = False
+    in_article_body: bool = False
+    in_headed_article: bool = False
 
 
 class _Block(NamedTuple):
+    """``bare_links`` is the number of its links if it has no word outside them, and else 0."""
+
     element: _Element
     text: str
-    is_links: bool
+    bare_links: int
 
 
 def read_page(html: str) -> Page:
     """The page's blocks of text in order, with entities decoded and white space collapsed.
 
-    Scripts, styles, hidden elements and declared menus, headers, footers, sidebars, notices,
-    adverts, forms and comments are left out. So is all outside the article, if one is marked.
+    Only scripts, styles and controls or hidden text inside a line are left out. Declared menus,
+    headers, footers, sidebars, notices, adverts, forms and comments stand as furniture. So does all
+    outside the main element, or outside an article element that has its own headline.
     """
     reader = _Reader()
     reader.read(html)
-    _resolve(reader.elements, reader.blocks)
-    blocks = [block for block in reader.blocks if _may_be_content(block)]
-    blocks = _in_regions(blocks, "main") or blocks
-    blocks = _in_regions(blocks, "article") or _around_headline(blocks)
-    heading = next((block.text for block in blocks if block.element.tag == "h1"), "")
-    lines = [Line(block.text, _is_article_prose(block.element)) for block in blocks]
+    blocks = reader.blocks
+    _resolve(reader.elements, blocks)
+    is_content = _may_be_content(blocks)
+    lines = list(map(_line, blocks, is_content))
+    headings = (one.text for one, may in zip(blocks, is_content) if may and one.element.tag == "h1")
+    heading = next(headings, "")
     return Page(lines, reader.title and heading and f"{reader.title}\n{heading}")
 
 
@@ -133,7 +127,7 @@ class _Reader:
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._unseen_from: int | None = None
         self._parts: list[str] = []
-        self._linked = 0
+        self._links, self._has_plain_word = 0, False
 
     def read(self, html: str) -> None:
         position = 0
@@ -161,14 +155,14 @@ class _Reader:
         if self._unseen_from is None:
             text = unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
             self._parts.append(text)
-            if self._depths["a"]:
-                self._linked += sum(map(str.isalnum, text))
+            if not self._depths["a"] and _WORD_CHARACTER.search(text):
+                self._has_plain_word = True
 
     def _end_line(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            is_links = self._linked and self._linked >= _MENU_SHARE * sum(map(str.isalnum, text))
-            self.blocks.append(_Block(self._block(), text, bool(is_links)))
-        self._parts, self._linked = [], 0
+            bare_links = 0 if self._has_plain_word else self._links
+            self.blocks.append(_Block(self._block(), text, bare_links))
+        self._parts, self._links, self._has_plain_word = [], 0, False
 
     def _block(self) -> _Element:
         return self._open[self._open[-1].block_depth]
@@ -183,12 +177,13 @@ class _Reader:
             self._close(outer)
         if tag in _VOID or (attributes.endswith("/") and tag in ("svg", "math")):
             return
-        parent, depth, role = self._open[-1], len(self._open), _role_of(tag, attributes)
+        parent, depth, role = self._open[-1], len(self._open), role_of(tag, attributes)
         if not is_block and self._unseen_from is None and _hides_inline(role, self._block()):
             self._unseen_from = depth
         self.elements.append(_Element(tag, role, parent, depth if is_block else parent.block_depth))
         self._open.append(self.elements[-1])
         self._depths[tag].append(depth)
+        self._links += tag == "a"
 
     def _close(self, tag: str) -> None:
         if tag in _BLOCKS or tag == "br":
@@ -204,113 +199,99 @@ class _Reader:
             self._unseen_from = None
 
 
-def _hides_inline(role: _Role | None, block: _Element) -> bool:
+def _hides_inline(role: Role | None, block: _Element) -> bool:
     """Within prose, a class such as "comment" more likely styles the text than marks furniture."""
-    return role is _Role.FURNITURE or (role is _Role.LIKELY_FURNITURE and block.tag not in _PROSE)
-
-
-@lru_cache(maxsize=256)
-def _role_of(tag: str, attributes: str) -> _Role | None:
-    if tag in ("html", "body"):
-        return None
-    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    if tag in _HEADINGS:
-        # The id of a heading usually repeats its words, and says nothing of its purpose.
-        values.pop("id", None)
-    names = " ".join(values.get(name, "") for name in ("role", "class", "itemprop", "id"))
-    words = {word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", names))}
-    if tag in _FURNITURE or "hidden" in values or _UNSEEN_STYLE.search(values.get("style", "")):
-        return _Role.FURNITURE
-    if tag == "main":
-        return _Role.MAIN
-    if tag == "form" or words & _FURNITURE_WORDS:
-        return _Role.LIKELY_FURNITURE
-    if tag == "header" or "header" in words:
-        return _Role.HEADER
-    if tag in _PROSE:
-        return None
-    if tag == "article" or words & _ARTICLE_WORDS:
-        return _Role.ARTICLE
-    return _Role.MAIN if words & _MAIN_WORDS else None
+    return role is Role.FURNITURE or (role is Role.NAMED_FURNITURE and block.tag not in PROSE)
 
 
 def _resolve(elements: list[_Element], blocks: list[_Block]) -> None:
-    """Pass roles down the tree. A form or unclosed menu around the main text is a mere wrapper."""
+    """Sum up what each element holds, and then pass the roles down the tree."""
     for block in blocks:
-        block.element.size += 0 if block.is_links else _weight(block)
+        block.element.own_lines += block.element.tag not in HEADINGS
     body, *inner = elements
     for element in reversed(inner):
         element.headlines += element.tag == "h1"
-        if element.tag == "article" and element.headlines and element.role is not _Role.FURNITURE:
-            element.role = _Role.ARTICLE
-        is_headed_region = element.headlines and element.role in (_Role.ARTICLE, _Role.MAIN)
-        element.holds_region |= element.tag == "main" or bool(is_headed_region)
-        element.parent.size += element.size
-        element.parent.headlines += element.headlines
-        element.parent.holds_region |= element.holds_region
-
-    body.headed = body
-    for element in inner:
+        if element.tag == "article" and element.headlines and element.role is not Role.FURNITURE:
+            element.role = Role.ARTICLE
         parent, role = element.parent, element.role
-        holds_page = 0 < element.headlines == body.headlines and (
-            element.tag == "form" or element.size > _BULK_SHARE * body.size
-        )
-        is_wrapper = holds_page or (element.holds_region and role is not _Role.FURNITURE)
-        is_furniture = role in (_Role.FURNITURE, _Role.LIKELY_FURNITURE) and not is_wrapper
-        element.is_furniture = parent.is_furniture or is_furniture
-        element.in_header = parent.in_header or (role is _Role.HEADER and not is_wrapper)
-        element.article = parent.article or (element if role is _Role.ARTICLE else None)
-        element.main = parent.main or (element if role is _Role.MAIN else None)
-        element.headed = element if element.headlines else parent.headed
-
-
-def _weight(block: _Block) -> int:
-    return 0 if block.element.tag == "h1" else len(block.text)
+        if role is Role.MAIN or (element.headlines and role in _ARTICLE_ROLES):
+            element.holds_region = True
+        if role not in _FURNITURE_ROLES and role is not Role.HEADER:
+            parent.own_lines += element.own_lines
+        parent.headlines += element.headlines
+        parent.holds_region |= element.holds_region
 
-
-def _is_article_prose(element: _Element) -> bool:
-    return element.article is not None and (element.tag in _PROSE or element is element.article)
+    for element in inner:
+        parent = element.parent
+        role = None if element.role is None or _is_wrapper(element, body) else element.role
+        element.path = xxh3_64_intdigest(element.tag.encode(), parent.path + (role is not None))
+        element.in_furniture = parent.in_furniture or role in _FURNITURE_ROLES
+        element.in_header = parent.in_header or role is Role.HEADER
+        element.in_slot = parent.in_slot or (role is Role.SLOT and not element.headlines)
+        element.in_main = parent.in_main or role is Role.MAIN
+        element.in_article = parent.in_article or role in _ARTICLE_ROLES
+        element.in_article_body = parent.in_article_body or role is Role.ARTICLE_BODY
+        element.in_headed_article = parent.in_headed_article or (
+            element.tag == "article" and element.headlines > 0
+        )
 
 
-def _may_be_content(block: _Block) -> bool:
-    element = block.element
-    if element.is_furniture:
+def _is_wrapper(element: _Element, body: _Element) -> bool:
+    """Whether seeming furniture, such as a form or an unclosed menu, has the main text inside."""
+    if element.role is Role.HEADER:
+        return element.holds_region and element.own_lines > 0
+    if element.role not in _FURNITURE_ROLES:
         return False
+    if 0 < element.headlines == body.headlines:
+        holds_all_text = element.own_lines > 0 and not body.own_lines
+        return element.holds_region or element.tag == "form" or holds_all_text
+    return element.holds_region and (element.role is Role.NAMED_FURNITURE or not body.own_lines)
+
+
+def _may_be_content(blocks: list[_Block]) -> list[bool]:
+    """For each block, whether nothing declares it as furniture."""
+    headline_at = next((at for at, block in enumerate(blocks) if block.element.tag == "h1"), 0)
+    kept = {
+        at: block.element
+        for at, block in enumerate(blocks)
+        if not _is_furniture(block, above_headline=at < headline_at)
+    }
+    for region in ("in_main", "in_headed_article"):
+        tags = {element.tag for element in kept.values() if getattr(element, region)}
+        if tags - HEADINGS:
+            kept = {
+                at: element
+                for at, element in kept.items()
+                if getattr(element, region)
+                or element.in_article_body
+                or (element.tag == "h1" and "h1" not in tags)
+            }
+    return [at in kept for at in range(len(blocks))]
+
+
+def _is_furniture(block: _Block, above_headline: bool) -> bool:
+    """Outside the main text, bare links are a menu if they form a row or precede the headline."""
+    element = block.element
+    in_region = element.in_main or element.in_article
+    if element.in_furniture:
+        return True
     if element.in_header:
-        return element.tag in _HEADINGS and (element.article or element.main) is not None
-    return not block.is_links or element.tag == "h1" or _is_article_prose(element)
+        return not (in_region and element.tag in HEADINGS)
+    if in_region or element.tag == "p" or element.tag in HEADINGS:
+        return False
+    return block.bare_links > 1 or (block.bare_links == 1 and above_headline)
 
 
-def _in_regions(blocks: list[_Block], kind: str) -> list[_Block]:
-    """The blocks inside the believable regions of a kind, if any, and a headline that they lack."""
-    sizes: Counter[_Element | None] = Counter()
-    for block in blocks:
-        sizes[getattr(block.element, kind)] += _weight(block)
-    enough = _REGION_SHARE * sizes.total()
-    regions = {one for one in sizes if one and (one.headlines or sizes[one] >= enough)}
-    if any(one.tag == "article" and one.headlines and sizes[one] for one in regions):
-        # Beside a complete article, those without a headline are teasers or comments.
-        regions = {one for one in regions if one.headlines}
-    if not any(sizes[one] for one in regions):
-        return []
-    lacks_headline = not any(one.headlines for one in regions)
-    return [
-        block
-        for block in blocks
-        if getattr(block.element, kind) in regions or (lacks_headline and block.element.tag == "h1")
-    ]
-
-
-def _around_headline(blocks: list[_Block]) -> list[_Block]:
-    """The blocks of the smallest element that holds the only headline and the bulk of the text."""
-    headlines = {block.element for block in blocks if block.element.tag == "h1"}
-    if len(headlines) != 1:
-        return blocks
-    sizes: Counter[_Element] = Counter()
-    for block in blocks:
-        sizes[block.element.headed] += _weight(block)
-    element, missing, inside = headlines.pop(), _BULK_SHARE * sizes.total(), set()
-    while element and missing >= 0:
-        inside.add(element)
-        element, missing = element.parent, missing - sizes[element]
-    return [block for block in blocks if block.element.headed in inside]
+def _line(block: _Block, may_be_content: bool) -> Line:
+    element = block.element
+    is_prose = element.tag in PROSE
+    if not may_be_content:
+        standing = Standing.FURNITURE
+    elif element.in_article and (is_prose or element.role in _ARTICLE_ROLES):
+        standing = Standing.ARTICLE_PROSE
+    else:
+        standing = Standing.UNDECLARED
+    in_region = element.in_main or element.in_article
+    in_slot = not may_be_content or (element.in_slot and not in_region)
+    key = element.path if in_slot else xxh3_64_intdigest(block.text.encode())
+    return Line(block.text, key, standing, in_slot, is_prose and not block.bare_links)

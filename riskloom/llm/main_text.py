@@ -1,48 +1,51 @@
 """Extracting the main text of web pages by differencing each against its nearest neighbour.
 
 Pages whose URLs are close were made from the same template. Each page is therefore paired with
-the page of its host whose path is nearest, their lines are aligned by longest common subsequence,
-and the shared lines are deleted. Only hashes of lines are sorted and compared, and a host's pages
-are spread over many tasks.
-
-Differencing cannot see furniture that changes from page to page, and it would delete a sentence
-that two articles happen to share. So markup is heeded where there is any: declared furniture is
-never a line, and a paragraph of a declared article is deleted only if nearly every pair of its
-host shares it.
+the page of its host whose path is nearest, all their lines are aligned by longest common
+subsequence, and the shared lines are deleted. Lines are shared if they have the same text, or fill
+the same slot for menus or adverts. A neighbour that carries the same article is passed over for the
+next nearest. Only outlines of pages are compared, and a host's pages are spread over many tasks.
+
+Markup settles what two pages cannot. The prose of a declared article stays even if the neighbour
+has the same sentence, and declared furniture goes even if the neighbour has none like it.
 """
 
+from functools import partial
 from os.path import commonprefix
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from riskloom.llm.alignment import common_subsequence
 from riskloom.llm.documents import let, whole_text
-from riskloom.llm.html_lines import Page, read_page
+from riskloom.llm.html_lines import Standing, read_page
+from riskloom.llm.page_outlines import (
+    Outline,
+    are_near_copies,
+    packed_outlines,
+    shared_places,
+    version_of,
+)
 from riskloom.llm.tasks import Batches, map_batches, replace_text
 from riskloom.llm.urls import host_of, path_of
 from riskloom.operators.joins import lookup
-from riskloom.operators.sequences import scan_in_order
+from riskloom.operators.ranking import number_rows
 from riskloom.sources.workspace import materialized
 
-# What is kept of a line for the alignment.
-_OUTLINE = np.dtype([("hash", "<i8"), ("length", "<u4"), ("is_article_prose", "?")])
 _VERSION = ["host", "version"]
-_SHARED_LINES = pa.list_(pa.struct({"place": pa.int32(), "prose": pa.int64()}))
-
-# A paragraph belongs to the template if this share of a host's pairs has it, and at least so many.
-_TEMPLATE_SHARE, _TEMPLATE_PAIRS = 0.8, 5
+_PLACES = pa.list_(pa.int32())
+_VERDICT = "host string, version long, seat long, partner long, common_path long, shared array<int>"
 
 
-def extract_main_text(pages: DataFrame) -> DataFrame:
+def extract_main_text(pages: DataFrame, copy_share: float = 0.8) -> DataFrame:
     """Each row's ``page_id``, ``url`` and main ``text``, with one line per block of the ``html``.
 
-    Nearness is the length of the common start of two paths; of two equally near pages the one
-    that sorts first is taken. Pages of a host with the same lines count as one, and a neighbour
-    that carries the same article is passed over, so a copy never erases its original.
+    ``shared_lines`` counts the lines that differencing deleted, and ``furniture_lines`` the further
+    ones that went by their markup. No line goes for being short, or a small part of its page.
+
+    Nearness is the length of the common start of two paths; of two equally near pages the one that
+    sorts first is taken. Pages of a host with the same lines count as one. So does a run of
+    neighbours that are near copies, which is where ``copy_share`` of the text of either is shared.
 
     Null or empty html gives an empty text, and a very long page is read to its end. A page without
     a host, or alone on it, is read by its markup only. Every row is returned, even if its id is
@@ -51,111 +54,106 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     pages = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), whole_text("html"))
     placed = pages.select("host", path_of(F.col("url")).alias("path"), "html").where("host != ''")
     versions = materialized(
-        replace_text(placed, "html", _outlines, "version long, headline long, outline binary")
-        .groupBy(*_VERSION, "headline", "outline")
+        replace_text(placed, "html", _outlines, "version long, outline binary")
+        .groupBy(*_VERSION, "outline")
         .agg(F.min("path").alias("path"))
     )
+    deletions = materialized(_deletions(versions, copy_share))
+
     # Reading the pages a second time is cheaper than storing the text of all of them.
-    lines = replace_text(pages, "html", _lines, "version long, lines array<string>")
-    places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "deleted")
-    kept = let(
-        F.col("lines"), lambda own: F.coalesce(F.transform(places, lambda at: own[at]), own)
-    )
-    return lookup(lines, materialized(_deletions(versions)), _VERSION).select(
-        "page_id", "url", F.array_join(kept, "\n").alias("text")
+    schema = "version long, lines array<string>, furniture array<int>"
+    shared = F.coalesce("shared", F.array())
+    furniture = F.array_except("furniture", shared)
+    kept = F.array_except(F.transform("lines", lambda _, place: place), F.concat(shared, furniture))
+    lines = let(F.col("lines"), lambda own: F.transform(kept, lambda place: own[place]))
+    return lookup(replace_text(pages, "html", _lines, schema), deletions, _VERSION).select(
+        "page_id",
+        "url",
+        F.array_join(lines, "\n").alias("text"),
+        F.size(shared).alias("shared_lines"),
+        F.size(furniture).alias("furniture_lines"),
     )
 
 
-def _deletions(versions: DataFrame) -> DataFrame:
-    """For each version of a page that loses any lines, the places of those that are ``deleted``."""
-    page = F.struct("version", "path", "headline", "outline")
-    in_order = scan_in_order(
-        versions.select("host", "path", "version"),
-        keys=["host"],
-        order=["path", "version"],
-        previous={"previous": "version"},
-    )
-    later = versions.select(*_VERSION, page.alias("later"))
-    earlier = versions.select("host", F.col("version").alias("previous"), page.alias("earlier"))
-    pairs = in_order.join(later, _VERSION).join(earlier, ["host", "previous"])
-    verdicts = map_batches(
-        pairs.select("host", "earlier", "later"),
-        _compare_pairs,
-        "host string, version long, nearness long, shared array<struct<place: int, prose: long>>",
-    )
-    nearest = materialized(
-        verdicts.groupBy(*_VERSION).agg(F.max_by("shared", "nearness").alias("shared"))
-    )
-    shared = nearest.select(*_VERSION, F.inline("shared"))
-    prose = shared.where(F.isnotnull("prose"))
-    host_pairs = nearest.groupBy("host").agg(F.count("*").alias("pairs"))
-    sharers = prose.groupBy("host", "prose").agg(F.count_distinct("version").alias("sharers"))
-    template = lookup(sharers, host_pairs, "host").where(
-        F.col("sharers") >= F.greatest(F.col("pairs") * _TEMPLATE_SHARE, F.lit(_TEMPLATE_PAIRS))
-    )
+def _deletions(versions: DataFrame, copy_share: float) -> DataFrame:
+    """For each version of a page that has a partner, the places of the lines that are ``shared``."""
+
+    def compare(pairs: DataFrame, seated: DataFrame) -> DataFrame:
+        page = F.struct("seat", "version", "path", "outline")
+        pages = versions.join(seated, _VERSION).select("host", "seat", page)
+        for seat, side in (("seat", "one"), ("partner", "other")):
+            pairs = lookup(pairs, pages.toDF("host", seat, side), ["host", seat], "inner")
+        return materialized(map_batches(pairs, partial(_compare_pairs, copy_share), _VERDICT))
+
+    # Pages are seated in sorted order, where the nearest path is an adjacent one.
+    seat, partner = F.col("seat"), F.col("partner")
+    listed = number_rows(versions.select("host", "path", "version"), ["host", "path", "version"])
+    seats = materialized(listed.select(*_VERSION, F.col("position").alias("seat")))
+    verdicts = compare(seats.select("host", seat, (seat + 1).alias("partner")), seats)
+
+    copies = verdicts.where(F.isnull("shared") & (seat < partner)).select("host", seat)
+    if not copies.isEmpty():
+        further = materialized(_pairs_past_copies(copies))
+        involved = further.select(F.explode(F.array(seat, partner)).alias("seat")).distinct()
+        seated = materialized(seats.join(involved, "seat"))
+        verdicts = verdicts.union(compare(further, seated))
+
+    nearness = F.struct("common_path", partner < seat, -F.abs(partner - seat))
     return (
-        shared.where(F.isnull("prose"))
-        .union(lookup(prose, template, ["host", "prose"], "semi"))
+        verdicts.where(F.isnotnull("shared"))
         .groupBy(*_VERSION)
-        .agg(F.collect_list("place").alias("deleted"))
+        .agg(F.max_by("shared", nearness).alias("shared"))
+    )
+
+
+def _pairs_past_copies(copies: DataFrame) -> DataFrame:
+    """Pair each page in a run of near copies with the two pages around that run.
+
+    ``copies`` lists each seat whose page is a near copy of the next.
+    """
+    seat = F.col("seat")
+    in_runs = number_rows(copies, ["seat"]).withColumn("run", seat - F.col("position"))
+    around = in_runs.groupBy("run").agg(F.array(F.min(seat) - 1, F.max(seat) + 2).alias("around"))
+    return (
+        lookup(in_runs, around, "run")
+        .select("host", F.explode(F.array(seat, seat + 1)).alias("seat"), "around")
+        .select("host", seat, F.explode("around").alias("partner"))
+        .distinct()
     )
 
 
-def _compare_pairs(batches: Batches) -> Batches:
-    """In sorted order the nearest path is an adjacent one, so each pair serves both its pages."""
-    for batch in batches:
+def _compare_pairs(copy_share: float, batches: Batches) -> Batches:
+    """A verdict for both pages of each pair. Near copies have null in place of shared lines."""
+    for batch in filter(len, batches):
         verdicts = []
         for pair in batch.to_pylist():
-            sides = pair["earlier"], pair["later"]
-            outlines = [np.frombuffer(side["outline"], _OUTLINE) for side in sides]
-            aligned = common_subsequence(*(outline["hash"].tolist() for outline in outlines))
-            same_headline = sides[0]["headline"] == sides[1]["headline"] != 0
+            sides = pair["one"], pair["other"]
+            outlines = [Outline.unpack(side["outline"]) for side in sides]
+            is_copy = are_near_copies(*outlines, copy_share)
+            places = [None, None] if is_copy else shared_places(*outlines)
             common_path = len(commonprefix([side["path"] for side in sides]))
-            for number, (side, outline) in enumerate(zip(sides, outlines)):
-                shared = [places[number] for places in aligned]
-                shares_longest = bool(shared) and outline["length"].argmax() in shared
-                if len(shared) < len(outline) and not (same_headline and shares_longest):
-                    lines = _deletable(outline, shared, spare_prose=shares_longest)
-                    verdicts.append(
-                        (pair["host"], side["version"], 2 * common_path + number, lines)
-                    )
-        if verdicts:
-            *keys, lines = zip(*verdicts)
-            columns = [*map(pa.array, keys), pa.array(lines, _SHARED_LINES)]
-            yield pa.record_batch(columns, names=["host", "version", "nearness", "shared"])
-
-
-def _deletable(
-    outline: np.ndarray, shared: list[int], spare_prose: bool
-) -> list[tuple[int, int | None]]:
-    """The place of each shared line, with its hash if it is prose and so needs further evidence."""
-    return [
-        (place, line_hash if is_prose else None)
-        for place, (line_hash, _, is_prose) in zip(shared, outline[shared].tolist())
-        if not (is_prose and spare_prose)
-    ]
+            verdicts += (
+                (pair["host"], own["version"], own["seat"], other["seat"], common_path, shared)
+                for own, other, shared in zip(sides, reversed(sides), places)
+            )
+        *keys, shared = zip(*verdicts)
+        names = [column.split()[0] for column in _VERDICT.split(",")]
+        yield pa.record_batch([*map(pa.array, keys), pa.array(shared, _PLACES)], names=names)
 
 
 def _outlines(htmls: pa.Array) -> list[pa.Array]:
     pages = [read_page(html) for html in htmls.to_pylist()]
-    headlines = [_hash(page.headline.encode()) if page.headline else 0 for page in pages]
-    return [_versions(pages), pa.array(headlines), pa.array(map(_outline, pages), pa.binary())]
+    return [pa.array(map(version_of, pages)), packed_outlines(pages)]
 
 
 def _lines(htmls: pa.Array) -> list[pa.Array]:
     pages = [read_page(html) for html in htmls.to_pylist()]
-    lines = [[line.text for line in page.lines] for page in pages]
-    return [_versions(pages), pa.array(lines, pa.list_(pa.string()))]
-
-
-def _versions(pages: list[Page]) -> pa.Array:
-    return pa.array([_hash(_outline(page) + page.headline.encode()) for page in pages])
-
-
-def _outline(page: Page) -> bytes:
-    lines = [(_hash(text.encode()), len(text), is_prose) for text, is_prose in page.lines]
-    return np.array(lines, _OUTLINE).tobytes()
-
-
-def _hash(contents: bytes) -> int:
-    return xxh3_64_intdigest(contents) - (1 << 63)
+    furniture = [
+        [place for place, line in enumerate(page.lines) if line.standing is Standing.FURNITURE]
+        for page in pages
+    ]
+    return [
+        pa.array(map(version_of, pages)),
+        pa.array([[line.text for line in page.lines] for page in pages], pa.list_(pa.string())),
+        pa.array(furniture, _PLACES),
+    ]

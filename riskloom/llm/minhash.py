@@ -25,15 +25,13 @@ from xxhash import xxh3_64_intdigest
 from riskloom.llm.components import components_of
 from riskloom.llm.documents import row_key, sifted, whole_text
 from riskloom.llm.findings import join_findings
-from riskloom.llm.set_sketch import scrambled, sketches_of
+from riskloom.llm.set_sketch import sketches_of
+from riskloom.llm.shingles import shingle_sets
 from riskloom.llm.sketch_tiles import TILE_COLUMNS, Banding, likely_members, verified_links
 from riskloom.llm.tasks import replace_text
-from riskloom.llm.word_splitter import WordSplitter
 from riskloom.operators.joins import lookup
 from riskloom.sources.workspace import materialized
 
-_WORDS = WordSplitter(rb"[\x20\x09-\x0D]")
-
 
 @dataclass(frozen=True)
 class MinHash:
@@ -90,27 +88,6 @@ def resemblance_groups(docs: DataFrame, settings: MinHash = MinHash()) -> DataFr
     )
 
 
-def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted, distinct shingle hashes of non-null texts in a row, and each text's bounds."""
-    parts = [[] for _ in range(len(texts))]
-    word_counts, tail = np.zeros(len(texts), np.int64), np.empty(0, np.uint64)
-    for words, owners in _WORDS.numbered(texts, xxh3_64_intdigest, np.uint64):
-        counts = np.bincount(owners, minlength=len(texts))
-        present = np.flatnonzero(counts)
-        for text, (start, end) in zip(present, pairwise(np.r_[0, np.cumsum(counts[present])])):
-            run = words[start:end]
-            if word_counts[text]:
-                # The text goes on from an earlier stretch, whose last words start more shingles.
-                run = np.concatenate([tail, run])
-            if word_counts[text] < shingle_words:
-                parts[text].clear()
-            parts[text].append(_shingle_hashes(run, min(shingle_words, len(run))))
-            tail = run[max(0, len(run) - shingle_words + 1) :]
-        word_counts += counts
-    sets = [_distinct(np.concatenate([tail[:0], *hashes])) for hashes in parts]
-    return np.concatenate([tail[:0], *sets]), np.cumsum([0, *map(len, sets)])
-
-
 def _components(docs: DataFrame, sets: DataFrame, settings: MinHash) -> DataFrame:
     """Each set that is linked to another, and its component."""
     entries = materialized(_shared_buckets(sets, settings.banding))
@@ -238,18 +215,3 @@ def _sketch_columns(settings: MinHash, texts: pa.Array) -> list[pa.Array]:
 def _element_column(settings: MinHash, texts: pa.Array) -> list[pa.Array]:
     elements, bounds = shingle_sets(texts, settings.shingle_words)
     return [pa.ListArray.from_arrays(bounds.astype(np.int32), elements.view(np.int64))]
-
-
-def _shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
-    count = len(words) - width + 1
-    hashes = words[:count]
-    for skipped in range(1, width):
-        hashes = scrambled(hashes) + words[skipped : skipped + count]
-    return hashes
-
-
-def _distinct(values: np.ndarray) -> np.ndarray:
-    values.sort()
-    is_new = np.ones(len(values), bool)
-    is_new[1:] = values[1:] != values[:-1]
-    return values[is_new]

@@ -101,7 +101,8 @@ def section_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None = N
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page as plain text, with its length."""
     texts = extract_main_text(read_table(spark, data_dir, "pages"))
-    return texts.withColumn("n_chars", F.length("text").cast("long"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return texts.select("page_id", "url", "text", n_chars, "shared_lines", "furniture_lines")
 
 
 def minhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

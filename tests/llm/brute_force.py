@@ -2,8 +2,10 @@
 
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from functools import cache
+from itertools import accumulate, combinations, pairwise
 from math import floor, log
+from os.path import commonprefix
 from zlib import crc32
 
 import numpy as np
@@ -80,22 +82,31 @@ def bm25_rankings(docs, items, top):
     return sorted(results, key=str)
 
 
+_LETTERS = r"\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+_UNSPACED = rf"[{_LETTERS}\p{{Han}}\p{{Hiragana}}\p{{Katakana}}]"
+
+
+def words(text):
+    apart = regex.sub(rf"(?!\p{{M}}){_UNSPACED}\p{{M}}*", r" \g<0> ", (text or "").lower())
+    return regex.findall(r"[\p{L}\p{N}\p{M}]+", apart)
+
+
 def containments(docs, items, threshold):
     """The share of each item's shingles that each document holds, where it is high enough."""
 
-    def words(text):
-        return regex.findall(r"[\p{L}\p{N}\p{M}]+", (text or "").lower())
-
     def shingles(sequence, width):
         return set(zip(*(sequence[skip:] for skip in range(width))))
 
-    wanted = [(item_id, min(5, len(words(text))), words(text)) for item_id, text in items]
-    wanted = [
-        (item_id, width, shingles(run, width)) for item_id, width, run in wanted if width >= 3
-    ]
+    wanted = []
+    for item_id, text in items:
+        if run := words(text):
+            letters = sum(bool(regex.match(f"[{_LETTERS}]", word)) for word in run)
+            width = min(len(run), 10 if 2 * letters > len(run) else 5)
+            wanted.append((item_id, width, shingles(run, width)))
     found = {}
     for doc_id, text in docs:
-        held = {width: shingles(words(text), width) for width in {entry[1] for entry in wanted}}
+        run = words(text)
+        held = {width: shingles(run, width) for width in {entry[1] for entry in wanted}}
         for item_id, width, item in wanted:
             if (share := len(item & held[width]) / len(item)) >= threshold:
                 found[doc_id, item_id] = share
@@ -132,6 +143,64 @@ def contact_spans(text):
     ]
 
 
+CANDIDATE = (
+    r"(?a)(?<![\w.@+/-])[A-Za-z_.+/-]*(?:[0-9]|@[.@+/-]*\w)(?:[.@+/-]*\w++|(?<=[0-9]) [0-9]++)*"
+)
+
+
+def _mentions(text):
+    """Each value, whether it is a seed there, and its cues. The only seeds are e-mail addresses."""
+
+    def matches(pattern):
+        previous = 0
+        for match in re.finditer(pattern, text):
+            last = words(text[previous : match.start()])[-2:]
+            is_cue = last and regex.search(r"\p{L}", last[-1])
+            yield *match.span(), match[0], {last[-1], " ".join(last)} if is_cue else set()
+            previous = match.end()
+
+    seeds = list(matches(_CONTACT_RULES["email"][0]))
+    yield from ((value, True, cues) for _, _, value, cues in seeds)
+    for start, end, value, cues in matches(CANDIDATE):
+        if not any(start < seed[1] and seed[0] < end for seed in seeds):
+            yield value, False, cues
+
+
+def bootstrapped(docs, passes=3, threshold=0.5, support=3):
+    """The confidence and step of each trusted cue, and each discovered mention's confidence."""
+    mentions = [mention for _, text in docs for mention in _mentions(text)]
+    seeds = {value for value, is_seed, _ in mentions if is_seed}
+    runs = [words(text) for _, text in docs]
+    occurrences = Counter(cue for run in runs for cue in [*run, *map(" ".join, pairwise(run))])
+    contexts, trusted = defaultdict(list), {}
+    for value, _, cues in mentions:
+        contexts[value].append(cues)
+
+    def trust(cues):
+        return max((trusted[cue][0] for cue in cues if cue in trusted), default=0)
+
+    def score(cue):
+        voices = {}
+        for value, own in contexts.items():
+            others = [trust(cues) for cues in own if cue not in cues]
+            if len(others) < len(own) and (value in seeds or any(others)):
+                voices[value] = (len(own) - len(others)) * (value in seeds or np.mean(others))
+        precision = min(1, sum(voices.values()) / occurrences[cue])
+        return precision * len(voices) / (len(voices) + 1) * (len(voices) >= support)
+
+    for step in range(1, passes + 1):
+        scores = {cue: score(cue) for cue in set().union(*(cues for *_, cues in mentions))}
+        trusted = {cue: (one, step) for cue, one in scores.items() if one >= threshold} | trusted
+
+    def confidence(value, cues):
+        trusts = list(map(trust, contexts[value]))
+        is_mostly_cued = 2 * np.count_nonzero(trusts) > len(trusts)
+        return max(value in seeds, trust(cues), is_mostly_cued * np.mean(trusts))
+
+    scored = ((value, confidence(value, cues)) for value, is_seed, cues in mentions if not is_seed)
+    return trusted, [mention for mention in scored if mention[1]]
+
+
 def top_products(queries, candidates, k):
     """Query id, rank, candidate id and score, from dictionaries of vectors."""
     results = []
@@ -160,3 +229,33 @@ def assert_packs_every_id_once(pieces, ids_by_doc, capacity):
     assert covered == {doc_id: len(ids) for doc_id, ids in ids_by_doc.items()}
     assert max(filled.values()) <= capacity
     return list(filled.values())
+
+
+def _without_common_subsequence(own, other):
+    @cache
+    def rest(at, there):
+        if at == len(own) or there == len(other):
+            return own[at:]
+        if own[at] == other[there]:
+            return rest(at + 1, there + 1)
+        return min([own[at], *rest(at + 1, there)], rest(at, there + 1), key=len)
+
+    return rest(0, 0)
+
+
+def differenced(pages, are_copies):
+    """The lines that each page keeps, from a dictionary of lines by host and path."""
+    order = sorted(pages)
+    starts = (a[0] != b[0] or not are_copies(pages[a], pages[b]) for a, b in pairwise(order))
+    run = dict(zip(order, accumulate(starts, initial=0)))
+
+    def kept(page):
+        def nearness(other):
+            apart = abs(order.index(page) - order.index(other))
+            return len(commonprefix([page[1], other[1]])), other < page, -apart
+
+        others = [other for other in order if other[0] == page[0] and run[other] != run[page]]
+        partner = pages[max(others, key=nearness)] if others else []
+        return _without_common_subsequence(pages[page], partner)
+
+    return list(map(kept, pages))

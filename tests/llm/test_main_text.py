@@ -1,5 +1,6 @@
 """The pages here are made up for the test, and some are broken on purpose."""
 
+import random
 import re
 from html import unescape
 from itertools import pairwise
@@ -11,10 +12,11 @@ from hypothesis import strategies as st
 
 from riskloom.llm import queries
 from riskloom.llm.alignment import common_subsequence
-from riskloom.llm.html_lines import read_page
+from riskloom.llm.html_lines import Standing, read_page
 from riskloom.llm.main_text import extract_main_text
+from tests.llm import brute_force
 from tests.llm.corpus import prose, with_clashing_columns
-from tests.support import by_key, frame_of, read_table, rows_of
+from tests.support import by_key, frame_of, logged_tasks, read_table, rows_of
 
 PAGES = "page_id long, url string, html string"
 SEQUENCES = st.lists(st.integers(0, 5), max_size=25)
@@ -75,13 +77,18 @@ def test_the_common_subsequence_is_a_longest_one(left, right, stripe):
         ('<article class="post tag-social"><h2>T</h2></article>', ["T"]),
         ("<nav><a>x</a><article><h1>T</h1>the story</article>", ["T", "the story"]),
         ("<article><h1>T</h1>story</article><article>a longer reply</article>", ["T", "story"]),
-        ("<div>top</div><div><h1>T</h1><p>the whole story</div>a reply", ["T", "the whole story"]),
+        ("<li><a>Home</a></li><h1>T</h1><p>story</p><li><a>source</a>", ["T", "story", "source"]),
+        ("<header><h1>Site</h1><p>motto</header><footer>f", []),
+        ('<div class="sidebar"><h1>Site</h1>about us</div><p>the story', ["the story"]),
+        ('<article><p>a<section id="search">b</section><section id="comments">c', ["a", "b"]),
+        ('<main><p>a<div class="share-buttons">s</div><div class="related_posts">r', ["a"]),
         ("<div><h1>T</h1><p>lead</div><p>the whole story", ["T", "lead", "the whole story"]),
         ("<p>cut off <a href='x", ["cut off"]),
     ],
 )
 def test_lines_of_a_page(html, lines):
-    assert [line.text for line in read_page(html).lines] == lines
+    read = read_page(html).lines
+    assert [line.text for line in read if line.standing is not Standing.FURNITURE] == lines
 
 
 @pytest.mark.parametrize("piece", ["<div>", "<b>", "</p>", "<", "<!--", '<a b="', "<script>", "9"])
@@ -134,29 +141,93 @@ def test_only_aligned_lines_go_and_articles_survive_their_copies(spark):
     ]
 
 
-def test_a_paragraph_goes_only_if_nearly_all_pairs_of_its_host_share_it(spark):
-    def article(*paragraphs):
-        return "<article>" + "".join(f"<p>{text}</p>" for text in paragraphs) + "</article>"
+def test_no_part_of_an_article_goes_for_its_size_links_or_name(spark):
+    long, short = prose(1, 60), prose(2, 12)
+    bodies = [
+        "<main><section><h1>{title}</h1><p>{long}</section><section><p>{short}</section></main>",
+        "<div><h1>{title}</h1><p>{long}</div><div><p>{short}</div>",
+        '<h1>{title}</h1><div class="article-body"><p>{long}</div><div class="ad">Buy</div>'
+        '<div class="article-body"><p>{short}</div>',
+        "<main><h1>{title}</h1><p>{long}<p><a>{short}</a></main>",
+        '<article><h1>{title}</h1><section id="market-share"><p>{long}</section>'
+        '<div id="side-effects">{short}</div></article>',
+    ]
+    pages, expected = [], []
+    for kind, body in enumerate(bodies):
+        texts = [("Alone", long, short), ("One", long, short), ("Two", prose(3, 50), prose(4, 9))]
+        for host, (title, *parts) in zip(["alone", "pair", "pair"], texts):
+            html = body.format(title=title, long=parts[0], short=parts[1])
+            pages.append((f"http://{host}{kind}.test/{title}", html))
+            expected.append("\n".join([title, *parts]))
+    assert extracted(spark, *pages) == expected
+
+
+def test_near_copies_are_passed_over_for_the_next_nearest_page(spark):
+    def page(title, *lines):
+        return f"<title>{title}</title><main>{unmarked('Top', *lines, 'Our terms')}</main>"
 
-    stories = [prose(number, 20) for number in range(12)]
-    kept = {
-        "always": [[story] for story in stories],
-        "often": [[story, "Read on."] for story in stories[:6]] + [
-            [story] for story in stories[6:]
-        ],
-        "copies": [[stories[0], f"Edition {number}"] for number in range(12)],
+    story = [prose(number, 40) for number in range(3)]
+    texts = {
+        "/other": [prose(9, 30)],
+        "/story": [*story, "Updated Monday"],
+        "/story?edit=1": [story[0].replace(" ", " new ", 1), *story[1:]],
+        "/story?more=1": [*story, prose(7, 20)],
+        "/story?print=1": [*story, "Updated Tuesday"],
+        "/story?whole=1": [*story, prose(8, 900)],
     }
-    pages = [
-        (
-            f"http://{host}.test/{number:02}",
-            article(*paragraphs, *["Read on."] * (host == "always")),
-        )
-        for host, texts in kept.items()
-        for number, paragraphs in enumerate(texts)
-    ]
-    assert extracted(spark, *pages) == [
-        "\n".join(text) for texts in kept.values() for text in texts
-    ]
+    pages = [(f"http://a.test{path}", page(path, *lines)) for path, lines in texts.items()]
+    assert extracted(spark, *pages) == ["\n".join(lines) for lines in texts.values()]
+
+
+def test_hosts_of_every_size_are_treated_alike(spark):
+    pages, expected = [], []
+    for size in (2, 4, 5, 12):
+        for number in range(size):
+            story = prose(number, 20)
+            article = f"<article><p>{story}<p>As ever.</p><div>Tell a friend</div></article>"
+            pages.append((f"http://of{size}.test/{number}", f"<p>We are closed today.</p>{article}"))
+            expected.append(f"{story}\nAs ever.")
+    assert extracted(spark, *pages) == expected
+
+
+def test_a_slot_that_the_neighbour_has_too_goes_whatever_fills_it(spark):
+    def page(number):
+        advert = f'<div class="acme-ad">Offer {number}</div>'
+        return f"<nav>Go to {number}</nav>{advert}<p>{prose(number, 9)}"
+
+    rows = [(at, f"http://{host}.test/{at}", page(at)) for at, host in enumerate("aab")]
+    found = extract_main_text(frame_of(spark, PAGES, *rows))
+    assert by_key(found, "page_id", "text", "shared_lines", "furniture_lines") == {
+        0: (prose(0, 9), 2, 0),
+        1: (prose(1, 9), 2, 0),
+        2: (f"Offer 2\n{prose(2, 9)}", 0, 1),
+    }
+
+
+def test_random_hosts_agree_with_plain_pairing_and_alignment(spark, cluster_plans):
+    chance, pages = random.Random(4), {}
+    for host in range(25):
+        template = [f"Part {host} {number}" for number in range(10)]
+        for _ in range(chance.choice([1, 2, 3, 8, 30])):
+            path = "/" + "".join(chance.choices("ab/", k=chance.randint(1, 6)))
+            story = prose(chance.randrange(4), 25)
+            lines = [line for line in template if chance.random() < 0.7]
+            pages[host, path] = [*lines[:3], story, *lines[3:], f"Seen at {path}"]
+    found = extracted(
+        spark, *((f"http://{host}.test{path}", unmarked(*pages[host, path])) for host, path in pages)
+    )
+    expected = brute_force.differenced(pages, lambda one, other: max(one, key=len) in other)
+    assert found == ["\n".join(lines) for lines in expected]
+    assert sum(map(len, expected)) < 0.7 * sum(map(len, pages.values()))
+
+
+def test_a_long_run_of_near_copies_is_passed_in_one_step(spark, tmp_path, cluster_plans):
+    story = prose(1, 30)
+    pages = [(f"http://a.test/s?{at}", unmarked("Top", story, f"No {at}")) for at in range(3000)]
+    with logged_tasks(spark, tmp_path / "log") as tasks:
+        found = extracted(spark, ("http://a.test/about", unmarked("Top", "us")), *pages)
+    assert found == ["us", *(f"{story}\nNo {number}" for number in range(3000))]
+    assert len(tasks) < 1000
 
 
 def test_odd_pages(spark):
@@ -171,7 +242,7 @@ def test_odd_pages(spark):
         (6, "::%", "", ""),
     ]
     pages = with_clashing_columns(frame_of(spark, PAGES, *(row[:3] for row in rows)))
-    found = [tuple(row.values()) for row in rows_of(extract_main_text(pages))]
+    found = [tuple(row.values())[:3] for row in rows_of(extract_main_text(pages))]
     assert sorted(found, key=str) == sorted(((*row[:2], row[3]) for row in rows), key=str)
     assert extracted(spark) == []
 
