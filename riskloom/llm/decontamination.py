@@ -8,6 +8,7 @@ document holds estimates how much of the item it contains, whatever the document
 Items are partitioned by size, in powers of two. A partition's upper bound says how many shingles
 a contained item may lack, and its sketches are made a few hashes longer than that. No contained
 item is therefore missed, and each candidate is then verified on the words of all its shingles.
+Items shorter than a shingle form a further partition for each length, with shingles of that length.
 """
 
 from dataclasses import dataclass
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.documents import BROADCAST_ROWS, row_key, sifted, words_of
+from riskloom.llm.documents import BROADCAST_ROWS, UNSPACED_LETTERS, row_key, sifted, words_of
 from riskloom.llm.findings import join_findings
 from riskloom.operators.joins import lookup
 from riskloom.sources.workspace import materialized
@@ -28,19 +29,21 @@ _ROUNDING_ROOM = 1e-9
 class Containment:
     """A document contains an item if it holds the share ``threshold`` of its distinct shingles.
 
-    Words are runs of letters and digits in lower case, or single Chinese or Japanese characters.
-    An item shorter than a shingle must occur whole, and one below ``fewest_item_words`` is too
-    common a phrase to count as a leak. The benchmark's hashes are broadcast while there are at most
-    ``broadcast_rows``. More are shuffled, with just the shingles that pass a Bloom filter of them.
+    A shingle is ``shingle_words`` runs of letters and digits in lower case. Scripts without spaces
+    are cut into characters instead. An item that is mostly in such an alphabet, like Thai, has
+    shingles of ``shingle_letters`` of them. An item shorter than a shingle must occur whole.
+
+    The benchmark's hashes are broadcast while there are at most ``broadcast_rows``. More are
+    shuffled, with just the shingles that pass a Bloom filter of them.
     """
 
     shingle_words: int = 5
+    shingle_letters: int = 10
     threshold: float = 0.8
-    fewest_item_words: int = 3
     broadcast_rows: int = BROADCAST_ROWS
 
     def __post_init__(self) -> None:
-        if min(self.shingle_words, self.fewest_item_words) < 1 or not 0 < self.threshold <= 1:
+        if min(self.shingle_words, self.shingle_letters) < 1 or not 0 < self.threshold <= 1:
             raise ValueError(f"{self} is out of range")
 
 
@@ -49,24 +52,40 @@ def contained_items(
 ) -> DataFrame:
     """Each ``doc_id`` and ``item_id`` whose exact ``containment`` reaches the threshold.
 
-    A null or empty text contains nothing and is contained in nothing, and a very long one is
-    searched to its end. Rows that repeat both id and text count once; null ids are returned as they
-    are. Other columns are ignored, and an empty table on either side gives no rows.
+    Every item that has a word is searched for. A null or empty text contains nothing and is
+    contained in nothing, and a very long one is searched to its end. Rows that repeat both id and
+    text count once; null ids are returned as they are. Other columns are ignored, and an empty
+    table on either side gives no rows.
     """
     return _matches(docs, benchmark, settings).select("row.doc_id", "item.item_id", "containment")
 
 
-def contamination_report(
+def item_leaks(
     docs: DataFrame, benchmark: DataFrame, settings: Containment = Containment()
+) -> DataFrame:
+    """Each ``item_id`` with its number of ``words``, and of distinct ``documents`` that contain it.
+
+    A short item in very many documents is more likely a stock phrase than a leak.
+    """
+    spread = _spread(benchmark, _matches(docs, benchmark, settings))
+    return spread.select("item.item_id", "words", "documents")
+
+
+def contamination_report(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    settings: Containment = Containment(),
+    excused: Column | None = None,
 ) -> DataFrame:
     """For every row, whether it is ``contaminated``, by how many ``items``, and by which the most.
 
     Among equally contained items, ``worst_item_id`` is the least. It and its ``containment`` are
-    null for a clean document.
+    null for a clean document. Every item counts, unless the caller has it ``excused`` by a
+    condition on the columns of ``item_leaks``.
     """
     rank = F.struct(-F.col("containment"), "item")
     findings = (
-        _matches(docs, benchmark, settings)
+        _leaks(docs, benchmark, settings, excused)
         .groupBy("row")
         .agg(
             F.count("*").alias("items"),
@@ -84,11 +103,36 @@ def contamination_report(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, settings: Containment = Containment()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    settings: Containment = Containment(),
+    excused: Column | None = None,
 ) -> DataFrame:
-    """The rows that contain no item, with all their columns."""
-    contaminated = materialized(_matches(docs, benchmark, settings).select("row").distinct())
-    return join_findings(docs, row_key(), contaminated, "anti")
+    """The rows that ``contamination_report`` finds clean, with all their columns."""
+    contaminated = _leaks(docs, benchmark, settings, excused).select("row").distinct()
+    return join_findings(docs, row_key(), materialized(contaminated), "anti")
+
+
+def _leaks(
+    docs: DataFrame, benchmark: DataFrame, settings: Containment, excused: Column | None
+) -> DataFrame:
+    matches = _matches(docs, benchmark, settings)
+    if excused is None:
+        return matches
+    matches = materialized(matches)
+    spread = _spread(benchmark, matches).withColumn("item_id", F.col("item.item_id"))
+    return lookup(matches, spread.where(excused).select("item"), "item", "anti")
+
+
+def _spread(benchmark: DataFrame, matches: DataFrame) -> DataFrame:
+    sizes = _item_words(benchmark).withColumn("words", F.size("words")).distinct()
+    holders = matches.groupBy("item").agg(F.count("*").alias("documents"))
+    return sizes.join(holders, "item", "left").fillna(0, ["words", "documents"])
+
+
+def _item_words(benchmark: DataFrame) -> DataFrame:
+    item = F.struct("item_id", F.xxhash64("text").alias("contents"))
+    return benchmark.select(item.alias("item"), words_of(F.col("text")).alias("words"))
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, settings: Containment) -> DataFrame:
@@ -96,11 +140,11 @@ def _matches(docs: DataFrame, benchmark: DataFrame, settings: Containment) -> Da
     shingle_count, sketch_count, widths = items.agg(
         F.count("*"), F.count_if("in_sketch"), F.collect_set("width")
     ).first()
-    width = F.explode(F.lit(sorted(widths) or [settings.shingle_words]))
+    widths = sorted(widths) or [settings.shingle_words]
 
     def shingles_of(rows: DataFrame) -> DataFrame:
         words = rows.select(row_key().alias("row"), words_of(F.col("text")).alias("words"))
-        return _shingles(words.withColumn("width", width), settings.shingle_words)
+        return _shingles(words.withColumn("width", F.explode(F.lit(widths))), widths[-1])
 
     def look_up(shingles: DataFrame, hashes: DataFrame, count: int, how: str) -> DataFrame:
         if count <= settings.broadcast_rows:
@@ -138,13 +182,12 @@ def _item_shingles(benchmark: DataFrame, settings: Containment) -> DataFrame:
     Shingles that several items share, such as the frame of a question, enter a sketch last. A
     stock phrase in many documents would otherwise pair each of them with all those items.
     """
-    item = F.struct("item_id", F.xxhash64("text").alias("contents"))
-    words = (
-        benchmark.select(item.alias("item"), words_of(F.col("text")).alias("words"))
-        .where(F.size("words") >= settings.fewest_item_words)
-        .withColumn("width", F.least(F.size("words"), F.lit(settings.shingle_words)))
-    )
-    shingles = _shingles(words, settings.shingle_words).distinct()
+    letters = F.size(F.filter("words", lambda word: word.rlike(f"[{UNSPACED_LETTERS}]")))
+    widths = settings.shingle_letters, settings.shingle_words
+    full_width = F.when(2 * letters > F.size("words"), widths[0]).otherwise(widths[1])
+    words = _item_words(benchmark).where(F.size("words") > 0)
+    sized = words.withColumn("width", F.least(F.size("words"), full_width))
+    shingles = _shingles(sized, max(widths)).distinct()
     sharing = shingles.groupBy("hash").agg(F.count("*").alias("sharers"))
 
     of_item = Window.partitionBy("item")

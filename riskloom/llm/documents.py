@@ -15,9 +15,18 @@ BROADCAST_ROWS = 1_000_000
 # A hash sets this many bits in one 64-bit cell of a Bloom filter, each chosen by six of its own.
 _BLOOM_BITS = 4
 
-# The blocks of kana and of the common Han characters, which are written without spaces.
-_UNSPACED = r"\u3040-\u30FF\u3400-\u9FFF"
-_WORD = rf"[\p{{L}}\p{{N}}\p{{M}}&&[^{_UNSPACED}]]+|[\p{{L}}&&[{_UNSPACED}]]"
+# Unicode blocks of scripts that are written without spaces. First the alphabets: Thai and Lao,
+# Myanmar, Khmer, the Tai scripts, Balinese and Javanese. Then kana, Han characters and Yi.
+UNSPACED_LETTERS = (
+    r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u1950-\u1AAF\u1B00-\u1B7F\uA980-\uA9FF"
+)
+_UNSPACED_SYLLABLES = r"\u3005-\u31FF\u3400-\uA48F\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}"
+_UNSPACED = UNSPACED_LETTERS + _UNSPACED_SYLLABLES
+# Naming ASCII first spares most characters the other tests.
+_WORD = (
+    rf"[a-z0-9[\p{{L}}\p{{N}}\p{{M}}&&[^{_UNSPACED}]]]+"
+    rf"|[\p{{L}}\p{{N}}&&[{_UNSPACED}]]\p{{M}}*"
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -41,7 +50,10 @@ def whole_text(column: str = "text") -> Column:
 
 
 def words_of(text: Column) -> Column:
-    """The runs of letters and digits in lower case. A Chinese or Japanese character is a word."""
+    """The runs of letters and digits in lower case.
+
+    In a script without spaces, each character with its marks counts as a word.
+    """
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 

@@ -2,6 +2,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.llm import queries
 from riskloom.llm.decontamination import (
@@ -9,6 +10,7 @@ from riskloom.llm.decontamination import (
     contained_items,
     contamination_report,
     drop_contaminated,
+    item_leaks,
 )
 from tests.llm import brute_force
 from tests.llm.corpus import (
@@ -75,6 +77,32 @@ def test_items_are_found_in_scripts_that_have_no_spaces(spark):
     assert by_key(found, "doc_id", "item_id", "containment") == {1: (7, 1.0), 2: (8, 1.0)}
 
 
+def test_short_items_and_unspaced_alphabets_are_found_inside_long_documents(spark):
+    # These questions are made up for the test.
+    thai, khmer = "เมืองหลวงของประเทศไทยชื่ออะไร", "តើរាជធានីនៃប្រទេសកម្ពុជាឈ្មោះអ្វី"
+    items = list(enumerate(["Quokka", "Blue whale?", thai, khmer, "ชื่อ", "水"]))
+    rows = [(at, f"{prose(at, 3000)} {item} {prose(-at, 3000)}") for at, item in items]
+    rows += [(10, f"คำถามคือ{thai}ครับ"), (11, f"{thai[:14]} {thai[14:]}"), (12, thai[:14])]
+    rows += [(13, "quokkas like a whale, blue")]
+    found = contained_items(documents(spark, rows), benchmark_of(spark, items))
+    pairs = {(row["doc_id"], row["item_id"]): row["containment"] for row in rows_of(found)}
+    assert pairs == brute_force.containments(rows, items, 0.8)
+    assert {(at, at) for at, _ in items} | {(10, 2), (11, 2)} <= pairs.keys()
+    assert not {doc_id for doc_id, _ in pairs} & {12, 13}
+
+
+def test_the_caller_may_excuse_stock_phrases(spark):
+    question = prose("item", 20)
+    rows = [(at, f"We like none of these ideas. {prose(at, 30)}") for at in range(9)]
+    docs = documents(spark, [*rows, (9, question), (10, "a blue whale")])
+    benchmark = benchmark_of(spark, enumerate(["None of these", question, "Blue whale", None]))
+    assert by_key(item_leaks(docs, benchmark), "item_id", "words", "documents") == {
+        0: (3, 9), 1: (20, 1), 2: (2, 1), 3: (0, 0)
+    }
+    kept = drop_contaminated(docs, benchmark, excused=F.expr("words < 5 AND documents > 5"))
+    assert by_key(kept, "doc_id", "text") == dict(rows)
+
+
 def test_texts_stay_in_place_however_many_are_suspect(spark, tmp_path, monkeypatch, cluster_plans):
     monkeypatch.setattr("riskloom.llm.documents.BROADCAST_ROWS", 20)
     item = prose("item", 12)
