@@ -1,8 +1,7 @@
 """Formats that identify a person or an account by their shape alone.
 
 The patterns are in Java's dialect. Their possessive repeats and look-behinds change no match.
-They keep the search linear, and off the stack, in very long runs of letters or digits. A number
-that is too short to be accepted is not matched at all, as every match becomes a row to shuffle.
+They keep the search linear, and off the stack, in very long runs of letters or digits.
 """
 
 from collections.abc import Callable
@@ -12,7 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _LONGEST_CARD = 19
-_SHORTEST_IDENTIFIER = 6
 
 
 class Rule(NamedTuple):
@@ -53,10 +51,6 @@ def _is_secret(value: Column) -> Column:
     return value.rlike("[a-f]") & value.rlike("[0-9]")
 
 
-def _could_identify(value: Column) -> Column:
-    return F.length(value) >= _SHORTEST_IDENTIFIER
-
-
 # Every identifier holds one of these characters, so a text without any is not searched further.
 TELLTALE = "[0-9@]"
 
@@ -73,12 +67,10 @@ SECRET = Rule("secret", r"""(?<=["'])[0-9a-f]{40}(?=["'])""", _is_secret)
 CONTACT_RULES = (EMAIL, IP, CARD, PHONE)
 SEED_RULES = (*CONTACT_RULES, SECRET)
 
-# What context may reveal as an identifier: a run of letters, digits and inner marks that holds a
-# digit or an at sign, together with any groups of digits that continue it after a space.
+# What context may reveal as an identifier: a run of letters, digits and inner marks, of any length,
+# that holds a digit or an at sign, with any groups of digits that continue it after a space.
 CANDIDATE = Rule(
     "identifier",
-    r"(?<![\w.@+/-])(?=[A-Za-z_.+/-]*+[0-9@])"
-    rf"(?=(?:[\w.@+/-]|\x20(?=[0-9])){{{_SHORTEST_IDENTIFIER}}})"
-    r"[A-Za-z_.+/-]*+[0-9@](?:[.@+/-]*+\w++|(?<=[0-9])\x20[0-9]++)++",
-    _could_identify,
+    r"(?<![\w.@+/-])[A-Za-z_.+/-]*+(?:[0-9]|@(?=[.@+/-]*+\w))"
+    r"(?:[.@+/-]*+\w++|(?<=[0-9])\x20[0-9]++)*+",
 )

@@ -3,8 +3,11 @@
 Identifiers of known formats are the seeds. The one or two words before a seed are a lexical
 pattern, here called a cue. Cues and the values after them form a graph, which is scored in passes
 as in Snowball (Agichtein and Gravano, 2000): a cue is trusted if known identifiers follow most of
-its occurrences in the whole corpus, the other values after it become known, and these vouch for
+its occurrences in the whole corpus, the other values after it are discovered, and these vouch for
 further cues. Confidence falls with every step from the seeds, which stops the drift.
+
+A discovered value is scored over all its mentions. A date or a round number that follows a trusted
+cue once, and stands in a thousand other places, thus vouches for nothing and is left alone there.
 """
 
 from dataclasses import dataclass
@@ -16,12 +19,14 @@ from riskloom.llm.documents import (
     BROADCAST_ROWS,
     let,
     row_key,
+    sifted,
     unused_name,
     whole_text,
     words_of,
 )
 from riskloom.llm.findings import join_findings
-from riskloom.llm.identifier_rules import CANDIDATE, SEED_RULES, TELLTALE, Rule
+from riskloom.llm.identifier_rules import CANDIDATE
+from riskloom.llm.mentions import mentions_in
 from riskloom.operators.joins import lookup
 from riskloom.sources.workspace import materialized
 
@@ -33,7 +38,7 @@ class Bootstrapping:
     """A cue is trusted from ``threshold`` confidence and ``support`` distinct known values.
 
     ``passes`` is how many steps from the seeds the search may go; with 0 only seeds are found.
-    Cues are broadcast while there are at most ``broadcast_rows``, and else shuffled.
+    Phrases and values are sifted by Bloom filters of ``broadcast_rows`` cells before any shuffle.
     """
 
     passes: int = 3
@@ -46,7 +51,8 @@ def find_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrapping(
     """Each row's ``doc_id`` and its ``spans``: ``start``, ``end``, ``kind`` and ``confidence``.
 
     Spans count code points, exclude their end and are sorted. Seeds have confidence 1 and may
-    overlap seeds of other kinds. A discovered value has the kind ``identifier`` wherever it occurs.
+    overlap seeds of other kinds. A candidate of any length is an ``identifier`` where it follows a
+    trusted cue. It is one wherever it occurs if most of its mentions do, or if it is a seed's value.
 
     A null or empty text has no spans, and a very long one is searched to its end. Spans that start
     together are ordered by end and then kind. Every row is returned, even if its id is null or
@@ -86,128 +92,113 @@ def redact(docs: DataFrame, settings: Bootstrapping = Bootstrapping()) -> DataFr
 
 def trusted_cues(docs: DataFrame, settings: Bootstrapping = Bootstrapping()) -> DataFrame:
     """For review: each ``cue`` that was learned, its ``confidence`` and its ``step`` from 1."""
-    cues, _ = _bootstrap(docs, materialized(_mentions(docs)), settings)
+    cues, _ = _bootstrap(docs, settings)
     return cues
 
 
 def _spans(docs: DataFrame, settings: Bootstrapping) -> DataFrame:
-    mentions = materialized(_mentions(docs))
-    _, known = _bootstrap(docs, mentions, settings)
-    return lookup(mentions.select("row", "start", "end", "kind", "value"), known, "value", "inner")
+    _, graph = _bootstrap(docs, settings)
+    mean_trust = F.sum("trust") / F.count("*")
+    score = F.when(F.bool_or("seeded"), 1.0).when(2 * F.count("trust") > F.count("*"), mean_trust)
+    values = graph.groupBy("value").agg(F.round(score, 9).alias("score"))
+    return (
+        lookup(graph, values, "value")
+        .select("row", "start", "end", "kind", F.greatest("trust", "score").alias("confidence"))
+        .where(F.isnotnull("confidence"))
+        .distinct()
+    )
 
 
-def _bootstrap(
-    docs: DataFrame, mentions: DataFrame, settings: Bootstrapping
-) -> tuple[DataFrame, DataFrame]:
-    """The trusted cues, and the known values with their confidence."""
-    edges = _graph(docs, mentions, settings)
-    seeds = mentions.where(F.col("kind") != CANDIDATE.kind)
-    known = seeds.select("value", F.lit(1.0).alias("confidence")).distinct()
-    trusted = edges.select("cue", F.lit(0.0).alias("confidence"), F.lit(0).alias("step")).limit(0)
+def _bootstrap(docs: DataFrame, settings: Bootstrapping) -> tuple[DataFrame, DataFrame]:
+    """The trusted cues, and the graph as they leave it."""
+    mentions, cells = materialized(mentions_in(docs)), max(1, settings.broadcast_rows)
+    no_cues = mentions.select(F.col("word").alias("cue")).limit(0)
+    trusted = no_cues.withColumns({"confidence": F.lit(0.0), "step": F.lit(0)})
+    counted = no_cues.withColumn("occurrences", F.lit(0).cast("long"))
+    graph = _graph(mentions, trusted, cells)
 
-    precision = F.sum(F.col("mentions") * F.col("confidence")) / F.max("occurrences")
-    support = F.count("*")
-    confidence = F.least(precision, F.lit(1.0)) * support / (support + 1)
+    precision = F.least(F.col("vouched") / F.col("occurrences"), F.lit(1.0))
+    confidence = F.round(precision * F.col("support") / (F.col("support") + 1), 9)
     for step in range(1, settings.passes + 1):
-        scores = (
-            lookup(edges, known, "value", "inner")
-            .groupBy("cue")
-            .agg(F.round(confidence, 9).alias("confidence"), support.alias("support"))
+        supported = materialized(_vouched_cues(graph).where(F.col("support") >= settings.support))
+        uncounted = materialized(supported.select("cue").join(counted, "cue", "anti"))
+        if not uncounted.isEmpty():
+            counted = counted.unionByName(materialized(_occurrences(docs, uncounted, cells)))
+        learned = materialized(
+            supported.join(counted, "cue")
+            .select("cue", confidence.alias("confidence"), F.lit(step).alias("step"))
             .where(F.col("confidence") >= settings.threshold)
-            .where(F.col("support") >= settings.support)
-            .select("cue", "confidence", F.lit(step).alias("step"))
         )
-        # A cue keeps its first score, so it cannot be raised by the values that it found itself.
-        learned = materialized(scores.join(trusted, "cue", "anti"))
         if learned.isEmpty():
             break
         trusted = trusted.unionByName(learned)
-        found = lookup(edges, learned, "cue", "inner").select(*known.columns)
-        known = known.union(found).groupBy("value").agg(F.max("confidence").alias("confidence"))
-        known = materialized(known)
-    return trusted, known
-
-
-def _graph(docs: DataFrame, mentions: DataFrame, settings: Bootstrapping) -> DataFrame:
-    """How often each ``value`` follows each ``cue``, beside the cue's ``occurrences`` anywhere."""
-    edges = materialized(
-        mentions.select(F.explode("cues").alias("cue"), "value", "copies")
-        .groupBy("cue", "value")
-        .agg(F.sum("copies").alias("mentions"))
-        .withColumn("phrase", F.xxhash64("cue"))
-    )
-    supported = materialized(
-        edges.groupBy("phrase").count().where(F.col("count") >= settings.support).drop("count")
-    )
-    phrases = (
-        docs.select(words_of(F.col("text")).alias("words"))
-        .select("words", F.explode(F.sequence(F.lit(0), F.size("words"))).alias("place"))
-        .select(F.explode(_cues_before(F.col("words"), F.col("place"))).alias("cue"))
-        .select(F.xxhash64("cue").alias("phrase"))
-    )
-    if supported.count() <= settings.broadcast_rows:
-        counts = phrases.join(F.broadcast(supported), "phrase", "semi").groupBy("phrase").count()
-    else:
-        counts = phrases.groupBy("phrase").count().join(supported, "phrase", "semi")
-    occurrences = materialized(counts.withColumnRenamed("count", "occurrences"))
-    return lookup(edges, occurrences, "phrase", "inner")
+        graph = _graph(mentions, trusted, cells)
+    return trusted, graph
+
+
+def _graph(mentions: DataFrame, trusted: DataFrame, cells: int) -> DataFrame:
+    """All mentions of the values that are ``seeded`` or follow a trusted cue anywhere.
 
+    A mention's ``trust`` is the greater of its ``word_trust`` and ``pair_trust``, if it has any.
+    """
+    hashed = {"hash": F.xxhash64("cue")}
+    cued = mentions.select("value", F.explode(F.array("word", "pair")).alias("cue"))
+    cued = sifted(cued.withColumns(hashed), trusted.withColumns(hashed), "hash", cells)
+    seeds = mentions.where(F.col("kind") != CANDIDATE.kind)
+    values = materialized(
+        seeds.select("value", F.lit(True).alias("seeded"))
+        .union(lookup(cued, trusted, "cue", "semi").select("value", F.lit(False)))
+        .groupBy("value", F.xxhash64("value").alias("hash"))
+        .agg(F.bool_or("seeded").alias("seeded"))
+    )
 
-def _cues_before(words: Column, place: Column) -> Column:
-    """The word and the two words before a place; null where there are too few."""
-    last = F.get(words, place - 1)
-    return F.array(last, F.concat(F.get(words, place - 2), F.lit(" "), last))
+    graph = sifted(mentions.withColumn("hash", F.xxhash64("value")), values, "hash", cells)
+    graph = lookup(graph.drop("hash"), values.drop("hash"), "value", "inner")
+    for cue in ("word", "pair"):
+        graph = lookup(graph, trusted.select("cue", "confidence").toDF(cue, f"{cue}_trust"), cue)
+    return materialized(graph.withColumn("trust", F.greatest("word_trust", "pair_trust")))
 
 
-def _mentions(docs: DataFrame) -> DataFrame:
-    """Every seed, and every candidate that overlaps none, with its position and its cues.
+def _vouched_cues(graph: DataFrame) -> DataFrame:
+    """Each untrusted ``cue``, how much its values have ``vouched`` for it, and how many did.
 
-    Splitting a text by a pattern gives the gaps between that pattern's matches, so a running sum
-    of the lengths of gaps and matches gives each match's position.
+    At each mention a seed vouches fully, and any other value by the mean trust in its mentions
+    after other words. So no cue is raised by the values that it found itself.
     """
-    rules = (*SEED_RULES, CANDIDATE)
-    is_accepted = F.coalesce(
-        *(F.when(F.col("kind") == rule.kind, rule.accepts(F.col("value"))) for rule in rules)
-    )
-    cues = let(words_of(F.col("gap")), lambda words: _cues_before(words, F.size(words)))
-    matches = (
-        docs.where(F.col("text").rlike(TELLTALE))
-        .select(row_key().alias("row"), whole_text())
-        .select("row", F.inline(F.array(*(_matches_of(rule, F.col("text")) for rule in rules))))
-        .select("row", "kind", F.posexplode("matches").alias("number", "match"))
-        .select("row", "kind", "number", "match.*")
-        .where(F.isnotnull("value"))
-        .withColumn("advance", F.length("gap") + F.length("value"))
-        .withColumn("cues", F.when(is_accepted, F.array_compact(cues)))
-        .groupBy("row", "kind", "number", "value", "advance", "cues")
-        .agg(F.count("*").alias("copies"))
-        .repartition("row")
-    )
-    end = F.sum("advance").over(Window.partitionBy("row", "kind").orderBy("number"))
-    placed = (
-        matches.withColumn("end", end)
-        .withColumn("start", F.col("end") - F.length("value"))
-        .where(F.isnotnull("cues"))
+    tallies = {"mentions": F.count("*"), "cued": F.count("trust"), "trust": F.sum("trust")}
+    untrusted = (F.when(F.isnull(f"{cue}_trust"), F.col(cue)) for cue in ("word", "pair"))
+    edges = (
+        graph.withColumn("cue", F.explode(F.array_compact(F.array(*untrusted))))
+        .groupBy("cue", "value", "seeded")
+        .agg(*(F.zeroifnull(tally).alias(name) for name, tally in tallies.items()))
     )
+    totals = graph.groupBy("value").agg(*(tallies[name].alias(f"all_{name}") for name in tallies))
 
-    is_seed, in_text = F.col("kind") != CANDIDATE.kind, Window.partitionBy("row")
-    seed_until = F.max(F.when(is_seed, F.col("end"))).over(in_text.orderBy("start"))
-    seed_from = F.min(F.when(is_seed, F.col("start"))).over(in_text.orderBy(F.desc("start")))
-    meets_seed = (seed_until > F.col("start")) | (seed_from < F.col("end"))
+    def elsewhere(tally: str) -> Column:
+        return F.col(f"all_{tally}") - F.col(tally)
+
+    voice = F.when(F.col("seeded"), 1.0).when(
+        elsewhere("cued") > 0, elsewhere("trust") / elsewhere("mentions")
+    )
     return (
-        placed.withColumn("meets_seed", F.coalesce(meets_seed, F.lit(False)))
-        .where(is_seed | ~F.col("meets_seed"))
-        .select("row", "start", "end", "kind", "value", "cues", "copies")
+        lookup(edges, totals, "value")
+        .groupBy("cue")
+        .agg(F.sum(F.col("mentions") * voice).alias("vouched"), F.count(voice).alias("support"))
     )
 
 
-def _matches_of(rule: Rule, text: Column) -> Column:
-    def with_gaps(values: Column) -> Column:
-        pairs = F.arrays_zip(values.alias("value"), F.split(text, rule.pattern).alias("gap"))
-        return F.when(F.size(values) > 0, pairs)
-
-    matches = let(F.regexp_extract_all(text, F.lit(rule.pattern), 0), with_gaps)
-    return F.struct(F.lit(rule.kind).alias("kind"), matches.alias("matches"))
+def _occurrences(docs: DataFrame, cues: DataFrame, cells: int) -> DataFrame:
+    """How often each cue stands anywhere in the corpus. Hashing its words builds no phrases."""
+    word, previous = F.col("word"), F.get("words", F.col("place") - 1)
+    phrases = F.array(F.xxhash64(word), F.when(F.col("place") > 0, F.xxhash64(previous, word)))
+    in_corpus = (
+        docs.select(words_of(F.col("text")).alias("words"))
+        .select("words", F.posexplode_outer("words").alias("place", "word"))
+        .select(F.explode(phrases).alias("phrase"))
+    )
+    wanted = cues.withColumn("phrase", F.xxhash64(F.split("cue", " ")))
+    counts = sifted(in_corpus, wanted, "phrase", cells).groupBy("phrase").count()
+    return wanted.join(counts, "phrase").select("cue", F.col("count").alias("occurrences"))
 
 
 def _cut_out(text: Column, cuts: Column) -> Column:

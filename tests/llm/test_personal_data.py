@@ -39,7 +39,8 @@ def chained_corpus():
     texts = [f"Please reach user{number}@example.com today" for number in range(20)]
     texts += [f"Please reach: HANDLE-{number}x" for number in range(5)]
     texts += [f"known alias HANDLE-{number}x" for number in range(5)]
-    texts += ["known alias BADGE-77019", "😀 BADGE-77019 came up again"]
+    texts += ["known alias HANDLE-0x"] * 3 + ["known alias BADGE-77019"] * 2
+    texts += ["😀 BADGE-77019 came up again"]
     texts += [f"one of the user{number}@example.com" for number in range(5)]
     texts += ["one of the others"] * 30 + ["one of the MODEL-90210"]
     texts += ["rare cue user1@example.com"] * 9 + ["rare cue SERIAL-31337"]
@@ -71,9 +72,43 @@ def test_seeds_are_the_plain_patterns_matches(spark, cluster_plans):
 def test_cues_reveal_unseen_identifiers_step_by_step(spark, broadcast_rows):
     found = discovered(spark, chained_corpus(), Bootstrapping(broadcast_rows=broadcast_rows))
     first = 20 / 25 * 20 / 21
-    second = 5 * first / 6 * 5 / 6
+    second = 8 * first / 10 * 5 / 6
     handles = [(f"HANDLE-{number}x", pytest.approx(first)) for number in range(5)]
-    assert found == handles * 2 + [("BADGE-77019", pytest.approx(second))] * 2
+    badges = [("BADGE-77019", pytest.approx(second * share)) for share in (1, 1, 2 / 3)]
+    assert found[:5] == handles and found[-3:] == badges
+    assert found[6] == ("HANDLE-1x", pytest.approx((first + second) / 2)) and len(found) == 16
+
+
+def test_short_values_are_found_and_common_ones_only_after_a_cue(spark):
+    texts = [f"contact user{number}@example.com" for number in range(30)]
+    texts += ["contact AB123", "contact X9", "contact 7", "contact 2024-05-01"]
+    texts += ["The law of 2024-05-01 passed", "by 7 votes", "in 7 days"]
+    redacted = by_key(redact(documents(spark, enumerate(texts))), "doc_id", "text")
+    assert [redacted[at] for at in range(30, 37)] == ["contact <IDENTIFIER>"] * 4 + texts[-3:]
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_scores_of_cues_and_values_equal_a_plain_bootstrapping(spark, seed):
+    chance = random.Random(seed)
+    addresses = [f"u{number}@example.com" for number in range(40)]
+    codes = [f"K{number}" for number in range(30)]
+    followers = {
+        "write to": addresses * 5 + codes[:15] * 3,
+        "mail": addresses * 4 + codes[:10] * 2 + ["1999"] * 3,
+        "my handle": codes[:15] * 9 + codes[15:22],
+        "next to": codes[22:] + ["1999", "nothing"] * 9,
+    }
+    cues = chance.choices(list(followers), [9, 9, 2, 3], k=1200)
+    phrases = [f"{cue} {chance.choice(followers[cue])}" for cue in cues]
+    rows = list(enumerate("; ".join(phrases[at : at + 4]) for at in range(0, len(phrases), 4)))
+
+    expected_cues, expected_spans = brute_force.bootstrapped(rows)
+    assert {step for _, step in expected_cues.values()} >= {1, 2}
+    found = by_key(trusted_cues(documents(spark, rows)), "cue", "confidence", "step")
+    assert found == {cue: pytest.approx(score) for cue, score in expected_cues.items()}
+    assert discovered(spark, rows, Bootstrapping()) == [
+        (value, pytest.approx(confidence)) for value, confidence in expected_spans
+    ]
 
 
 def test_common_phrases_and_copies_of_one_seed_are_no_cues(spark):
@@ -132,15 +167,13 @@ def test_short_numbers_are_passed_over_where_they_lie(spark, tmp_path):
     assert shuffled < sum(map(len, tables)) / 10
 
 
-def test_candidates_are_the_long_matches_of_the_plain_pattern(spark):
-    plain = r"(?a)(?<![\w.@+/-])[A-Za-z_.+/-]*[0-9@](?:[.@+/-]*\w++|(?<=[0-9]) [0-9]++)+"
+def test_candidates_are_all_matches_of_the_plain_pattern(spark):
     chance = random.Random(6)
     rows = [(number, "".join(chance.choices("11122  ab@.-/,é", k=30))) for number in range(3000)]
     matches = F.regexp_extract_all("text", F.lit(CANDIDATE.pattern), 0)
     found = documents(spark, rows).withColumn("found", F.filter(matches, CANDIDATE.accepts))
     assert by_key(found, "doc_id", "found") == {
-        number: [match for match in re.findall(plain, text) if len(match) >= 6]
-        for number, text in rows
+        number: re.findall(brute_force.CANDIDATE, text) for number, text in rows
     }
 
 
