@@ -43,10 +43,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def write_scratch(rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-    """Write rows as Parquet to a new folder that goes away with the application; return it."""
-    folder = new_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(folder, partitionBy=list(partition_by))
-    file_system, path = _locate(rows.sparkSession, folder)
+    """Write rows as Parquet to a new scratch folder, and return that."""
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder, mode="append", partitionBy=list(partition_by))
+    return folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder in shared space that goes away with the application."""
+    folder = new_folder(spark, "scratch")
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     if (scope := _scratch_scope.get()) is not None:
         scope.callback(file_system.cancelDeleteOnExit, path)
