@@ -1,47 +1,44 @@
 """Exact top-k inner products by Fagin's threshold algorithm (Fagin, Lotem and Naor, 2003).
 
-Candidates and queries are hashed into blocks of bounded size, and one task answers a block of
-queries on a block of candidates. It sorts the candidates along each dimension and walks these
-lists from their best ends, scoring each candidate that it meets. No unmet candidate can beat the
-sum of the values reached, so a query stops as soon as its k-th result does.
+Candidates are stored once, in blocks of neighbours with a sorted list for each dimension. A query
+walks these lists from their best ends, scoring each candidate that it meets. No unmet candidate can
+beat the sum of the values reached, so it stops as soon as its k-th result does.
+
+A query first searches its most promising block. The k-th score from there is carried to all other
+blocks, and rises on the way. A block whose extent cannot reach it is never read. Tasks read the
+blocks from shared storage, so a vector crosses one shuffle however many queries there are.
 """
 
-from collections.abc import Iterator
+from collections.abc import Mapping
 from dataclasses import dataclass
-from math import ceil
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.group import GroupedData
 
-from riskloom.llm.tasks import prepare_session, spread_by
+from riskloom.llm.tasks import Batches, map_batches, spread_by
+from riskloom.llm.vector_blocks import EXACT_IN_DOUBLES, BlockStore, Extent, store_blocks
+from riskloom.operators.joins import lookup
 from riskloom.sources.workspace import materialized
 
-_CELL = ("candidate_block", "query_block")
 _SCORES_AT_ONCE = 1 << 20
 _LONG = np.iinfo(np.int64)
-_EXACT_IN_DOUBLES = 2**53
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """How many candidates and queries meet in a task. The result does not depend on them.
+    """How many candidates and queries meet at once. The result does not depend on them.
 
-    Of long vectors there are fewer, so that neither side has much over ``components`` numbers.
+    Of long vectors there are fewer, so that neither side has much over ``components`` numbers. A
+    block of queries is taken through up to ``per_task`` blocks of candidates in one go.
     """
 
     candidates: int = 16_384
     queries: int = 8_192
     components: int = 1 << 22
-
-
-def quantized(vector: Column, scale: int) -> Column:
-    """Each component x as floor(scale * x). The vector is null if any is null or not finite."""
-    is_finite = F.forall(vector, lambda x: F.abs(x.cast("double")) < float("inf"))
-    return F.when(is_finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
+    per_task: int = 32
 
 
 def top_inner_products(
@@ -59,19 +56,16 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be at least 1")
 
-    def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        return _search_cell(k, asked, offered)
-
-    prepare_session(queries.sparkSession)
-    queries, candidates = _usable(queries), _usable(candidates)
-    counts = {
-        "candidate_block": _block_count(candidates, blocks.candidates, blocks.components),
-        "query_block": _block_count(queries, blocks.queries, blocks.components),
-    }
-    leaders = (
-        _by_cell(queries, "query_block", "candidate_block", counts)
-        .cogroup(_by_cell(candidates, "candidate_block", "query_block", counts))
-        .applyInArrow(search, "query_id long, vec_id long, score long")
+    offered = store_blocks(_usable(candidates), blocks.candidates, blocks.components)
+    asked = store_blocks(_usable(queries), blocks.queries, blocks.components)
+    query_blocks = queries.sparkSession.read.parquet(*asked.directory_files).select("block")
+    plan = partial(_plan_tours, asked, offered, k, blocks.per_task)
+    schema = "block long, floors array<long>, stops array<long>"
+    tours = map_batches(spread_by(query_blocks, "block"), plan, schema)
+    leaders = map_batches(
+        spread_by(tours, "block", "stops"),
+        partial(_make_tours, asked, offered, k),
+        "query_id long, vec_id long, score long",
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = leaders.select("query_id", rank.alias("rank"), "vec_id", "score")
@@ -79,18 +73,19 @@ def top_inner_products(
 
 
 class ThresholdSearch:
-    """The sorted lists of one block of candidates, which are given in ascending order of id.
+    """One block of candidates. Each column of ``lists`` orders them along one dimension.
 
     ``scored`` counts the inner products taken so far.
     """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        self._ids, self._vectors = ids, vectors
-        self._lists = np.argsort(vectors, axis=0, kind="stable")
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, lists: np.ndarray) -> None:
+        self._ids, self._vectors, self._lists = ids, vectors, lists
         self.scored = 0
 
-    def run(self, query_ids: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-        """Rows of query position, candidate position and score, for each query's k best.
+    def run(
+        self, query_ids: np.ndarray, weights: np.ndarray, k: int, floors: np.ndarray
+    ) -> np.ndarray:
+        """Rows of query position, candidate id and score: each query's k best from its floor up.
 
         A positive weight reads its list from the top, any other from the bottom. The queries
         advance together, in steps that grow, and share what they meet.
@@ -100,7 +95,7 @@ class ThresholdSearch:
         rising, dimensions = self._lists[:, :width], np.arange(width)
         falling = rising[::-1]
 
-        best, kth = np.empty((0, 3), np.int64), np.full(len(weights), _LONG.min)
+        best, kth = np.empty((0, 3), np.int64), floors.copy()
         active, is_met, depth = np.arange(len(weights)), np.zeros(count, bool), 0
         while len(active) and not is_met.all():
             step = slice(depth, depth := min(count, depth + depth // 2 + k))
@@ -113,9 +108,9 @@ class ThresholdSearch:
             chunk = max(1, _SCORES_AT_ONCE // len(active))
             for some in (new[at : at + chunk] for at in range(0, len(new), chunk)):
                 scores = _as_long(weights[active] @ vectors[some].T)
-                is_other = query_ids[active, None] != self._ids[some]
+                is_other = query_ids[active, None] != (ids := self._ids[some])
                 row, column = np.nonzero(is_other & (scores >= _bar(scores, kth[active], k)))
-                offers = np.column_stack([active[row], some[column], scores[row, column]])
+                offers = np.column_stack([active[row], ids[column], scores[row, column]])
                 best = _keep_best(np.vstack([best, offers]), kth, k)
                 self.scored += scores.size
 
@@ -126,28 +121,70 @@ class ThresholdSearch:
         return best
 
 
-def _search_cell(k: int, asked: pa.Table, offered: pa.Table) -> pa.Table:
-    """Each query's k best of every kind of vector in a block of candidates."""
-    leaders, queries = [np.empty((0, 3), np.int64)], list(_kinds_of(asked))
-    for ids, vectors in _kinds_of(offered.sort_by("vec_id")):
-        lists = ThresholdSearch(ids, vectors)
-        for query_ids, weights in queries:
-            query, found, score = lists.run(query_ids, weights, k).T
-            leaders.append(np.column_stack([query_ids[query], ids[found], score]))
-    return pa.table(list(np.vstack(leaders).T), names=["query_id", "vec_id", "score"])
-
-
-def _kinds_of(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Ids and vectors in groups of like length and magnitude.
-
-    One very long vector thus does not pad the others, nor a huge one force slow arithmetic on them.
-    """
-    _, length_classes = np.frexp(pc.list_value_length(rows["vector"]).to_numpy())
-    for length_class in np.unique(length_classes):
-        ids, vectors = _as_matrix(rows.filter(length_classes == length_class))
-        largest = np.abs(vectors, dtype=float).max(axis=1)
-        is_huge = largest**2 * vectors.shape[1] >= _EXACT_IN_DOUBLES
-        yield from ((ids[kind], vectors[kind]) for kind in (~is_huge, is_huge) if kind.any())
+def _plan_tours(
+    asked: BlockStore, offered: BlockStore, k: int, per_task: int, batches: Batches
+) -> Batches:
+    """For each block of queries, their first k-th scores and the blocks that could reach any."""
+    for block in (block for batch in batches for block in batch["block"].to_pylist()):
+        with asked.opened(block) as arrays:
+            ids, weights = arrays["ids"], arrays["vectors"]
+        floors, promises = _first_floors(ids, weights, offered, k), {}
+        for stop, extent in offered.extents():
+            means, bounds = extent.outlook(weights)
+            if (bounds >= floors).any():
+                promises[stop] = means.mean()
+        stops = sorted(promises, key=lambda stop: (-promises[stop], stop))
+        for first in range(0, len(stops), per_task):
+            tour = {"block": block, "floors": floors, "stops": stops[first : first + per_task]}
+            yield pa.RecordBatch.from_pylist([tour])
+
+
+def _first_floors(ids: np.ndarray, weights: np.ndarray, offered: BlockStore, k: int) -> np.ndarray:
+    """Each query's k-th score in the block, of over k candidates, where its mean is the highest."""
+    highest, homes = np.full(len(ids), -np.inf), np.full(len(ids), -1)
+    for block, extent in offered.extents():
+        if extent.size > k:
+            means, _ = extent.outlook(weights)
+            homes[means > highest] = block
+            highest = np.maximum(highest, means)
+
+    floors = np.full(len(ids), _LONG.min)
+    for home in np.unique(homes[homes >= 0]):
+        with offered.opened(home) as arrays:
+            found = _search(arrays, ids, weights, np.flatnonzero(homes == home), floors, k)
+        _keep_best(found, floors, k)
+    return floors
+
+
+def _make_tours(asked: BlockStore, offered: BlockStore, k: int, batches: Batches) -> Batches:
+    """Each query's k best in the blocks of a tour, as far as they reach its first k-th score."""
+    for tour in (tour for batch in batches for tour in batch.to_pylist()):
+        with asked.opened(tour["block"]) as arrays:
+            ids, weights = arrays["ids"], arrays["vectors"]
+        best, kth = np.empty((0, 3), np.int64), np.array(tour["floors"])
+        for stop in tour["stops"]:
+            with offered.opened(stop) as arrays:
+                _, bounds = Extent(*map(arrays.get, Extent._fields)).outlook(weights)
+                if len(hopeful := np.flatnonzero(bounds >= kth)):
+                    found = _search(arrays, ids, weights, hopeful, kth, k)
+                    best = _keep_best(np.vstack([best, found]), kth, k)
+        places, found_ids, scores = best.T.copy()
+        yield pa.record_batch({"query_id": ids[places], "vec_id": found_ids, "score": scores})
+
+
+def _search(
+    block: Mapping[str, np.ndarray],
+    ids: np.ndarray,
+    weights: np.ndarray,
+    chosen: np.ndarray,
+    floors: np.ndarray,
+    k: int,
+) -> np.ndarray:
+    """Run the chosen ones among the queries on a stored block."""
+    lists = ThresholdSearch(block["ids"], block["vectors"], block["lists"])
+    found = lists.run(ids[chosen], weights[chosen], k, floors[chosen])
+    found[:, 0] = chosen[found[:, 0]]
+    return found
 
 
 def _bar(scores: np.ndarray, kth: np.ndarray, k: int) -> np.ndarray:
@@ -169,7 +206,7 @@ def _keep_best(offers: np.ndarray, kth: np.ndarray, k: int) -> np.ndarray:
 def _exactly_multipliable(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Doubles are fast, and exact while no sum passes 2**53. Python's integers serve beyond."""
     largest = [np.abs(side.astype(float)).max(initial=0) for side in (left, right)]
-    kind = float if largest[0] * largest[1] * left.shape[1] < _EXACT_IN_DOUBLES else object
+    kind = float if largest[0] * largest[1] * left.shape[1] < EXACT_IN_DOUBLES else object
     return left.astype(kind), right.astype(kind)
 
 
@@ -179,28 +216,12 @@ def _as_long(scores: np.ndarray) -> np.ndarray:
     return scores.astype(np.int64)
 
 
-def _as_matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    lengths = pc.list_value_length(rows["vector"]).to_numpy()
-    matrix = np.zeros((len(rows), lengths.max(initial=1)), np.int64)
-    is_given = np.arange(matrix.shape[1]) < lengths[:, None]
-    matrix[is_given] = pc.list_flatten(rows["vector"]).to_numpy()
-    return rows["vec_id"].to_numpy(), matrix
-
-
 def _usable(rows: DataFrame) -> DataFrame:
+    """One whole vector for each id. Only the vectors of repeated ids are brought together."""
     typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    whole = F.when(F.forall("vector", F.isnotnull), F.col("vector"))
-    return materialized(typed.groupBy("vec_id").agg(F.max(whole).alias("vector")).dropna())
-
-
-def _block_count(rows: DataFrame, most_rows: int, most_components: int) -> int:
-    count, components = rows.agg(F.count("*"), F.sum(F.size("vector"))).first()
-    return max(1, ceil(count / most_rows), ceil((components or 0) / most_components))
-
-
-def _by_cell(rows: DataFrame, own: str, other: str, counts: dict[str, int]) -> GroupedData:
-    """Each row lies in one block of its own side, and is sent to every block of the other."""
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(counts[own])).cast("int")
-    every_other = F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1)))
-    dealt = rows.withColumn(own, block).withColumn(other, every_other)
-    return spread_by(dealt, *_CELL).groupBy(*_CELL)
+    whole = materialized(typed).where(F.forall("vector", F.isnotnull)).dropna()
+    repeated = materialized(whole.groupBy("vec_id").count().where("count > 1").drop("count"))
+    if repeated.isEmpty():
+        return whole
+    rivals = lookup(whole, repeated, "vec_id", "semi").groupBy("vec_id").agg(F.max("vector"))
+    return materialized(lookup(whole, repeated, "vec_id", "anti").union(rivals))

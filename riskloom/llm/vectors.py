@@ -19,7 +19,7 @@ def quantized(vector: Column, scale: int) -> Column:
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
-    """Vectors without nulls as rows, padded with zeros or cut to a width, by default the longest."""
+    """Vectors without nulls as rows, padded with zeros or cut to a width: by default, the most."""
     lengths = pc.list_value_length(vectors).to_numpy()
     longest = lengths.max(initial=0)
     width = longest if width is None else width
