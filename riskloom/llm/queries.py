@@ -15,7 +15,7 @@ from riskloom.llm.packing import pack_sequences, pieces_of
 from riskloom.llm.personal_data import find_personal_data
 from riskloom.llm.quality import score_quality
 from riskloom.llm.simhash import near_duplicate_groups
-from riskloom.llm.token_counts import count_section_tokens, with_prose_sections
+from riskloom.llm.token_counts import count_section_tokens, prose_sections
 from riskloom.llm.token_store import write_token_store
 from riskloom.llm.tokens import Vocabulary
 from riskloom.llm.top_k import top_inner_products
@@ -94,8 +94,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def section_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """How each document's tokens divide between its first sentence and its paragraphs."""
-    docs = with_prose_sections(read_table(spark, data_dir, "documents"))
-    return count_section_tokens(docs, Vocabulary.load(tokenizer))
+    docs = read_table(spark, data_dir, "documents")
+    return count_section_tokens(docs, Vocabulary.load(tokenizer), find_sections=prose_sections)
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

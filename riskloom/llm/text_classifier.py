@@ -1,5 +1,7 @@
 """A logistic classifier on the shape of a text and on its hashed words. It knows no language."""
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log1p
 from string import ascii_uppercase, digits, punctuation, whitespace
@@ -23,16 +25,19 @@ _RIDGE = 0.1
 _MOST_STEPS = 50
 _PARTS = 16
 
+_STRETCH_BYTES = 1 << 18
+_WORD_END, _LINE_END = re.compile(rb"\s|\Z"), re.compile(rb"\r\n?|\n|\Z")
+
 
 def features_of(texts: pa.Array) -> np.ndarray:
-    """One row of features for each whole text, given in UTF-8. Null is empty."""
+    """One row of features for each whole text, given in UTF-8. Null is empty.
+
+    A long text is read a stretch at a time, and only the hashes of its words and lines are kept.
+    """
     features = np.zeros((len(texts), FEATURE_COUNT), np.float32)
     for row, text in zip(features, texts.to_pylist()):
-        if words := (text or b"").lower().split():
-            hashes = np.fromiter(map(crc32, words), np.int64, len(words))
-            row[:_SHAPE_FEATURES] = _shape(text, words, hashes)
-            counts = np.bincount(hashes % _WORD_BUCKETS, minlength=_WORD_BUCKETS)
-            row[_SHAPE_FEATURES:] = np.sqrt(counts / len(words))
+        if text and not text.isspace():
+            row[:_SHAPE_FEATURES], row[_SHAPE_FEATURES:] = _shape_and_words(text)
     return features
 
 
@@ -83,19 +88,43 @@ def _curvature(design: np.ndarray, chances: np.ndarray) -> np.ndarray:
     return total
 
 
-def _shape(text: bytes, words: list[bytes], hashes: np.ndarray) -> list[float]:
-    lines = text.splitlines()
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    return [
-        *(1 - len(text.translate(None, kind)) / len(text) for kind in _CHARACTER_KINDS),
-        log1p(len(words)),
-        log1p(len(text) / len(words)),
-        np.count_nonzero((lengths > 1) & (lengths <= 3)) / len(words),
-        _equal_neighbours(hashes) / len(words),
-        _equal_neighbours(np.sort(hashes)) / len(words),
-        _equal_neighbours(np.sort(hashes[:-1] << 31 ^ hashes[1:])) / len(words),
-        1 - len(set(lines)) / len(lines),
+def _shape_and_words(text: bytes) -> tuple[list[float], np.ndarray]:
+    hashes, others, buckets, short_words = [], 0, 0, 0
+    for stretch in _stretches(text, _WORD_END):
+        words = stretch.lower().split()
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        hashes.append(np.fromiter(map(crc32, words), np.uint32, len(words)))
+        others += np.array([len(stretch.translate(None, kind)) for kind in _CHARACTER_KINDS])
+        buckets += np.bincount(hashes[-1] % _WORD_BUCKETS, minlength=_WORD_BUCKETS)
+        short_words += np.count_nonzero((lengths > 1) & (lengths <= 3))
+    hashes = np.concatenate(hashes)
+
+    pairs = np.left_shift(hashes[:-1], 31, dtype=np.int64)
+    pairs ^= hashes[1:]
+    lines = (line for stretch in _stretches(text, _LINE_END) for line in stretch.splitlines())
+    lines = np.fromiter(map(hash, lines), np.int64)
+    repeats = _equal_neighbours(hashes), _repeats(hashes), _repeats(pairs)
+    shape = [
+        *(1 - others / len(text)),
+        log1p(len(hashes)),
+        log1p(len(text) / len(hashes)),
+        *(count / len(hashes) for count in (short_words, *repeats)),
+        _repeats(lines) / len(lines),
     ]
+    return shape, np.sqrt(buckets / len(hashes))
+
+
+def _stretches(text: bytes, edge: re.Pattern[bytes]) -> Iterator[bytes]:
+    end = 0
+    while (start := end) < len(text):
+        end = edge.search(text, start + _STRETCH_BYTES).end()
+        yield text[start:end]
+
+
+def _repeats(values: np.ndarray) -> int:
+    """How many values are not the first of their kind. They are sorted in place."""
+    values.sort()
+    return _equal_neighbours(values)
 
 
 def _equal_neighbours(values: np.ndarray) -> int:

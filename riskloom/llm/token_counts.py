@@ -6,7 +6,7 @@ sections that they overlap, and a stated rule allocates the tokens that overlap
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from enum import Enum
 from functools import partial
 
@@ -17,11 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.documents import whole_text
-from riskloom.llm.tasks import Batches, map_batches, replace_text, slices, type_of
+from riskloom.llm.tasks import Batches, map_batches, slices, type_of
 from riskloom.llm.tokens import Vocabulary, encoder_for
 
 _SECTIONS = "array<struct<name: string, start: long, end: long>>"
-_ARROW_SECTIONS = pa.list_(pa.struct({"name": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 _COUNTS = (
     "section long, name string, start long, end long, "
     "tokens long, crossing_tokens long, doc_tokens long"
@@ -29,6 +28,9 @@ _COUNTS = (
 _FIRST_SENTENCE = re.compile(r"\s*.*?(?:[.!?](?:\s+|\Z)|\n\s*|\Z)")
 _LINE = re.compile(r".+\n*")
 
+# Gives the name, start and end of each section of a text.
+SectionFinder = Callable[[str], Iterable[tuple[str, int, int]]]
+
 
 class Allocation(Enum):
     """Which section gets a token that crosses a boundary."""
@@ -39,32 +41,38 @@ class Allocation(Enum):
 
 
 def count_section_tokens(
-    docs: DataFrame, vocabulary: Vocabulary, rule: Allocation = Allocation.LARGEST_OVERLAP
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    rule: Allocation = Allocation.LARGEST_OVERLAP,
+    find_sections: SectionFinder | None = None,
 ) -> DataFrame:
     """One row per section of each ``text``, whose ``tokens`` add up to its ``doc_tokens``.
 
-    ``sections`` lists each document's ``name``, ``start`` and ``end`` in code points. They are
-    returned in order, numbered from 0 in ``section``. ``crossing_tokens`` counts the tokens that a
-    section shares with another, whichever of them got the token. Nothing is shuffled.
+    The column ``sections`` lists each document's ``name``, ``start`` and ``end`` in code points,
+    unless ``find_sections`` finds them on the way. They are returned in order, numbered from 0 in
+    ``section``. ``crossing_tokens`` counts the tokens that a section shares with another, whichever
+    of them got the token. Nothing is shuffled.
 
     Sections are clipped to the text, and where two overlap the earlier or longer keeps the
     overlap. One that is null, lacks a bound or is left empty is dropped. Text in no section forms
     sections without a name, and a null or empty text is one such section with no tokens. A very
-    long text is encoded whole. Every row is counted, even if its id is null or repeated. Other
-    columns are ignored, and no documents give no rows.
+    long text is counted to its end, a stretch at a time. Every row is counted, even if its id is
+    null or repeated. Other columns are ignored, and no documents give no rows.
     """
     sections = F.transform(
         "sections", lambda one: F.struct(one["name"], one["start"], one["end"])
     ).cast(_SECTIONS)
-    texts = docs.select("doc_id", whole_text(), sections.alias("sections"))
+    given = [] if find_sections else [sections.alias("sections")]
+    texts = docs.select("doc_id", whole_text(), *given)
     schema = f"doc_id {type_of(texts, 'doc_id')}, {_COUNTS}"
-    return map_batches(texts, partial(_count_partition, vocabulary, rule), schema)
+    return map_batches(texts, partial(_count_partition, vocabulary, rule, find_sections), schema)
 
 
-def with_prose_sections(docs: DataFrame) -> DataFrame:
-    """Each ``doc_id`` and ``text`` with ``sections``: a first sentence, then paragraphs by line."""
-    texts = docs.select("doc_id", whole_text())
-    return replace_text(texts, "text", _prose_sections, f"text string, sections {_SECTIONS}")
+def prose_sections(text: str) -> Iterator[tuple[str, int, int]]:
+    """The sections of plain prose: a first sentence, and then paragraphs by line."""
+    lead = _FIRST_SENTENCE.match(text)
+    yield "lead", *lead.span()
+    yield from (("paragraph", *line.span()) for line in _LINE.finditer(text, lead.end()))
 
 
 def with_field_sections(rows: DataFrame, fields: list[str], separator: str = "\n") -> DataFrame:
@@ -81,28 +89,23 @@ def with_field_sections(rows: DataFrame, fields: list[str], separator: str = "\n
     return rows.select("doc_id", text.alias("text"), F.array(*sections).alias("sections"))
 
 
-def _prose_sections(texts: pa.Array) -> list[pa.Array]:
-    def sections_of(text: str) -> list[tuple[str, int, int]]:
-        lead = _FIRST_SENTENCE.match(text)
-        paragraphs = _LINE.finditer(text, lead.end())
-        return [("lead", *lead.span()), *(("paragraph", *line.span()) for line in paragraphs)]
-
-    return [texts, pa.array(map(sections_of, texts.to_pylist()), _ARROW_SECTIONS)]
-
-
-def _count_partition(vocabulary: Vocabulary, rule: Allocation, batches: Batches) -> Batches:
+def _count_partition(
+    vocabulary: Vocabulary, rule: Allocation, find: SectionFinder | None, batches: Batches
+) -> Batches:
     for batch in slices(batches, "text"):
         lengths = pc.utf8_length(batch["text"]).to_numpy()
+        lists = map(find, batch["text"].to_pylist()) if find else _section_lists(batch["sections"])
         tiles = [
             (document, number, *tile)
-            for document, sections in enumerate(_section_lists(batch["sections"]))
+            for document, sections in enumerate(lists)
             for number, tile in enumerate(_tiling(sections, int(lengths[document])))
         ]
         documents, numbers, names, starts, ends = zip(*tiles)
         documents = np.array(documents)
         # The texts of a slice lie end to end, so one join serves them all.
         edges = np.r_[0, np.cumsum(np.subtract(ends, starts))]
-        tokens, crossing = _allocate(*encoder_for(vocabulary).spans(batch["text"]), edges, rule)
+        spans = encoder_for(vocabulary).spans(batch["text"])
+        tokens, crossing = sum(np.array(_allocate(*stretch, edges, rule)) for stretch in spans)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(documents),
@@ -123,7 +126,7 @@ def _section_lists(sections: pa.ListArray) -> Iterator[list[tuple]]:
     return (flat[end - size : end] for size, end in zip(sizes, np.cumsum(sizes)))
 
 
-def _tiling(sections: list[tuple], length: int) -> Iterator[tuple[str | None, int, int]]:
+def _tiling(sections: Iterable[tuple], length: int) -> Iterator[tuple[str | None, int, int]]:
     """Sections that cover a text exactly once."""
     bounded = (section for section in sections if None not in section[1:])
     covered = 0

@@ -2,7 +2,9 @@
 
 import json
 import os
+import re
 from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
 from itertools import pairwise
@@ -13,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
-from riskloom.llm.tasks import utf8_of
+from riskloom.llm.tasks import stretches, utf8_of
 from riskloom.llm.word_memory import WordMemory
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -27,6 +29,13 @@ _LETTER = set(ascii_letters.encode())
 _NO_LETTER = set(range(0x80)) - _LETTER
 _NO_BLANK = set(range(0x21, 0x100)) - {0xC2, 0xE1, 0xE2, 0xE3}
 
+# Where a byte-level tokenizer is sure to cut: after a run of ASCII letters or digits, before the
+# white space that leads a word, and before the stop or comma after a Han character.
+_SURE_EDGE = re.compile(
+    rb"(?<=[A-Za-z])[^A-Za-z\x80-\xFF]|(?<=[0-9])[^0-9\x80-\xFF]|\s[^\x00-\x20\xC2\xE1-\xE3]"
+    rb"|(?<=[\xE5-\xE8][\x80-\xBF]{2})(?:" + "。|、|，".encode() + rb")"
+)
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -45,7 +54,9 @@ class Encoder:
     """Encodes arrays of non-null texts. The name of a special token in a text is ordinary text.
 
     A byte-level tokenizer never merges across the edge of a word. For such a tokenizer each
-    distinct word is encoded once and remembered, which gives the same ids many times faster.
+    distinct word is encoded once and remembered, which gives the same ids many times faster. A long
+    text is also taken a stretch at a time, so it needs little more memory than its ids. Any other
+    tokenizer is given whole texts.
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
@@ -59,28 +70,41 @@ class Encoder:
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and the bounds of each text's ids. ``end_id`` closes every text."""
         if self._by_word:
-            words, first_words = _words(texts)
-            ids, word_bounds = self._memory.ids_of(words)
-            ids, bounds = ids.astype(ID_TYPE), word_bounds[first_words]
+            parts, bounds = zip(*map(self._encode_stretch, stretches(texts, _SURE_EDGE)))
+            ids, bounds = np.concatenate(parts), sum(bounds)
+            del parts
         else:
             encoded = pa.array(map(self._ids_of, texts.to_pylist()), pa.large_list(pa.uint32()))
             ids, bounds = encoded.values.to_numpy(), encoded.offsets.to_numpy()
         if end_id is None:
-            return ids, bounds
-        return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+            return ids.astype(ID_TYPE), bounds
+        bounds = bounds + np.arange(len(bounds))
+        closed, is_text = np.full(bounds[-1], end_id, ID_TYPE), np.ones(bounds[-1], bool)
+        is_text[bounds[1:] - 1] = False
+        closed[is_text] = ids
+        return closed, bounds
 
-    def spans(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The start and end of every token, in code points of the texts laid end to end.
+    def spans(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The starts and ends of the tokens, a stretch at a time, with the texts laid end to end.
 
-        A token that holds only some bytes of a character spans that whole character.
+        They count code points. A token that holds only some bytes of a character spans all of it.
         """
         if not self._by_word:
-            return self._reported_spans(texts.to_pylist())
-        data, _ = utf8_of(texts)
-        characters_begun = np.cumsum((data & 0xC0) != 0x80, dtype=np.int32)
-        sizes = self._token_bytes[self.encode(texts)[0]]
-        ends = np.cumsum(sizes)
-        return characters_begun[ends - sizes] - 1, characters_begun[ends - 1]
+            yield self._reported_spans(texts.to_pylist())
+            return
+        origin = 0
+        for stretch in stretches(texts, _SURE_EDGE):
+            begins_character = (utf8_of(stretch)[0] & 0xC0) != 0x80
+            characters_begun = np.cumsum(begins_character, dtype=np.int32) + origin
+            sizes = self._token_bytes[self._encode_stretch(stretch)[0]]
+            ends = np.cumsum(sizes)
+            yield characters_begun[ends - sizes] - 1, characters_begun[ends - 1]
+            origin += int(np.count_nonzero(begins_character))
+
+    def _encode_stretch(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words, first_words = _words(texts)
+        ids, word_bounds = self._memory.ids_of(words)
+        return ids, word_bounds[first_words]
 
     def _reported_spans(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         spans, origin = [np.empty((0, 2), np.int32)], 0

@@ -3,6 +3,7 @@
 import re
 from collections import Counter, defaultdict
 from functools import cache
+from hashlib import sha1
 from itertools import accumulate, combinations, pairwise
 from math import floor, log
 from os.path import commonprefix
@@ -45,7 +46,7 @@ def hamming_groups(fingerprints, max_distance):
 
 
 def jaccard_groups(docs, width, percent=80):
-    """Each document's number of shingles, the least id of its group, and whether that is its own."""
+    """Each document's number of shingles, the least id of its group, and whether it has that."""
 
     def are_linked(one, other):
         common = len(one & other)
@@ -259,3 +260,50 @@ def differenced(pages, are_copies):
         return _without_common_subsequence(pages[page], partner)
 
     return list(map(kept, pages))
+
+
+def _prior_weight(groups):
+    """From pairs of a group's values and their expected mean, by how each two of them covary."""
+    between = total = 0
+    for values, expected in groups:
+        if products := [(a - expected) * (b - expected) for a, b in combinations(values, 2)]:
+            voice = (len(values) - 1) / (len(values) + 20)
+            between += voice * np.mean(products)
+            total += voice * expected * (1 - expected)
+    return total / between - 1
+
+
+def site_scores(docs, labels):
+    """The host rate, path rate and score of each document, given its text's score."""
+
+    def shrunk(values, prior, weight):
+        return (sum(values) + weight * prior) / (len(values) + weight)
+
+    def odds(chance):
+        return chance / (1 - chance)
+
+    def values(site, without=None):
+        others = (doc for doc in docs if doc is not without)
+        members = (doc for doc in others if (doc["host"], doc["path"])[: len(site)] == site)
+        return [labels.get(doc["doc_id"], doc["text_score"]) for doc in members]
+
+    paths = {(doc["host"], doc["path"]) for doc in docs}
+    corpus = shrunk(values(()), 0.5, 2)
+    by_host = _prior_weight((values(host), corpus) for host in {path[:1] for path in paths})
+    by_path = _prior_weight((values(at), shrunk(values(at[:1]), corpus, by_host)) for at in paths)
+    for doc in docs:
+        host_rate = shrunk(values((doc["host"],), doc), corpus, by_host)
+        path_rate = shrunk(values((doc["host"], doc["path"]), doc), host_rate, by_path)
+        total = odds(doc["text_score"]) / odds(shrunk(labels.values(), 0.5, 2)) * odds(path_rate)
+        yield host_rate, path_rate, total / (1 + total)
+
+
+def archived_pages(pages):
+    """Each page's size, digest, record type and the page that it revisits."""
+    payloads = {page_id: (html or "").encode() for page_id, html in pages}
+    rows = {}
+    for page_id, payload in payloads.items():
+        last = max(other for other in payloads if payloads[other] == payload)
+        kind = ("revisit", last) if len(payload) >= 1000 and last != page_id else ("response", None)
+        rows[page_id] = len(payload), sha1(payload).hexdigest(), *kind
+    return rows

@@ -1,10 +1,15 @@
+import random
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom.llm.documents import read_table
 from riskloom.llm.quality import QualityRules, drop_low_quality, score_quality
+from riskloom.llm.text_classifier import features_of
 from riskloom.llm.urls import host_of, section_of
-from tests.llm.corpus import odd_documents, prose, with_clashing_columns
+from tests.llm import brute_force
+from tests.llm.corpus import odd_documents, peak_bytes, prose, with_clashing_columns
 from tests.support import TINY_PARTITIONS, by_key, frame_of, logged_tasks, rows_of, session_settings
 
 DOCS, LABELS = "doc_id long, text string, url string", "doc_id long, quality int"
@@ -50,6 +55,34 @@ def test_sites_decide_where_the_text_cannot_and_sparse_ones_shrink(spark, cluste
     assert score["good0.test", "spam"] < 0.5 < 0.8 < score["good0.test", "a"]
 
 
+def test_rates_and_scores_equal_a_plain_hierarchy(spark):
+    chance, rows, marks = random.Random(8), [], {}
+    for host in range(25):
+        host_rate = chance.betavariate(2, 2)
+        for path in range(chance.randint(1, 4)):
+            path_rate = chance.betavariate(6 * host_rate, 6 - 6 * host_rate)
+            for _ in range(chance.choice([1, 3, 30])):
+                is_good = chance.random() < path_rate
+                text = "Plain words." if chance.random() < 0.35 + 0.3 * is_good else "BUY $$$"
+                if chance.random() < 0.7:
+                    marks[len(rows)] = int(is_good)
+                rows.append((len(rows), text, f"http://{host}.test/{path}/"))
+
+    frames = frame_of(spark, DOCS, *rows), frame_of(spark, LABELS, *marks.items())
+    scored = rows_of(score_quality(*frames, **site()))
+    found = [(row["host_rate"], row["path_rate"], row["quality_score"]) for row in scored]
+    assert found == list(map(pytest.approx, brute_force.site_scores(scored, marks)))
+    assert sum(row["keep"] != (row["text_score"] >= 0.5) for row in scored) > len(rows) / 10
+
+
+def test_a_very_long_text_is_judged_whole_in_a_small_multiple_of_its_size(monkeypatch):
+    lines = (f"{prose(number % 50, 300)}\r\n" for number in range(100))
+    texts = pa.array(["".join(lines).encode() * 50])
+    features, peak = peak_bytes(lambda: features_of(texts))
+    monkeypatch.setattr("riskloom.llm.text_classifier._STRETCH_BYTES", texts.nbytes)
+    assert (features == features_of(texts)).all() and peak < 4 * texts.nbytes
+
+
 def test_odd_rows(spark):
     good = [(number, prose(number, 20 + number % 200), None) for number in range(100, 160)]
     junk = [(number, "BUY!!! $$$ " * (number - 195), "not a url") for number in range(200, 230)]

@@ -7,8 +7,8 @@ from riskloom.llm import queries
 from riskloom.llm.token_counts import (
     Allocation,
     count_section_tokens,
+    prose_sections,
     with_field_sections,
-    with_prose_sections,
 )
 from tests.llm.corpus import documents, odd_documents, prose, with_clashing_columns
 from tests.support import frame_of, read_table, rows_of
@@ -81,7 +81,8 @@ def test_fields_with_either_kind_of_tokenizer(spark, vocabulary, word_vocabulary
 
 def test_counts_add_up_for_odd_sample_and_no_documents(spark, vocabulary, encode, sample_dir):
     def counted(rows):
-        return count_section_tokens(with_prose_sections(documents(spark, rows)), vocabulary)
+        docs = documents(spark, rows)
+        return count_section_tokens(docs, vocabulary, find_sections=prose_sections)
 
     sample = [(doc["doc_id"], doc["text"]) for doc in read_table(sample_dir, "documents")]
     for rows, counts in (

@@ -1,17 +1,21 @@
 """Encoding word by word gives exactly what the tokenizer gives for whole texts."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from riskloom.llm import word_memory
+from riskloom.llm import tokens, word_memory
+from riskloom.llm.tasks import stretches
 from riskloom.llm.tokens import Encoder, encoder_for
-from tests.llm.corpus import odd_documents, prose
+from tests.llm.corpus import odd_documents, peak_bytes, prose
 
 _AWKWARD = [
-    *" \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000\x00.,'-aZ9é字😀",
+    *" \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000\x00.,'-aZ9é字。😀",
     "  ",
     "'s",
     "'ll",
@@ -27,15 +31,36 @@ def ids_by_text(encoder, texts, end_id=None):
 
 
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
-@given(texts=_TEXTS)
-def test_ids_and_spans_are_those_of_whole_texts(vocabulary, encode, texts):
+@given(texts=_TEXTS, stretch=st.sampled_from([1, 5, 1000]))
+def test_ids_and_spans_are_those_of_whole_texts(vocabulary, encode, texts, stretch):
     encoder = encoder_for(vocabulary)
-    assert ids_by_text(encoder, texts) == [encode(text).ids for text in texts]
+    with patch("riskloom.llm.tasks._STRETCH_BYTES", stretch):
+        assert ids_by_text(encoder, texts) == [encode(text).ids for text in texts]
+        spans = [span for part in encoder.spans(pa.array(texts)) for span in zip(*part)]
     origins = np.cumsum([0, *map(len, texts)])
     expected = [
         (a + at, b + at) for text, at in zip(texts, origins) for a, b in encode(text).offsets
     ]
-    assert list(zip(*encoder.spans(pa.array(texts)))) == expected
+    assert spans == expected
+
+
+@pytest.mark.parametrize("passage", ["。字天地", "слово ", "1,"])
+def test_long_texts_without_ascii_words_are_cut_too(passage):
+    parts = stretches(pa.array([passage * 1_000_000]), tokens._SURE_EDGE)
+    assert max(part[0].as_buffer().size for part in parts) < 1 << 20
+
+
+def test_a_very_long_text_takes_a_small_multiple_of_its_size(vocabulary, encode):
+    passage = f"\n{prose(1, 3000)}"
+    encoder, repeats = encoder_for(vocabulary), 20_000_000 // len(passage)
+    texts, expected = pa.array(["", passage * repeats]), encode(passage).ids
+    assert ids_by_text(encoder, [passage * 2]) == [encode(passage * 2).ids] == [expected * 2]
+
+    (ids, bounds), encoding = peak_bytes(lambda: encoder.encode(texts, end_id=1))
+    spanned, spanning = peak_bytes(lambda: sum(len(ends) for _, ends in encoder.spans(texts)))
+    assert np.array_equal(ids, np.r_[1, np.tile(expected, repeats), 1])
+    assert bounds.tolist() == [0, 1, len(ids)] and spanned == len(ids) - 2
+    assert encoding < 4 * texts.nbytes and spanning < 2 * texts.nbytes
 
 
 def test_words_that_fight_over_a_few_slots_keep_their_own_ids(vocabulary, encode, monkeypatch):

@@ -1,4 +1,5 @@
 import io
+import random
 import struct
 from datetime import UTC, datetime
 
@@ -6,10 +7,12 @@ import pyarrow as pa
 import pytest
 import zstandard
 
+from riskloom.llm import queries
 from riskloom.llm.seekable_zstd import FrameReader, FrameWriter
 from riskloom.llm.warc import Bundling, resolve_revisits, write_warc
+from tests.llm import brute_force
 from tests.llm.corpus import prose, with_clashing_columns
-from tests.support import assert_same_rows, frame_of, rows_of
+from tests.support import assert_same_rows, by_key, frame_of, rows_of
 
 PAGES = "page_id long, url string, html string"
 SMALL = Bundling(frame_bytes=3000, bundle_records=5)
@@ -89,3 +92,13 @@ def test_bundles_are_plain_warc_to_other_tools_and_open_by_identifier(spark, tmp
 def test_no_pages(spark, tmp_path):
     archive = write_warc(frame_of(spark, PAGES), f"{tmp_path}/archive")
     assert rows_of(resolve_revisits(archive.records(), "payload")) == []
+
+
+def test_random_pages_read_back_as_a_plain_listing_says(spark, tmp_path):
+    chance = random.Random(9)
+    htmls = [None, "", "x" * 999, "x" * 1000, "é" * 500, *(prose(at, 20 * at) for at in range(30))]
+    pages = [(page_id, chance.choice(htmls)) for page_id in chance.sample(range(-99, 999), 200)]
+    rows = ((page_id, f"http://a.test/{page_id % 7}", html) for page_id, html in pages)
+    frame_of(spark, PAGES, *rows).write.parquet(f"{tmp_path}/pages.parquet")
+    found = queries.archived_pages(spark, str(tmp_path))
+    assert by_key(found, *found.columns) == brute_force.archived_pages(pages)
