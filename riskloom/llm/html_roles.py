@@ -56,7 +56,8 @@ def role_of(tag: str, attributes: str) -> Role | None:
     if tag in ("html", "body"):
         return None
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    if tag in _FURNITURE_TAGS or "hidden" in values or _UNSEEN_STYLE.search(values.get("style", "")):
+    is_hidden = "hidden" in values or _UNSEEN_STYLE.search(values.get("style", ""))
+    if tag in _FURNITURE_TAGS or is_hidden:
         return Role.FURNITURE
     if "main" in (tag, values.get("role")):
         return Role.MAIN

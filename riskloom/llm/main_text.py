@@ -76,7 +76,7 @@ def extract_main_text(pages: DataFrame, copy_share: float = 0.8) -> DataFrame:
 
 
 def _deletions(versions: DataFrame, copy_share: float) -> DataFrame:
-    """For each version of a page that has a partner, the places of the lines that are ``shared``."""
+    """For each version of a page that has a partner, the places of its ``shared`` lines."""
 
     def compare(pairs: DataFrame, seated: DataFrame) -> DataFrame:
         page = F.struct("seat", "version", "path", "outline")

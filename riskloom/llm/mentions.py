@@ -82,8 +82,8 @@ def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Co
     """The running sum or maximum of natural numbers, in steps that each reach twice as far back."""
 
     def reach_back(so_far: Column, step: Column) -> Column:
-        reach = F.call_function("shiftleft", F.lit(1), step)
-        return F.transform(so_far, lambda x, at: combine(x, F.zeroifnull(F.get(so_far, at - reach))))
+        back = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(so_far, lambda x, at: combine(x, F.zeroifnull(F.get(so_far, at - back))))
 
     def scan(values: Column) -> Column:
         last_step = F.log2(F.greatest(F.size(values), F.lit(1))).cast("int")

@@ -1,4 +1,4 @@
-"""What is kept of a page to compare it with others: a few bytes a line, and a sketch of its text."""
+"""What is kept of a page for comparisons: a few bytes a line, and a sketch of its text."""
 
 from typing import NamedTuple
 
@@ -71,7 +71,7 @@ def are_near_copies(one: Outline, other: Outline, share: float) -> bool:
 
 
 def shared_places(one: Outline, other: Outline) -> list[list[int]]:
-    """For each of two pages, its lines in their longest common subsequence, but for article prose."""
+    """For each page, its lines in their longest common subsequence, but for article prose."""
     aligned = common_subsequence(one.lines["key"].tolist(), other.lines["key"].tolist())
     standings = (outline.lines["standing"].tolist() for outline in (one, other))
     return [

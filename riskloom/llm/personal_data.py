@@ -52,7 +52,7 @@ def find_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrapping(
 
     Spans count code points, exclude their end and are sorted. Seeds have confidence 1 and may
     overlap seeds of other kinds. A candidate of any length is an ``identifier`` where it follows a
-    trusted cue. It is one wherever it occurs if most of its mentions do, or if it is a seed's value.
+    trusted cue. It is one wherever it occurs if most of its mentions do, or if any is a seed.
 
     A null or empty text has no spans, and a very long one is searched to its end. Spans that start
     together are ordered by end and then kind. Every row is returned, even if its id is null or

@@ -185,7 +185,7 @@ def test_hosts_of_every_size_are_treated_alike(spark):
         for number in range(size):
             story = prose(number, 20)
             article = f"<article><p>{story}<p>As ever.</p><div>Tell a friend</div></article>"
-            pages.append((f"http://of{size}.test/{number}", f"<p>We are closed today.</p>{article}"))
+            pages.append((f"http://of{size}.test/{number}", f"<p>Closed today.</p>{article}"))
             expected.append(f"{story}\nAs ever.")
     assert extracted(spark, *pages) == expected
 
@@ -213,9 +213,8 @@ def test_random_hosts_agree_with_plain_pairing_and_alignment(spark, cluster_plan
             story = prose(chance.randrange(4), 25)
             lines = [line for line in template if chance.random() < 0.7]
             pages[host, path] = [*lines[:3], story, *lines[3:], f"Seen at {path}"]
-    found = extracted(
-        spark, *((f"http://{host}.test{path}", unmarked(*pages[host, path])) for host, path in pages)
-    )
+    urls = (f"http://{host}.test{path}" for host, path in pages)
+    found = extracted(spark, *zip(urls, (unmarked(*lines) for lines in pages.values())))
     expected = brute_force.differenced(pages, lambda one, other: max(one, key=len) in other)
     assert found == ["\n".join(lines) for lines in expected]
     assert sum(map(len, expected)) < 0.7 * sum(map(len, pages.values()))
