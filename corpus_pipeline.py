@@ -9,21 +9,30 @@ may be null, and extra columns of any name pass through untouched until packing
 """
 
 import argparse
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import build_session
-from riskloom.llm.decontamination import drop_contaminated
+from riskloom.llm.decontamination import Containment, drop_contaminated
 from riskloom.llm.documents import edition_of, read_table
-from riskloom.llm.packing import pack_sequences, pieces_of
-from riskloom.llm.personal_data import redact
-from riskloom.llm.quality import drop_low_quality
+from riskloom.llm.packing import Packing, pack_sequences, pieces_of
+from riskloom.llm.personal_data import Bootstrapping, redact
+from riskloom.llm.quality import QualityRules, drop_low_quality
 from riskloom.llm.simhash import SimHash, drop_near_duplicates
 from riskloom.llm.tokens import Vocabulary
 from riskloom.sources.stored import SnapshotTable
 from riskloom.sources.workspace import new_folder, short_lived_scratch
 
+SETTINGS = {
+    "quality": QualityRules(),
+    "near_dedup": SimHash(shingle_words=3, max_distance=3),
+    "decontamination": Containment(),
+    "pii": Bootstrapping(),
+    "packing": Packing(),
+}
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects, given source and language.
@@ -32,7 +41,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     the threshold stays. Repeated rows stay or go together.
     """
     labels = read_table(spark, sf_dir, "labels")
-    return drop_low_quality(docs, labels, host=F.col("source"), path=F.col("lang"))
+    return drop_low_quality(docs, labels, F.col("source"), F.col("lang"), SETTINGS["quality"])
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,16 +50,17 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null id comes last, and a hash of the text decides between equal ids. A repeated row stays
     once at most, and all null and blank texts are one group.
     """
-    return drop_near_duplicates(docs, SimHash(shingle_words=3, max_distance=3))
+    return drop_near_duplicates(docs, SETTINGS["near_dedup"])
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that contains an item of the benchmark.
+    """Drop every row that contains an item of the benchmark, however short that item is.
 
     A row exactly at the threshold goes. Null and empty texts stay, and repeated rows stay or go
     together.
     """
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return drop_contaminated(docs, benchmark, SETTINGS["decontamination"])
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +68,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     No row is dropped, and repeated rows are redacted alike. A null text changes nothing.
     """
-    return redact(docs).withColumn("n_chars", F.coalesce(F.length("text"), "n_chars").cast("long"))
+    n_chars = F.coalesce(F.length("text"), "n_chars").cast("long")
+    return redact(docs, SETTINGS["pii"]).withColumn("n_chars", n_chars)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,7 +77,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text is just the end id, and a repeated row is packed each time.
     """
-    return pieces_of(pack_sequences(docs, Vocabulary.load()))
+    return pieces_of(pack_sequences(docs, Vocabulary.load(), SETTINGS["packing"]))
 
 
 STAGES = [
@@ -81,13 +92,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, writing each result as Parquet for the next to read.
 
-    Run again with the same ``output_dir``, it resumes after the last stage that finished. If any
-    input file has changed since, it starts afresh and replaces the earlier results.
+    Run again with the same ``output_dir``, it resumes after the last stage that finished. A
+    result is replaced if anything behind it has changed: an input file, the settings of its stage
+    or an earlier one, or for packing the tokenizer.
     """
     output_dir = output_dir or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     edition = edition_of(spark, sf_dir, "documents", "labels", "benchmark")
     for name, stage in STAGES:
+        edition = _edition_after(edition, name)
         table = SnapshotTable(spark, f"{output_dir}/{name}")
         if not table.writes() or table.current().batch != edition:
             with short_lived_scratch():
@@ -96,6 +109,13 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
+def _edition_after(edition: str, stage: str) -> str:
+    """A name for what a stage makes of its input's edition."""
+    vocabulary = Vocabulary.load().definition if stage == "packing" else ""
+    recipe = f"{edition} {stage} {SETTINGS.get(stage)} {vocabulary}"
+    return sha256(recipe.encode()).hexdigest()[:16]
+
+
 def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description="Turn documents into training sequences.")
