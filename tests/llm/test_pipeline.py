@@ -5,10 +5,11 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from riskloom.llm.packing import Packing
 from riskloom.sources.stored import SnapshotTable
 from tests.llm.brute_force import assert_packs_every_id_once
-from tests.llm.corpus import odd_documents, prose, with_clashing_columns
-from tests.support import by_key, frame_of, rows_of, stopping_at_write
+from tests.llm.corpus import odd_documents, prose, shuffled_bytes, with_clashing_columns
+from tests.support import by_key, frame_of, logged_tasks, rows_of, stopping_at_write
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 ITEM = prose("item", 25)
@@ -72,6 +73,36 @@ def test_results_of_other_inputs_are_not_resumed(spark, corpus_dir, tmp_path, mo
     assert len(SnapshotTable(spark, f"{tmp_path}/clean").writes()) == 2
 
 
+def test_a_new_tokenizer_or_setting_repacks_and_redoes_nothing_else(
+    spark, corpus_dir, tmp_path, monkeypatch, word_vocabulary
+):
+    stages = [("copy", lambda spark, docs, sf_dir: docs), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+
+    def tokens_and_longest_piece():
+        pieces = corpus_pipeline.run(spark, corpus_dir, str(tmp_path))
+        return pieces.selectExpr("sum(length)", "max(length)").first()
+
+    first = tokens_and_longest_piece()
+    monkeypatch.setattr(corpus_pipeline.Vocabulary, "load", lambda: word_vocabulary)
+    second = tokens_and_longest_piece()
+    monkeypatch.setitem(corpus_pipeline.SETTINGS, "packing", Packing(capacity=100))
+    assert first[0] != second[0] and tokens_and_longest_piece() == (second[0], 100)
+    assert len(SnapshotTable(spark, f"{tmp_path}/copy").writes()) == 1
+
+
+def test_texts_stay_in_place_with_no_finding_broadcast(spark, corpus_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("riskloom.llm.documents.BROADCAST_ROWS", 0)
+    rows = pq.read_table(f"{corpus_dir}/documents.parquet").to_pylist()
+    rows += [rows[0] | {"doc_id": at, "text": prose(at, 4000)} for at in range(1000, 1200)]
+    pq.write_table(pa.Table.from_pylist(rows), f"{corpus_dir}/documents.parquet")
+    with logged_tasks(spark, tmp_path / "log") as tasks:
+        pieces = corpus_pipeline.run(spark, corpus_dir)
+    kept = {row["doc_id"] for row in rows_of(pieces.select("doc_id"))}
+    assert kept == {*CLEAN, *PRIVATE, *range(1000, 1200)}
+    assert shuffled_bytes(tasks) < sum(len(row["text"]) for row in rows) / 20
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_and_empty_tables(spark, corpus_dir, name, stage):
     rows = [(doc_id, text, None, None, None) for doc_id, text in odd_documents()]
