@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from riskloom.operators.joins import lookup
+from riskloom.sources import csv_lines
 from riskloom.sources.schemas import FLAG, SCHEMAS, TEXT
+from riskloom.sources.workspace import materialized
 
 MULTI_LINE_SETTING = "spark.riskloom.csv.multiLine"
 
@@ -22,7 +25,7 @@ _DIALECT = {
 # Fail on a bad line or header. Without the last option, a NUL next to a quote would be lost.
 _STRICT = {"mode": "FAILFAST", "enforceSchema": False, "charToEscapeQuoteEscaping": '"'}
 
-# A file with line breaks inside fields is read by one task, so files are kept this short.
+# Most readers give a file with line breaks inside fields to one task, so files are kept this short.
 _ROWS_PER_FILE = 1_000_000
 
 
@@ -32,8 +35,9 @@ def read_register_csv(
     """Read CSV extracts of one table, failing on a wrong header or an unreadable value.
 
     Dates are ISO, lines may end in CRLF, an empty field is null, and flags may be 0/1 or
-    true/false. Spark splits a large file between tasks unless ``multi_line`` allows line breaks in
-    fields. If neither that nor the session's ``MULTI_LINE_SETTING`` says, the files are searched.
+    true/false. Many tasks share a large file, even if ``multi_line`` allows line breaks in fields;
+    only the records that have any are then shuffled. If neither that nor the session's
+    ``MULTI_LINE_SETTING`` says, the files are searched.
     """
     if multi_line is None:
         setting = spark.conf.get(MULTI_LINE_SETTING, None)
@@ -42,17 +46,41 @@ def read_register_csv(
     flags_as_text = StructType(
         [StructField(field.name, TEXT) if field.dataType == FLAG else field for field in schema]
     )
-    rows = spark.read.options(**_DIALECT, **_STRICT).csv(path, flags_as_text, multiLine=multi_line)
+    if multi_line:
+        rows = _read_across_lines(spark, path, table, flags_as_text)
+    else:
+        rows = spark.read.options(**_DIALECT, **_STRICT).csv(path, flags_as_text)
     return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
 
 
-def opens_or_closes_quote(line: Column) -> Column:
-    """A physical line has an odd number of quotes, so a quoted field begins or ends beyond it."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+def _breaks_lines_in_fields(spark: SparkSession, path: str) -> bool:
+    is_odd = csv_lines.opens_or_closes_quote(F.col("value"))
+    return not spark.read.text(path).where(is_odd).isEmpty()
 
 
-def _breaks_lines_in_fields(spark: SparkSession, path: str) -> bool:
-    return not spark.read.text(path).where(opens_or_closes_quote(F.col("value"))).isEmpty()
+def _read_across_lines(spark: SparkSession, path: str, table: str, schema: StructType) -> DataFrame:
+    """Read the files as splittable text, and join the lines of each record before it is parsed.
+
+    As in Spark's own reader, CRLF inside a field becomes a line feed if the file's lines end so.
+    """
+    text, is_header = F.col("line_text"), F.col("line_no") == 1
+    record = F.regexp_replace(text, r"\r\z", "")
+    options = {name: str(value) for name, value in (_DIALECT | _STRICT).items()}
+
+    def unless(is_bad: Column, fault: str, value: Column) -> Column:
+        complaint = F.format_string(f"line %s of %s {fault}", "line_no", "file_name")
+        return F.when(is_bad, F.raise_error(complaint)).otherwise(value)
+
+    lines = csv_lines.land_csv_files(spark, {table: path})
+    is_wrong = F.lower(F.replace(record, F.lit('"'))) != ",".join(schema.names)
+    ends_in_crlf = unless(is_wrong, f"is not the header of {table}", text.endswith("\r"))
+    files = materialized(lines.where(is_header).select("file_name", ends_in_crlf.alias("crlf")))
+
+    records = csv_lines.join_quoted_lines(lines.where(~is_header)).where(text.rlike(r"\S"))
+    plain = F.when(F.col("crlf"), F.replace(record, F.lit("\r\n"), F.lit("\n"))).otherwise(record)
+    whole = unless(csv_lines.leaves_field_open(text), "never closes its quote", plain)
+    parsed = F.from_csv(whole, schema.toDDL(), options)
+    return lookup(records, files, "file_name").select(F.inline(F.array(parsed)))
 
 
 def lossless_csv_writer(rows: DataFrame) -> DataFrameWriter:

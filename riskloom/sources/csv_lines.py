@@ -16,7 +16,6 @@ from riskloom.functions.scoring import holds, translate
 from riskloom.operators.joins import lookup
 from riskloom.operators.reshape import stack
 from riskloom.operators.sequences import scan_in_order
-from riskloom.sources.csv_files import opens_or_closes_quote
 from riskloom.sources.schemas import DATE, FLAG, INT, SCHEMAS, SOURCE_TABLES, TEXT, TIME
 from riskloom.sources.workspace import materialized
 
@@ -31,8 +30,10 @@ FAULTS = ("bad_header", "bad_shape", "missing_id", "bad_value")
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'"{_QUOTED_TEXT}"|[^",]*+'
 
-# Quotes further apart than this are taken for strays. The lines between them are kept, unjoined.
-_LONGEST_RECORD_BYTES = 16 << 20
+# A record must fit one row of a task several times over. A longer one fails the job by name.
+LONGEST_RECORD_BYTES = 256 << 20
+# The lines between two quotes are listed in blocks, as stray quotes may be a whole file apart.
+_LINES_PER_BLOCK = 10_000
 
 # How a value of each type must be written. Casting then rejects impossible days and overflows.
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -79,39 +80,93 @@ def land_csv_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     )
 
 
-def join_quoted_lines(lines: DataFrame) -> DataFrame:
+def opens_or_closes_quote(line: Column) -> Column:
+    """A physical line has an odd number of quotes, so a quoted field begins or ends beyond it."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
+def leaves_field_open(line: Column) -> Column:
+    """A line starts like a record, and ends inside a quoted field."""
+    return line.rlike(rf'\A(?:(?:{_FIELD}),)*+"{_QUOTED_TEXT}\z')
+
+
+def join_quoted_lines(lines: DataFrame, longest_record: int = LONGEST_RECORD_BYTES) -> DataFrame:
     """Join the lines of records whose quoted fields hold line breaks, under the first's numbers.
 
     Lines are joined only if they then form a record with the right number of fields. Any others,
-    such as those between two stray quotes, stay as they are and are judged one by one.
+    such as those between two stray quotes, stay as they are and are judged one by one. That is
+    settled line by line, so only sound records are ever brought together. One of more than
+    ``longest_record`` bytes is an error that names its file and line.
     """
-    text = F.col("line_text")
-    is_odd = opens_or_closes_quote(text)
-    closes = is_odd & ~text.rlike(r',"\r?\z')
-    closes &= text.rlike(rf'\A{_QUOTED_TEXT}"(?:,(?:{_FIELD}))*+\r?\z')
-    marked = lines.withColumns({"odd": is_odd.cast("int"), "closes": closes})
-    counted = scan_in_order(marked, FILE, ["line_no"], totals={"odd_lines": "odd"})
-    # A stretch runs from one line with an odd number of quotes to a line that closes a field.
-    number = F.col("odd_lines") - F.col("closes").cast("int")
-    stretches, stretch = materialized(counted.withColumn("stretch", number)), [*FILE, "stretch"]
-    enclosed = (
-        stretches.groupBy(*stretch)
-        .agg(F.sum("odd").alias("ends"), F.sum(F.octet_length(text) + 1).alias("bytes"))
-        .where((F.col("ends") == 2) & (F.col("bytes") <= _LONGEST_RECORD_BYTES))
-    )
-    parts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
-    fields = _split(F.regexp_replace(text, r"\r\z", ""))
-    records = materialized(
-        lookup(stretches, enclosed, stretch, "semi")
+    line_no, first, last, text = map(F.col, ("line_no", "first", "last", "line_text"))
+    place, stretch = [*FILE, "line_no"], [*FILE, "first"]
+    enclosed = materialized(lookup(lines, materialized(_stretches(lines)), place, "inner"))
+
+    # With the quotes that it lacks, each line of a sound record can be read on its own.
+    opened = F.concat(F.when(line_no > first, '"').otherwise(""), text)
+    closed = F.when(line_no < last, F.concat(opened, F.lit('"')))
+    fields = F.array_size(_split(closed.otherwise(F.regexp_replace(opened, r"\r\z", ""))))
+    complaint = f"the record at line %s of %s is over the limit of {longest_record} bytes"
+    too_long = F.raise_error(F.format_string(complaint, first, "file_name"))
+    sound = materialized(
+        enclosed.withColumn("commas", fields - 1)
         .groupBy(*stretch)
         .agg(
-            F.min("line_id").alias("line_id"),
-            F.min("line_no").alias("line_no"),
-            F.array_join(parts, "\n").alias("line_text"),
+            F.every(F.isnotnull("commas")).alias("is_readable"),
+            F.sum("commas").alias("commas"),
+            F.sum(F.octet_length(text) + 1).alias("bytes"),
         )
-        .where(F.array_size(fields) == F.array_size(_column_names()))
+        .where(F.col("is_readable") & (F.col("commas") + 1 == F.array_size(_column_names())))
+        .withColumn("fits", F.when(F.col("bytes") > longest_record, too_long).otherwise(True))
+    )
+    joined = lookup(enclosed, sound, stretch, "semi")
+    parts = F.sort_array(F.collect_list(F.struct(line_no, text)))["line_text"]
+    records = joined.groupBy(*FILE, first.alias("line_no")).agg(
+        F.min("line_id").alias("line_id"), F.array_join(parts, "\n").alias("line_text")
+    )
+    single = lookup(lines, materialized(joined.select(*place)), place, "anti")
+    return stack([single, materialized(records)]).select(*lines.columns)
+
+
+def _stretches(lines: DataFrame) -> DataFrame:
+    """Each ``line_no`` from a ``first`` line that leaves a field open to the ``last`` that ends it.
+
+    Only the numbers of lines with an odd count of quotes are put in order. Where they open and
+    close in turn throughout a file, their parity decides. Elsewhere some quotes are strays, and
+    each line is judged by its looks.
+    """
+    text, turn = F.col("line_text"), F.col("turn")
+    odd = lines.where(opens_or_closes_quote(text)).select(
+        *FILE,
+        "line_no",
+        F.lit(1).alias("one"),
+        leaves_field_open(text).alias("may_open"),
+        text.rlike(rf'\A{_QUOTED_TEXT}"(?:,(?:{_FIELD}))*+\r?\z').alias("may_close"),
+        text.rlike(r',"\r?\z').alias("starts_field"),
+    )
+    closes = F.col("may_close") & ~F.col("starts_field")
+    ordered = scan_in_order(
+        materialized(odd.withColumn("own", F.struct("line_no", closes.alias("closes")))),
+        keys=FILE,
+        order=["line_no"],
+        totals={"turn": "one"},
+        previous={"before": "own"},
+    )
+    in_turn = F.every(F.when(turn % 2 == 1, F.col("may_open")).otherwise(F.col("may_close")))
+    files = ordered.groupBy(*FILE).agg((in_turn & (F.max(turn) % 2 == 0)).alias("is_regular"))
+    ends = F.when(F.col("is_regular"), turn % 2 == 0).otherwise(closes & ~F.col("before.closes"))
+
+    first, last, start = map(F.col, ("first", "last", "start"))
+    block = F.sequence(start, start + F.least(last - start, F.lit(_LINES_PER_BLOCK - 1)))
+    return (
+        lookup(ordered, files, FILE)
+        .where(ends)
+        .select(*FILE, F.col("before.line_no").alias("first"), F.col("line_no").alias("last"))
+        .withColumn("start", F.explode(F.sequence(first, last, F.lit(_LINES_PER_BLOCK))))
+        .hint("rebalance")
+        .withColumn("line_no", F.explode(block))
+        .drop("start")
     )
-    return stack([lookup(stretches, records, stretch, "anti"), records]).select(*lines.columns)
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

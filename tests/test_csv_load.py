@@ -152,3 +152,21 @@ def test_quoted_line_breaks_are_joined_and_stray_quotes_spoil_only_their_lines(s
     (tmp_path / "controls.csv").write_bytes("\n".join(records).encode())
     lines = join_quoted_lines(land_csv_files(spark, {"controls": f"{tmp_path}/controls.csv"}))
     assert by_key(lines, "line_no", "line_text") == dict(zip([1, 3, 4, 5, 9, 10], records))
+
+
+def test_a_long_record_is_joined_or_fails_by_name_but_is_never_misjudged(spark, tmp_path):
+    record = 'C1,R1,"' + "x" * (17 << 20) + '\nend",,,,,'
+    (tmp_path / "controls.csv").write_text(record)
+    lines = land_csv_files(spark, {"controls": f"{tmp_path}/controls.csv"})
+    sizes = join_quoted_lines(lines).selectExpr("line_no", "length(line_text) AS size")
+    assert by_key(sizes, "line_no", "size") == {1: len(record)}
+    with pytest.raises(Exception, match="line 1 of .*controls.csv is over the limit of 1000 bytes"):
+        join_quoted_lines(lines, longest_record=1000)
+
+
+def test_the_lines_between_distant_stray_quotes_are_never_brought_together(spark, tmp_path):
+    # The first and last of these records are damaged on purpose, and all are made up for the test.
+    records = ['C1,R1,"stray,,,,,', *["C2,R1,plain,,,,,"] * 25_000, 'C3,R1,a,b,5",,,']
+    (tmp_path / "controls.csv").write_text("\n".join(records))
+    lines = land_csv_files(spark, {"controls": f"{tmp_path}/controls.csv"})
+    assert join_quoted_lines(lines, longest_record=1000).count() == len(records)

@@ -28,6 +28,7 @@ from tests.support import (
     assert_same_rows,
     by_key,
     frame_of,
+    logged_tasks,
     rows_of,
     session_settings,
     stopping_at_write,
@@ -68,6 +69,7 @@ def test_csv_flags_may_be_words(spark, tmp_path, multi_line):
 
 
 # These extracts are damaged on purpose, and made up for the test.
+@pytest.mark.parametrize("multi_line", [True, False])
 @pytest.mark.parametrize(
     "contents",
     [
@@ -77,10 +79,36 @@ def test_csv_flags_may_be_words(spark, tmp_path, multi_line):
         INCIDENT_HEADER + "\nI1,A1\n",
     ],
 )
-def test_a_damaged_extract_fails(spark, tmp_path, contents):
+def test_a_damaged_extract_fails(spark, tmp_path, contents, multi_line):
     (tmp_path / "log.csv").write_text(contents)
-    with pytest.raises(Exception, match="FAILED_READ_FILE|CAST_INVALID_INPUT"):
-        read_register_csv(spark, str(tmp_path), "incidents").collect()
+    complaint = "MALFORMED_RECORD|is not the header" if multi_line else "FAILED_READ_FILE"
+    with pytest.raises(Exception, match=f"{complaint}|CAST_INVALID_INPUT"):
+        read_register_csv(spark, str(tmp_path), "incidents", multi_line).collect()
+
+
+def test_a_quote_that_is_never_closed_fails_with_its_line(spark, tmp_path):
+    header = ",".join(SCHEMAS["controls"].names)
+    (tmp_path / "c.csv").write_text(f'{header}\nC1,,"a\nb",,,,,\nC2,,,,,,,"Y\nC3,,,,,,,\n')
+    with pytest.raises(Exception, match="line 4 of .*c.csv never closes its quote"):
+        read_register_csv(spark, str(tmp_path), "controls").collect()
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_many_tasks_read_a_file_with_line_breaks_as_one_would(spark, tmp_path, line_end):
+    dice, names = random.Random(3), SCHEMAS["controls"].names
+    pieces = [*'a ,"\\\n\t#é', '""', "\r\n", "x\ry"]
+    rows = [
+        [f"C{number}", *("".join(dice.choices(pieces, k=dice.randrange(4))) for _ in names[1:])]
+        for number in range(3000)
+    ]
+    lines = (csv_line(value or None for value in row) for row in [names, *rows])
+    (tmp_path / "controls.csv").write_bytes(line_end.join(lines).encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        with logged_tasks(spark, tmp_path / "log") as tasks:
+            found = rows_of(read_register_csv(spark, f"{tmp_path}/controls.csv", "controls"))
+    expected = [[value.replace(line_end, "\n") or None for value in row] for row in rows]
+    assert_same_rows(found, [dict(zip(names, row)) for row in expected])
+    assert max(task["Input Metrics"]["Records Read"] for task in tasks[:15]) < len(rows) / 5
 
 
 def test_lossless_csv_round_trips_random_awkward_text(spark, tmp_path):
@@ -123,7 +151,7 @@ def test_a_log_without_times_serves_the_reports_but_no_job_that_needs_them(spark
         QUERIES["incident_log_compaction"](spark, data_dir)
 
 
-def test_a_csv_table_is_split_unless_fields_break_lines_and_is_parsed_once(spark, tmp_path):
+def test_a_csv_table_is_split_even_if_fields_break_lines_and_is_parsed_once(spark, tmp_path):
     def tasks():
         return read_register_csv(spark, str(extract), "incidents").rdd.getNumPartitions()
 
@@ -132,7 +160,7 @@ def test_a_csv_table_is_split_unless_fields_break_lines_and_is_parsed_once(spark
         extract.write_text(INCIDENT_HEADER + '\nI1,"A ""1""",Low,1,,,' * 500)
         assert tasks() > 5
         extract.write_text(INCIDENT_HEADER + '\nI1,"A\n1",Low,1,,,' * 500)
-        assert tasks() == 1
+        assert tasks() > 5
     parsed = load_tables(spark, str(tmp_path)).incidents
     assert parsed.count() == 500 and all(file.endswith(".parquet") for file in parsed.inputFiles())
 
