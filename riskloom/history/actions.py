@@ -1,4 +1,4 @@
-"""The history of remediation work: slipping deadlines, burn-down and response to high scores."""
+"""The history of remediation: slippage, burn-down, time to close and response to high scores."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,12 +46,6 @@ def remediation_burn_down(tables: Tables) -> DataFrame:
 
     Weeks start on Monday, UTC. An open action that is deleted counts as ``removed``, not closed.
     """
-    state = (
-        F.when(F.col("is_delete"), "absent").when(rules.is_open_action(), "open").otherwise("done")
-    )
-    states = stack([tables.action_updates, tables.issues_actions])
-    steps = states.select("action_id", *CHANGE_ORDER, state.alias("state")).distinct()
-    moves = scan_in_order(steps, ["action_id"], CHANGE_ORDER, previous={"before": "state"})
 
     def moved(before: str, after: str) -> Column:
         return F.count_if((F.col("before") == before) & (F.col("state") == after))
@@ -60,7 +54,7 @@ def remediation_burn_down(tables: Tables) -> DataFrame:
     week = F.trunc(utc_date("changed_at"), "week").alias("week_start")
     net = F.col("raised") + F.col("reopened") - F.col("closed") - F.col("removed")
     return (
-        moves.fillna({"before": "absent"})
+        _moves(tables)
         .groupBy(week)
         .agg(
             moved("absent", "open").alias("raised"),
@@ -73,6 +67,66 @@ def remediation_burn_down(tables: Tables) -> DataFrame:
     )
 
 
+def remediation_spells(tables: Tables) -> DataFrame:
+    """Each time that an update raises an action: its ``severity``, ``days_open`` and ``is_closed``.
+
+    A spell lasts until the action is next closed or deleted, or else until the last change to any
+    action. Reopening a closed action starts none, but raising a deleted one again does.
+    """
+    moves = _moves(tables, "severity").where(F.isnotnull("update_id"))
+    state, before, day = F.col("state"), F.col("before"), utc_date("changed_at")
+    starts, ends = (before == "absent") & (state == "open"), (before == "open") & (state != "open")
+    turns = moves.where(starts | ends).withColumn("starts", starts.cast("int"))
+    numbered = scan_in_order(turns, ["action_id"], CHANGE_ORDER, totals={"spell": "starts"})
+
+    end = F.min(F.when(ends, F.struct(*CHANGE_ORDER, state, day.alias("day"))))
+    last_day = tables.action_updates.select(F.max(day)).scalar()
+    return (
+        numbered.where(F.col("spell") > 0)
+        .groupBy("action_id", "spell")
+        .agg(
+            F.max(F.when(starts, F.col("severity"))).alias("severity"),
+            F.min(day).alias("raised_on"),
+            end.alias("end"),
+        )
+        .withColumn("days_open", F.datediff(F.coalesce("end.day", last_day), "raised_on"))
+        .withColumn("is_closed", F.col("end.state").eqNullSafe("done"))
+        .drop("end")
+    )
+
+
+def remediation_time_to_close(tables: Tables) -> DataFrame:
+    """For each severity, the Kaplan-Meier share of new actions that is still open after each day.
+
+    A spell that ends in a delete, or has not ended, is ``censored``: it is ``at_risk`` for as long
+    as it was seen, and then leaves without lowering the share. Spells are counted first, so the
+    windows see one row per severity and day.
+    """
+    by_severity = Window.partitionBy("severity")
+    spells = F.sum(F.col("closed") + F.col("censored"))
+    at_risk = spells.over(by_severity.orderBy(F.desc("days_open"))).alias("at_risk")
+    share = F.product(1 - F.col("closed") / F.col("at_risk")).over(by_severity.orderBy("days_open"))
+    is_closed = F.col("is_closed")
+    return (
+        remediation_spells(tables)
+        .groupBy("severity", "days_open")
+        .agg(F.count_if(is_closed).alias("closed"), F.count_if(~is_closed).alias("censored"))
+        .select("severity", "days_open", at_risk, "closed", "censored")
+        .withColumn("share_still_open", share)
+    )
+
+
+def _moves(tables: Tables, *columns: str) -> DataFrame:
+    """Each ``state`` of each action, which is absent, open or done, beside the one ``before``."""
+    state = (
+        F.when(F.col("is_delete"), "absent").when(rules.is_open_action(), "open").otherwise("done")
+    )
+    states = stack([tables.action_updates, tables.issues_actions])
+    steps = states.select("action_id", *CHANGE_ORDER, state.alias("state"), *columns).distinct()
+    moves = scan_in_order(steps, ["action_id"], CHANGE_ORDER, previous={"before": "state"})
+    return moves.fillna({"before": "absent"})
+
+
 def signals_and_responses(tables: Tables) -> DataFrame:
     """Updates that leave a risk open and high (signals), and updates of actions on a risk."""
     signals = tables.risk_updates.where(is_high_state())

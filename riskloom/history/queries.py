@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.history import actions, daily, movement, risks
+from riskloom.history import actions, daily, exits, movement, risks
 from riskloom.policy import NEXT_REPORTING_DATE, REPORTING_DATE
 from riskloom.sources.stored import SnapshotTable
 from riskloom.sources.tables import load_tables
@@ -46,6 +46,11 @@ def risk_rating_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return risks.risk_rating_migration(load_tables(spark, data_dir))
 
 
+def high_risk_exit_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each closure, downgrade or deletion of a high risk, with what then spoke against it."""
+    return exits.high_risk_exit_review(load_tables(spark, data_dir))
+
+
 def action_due_date_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actions whose deadlines have been extended, and by how much."""
     return actions.action_due_date_slippage(load_tables(spark, data_dir))
@@ -56,6 +61,11 @@ def remediation_burn_down(spark: SparkSession, data_dir: str) -> DataFrame:
     return actions.remediation_burn_down(load_tables(spark, data_dir))
 
 
+def remediation_time_to_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long new actions of each severity stay open, allowing for those not yet closed."""
+    return actions.remediation_time_to_close(load_tables(spark, data_dir))
+
+
 def exposure_change_after_updates(
     spark: SparkSession,
     data_dir: str,

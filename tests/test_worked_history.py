@@ -225,3 +225,75 @@ def test_only_wholly_old_and_uncited_ids_are_archived(worked):
             due_date=ago(1),
         ),
     ) == [(FALLBACK, 0, 0, 0, 0, 0), ("North", 4, 3, 0, 0, 11), (None, 0, 0, 0, 1, 0)]
+
+
+def test_exits_of_high_risks_meet_only_the_evidence_of_strictly_earlier_moments(worked):
+    risk_updates = table(
+        "update_id changed_at is_delete risk_status residual_score",
+        (1, moment(1), False, "Open", None),
+        (2, moment(2), False, "Open", 20),
+        (3, moment(2), False, None, 20),
+        (3, moment(2), False, None, 20),
+        (4, moment(3), True, None, None),
+        (5, moment(4), False, "closed", 16),
+        (6, moment(5), True, "Open", 25),
+        risk_id="R",
+    )
+    tests = table(
+        "test_id control_id test_result recorded_at",
+        ("T1", "C", "Fail", moment(1)),
+        ("T1", "C", "Fail", moment(1)),
+        ("T2", "C", "Pass", moment(3)),
+        ("T3", "D", "Fail", moment(0)),
+        ("T4", "D", "Fail", moment(4)),
+    )
+    on_a_risk = {"action_id": "X", "source_type": "Risk", "status": "Open"}
+    moves = table(
+        "update_id changed_at linked_record_id",
+        (1, moment(1), "Other"),
+        (2, moment(2), "R"),
+        (4, moment(4), "Other"),
+        (3, moment(4), "R"),
+        is_delete=False,
+        **on_a_risk,
+    )
+    closing = table("update_id risk_id changed_at is_delete", (7, "S", moment(1), False))
+    assert worked(
+        "high_risk_exit_review",
+        risks=table("risk_id", ("R",), ("S",), **ANY_HIGH),
+        risk_updates=risk_updates + closing,
+        controls=table("control_id", ("C",), ("D",), risk_id="R"),
+        control_tests=tests,
+        issues_actions=table("linked_record_id", ("R",), **on_a_risk),
+        action_updates=moves,
+    ) == [
+        (1, "R", moment(1), "rescored", 15, 0, 1, True),
+        (3, "R", moment(2), "closed", 20, 1, 0, True),
+        (6, "R", moment(5), "deleted", 16, 2, 0, True),
+        (7, "S", moment(1), "closed", 15, 0, 0, False),
+    ]
+
+
+def test_time_to_close_censors_deleted_and_unfinished_spells(worked):
+    updates = table(
+        "update_id action_id changed_at is_delete status severity",
+        (1, "A", moment(0.9), False, "Open", "High"),
+        (2, "A", moment(1.1), False, "Closed", "Low"),
+        (3, "A", moment(2), False, "Open", "High"),
+        (4, "A", moment(3), False, "Closed", "High"),
+        (5, "B", moment(0), False, "Open", "High"),
+        (6, "B", moment(1), True, None, None),
+        (7, "B", moment(2), False, "Open", "High"),
+        (8, "B", moment(5), False, None, "High"),
+        (9, "C", moment(0), False, "Open", "High"),
+        (9, "C", moment(0), False, "Open", "High"),
+        (10, "D", moment(9), False, "Open", None),
+        (11, "Old", moment(4), False, "Closed", "High"),
+    )
+    old = table("action_id status severity", ("Old", "Open", "High"))
+    assert worked("remediation_time_to_close", issues_actions=old, action_updates=updates) == [
+        ("High", 1, 4, 1, 1, 0.75),
+        ("High", 3, 2, 1, 0, 0.375),
+        ("High", 9, 1, 0, 1, 0.375),
+        (None, 0, 1, 0, 1, 1.0),
+    ]
