@@ -36,8 +36,10 @@ _OPTIONS = {
     "resume": {"action": "store_true", "help": "skip dates that are already stored"},
     "files_per_batch": {"type": int, "help": "most files that one micro-batch takes"},
     "database": {"help": "catalog database that receives the tables"},
+    "sister_database": {"help": "catalog database that receives the tables of the raw CSV files"},
     "allowed_share": {"type": float, "help": "share of a unit's checks that may fail"},
     "keep_from": {"type": day, "help": "first day whose records stay in the live logs"},
+    "from_live": {"action": "store_true", "help": "start from the live logs of the last cycle"},
     "tokenizer": {"help": "tokenizer file, instead of the default in TOKENIZER_DIR"},
     "seed": {"type": int, "help": "draws another sample"},
 }
@@ -53,7 +55,7 @@ def build_parser(queries: Queries = QUERIES) -> argparse.ArgumentParser:
         command.add_argument(
             "--csv-multi-line",
             choices=["true", "false"],
-            help="whether CSV fields may hold line breaks; false lets tasks share a large file",
+            help="whether CSV fields may hold line breaks; saying so saves a scan",
         )
         command.add_argument("--save-to", help="write the result as Parquet to this new folder")
         command.add_argument("--show", type=int, default=20, help="rows to print otherwise")

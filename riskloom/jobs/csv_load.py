@@ -64,9 +64,13 @@ def import_risks(lines: DataFrame, output_dir: str) -> DataFrame:
     return _store(parsed, output_dir, ["risks"], one_row_per_id=["risks"])["risks"].drop("line_id")
 
 
+def import_tables(lines: DataFrame, output_dir: str) -> Tables:
+    """Write the six tables and the quarantine. In a register, the last valid line of an id wins."""
+    stored = _store(_parse_once(lines), output_dir, SOURCE_TABLES, one_row_per_id=REGISTERS)
+    return Tables(lambda name: stored[name].drop(*LINEAGE))
+
+
 def summarise_csv_lines(lines: DataFrame, output_dir: str, as_of: date) -> DataFrame:
     """Load CSV lines into ``tables``, then store their executive ``overview`` and return it."""
-    parsed = _parse_once(lines)
-    stored = _store(parsed, f"{output_dir}/tables", SOURCE_TABLES, one_row_per_id=REGISTERS)
-    overview = executive_summary_ranked(Tables(lambda name: stored[name].drop(*LINEAGE)), as_of)
+    overview = executive_summary_ranked(import_tables(lines, f"{output_dir}/tables"), as_of)
     return SnapshotTable(lines.sparkSession, f"{output_dir}/overview").replace(overview)

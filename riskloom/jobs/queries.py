@@ -15,11 +15,16 @@ from riskloom.jobs.control_totals import ControlTotals
 from riskloom.jobs.dashboard_model import export_dashboard_model
 from riskloom.jobs.incident_log import compact_incident_log
 from riskloom.jobs.loads import in_monthly_loads
-from riskloom.jobs.report_database import ReportDatabase, overview_across_a_load
+from riskloom.jobs.report_database import (
+    ReportDatabase,
+    overview_across_a_load,
+    read_from_new_session,
+)
 from riskloom.jobs.report_refresh import ReportArchive
 from riskloom.jobs.worklist_export import export_worklist
 from riskloom.plans.attention import attention_items
-from riskloom.policy import REPORTING_DATE
+from riskloom.policy import NEXT_REPORTING_DATE, REPORTING_DATE
+from riskloom.sources.schemas import REGISTERS, SOURCE_TABLES
 from riskloom.sources.tables import load_checked_tables, load_tables
 from riskloom.sources.workspace import new_folder
 
@@ -112,11 +117,13 @@ def log_retention_archive(
     output_dir: str | None = None,
     keep_from: date = date(2025, 6, 1),
     as_of: date = REPORTING_DATE,
+    from_live: bool = False,
 ) -> DataFrame:
-    """Split both logs into live and archived rows, and score the units without the archive."""
-    tables = load_checked_tables(spark, data_dir)
-    stored = retention.archive_logs(tables, output_dir or new_folder(spark, "retention"), keep_from)
-    return retention.retention_report(tables, stored, as_of)
+    """Move old rows of both logs to a growing archive, and score the units without reading it."""
+    archive = retention.LogArchive(spark, output_dir or new_folder(spark, "retention"))
+    tables = load_checked_tables(spark, data_dir, REGISTERS if from_live else SOURCE_TABLES)
+    archive.run_cycle(archive.with_live_logs(tables) if from_live else tables, keep_from)
+    return retention.retention_report(tables, archive, as_of)
 
 
 def catalog_report_database(
@@ -131,3 +138,25 @@ def catalog_report_database(
     tables = load_checked_tables(spark, data_dir)
     target = ReportDatabase(spark, database, output_dir or new_folder(spark, "database"))
     return overview_across_a_load(tables, target, as_of, since)
+
+
+def lasting_database_views(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: str = "risk_group",
+    sister_database: str = "risk_sister",
+    since: date = REPORTING_DATE,
+    as_of: date = NEXT_REPORTING_DATE,
+) -> DataFrame:
+    """Give two companies a database of lasting views each, and move the group's to a later date."""
+    tables = load_checked_tables(spark, data_dir)
+    folder = output_dir or new_folder(spark, "databases")
+    names = [database, sister_database]
+    group, sister = (ReportDatabase(spark, name, f"{folder}/{name}") for name in names)
+    group.install(tables)
+    sister.install(csv_load.import_tables(tables.export_lines, f"{sister.folder}/_imported"))
+    group.publish(since)
+    sister.publish(since)
+    group.publish(as_of)
+    return read_from_new_session(spark, names)

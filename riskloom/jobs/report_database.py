@@ -1,6 +1,7 @@
 """The six input tables by name in a catalog database, under views that follow their loads."""
 
 import re
+from collections.abc import Sequence
 from datetime import date
 from uuid import uuid4
 
@@ -8,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import run_together
-from riskloom.functions.dates import utc_midnight
+from riskloom.functions.dates import Day, utc_midnight
 from riskloom.functions.scoring import holds
-from riskloom.plans.views import VIEW_NAMES, publish_views
+from riskloom.plans.lasting_views import publish_lasting_views
+from riskloom.plans.views import VIEW_NAMES, publish_views, view_figures
 from riskloom.sources.schemas import LOGS, SCHEMAS, SOURCE_TABLES
 from riskloom.sources.tables import Tables, load_catalog_tables
-from riskloom.sources.workspace import materialized, qualified
+from riskloom.sources.workspace import materialized, qualified, write_scratch
 
 _OWNER_MARK = "Installed by riskloom"
 
@@ -54,6 +56,10 @@ class ReportDatabase:
         """The tables, read by name."""
         return load_catalog_tables(self.spark, self.name)
 
+    def publish(self, as_of: Day) -> None:
+        """Store the nine reports as views of this database, in place of any of an earlier date."""
+        publish_lasting_views(self.spark, self.name, as_of)
+
     def _install(self, name: str, rows: DataFrame) -> None:
         if name in LOGS:
             layout = f"PARTITIONED BY (load string) LOCATION {_quoted(f'{self.folder}/{name}')}"
@@ -92,6 +98,17 @@ def overview_across_a_load(
     return installed.union(reading("appended"))
 
 
+def read_from_new_session(spark: SparkSession, databases: Sequence[str]) -> DataFrame:
+    """What a session that has published nothing finds in the lasting views of each database."""
+    reader = spark.newSession()
+
+    def store_figures(name: str) -> str:
+        found = view_figures(reader, _plain_name(name))
+        return write_scratch(found.select(F.lit(name).alias("database_name"), "*"))
+
+    return spark.read.parquet(*run_together(spark, store_figures, databases))
+
+
 def _plain_name(name: str) -> str:
     if not re.fullmatch(r"\w+", name, re.ASCII):
         raise ValueError(f"a name holds letters, digits and underscores, not {name!r}")

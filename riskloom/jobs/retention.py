@@ -2,19 +2,20 @@
 
 from datetime import date
 from typing import NamedTuple
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import policy
 from riskloom.functions import rules
 from riskloom.functions.dates import utc_date
 from riskloom.functions.scoring import SCORED_MEASURES, holds
-from riskloom.operators.joins import lookup
+from riskloom.operators.joins import lookup, touched_by
 from riskloom.operators.reshape import add_up
 from riskloom.plans.executive import executive_summary, exposure_score
 from riskloom.plans.links import control_units
-from riskloom.sources.schemas import id_column
+from riskloom.sources.schemas import LOGS, id_column
 from riskloom.sources.stored import TableSet
 from riskloom.sources.tables import Tables
 from riskloom.sources.workspace import materialized, short_lived_scratch
@@ -28,14 +29,14 @@ class _Log(NamedTuple):
     measure: str
     is_scored: Column
 
+    def totals(self, entries: DataFrame, sign: int = 1) -> DataFrame:
+        counts = {"entries": F.count("*"), self.measure: F.count_if(self.is_scored)}
+        signed = ((sign * count).alias(name) for name, count in counts.items())
+        return entries.groupBy(self.parent_id).agg(*signed)
 
-def archive_logs(tables: Tables, output_dir: str, keep_from: date) -> dict[str, DataFrame]:
-    """Store each log's live rows, its ``archived_`` rows and their ``_totals``; return them all.
 
-    An id is archived, with all its rows, if every one of them is dated before ``keep_from`` and no
-    open action cites it. The six tables are replaced together, and the input is left as it is.
-    """
-    logs = [
+def _logs() -> list[_Log]:
+    return [
         _Log(
             table="control_tests",
             source=policy.TEST_SOURCE,
@@ -53,29 +54,104 @@ def archive_logs(tables: Tables, output_dir: str, keep_from: date) -> dict[str,
             is_scored=rules.is_severe_incident(),
         ),
     ]
-    open_actions, outputs = tables.issues_actions.where(rules.is_open_action()), {}
-    with short_lived_scratch():
-        for log in logs:
-            entries = tables[log.table]
-            shelved = materialized(_shelved(entries, log, open_actions, keep_from), ["shelf"])
-            live = shelved.where(F.col("shelf") == "live").drop("shelf")
-            archived = shelved.where(F.col("shelf") == "archive").drop("shelf")
-            outputs[log.table], outputs[f"archived_{log.table}"] = live, archived
-            outputs[f"archived_{log.table}_totals"] = archived.groupBy(log.parent_id).agg(
-                F.count("*").alias("entries"), F.count_if(log.is_scored).alias(log.measure)
-            )
-        return TableSet(open_actions.sparkSession, output_dir).replace(outputs)
-
-
-def retention_report(tables: Tables, stored: dict[str, DataFrame], as_of: date) -> DataFrame:
+
+
+class LogArchive:
+    """The live part of both logs, and an archive with its totals that grows from cycle to cycle.
+
+    A cycle writes only the rows that it archives, as a new part under ``_archive``. It takes effect
+    all at once, when the live logs, the totals and the list of parts are replaced together. The
+    part of a cycle that was stopped is in no list, and so is never read.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark, self._path, self._state = spark, path, TableSet(spark, path)
+
+    def run_cycle(self, tables: Tables, keep_from: date) -> None:
+        """Archive each id whose rows all date from before ``keep_from``, and no open action cites.
+
+        The given logs may be the live ones with any new rows, or hold archived rows as well. A row
+        that equals an archived one is taken to be that row, so a rerun doubles none. An archived id
+        that gains a recent row or an open action is recalled to the live log with all its rows.
+        """
+        open_actions, outputs = tables.issues_actions.where(rules.is_open_action()), {}
+        with short_lived_scratch():
+            for log in _logs():
+                cited = open_actions.where(rules.has_source(log.source)).select("linked_record_id")
+                outputs |= self._shelve(log, tables[log.table], cited, keep_from)
+            self._state.replace(outputs)
+
+    def with_live_logs(self, tables: Tables) -> Tables:
+        """The tables with the live logs in place of their own."""
+        return tables.replace(**{log: self._state.read(log) for log in LOGS})
+
+    def archived(self, log: str) -> DataFrame:
+        """The archived rows of all cycles."""
+        return self._in_parts(log).drop("part")
+
+    def totals(self, log: str) -> DataFrame:
+        """The archived ``entries`` of each control or application, and how many of them score."""
+        return self._state.read(f"archived_{log}_totals")
+
+    def _shelve(
+        self, log: _Log, entries: DataFrame, cited: DataFrame, keep_from: date
+    ) -> dict[str, DataFrame]:
+        """Write a log's new part, and return the tables that will make it count."""
+        record_id, part = id_column(log.table), uuid4().hex
+        recent = entries.where(~holds(log.day < F.lit(keep_from))).select(record_id)
+        needed = materialized(recent.union(cited).distinct().withColumn("shelf", F.lit("live")))
+
+        known = self._archived_among(log.table, entries, cited)
+        recalled = lookup(known, needed, record_id, "semi")
+        if not known.isEmpty():
+            entries = entries.exceptAll(known.drop("part")).union(recalled.drop("part"))
+        marked = lookup(entries, needed, record_id).fillna({"shelf": "archive"})
+        shelved = materialized(marked, ["shelf"])
+        live, old = (shelved.where(f"shelf = '{one}'").drop("shelf") for one in ("live", "archive"))
+        old.withColumn("part", F.lit(part)).write.parquet(self._folder(log.table, part))
+
+        books = {
+            "parts": self._spark.range(0, 1, 1, 1).select(F.lit(part).alias("part")),
+            "recalled": recalled.select(record_id, "part").distinct(),
+            "totals": log.totals(old).union(log.totals(recalled, sign=-1)),
+        }
+        books = {f"archived_{log.table}_{name}": rows for name, rows in books.items()}
+        if self._state.writes():
+            books = {name: self._state.read(name).union(rows) for name, rows in books.items()}
+        totals = f"archived_{log.table}_totals"
+        books[totals] = add_up(log.parent_id, books[totals]).where("entries > 0")
+        return {log.table: live, **books}
+
+    def _archived_among(self, log: str, entries: DataFrame, cited: DataFrame) -> DataFrame:
+        """The archived rows of the ids that occur or are cited. Mostly only ids need to be read."""
+        record_id, none = id_column(log), entries.withColumn("part", F.lit("")).limit(0)
+        if not self._state.writes():
+            return none
+        archived, in_use = self._in_parts(log), entries.select(record_id).union(cited)
+        ids = materialized(touched_by(archived.select(record_id), in_use, record_id))
+        if ids.isEmpty():
+            return none
+        return materialized(touched_by(archived, ids, record_id).select(none.columns))
+
+    def _in_parts(self, log: str) -> DataFrame:
+        parts = self._state.read(f"archived_{log}_parts").collect()
+        rows = self._spark.read.parquet(*(self._folder(log, part) for (part,) in parts))
+        recalled = self._state.read(f"archived_{log}_recalled")
+        return lookup(rows, recalled, [id_column(log), "part"], "anti")
+
+    def _folder(self, log: str, part: str) -> str:
+        return f"{self._path}/_archive/{log}/{part}"
+
+
+def retention_report(tables: Tables, archive: LogArchive, as_of: date) -> DataFrame:
     """Each unit's live and archived rows, and its score from the live logs and the archived totals.
 
     Rows that reach no unit are counted under a null one, which scores nothing.
     """
-    live = tables.replace(control_tests=stored["control_tests"], incidents=stored["incidents"])
+    live = archive.with_live_logs(tables)
 
     def by_unit(log: str, noun: str, units: DataFrame) -> DataFrame:
-        totals = stored[f"archived_{log}_totals"].withColumnRenamed("entries", f"archived_{noun}")
+        totals = archive.totals(log).withColumnRenamed("entries", f"archived_{noun}")
         parent_id, _, measure = totals.columns
         kept = live[log].groupBy(parent_id).agg(F.count("*").alias(f"live_{noun}"))
         placed = add_up(parent_id, kept, totals).join(units, parent_id, "left").drop(parent_id)
@@ -90,16 +166,3 @@ def retention_report(tables: Tables, stored: dict[str, DataFrame], as_of: date)
         tables.risks.sparkSession.range(0, 1, 1, 1).select(no_unit),
     )
     return exposure_score(units).drop(*SCORED_MEASURES)
-
-
-def _shelved(entries: DataFrame, log: _Log, open_actions: DataFrame, keep_from: date) -> DataFrame:
-    record_id = id_column(log.table)
-    citing = open_actions.where(rules.has_source(log.source))
-    needed = (
-        entries.where(~holds(log.day < F.lit(keep_from)))
-        .select(record_id)
-        .union(citing.select("linked_record_id"))
-        .distinct()
-        .withColumn("shelf", F.lit("live"))
-    )
-    return lookup(entries, needed, record_id).fillna({"shelf": "archive"})

@@ -14,7 +14,7 @@ from riskloom.policy import ExposureWeights
 from riskloom.sources.tables import Tables
 
 # Incidents belong to an application rather than a theme, so they are not scored here.
-_SCORED = ("high_residual_risks", "failed_control_tests", "overdue_actions")
+SCORED = ("high_residual_risks", "failed_control_tests", "overdue_actions")
 
 
 def theme_risk_rollup(tables: Tables) -> DataFrame:
@@ -57,7 +57,7 @@ def theme_score(
         measures.mean_residual_score().alias("avg_residual_score"),
         *measures.CONTROL_MEASURES,
         *measures.ACTION_MEASURES,
-        weighted_score(weights, _SCORED).alias("theme_risk_score"),
+        weighted_score(weights, SCORED).alias("theme_risk_score"),
     )
 
 

@@ -75,27 +75,27 @@ def refresh_views(spark: SparkSession) -> None:
         spark.catalog.refreshTable(name)
 
 
-def view_totals(spark: SparkSession, read_on: Day) -> DataFrame:
-    """The rows of each published view and the total of its main figure, all in one reading."""
-    return stack(
-        spark.table(view).select(
-            F.lit(view).alias("view_name"),
-            F.lit(read_on).alias("read_on"),
+def view_figures(spark: SparkSession, database: str | None = None) -> DataFrame:
+    """The rows, columns and main total of each view of the session, or of a database."""
+
+    def figures(report: str, name: str) -> DataFrame:
+        view = spark.table(f"{database}.{name}" if database else name)
+        return view.select(
+            F.lit(name).alias("view_name"),
             F.count("*").alias("row_count"),
-            F.coalesce(F.sum(F.expr(_CHECK_TOTALS[name])), F.lit(0)).alias("check_total"),
+            F.lit(len(view.columns)).alias("column_count"),
+            F.coalesce(F.sum(F.expr(_CHECK_TOTALS[report])), F.lit(0)).alias("check_total"),
         )
-        for name, view in VIEW_NAMES.items()
-    )
+
+    return stack(figures(report, name) for report, name in VIEW_NAMES.items())
+
+
+def view_totals(spark: SparkSession, read_on: Day) -> DataFrame:
+    """The rows of each published view and the total of its main figure, all in one reading."""
+    day = F.lit(read_on).alias("read_on")
+    return view_figures(spark).select("view_name", day, "row_count", "check_total")
 
 
 def view_sizes(spark: SparkSession) -> DataFrame:
     """The rows and columns that a reader finds in each published view."""
-    views = {name: spark.table(name) for name in VIEW_NAMES.values()}
-    return stack(
-        view.select(
-            F.lit(name).alias("view_name"),
-            F.count("*").alias("row_count"),
-            F.lit(len(view.columns)).alias("column_count"),
-        )
-        for name, view in views.items()
-    )
+    return view_figures(spark).drop("check_total")

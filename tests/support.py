@@ -12,6 +12,8 @@ import pytest
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskloom.cross_checks import cross_check_sql
+from riskloom.plans.views import VIEW_NAMES
 from riskloom.sources.schemas import SCHEMAS
 from riskloom.sources.stored import StoredTable
 
@@ -89,6 +91,27 @@ def run_sql(sql, data_dir):
         return connection.sql(sql).to_arrow_table()
 
 
+def view_figures_by_sql(data_dir, day):
+    """The rows, columns and main total that each view should have on a day."""
+    totals = {
+        "risk_base": "risk_age_days",
+        "control_effectiveness": "total_tests",
+        "high_residual_risks": "(treatment_status = 'Treatment Overdue')::INT",
+        "overdue_actions": "days_overdue",
+        "risk_themes": "theme_risk_score",
+        "executive_summary": "risk_exposure_score",
+        "executive_summary_ranked": "risk_exposure_score",
+        "data_quality_checks": "issue_count",
+        "attention_items": "priority_score",
+    }
+    figures = {}
+    for name, total in totals.items():
+        report = cross_check_sql(name).replace("2026-06-01", str(day))
+        *columns, summed = run_sql(f"SELECT *, ifnull({total}, 0) FROM ({report})", data_dir)
+        figures[VIEW_NAMES[name]] = len(summed), len(columns), sum(summed.to_pylist())
+    return figures
+
+
 def assert_same_rows(actual, expected):
     """Two lists of rows are equal as bags. Doubles may differ in their last digits."""
 

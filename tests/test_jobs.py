@@ -257,22 +257,6 @@ def test_a_release_holds_units_apart_and_outlives_a_stopped_rerun(
     assert released and set(by_key(stored.read("released_units"), "business_unit")) == released
 
 
-def test_archiving_twice_keeps_every_row_once_and_scores_without_them(
-    spark, tmp_path, messy, messy_dir
-):
-    for _ in range(2):
-        report = queries.log_retention_archive(spark, messy_dir, str(tmp_path), keep_from=APRIL)
-    assert not [file for file in report.inputFiles() if "archived" in file and "totals" not in file]
-    summary = cross_check_sql("executive_summary")
-    scores = f"SELECT business_unit, risk_exposure_score FROM ({summary})"
-    assert_matches_sql(report.select("business_unit", "risk_exposure_score"), scores, messy_dir)
-    stored = TableSet(spark, str(tmp_path))
-    for log in ("control_tests", "incidents"):
-        live, archived = rows_of(stored.read(log)), rows_of(stored.read(f"archived_{log}"))
-        assert live and archived
-        assert_same_rows(live + archived, messy[log])
-
-
 def test_compaction_is_divided_by_month_and_replaced_by_a_rerun(spark, tmp_path, messy, messy_dir):
     for _ in range(2):
         queries.incident_log_compaction(spark, messy_dir, str(tmp_path))

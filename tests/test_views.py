@@ -31,29 +31,14 @@ LABELS = (
 
 
 def test_live_views_are_right_for_the_day_on_which_they_are_read(spark, messy_dir):
-    totals = {
-        "risk_base": "risk_age_days",
-        "control_effectiveness": "total_tests",
-        "high_residual_risks": "(treatment_status = 'Treatment Overdue')::INT",
-        "overdue_actions": "days_overdue",
-        "risk_themes": "theme_risk_score",
-        "executive_summary": "risk_exposure_score",
-        "executive_summary_ranked": "risk_exposure_score",
-        "data_quality_checks": "issue_count",
-        "attention_items": "priority_score",
-    }
     started = datetime.now(UTC).date()
     reading = by_key(
         live_clock_views(spark, messy_dir), "view_name", "read_on", "row_count", "check_total"
     )
     (today,) = {row[0] for row in reading.values()}
     assert started <= today <= datetime.now(UTC).date()
-    for name, total in totals.items():
-        report = cross_check_sql(name).replace("2026-06-01", str(today))
-        sql = f"SELECT count(*), ifnull(sum({total}), 0) FROM ({report})"
-        assert reading[VIEW_NAMES[name]][1:] == tuple(
-            run_sql(sql, messy_dir).to_pylist()[0].values()
-        )
+    for view, (row_count, _, total) in view_figures_by_sql(messy_dir, today).items():
+        assert reading[view][1:] == (row_count, total)
     definition = spark.table("vw_RiskBase")._jdf.queryExecution().analyzed().toString()
     assert "current_timestamp()" in definition and str(today) not in definition
 
