@@ -5,6 +5,7 @@ from collections import defaultdict
 from dataclasses import dataclass
 from enum import IntEnum
 from html import unescape
+from itertools import compress
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
@@ -63,7 +64,7 @@ class Line(NamedTuple):
 
 
 class Page(NamedTuple):
-    """All lines of a page. ``headline`` is its title and first h1, or empty if it lacks either."""
+    """All lines of a page. ``headline`` is its first h1 that is no furniture or mere link."""
 
     lines: list[Line]
     headline: str
@@ -111,9 +112,8 @@ def read_page(html: str) -> Page:
     _resolve(reader.elements, blocks)
     is_content = _may_be_content(blocks)
     lines = list(map(_line, blocks, is_content))
-    headings = (one.text for one, may in zip(blocks, is_content) if may and one.element.tag == "h1")
-    heading = next(headings, "")
-    return Page(lines, reader.title and heading and f"{reader.title}\n{heading}")
+    headings = (one for one in compress(blocks, is_content) if one.element.tag == "h1")
+    return Page(lines, next((one.text for one in headings if not one.bare_links), ""))
 
 
 class _Reader:
@@ -122,7 +122,6 @@ class _Reader:
     def __init__(self) -> None:
         self.elements = [_Element("body", None, None, 0)]
         self.blocks: list[_Block] = []
-        self.title = ""
         self._open = self.elements[:]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._unseen_from: int | None = None
@@ -142,10 +141,7 @@ class _Reader:
             if closes:
                 self._close(tag)
             elif tag in _RAW_TEXT:
-                end = _RAW_TEXT_END[tag].search(html, position).start()
-                if tag == "title" and not self.title:
-                    self.title = html[position:end].strip()
-                position = end
+                position = _RAW_TEXT_END[tag].search(html, position).start()
             else:
                 self._start(tag, attributes)
         self._add_text(html[position:])

@@ -54,8 +54,8 @@ def are_near_copies(one: Outline, other: Outline, share: float) -> bool:
     """Whether two pages carry the same article, so that differencing would erase it from both.
 
     They do if either has that ``share`` of its running text in lines that the other has too, or if
-    both have that share of their word shingles in common. They also do if they have the same title
-    and headline, and the longest line of one is in both.
+    both have that share of their word shingles in common. They also do if they have the same
+    headline, and the longest line of one is in both.
     """
     for own, opposite in ((one.lines, other.lines), (other.lines, one.lines)):
         keys = set(opposite["key"].tolist())

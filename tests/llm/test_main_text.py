@@ -179,6 +179,16 @@ def test_near_copies_are_passed_over_for_the_next_nearest_page(spark):
     assert extracted(spark, *pages) == ["\n".join(lines) for lines in texts.values()]
 
 
+def test_a_short_article_survives_a_print_version_that_differs_much(spark):
+    story = ["Bridge reopens", "The old bridge opened again after two years of repairs."]
+    notes = {"": "Updated on Monday by the city desk", "?print=1": "Printed for your own use only"}
+    pages = [
+        (f"http://a.test/story{query}", "<main><h1>{}</h1><p>{}<p>{}</main>".format(*story, note))
+        for query, note in notes.items()
+    ]
+    assert extracted(spark, *pages) == ["\n".join([*story, note]) for note in notes.values()]
+
+
 def test_hosts_of_every_size_are_treated_alike(spark):
     pages, expected = [], []
     for size in (2, 4, 5, 12):
