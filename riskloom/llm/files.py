@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
@@ -45,6 +46,17 @@ def open_file(location: str) -> pa.NativeFile:
     return storage.open_input_file(path)
 
 
+def read_folder(location: str, schema: pa.Schema) -> pa.Table:
+    """The rows of all Parquet files in a small folder. One that is not there has none."""
+    storage, path = _resolve(location)
+    tables = [schema.empty_table()]
+    for entry in storage.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+        if entry.extension == "parquet":
+            with storage.open_input_file(entry.path) as file:
+                tables.append(pq.ParquetFile(file).read(use_threads=False).cast(schema))
+    return pa.concat_tables(tables).combine_chunks()
+
+
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     if location.startswith(("file:", "/")):
         return fs.LocalFileSystem(), "/" + location.removeprefix("file:").lstrip("/")

@@ -38,7 +38,7 @@ def join_findings(
     keyed, findings = docs.withColumn(name, key), findings.withColumnRenamed("row", name)
     if (findings.agg(F.sum(F.lit(entries))).first()[0] or 0) <= documents.BROADCAST_ROWS:
         return keyed.join(F.broadcast(findings), name, how).drop(name)
-    if (address := _address_of(keyed)) is None:
+    if (address := address_of(keyed)) is None:
         return lookup(keyed, findings, name, how).drop(name)
 
     file, position = address
@@ -58,6 +58,22 @@ def join_findings(
     return _in_waves(keyed, file, position, bitmaps, apply)
 
 
+def address_of(docs: DataFrame) -> tuple[Column, Column] | None:
+    """A hash of each row's file and its position there from 1, if the rows are those of files."""
+    plan = docs._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        plan = plan.child()
+    if plan.nodeName() != "LogicalRelation":
+        return None
+    try:
+        metadata = docs.metadataColumn("_metadata")
+        address = F.xxhash64(metadata["file_path"]), metadata["row_index"] + 1
+        docs.select(*address)
+    except AnalysisException:
+        return None
+    return address
+
+
 def _in_waves(
     docs: DataFrame,
     file: Column,
@@ -94,19 +110,3 @@ def _wave_count(bitmaps: DataFrame) -> int:
             break
         waves += ceil(waves / 4)
     return waves
-
-
-def _address_of(docs: DataFrame) -> tuple[Column, Column] | None:
-    """A hash of each row's file and its position there from 1, if the rows are those of files."""
-    plan = docs._jdf.queryExecution().analyzed()
-    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias"):
-        plan = plan.child()
-    if plan.nodeName() != "LogicalRelation":
-        return None
-    try:
-        metadata = docs.metadataColumn("_metadata")
-        address = F.xxhash64(metadata["file_path"]), metadata["row_index"] + 1
-        docs.select(*address)
-    except AnalysisException:
-        return None
-    return address

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.documents import let, whole_text
+from riskloom.llm.documents import whole_text
 from riskloom.llm.html_lines import Standing, read_page
 from riskloom.llm.page_outlines import (
     Outline,
@@ -26,7 +26,8 @@ from riskloom.llm.page_outlines import (
     shared_places,
     version_of,
 )
-from riskloom.llm.tasks import Batches, map_batches, replace_text
+from riskloom.llm.row_notes import ADDRESS, RowNotes, addressed
+from riskloom.llm.tasks import Batches, map_batches, replace_text, slices
 from riskloom.llm.urls import host_of, path_of
 from riskloom.operators.joins import lookup
 from riskloom.operators.ranking import number_rows
@@ -51,44 +52,36 @@ def extract_main_text(pages: DataFrame, copy_share: float = 0.8) -> DataFrame:
     a host, or alone on it, is read by its markup only. Every row is returned, even if its id is
     null or repeated. Other columns are ignored, and no pages give no rows.
     """
-    pages = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), whole_text("html"))
-    placed = pages.select("host", path_of(F.col("url")).alias("path"), "html").where("host != ''")
-    versions = materialized(
-        replace_text(placed, "html", _outlines, "version long, outline binary")
-        .groupBy(*_VERSION, "outline")
-        .agg(F.min("path").alias("path"))
-    )
-    deletions = materialized(_deletions(versions, copy_share))
-
-    # Reading the pages a second time is cheaper than storing the text of all of them.
-    schema = "version long, lines array<string>, furniture array<int>"
-    shared = F.coalesce("shared", F.array())
-    furniture = F.array_except("furniture", shared)
-    kept = F.array_except(F.transform("lines", lambda _, place: place), F.concat(shared, furniture))
-    lines = let(F.col("lines"), lambda own: F.transform(kept, lambda place: own[place]))
-    return lookup(replace_text(pages, "html", _lines, schema), deletions, _VERSION).select(
-        "page_id",
-        "url",
-        F.array_join(lines, "\n").alias("text"),
-        F.size(shared).alias("shared_lines"),
-        F.size(furniture).alias("furniture_lines"),
+    pages, url = addressed(pages.select("page_id", "url", whole_text("html"))), F.col("url")
+    placed = pages.select(*ADDRESS, host_of(url).alias("host"), path_of(url).alias("path"), "html")
+    outlined = materialized(
+        replace_text(placed.where("host != ''"), "html", _outlines, "version long, outline binary")
     )
+    deletions = _deletions(outlined, copy_share).withColumnRenamed("shared", "note")
+    notes = RowNotes.store(lookup(outlined, deletions, _VERSION, "inner"))
+
+    # Reading the pages a second time is cheaper than storing or shuffling the text of all of them.
+    names = pages.select("page_id", "url").schema.toDDL()
+    schema = f"{names}, text string, shared_lines long, furniture_lines long"
+    return map_batches(pages, partial(_extract, notes), schema)
 
 
-def _deletions(versions: DataFrame, copy_share: float) -> DataFrame:
+def _deletions(outlined: DataFrame, copy_share: float) -> DataFrame:
     """For each version of a page that has a partner, the places of its ``shared`` lines."""
 
     def compare(pairs: DataFrame, seated: DataFrame) -> DataFrame:
         page = F.struct("seat", "version", "path", "outline")
-        pages = versions.join(seated, _VERSION).select("host", "seat", page)
+        pages = outlined.join(seated.drop("host"), ADDRESS).select("host", "seat", page)
         for seat, side in (("seat", "one"), ("partner", "other")):
             pairs = lookup(pairs, pages.toDF("host", seat, side), ["host", seat], "inner")
         return materialized(map_batches(pairs, partial(_compare_pairs, copy_share), _VERDICT))
 
     # Pages are seated in sorted order, where the nearest path is an adjacent one.
     seat, partner = F.col("seat"), F.col("partner")
-    listed = number_rows(versions.select("host", "path", "version"), ["host", "path", "version"])
-    seats = materialized(listed.select(*_VERSION, F.col("position").alias("seat")))
+    firsts = outlined.groupBy(*_VERSION).agg(F.min(F.struct("path", *ADDRESS)).alias("first"))
+    listed = number_rows(firsts, ["host", "first.path", "version"])
+    seats = listed.withColumnRenamed("position", "seat").select("host", seat, "first.*")
+    seats = materialized(seats.drop("path"))
     verdicts = compare(seats.select("host", seat, (seat + 1).alias("partner")), seats)
 
     copies = verdicts.where(F.isnull("shared") & (seat < partner)).select("host", seat)
@@ -146,14 +139,16 @@ def _outlines(htmls: pa.Array) -> list[pa.Array]:
     return [pa.array(map(version_of, pages)), packed_outlines(pages)]
 
 
-def _lines(htmls: pa.Array) -> list[pa.Array]:
-    pages = [read_page(html) for html in htmls.to_pylist()]
-    furniture = [
-        [place for place, line in enumerate(page.lines) if line.standing is Standing.FURNITURE]
-        for page in pages
-    ]
-    return [
-        pa.array(map(version_of, pages)),
-        pa.array([[line.text for line in page.lines] for page in pages], pa.list_(pa.string())),
-        pa.array(furniture, _PLACES),
-    ]
+def _extract(deletions: RowNotes, batches: Batches) -> Batches:
+    for batch in slices(deletions.attached(batches), "html"):
+        texts, shared, furniture = zip(*map(_without, batch["html"].to_pylist(), batch["note"]))
+        results = {"text": texts, "shared_lines": shared, "furniture_lines": furniture}
+        yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], **results})
+
+
+def _without(html: str, shared: pa.ListScalar) -> tuple[str, int, int]:
+    """A page's text less the shared lines and then the furniture, and how many lines each are."""
+    places = set(shared.as_py() or ())
+    own = [line for place, line in enumerate(read_page(html).lines) if place not in places]
+    kept = [line.text for line in own if line.standing is not Standing.FURNITURE]
+    return "\n".join(kept), len(places), len(own) - len(kept)

@@ -10,12 +10,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskloom.llm import queries
+from riskloom.llm import queries, row_notes
 from riskloom.llm.alignment import common_subsequence
 from riskloom.llm.html_lines import Standing, read_page
 from riskloom.llm.main_text import extract_main_text
 from tests.llm import brute_force
-from tests.llm.corpus import prose, with_clashing_columns
+from tests.llm.corpus import prose, shuffled_bytes, with_clashing_columns
 from tests.support import by_key, frame_of, logged_tasks, read_table, rows_of
 
 PAGES = "page_id long, url string, html string"
@@ -239,6 +239,14 @@ def test_a_long_run_of_near_copies_is_passed_in_one_step(spark, tmp_path, cluste
     assert len(tasks) < 1000
 
 
+def test_no_text_is_shuffled_even_if_every_page_loses_lines(spark, tmp_path, cluster_plans):
+    stories = [prose(number, 2000) for number in range(200)]
+    pages = [(f"http://a.test/{at}", unmarked("Top", story)) for at, story in enumerate(stories)]
+    with patch.object(row_notes, "_SLAB_BITS", 3), logged_tasks(spark, tmp_path / "log") as tasks:
+        assert extracted(spark, *pages) == stories
+    assert shuffled_bytes(tasks) < sum(map(len, stories)) / 10
+
+
 def test_odd_pages(spark):
     long = [f"line {number}" for number in range(30_000)]
     rows = [
