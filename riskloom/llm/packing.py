@@ -76,9 +76,9 @@ def pack_sequences(
     it sorts them first, so that a retry builds the same sequences.
 
     A null or empty text is just the end id, and a very long one fills as many sequences as it
-    needs. Every row is packed as a document of its own, even if its id is null or repeated. Equal
-    lengths are taken in order of id. Columns other than ``doc_id`` and ``text`` are ignored, and no
-    documents give no sequences.
+    needs, in a few times its own size of memory. Every row is packed as a document of its own, even
+    if its id is null or repeated. Equal lengths are taken in order of id. Columns other than
+    ``doc_id`` and ``text`` are ignored, and no documents give no sequences.
     """
     # Every task ends in a partly filled sequence, so tiny partitions are first run together.
     tasks = min(estimated_bytes(docs) // _LEAST_BYTES_PER_TASK + 1, _MOST_TASKS)

@@ -56,10 +56,10 @@ def score_quality(
     It is left out of the rates by which it is judged itself.
 
     A null text, host or path is an empty one. A text without words is never kept, and a very long
-    one is judged whole. Null labels are ignored and conflicting ones averaged; without any, all
-    scores are one half. A score that ties with the threshold keeps its document. Every row is
-    scored and counted, even if its id is null or repeated. Other columns are ignored, and no
-    documents give no rows.
+    one is judged whole, in a few times its own size of memory. Null labels are ignored and
+    conflicting ones averaged; without any, all scores are one half. A score that ties with the
+    threshold keeps its document. Every row is scored and counted, even if its id is null or
+    repeated. Other columns are ignored, and no documents give no rows.
     """
     scores = _scores(docs, labels, host, path, rules)
     return scores.select("row.doc_id", *scores.drop("row").columns)

@@ -145,10 +145,10 @@ def write_token_store(
     Keys are integers or strings, and ``folder`` must be new. A task starts another shard once one
     holds ``shard_tokens`` ids. A file's contents depend only on its rows, so retries are harmless.
 
-    A null or empty text is just the end id, and a very long one lies whole in one shard. A row
-    without a key could never be asked for, and is left out. Of rows that share a key, the one with
-    the least text is stored, once. Other columns are ignored, and no documents give a store in
-    which nothing is found.
+    A null or empty text is just the end id. A very long one lies whole in one shard, and takes a
+    few times its own size of memory. A row without a key could never be asked for, and is left out.
+    Of rows that share a key, the one with the least text is stored, once. Other columns are
+    ignored, and no documents give a store in which nothing is found.
     """
     if not 0 < shard_tokens <= 1 << 31:
         raise ValueError("shard_tokens must lie between 1 and 2**31")
