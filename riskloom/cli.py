@@ -39,7 +39,6 @@ _OPTIONS = {
     "sister_database": {"help": "catalog database that receives the tables of the raw CSV files"},
     "allowed_share": {"type": float, "help": "share of a unit's checks that may fail"},
     "keep_from": {"type": day, "help": "first day whose records stay in the live logs"},
-    "from_live": {"action": "store_true", "help": "start from the live logs of the last cycle"},
     "tokenizer": {"help": "tokenizer file, instead of the default in TOKENIZER_DIR"},
     "seed": {"type": int, "help": "draws another sample"},
 }

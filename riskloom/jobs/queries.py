@@ -24,7 +24,6 @@ from riskloom.jobs.report_refresh import ReportArchive
 from riskloom.jobs.worklist_export import export_worklist
 from riskloom.plans.attention import attention_items
 from riskloom.policy import NEXT_REPORTING_DATE, REPORTING_DATE
-from riskloom.sources.schemas import REGISTERS, SOURCE_TABLES
 from riskloom.sources.tables import load_checked_tables, load_tables
 from riskloom.sources.workspace import new_folder
 
@@ -117,12 +116,11 @@ def log_retention_archive(
     output_dir: str | None = None,
     keep_from: date = date(2025, 6, 1),
     as_of: date = REPORTING_DATE,
-    from_live: bool = False,
 ) -> DataFrame:
     """Move old rows of both logs to a growing archive, and score the units without reading it."""
     archive = retention.LogArchive(spark, output_dir or new_folder(spark, "retention"))
-    tables = load_checked_tables(spark, data_dir, REGISTERS if from_live else SOURCE_TABLES)
-    archive.run_cycle(archive.with_live_logs(tables) if from_live else tables, keep_from)
+    tables = load_checked_tables(spark, data_dir)
+    archive.run_cycle(tables, keep_from)
     return retention.retention_report(tables, archive, as_of)
 
 

@@ -70,9 +70,10 @@ class LogArchive:
     def run_cycle(self, tables: Tables, keep_from: date) -> None:
         """Archive each id whose rows all date from before ``keep_from``, and no open action cites.
 
-        The given logs may be the live ones with any new rows, or hold archived rows as well. A row
-        that equals an archived one is taken to be that row, so a rerun doubles none. An archived id
-        that gains a recent row or an open action is recalled to the live log with all its rows.
+        The given logs may be the whole ones, the live ones or just the new rows. What is stored
+        stays stored, and a row that equals a stored one is taken to be that row, so a rerun loses
+        and doubles none. An archived id that gains a recent row or an open action is recalled to
+        the live log with all its rows.
         """
         open_actions, outputs = tables.issues_actions.where(rules.is_open_action()), {}
         with short_lived_scratch():
@@ -98,6 +99,9 @@ class LogArchive:
     ) -> dict[str, DataFrame]:
         """Write a log's new part, and return the tables that will make it count."""
         record_id, part = id_column(log.table), uuid4().hex
+        if self._state.writes():
+            live = self._state.read(log.table)
+            entries = materialized(entries.exceptAll(live).union(live))
         recent = entries.where(~holds(log.day < F.lit(keep_from))).select(record_id)
         needed = materialized(recent.union(cited).distinct().withColumn("shelf", F.lit("live")))
 

@@ -28,9 +28,9 @@ def cycle(spark, tmp_path):
     """Runs a cycle, holds it against the whole logs, and returns the ids of the archived tests."""
     folder = str(tmp_path / "out")
 
-    def run(data_dir, keep_from, from_live=False, whole_dir=None):
+    def run(data_dir, keep_from, whole_dir=None):
         whole_dir, archive = whole_dir or data_dir, LogArchive(spark, folder)
-        report = log_retention_archive(spark, data_dir, folder, keep_from, from_live=from_live)
+        report = log_retention_archive(spark, data_dir, folder, keep_from)
         assert not [file for file in report.inputFiles() if "/_archive/" in file]
         assert_matches_sql(report.select("business_unit", "risk_exposure_score"), SCORES, whole_dir)
 
@@ -47,9 +47,11 @@ def cycle(spark, tmp_path):
 def test_cycles_add_up_across_a_stop_and_reruns(cycle, tmp_path, messy, messy_dir):
     first = cycle(messy_dir, MARCH)
     first_part = {file: file.stat().st_mtime_ns for file in tmp_path.glob("out/_archive/*/*/*")}
+    live = {log: read_table(tmp_path / "out" / "current", log) for log in LOGS}
+    live_dir = write_tables(tmp_path / "live", **messy | live)
     with stopping_at_write(1):
-        cycle(messy_dir, APRIL, from_live=True)
-    second = cycle(messy_dir, APRIL, from_live=True)
+        cycle(live_dir, APRIL)
+    second = cycle(live_dir, APRIL, whole_dir=messy_dir)
     assert 0 < len(first) < len(second) < len(messy["control_tests"])
     assert cycle(messy_dir, APRIL) == second
     assert all(file.stat().st_mtime_ns == written for file, written in first_part.items())
@@ -76,5 +78,6 @@ def test_an_archived_id_is_recalled_while_it_is_needed(cycle, tmp_path):
     )
     assert cycle(folder("first", old), APRIL) == ["cited", "cited", "quiet", "redone"]
     whole_dir = folder("whole", old + new, action)
-    assert cycle(folder("second", new, action), APRIL, whole_dir=whole_dir) == ["quiet"]
-    assert len(cycle(folder("third", old + new), MAY, from_live=True)) == 5
+    for attempt in ("second", "again"):
+        assert cycle(folder(attempt, new, action), APRIL, whole_dir) == ["quiet"]
+    assert len(cycle(folder("third", old + new), MAY)) == 5
