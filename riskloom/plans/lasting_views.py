@@ -270,14 +270,18 @@ class _Definitions:
             FROM {self._table("issues_actions", condition)} GROUP BY ALL"""
 
     def _records_cited_by(self, actions: str) -> str:
-        """The link, unit and application of each cited row. The rest of a log joins nothing."""
+        """The link, unit and application of each cited row. The rest of a log joins nothing.
+
+        As in ``lookup``, a hash leads the key of the first join so that a hot id can be split.
+        """
 
         def cited(table: str, source: str) -> str:
             record_id = self._tables[table].columns[0]
             return f"""
                 SELECT {self._value(source)}, {record_id}, application_id FROM {self._table(table)}
                 SEMI JOIN (SELECT DISTINCT linked_record_id FROM {actions})
-                ON linked_record_id = {record_id}"""
+                ON xxhash64(linked_record_id) = xxhash64({record_id})
+                    AND linked_record_id = {record_id}"""
 
         return f"""
             SELECT
