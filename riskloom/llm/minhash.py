@@ -32,23 +32,26 @@ from riskloom.llm.tasks import replace_text
 from riskloom.operators.joins import lookup
 from riskloom.sources.workspace import materialized
 
+# Bloom filters of this many cells, a few megabytes each, spare most rows a second shuffle.
+_FILTER_CELLS = 1 << 17
+
 
 @dataclass(frozen=True)
 class MinHash:
     """A document is its set of distinct runs of ``shingle_words`` words.
 
     The last three settings bound what one task holds, and never change the result: a side of a
-    tile has about ``tile_sets`` sets and ``tile_shingles`` shingles at most.
+    tile has about ``tile_sets`` sets and ``tile_bytes`` of text at most.
     """
 
     shingle_words: int = 5
     banding: Banding = Banding()
     tile_sets: int = 2048
-    tile_shingles: int = 1 << 21
+    tile_bytes: int = 1 << 23
     links_per_task: int = 500_000
 
     def __post_init__(self) -> None:
-        if min(self.shingle_words, self.tile_sets, self.tile_shingles) < 1:
+        if min(self.shingle_words, self.tile_sets, self.tile_bytes) < 1:
             raise ValueError(f"{self} is out of range")
 
 
@@ -66,14 +69,17 @@ def resemblance_groups(docs: DataFrame, settings: MinHash = MinHash()) -> DataFr
     no documents give no rows.
     """
     docs = docs.select("doc_id", "text")
-    sketch = partial(_sketch_columns, settings)
-    sketched = materialized(
-        replace_text(_keyed(docs), "text", sketch, "set_id long, size long, sketch binary")
+    sketch, schema = partial(_sketch_columns, settings), "set_id long, size long, sketch binary"
+    texts = _keyed(docs).withColumn("bytes", F.octet_length("text"))
+    sketched = materialized(replace_text(texts, "text", sketch, schema))
+    sets = materialized(
+        sketched.where("size > 0")
+        .groupBy("set_id", "size", "sketch")
+        .agg(F.min("row").alias("row"), F.min_by("bytes", "row").alias("bytes"))
     )
-    firsts = sketched.where("size > 0").groupBy("set_id", "size", "sketch")
-    sets = materialized(firsts.agg(F.min("row").alias("row")))
 
-    components = _components(docs, sets, settings).toDF("set_id", "component")
+    rows_repeat = not sketched.groupBy("row").count().where("count > 1").isEmpty()
+    components = _components(docs, sets, rows_repeat, settings).toDF("set_id", "component")
     named = sets.select("set_id", F.col("row.doc_id").alias("first"))
     linked = materialized(components.join(named, "set_id"))
     leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
@@ -88,20 +94,24 @@ def resemblance_groups(docs: DataFrame, settings: MinHash = MinHash()) -> DataFr
     )
 
 
-def _components(docs: DataFrame, sets: DataFrame, settings: MinHash) -> DataFrame:
+def _components(
+    docs: DataFrame, sets: DataFrame, rows_repeat: bool, settings: MinHash
+) -> DataFrame:
     """Each set that is linked to another, and its component."""
     entries = materialized(_shared_buckets(sets, settings.banding))
-    weights = entries.groupBy("set_id").agg(F.sum("members").alias("weight"))
-    met = materialized(sets.join(weights, "set_id"))
-    full_sets = materialized(_full_sets(docs, met, settings))
+    weights = materialized(entries.groupBy("set_id").agg(F.sum("members").alias("weight")))
+    met = materialized(sifted(sets, weights, "set_id", _FILTER_CELLS).join(weights, "set_id"))
 
     def links_in(tiles: DataFrame) -> DataFrame:
-        sketches = met.select("set_id", "size", "sketch")
-        likely = likely_members(lookup(tiles, sketches, "set_id", "inner"), settings.banding)
-        complete = lookup(materialized(likely), full_sets, "set_id", "inner")
-        return materialized(verified_links(complete, settings.banding))
-
-    links = links_in(_pivot_tiles(entries, met))
+        """Only the texts of likely links are fetched again, as full sets are too large to store."""
+        sketched = lookup(tiles, met.drop("weight", "bytes"), "set_id", "inner")
+        likely = materialized(likely_members(sketched, settings.banding))
+        texts = _keyed(join_findings(docs, row_key(), likely.select("row").distinct(), "semi"))
+        complete = lookup(likely, texts.distinct() if rows_repeat else texts, "row", "inner")
+        sets_of = partial(shingle_sets, shingle_words=settings.shingle_words)
+        return verified_links(complete.drop("row"), settings.banding, sets_of)
+
+    links = links_in(_pivot_tiles(entries, weights))
     united = materialized(components_of(links, settings.links_per_task))
     placed = lookup(entries, united.toDF("set_id", "component"), "set_id").withColumn(
         "component", F.coalesce("component", "set_id")
@@ -115,29 +125,21 @@ def _shared_buckets(sets: DataFrame, banding: Banding) -> DataFrame:
     width = banding.band_registers
     values = F.substring("sketch", F.col("band") * width + 1, width)
     entries = sets.withColumn("band", F.explode(F.lit(list(range(banding.bands))))).select(
-        F.xxhash64("band", values).alias("bucket"), "band", "set_id", "size"
+        F.xxhash64("band", values).alias("bucket"), "band", "set_id", "bytes"
     )
     shared = materialized(
         entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     )
-    return lookup(sifted(entries, shared, "bucket"), shared, "bucket", "inner")
-
-
-def _full_sets(docs: DataFrame, wanted: DataFrame, settings: MinHash) -> DataFrame:
-    """The wanted sets with their ``elements``. Shingling a few texts again beats storing all."""
-    texts = _keyed(join_findings(docs, row_key(), wanted.select("row"), "semi"))
-    shingle = partial(_element_column, settings)
-    elements = replace_text(texts, "text", shingle, "elements array<long>").dropDuplicates(["row"])
-    return elements.join(wanted, "row").select("set_id", "size", "sketch", "elements")
+    return lookup(sifted(entries, shared, "bucket", _FILTER_CELLS), shared, "bucket", "inner")
 
 
-def _pivot_tiles(entries: DataFrame, met: DataFrame) -> DataFrame:
+def _pivot_tiles(entries: DataFrame, weights: DataFrame) -> DataFrame:
     """A tile of two for each set that does not lead all its buckets.
 
     A bucket's pivot is the member with the most company in all its buckets. Among near copies, that
     is the one closest to their common original.
     """
-    weighted = lookup(entries, met.select("set_id", "weight"), "set_id", "inner")
+    weighted = lookup(entries, weights, "set_id", "inner")
     pivots = weighted.groupBy("bucket").agg(F.max(F.struct("weight", "set_id")).alias("pivot"))
     chosen = (
         lookup(entries.select("bucket", "set_id"), pivots, "bucket", "inner")
@@ -162,20 +164,20 @@ def _stray_tiles(entries: DataFrame, settings: MinHash) -> DataFrame:
     strays has a tile with itself and with each later block.
     """
 
-    def blocks_for(sets: Column, shingles: Column) -> Column:
-        needed = F.greatest(sets / settings.tile_sets, shingles / settings.tile_shingles)
+    def blocks_for(sets: Column, text_bytes: Column) -> Column:
+        needed = F.greatest(sets / settings.tile_sets, text_bytes / settings.tile_bytes)
         return F.least(F.ceil(needed), sets)
 
     parts = entries.groupBy("bucket", "component").agg(
-        F.count("*").alias("sets"), F.sum("size").alias("shingles")
+        F.count("*").alias("sets"), F.sum("bytes").alias("bytes")
     )
-    bulk = F.max(F.struct("sets", "shingles", "component"))
-    strays = (F.sum(measure) - bulk[measure] for measure in ("sets", "shingles"))
+    bulk = F.max(F.struct("sets", "bytes", "component"))
+    strays = (F.sum(measure) - bulk[measure] for measure in ("sets", "bytes"))
     layouts = materialized(
         parts.groupBy("bucket")
         .agg(
             bulk["component"].alias("bulk"),
-            blocks_for(bulk["sets"], bulk["shingles"]).alias("bulk_blocks"),
+            blocks_for(bulk["sets"], bulk["bytes"]).alias("bulk_blocks"),
             blocks_for(*strays).alias("stray_blocks"),
         )
         .where("stray_blocks > 0")
@@ -210,8 +212,3 @@ def _sketch_columns(settings: MinHash, texts: pa.Array) -> list[pa.Array]:
         pa.array(np.diff(bounds)),
         pa.array(map(np.ndarray.tobytes, sketches), pa.binary()),
     ]
-
-
-def _element_column(settings: MinHash, texts: pa.Array) -> list[pa.Array]:
-    elements, bounds = shingle_sets(texts, settings.shingle_words)
-    return [pa.ListArray.from_arrays(bounds.astype(np.int32), elements.view(np.int64))]

@@ -5,14 +5,13 @@ those that ``answer``, a few thousand at a time and only while they lie in diffe
 What leaves a task is at most one row for each set that came in, never the pairs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from math import sqrt
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from riskloom.llm.components import unite
@@ -27,6 +26,8 @@ _ELEMENTS_AT_ONCE = 1 << 20
 _STANDARD_ERRORS = 5
 
 _Pairs = tuple[np.ndarray, np.ndarray]
+# Gives the elements of the sets of some texts in a row, and the bounds of each set.
+_SetMaker = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -64,13 +65,12 @@ class Banding:
 
 def likely_members(tiles: DataFrame, banding: Banding) -> DataFrame:
     """The rows whose ``size`` and ``sketch`` make a link within their tile likely."""
-    schema = tiles.select(TILE_COLUMNS).schema.toDDL()
-    return map_batches(_gathered(tiles), partial(_screen, banding), schema)
+    return map_batches(_gathered(tiles), partial(_screen, banding), tiles.schema.toDDL())
 
 
-def verified_links(tiles: DataFrame, banding: Banding) -> DataFrame:
-    """Links ``a`` and ``b`` that span the components which the full sets, ``elements``, join."""
-    return map_batches(_gathered(tiles), partial(_verify, banding), "a long, b long")
+def verified_links(tiles: DataFrame, banding: Banding, sets_of: _SetMaker) -> DataFrame:
+    """Links ``a`` and ``b`` that span the components which the full sets of each ``text`` join."""
+    return map_batches(_gathered(tiles), partial(_verify, banding, sets_of), "a long, b long")
 
 
 def _gathered(tiles: DataFrame) -> DataFrame:
@@ -84,12 +84,12 @@ def _screen(banding: Banding, batches: Batches) -> Batches:
             is_news = ~(is_likely[one] & is_likely[other])
             for side in search.likely(one[is_news], other[is_news]):
                 is_likely[side] = True
-        yield rows.select(TILE_COLUMNS).filter(is_likely)
+        yield rows.filter(is_likely)
 
 
-def _verify(banding: Banding, batches: Batches) -> Batches:
+def _verify(banding: Banding, sets_of: _SetMaker, batches: Batches) -> Batches:
     for rows in _whole_tiles(batches):
-        search, sets = _Search(rows, banding), _Sets(rows["elements"])
+        search, sets = _Search(rows, banding), _Sets(*sets_of(rows["text"]))
         for pairs in search.pairs(sets.shareable):
             one, other = search.likely(*pairs)
             for start, end in runs(one):
@@ -162,10 +162,9 @@ class _Search:
 class _Sets:
     """Full sets. ``shareable`` counts each one's elements that any of the others has."""
 
-    def __init__(self, sets: pa.ListArray) -> None:
-        self._sizes = pc.list_value_length(sets).to_numpy().astype(np.int64)
-        self._starts = np.cumsum(self._sizes) - self._sizes
-        self._codes = sets.flatten().dictionary_encode().indices.to_numpy()
+    def __init__(self, elements: np.ndarray, bounds: np.ndarray) -> None:
+        self._starts, self._sizes = bounds[:-1], np.diff(bounds)
+        self._codes = pa.array(elements).dictionary_encode().indices.to_numpy()
         is_shared = np.bincount(self._codes) > 1
         self.shareable = np.add.reduceat(is_shared[self._codes], self._starts, dtype=np.int64)
         self._is_held = np.zeros(len(is_shared), bool)
