@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.documents import BROADCAST_ROWS, UNSPACED_LETTERS, row_key, sifted, words_of
-from riskloom.llm.findings import join_findings
+from riskloom.llm.findings import address_of, join_findings
 from riskloom.operators.joins import lookup
 from riskloom.sources.workspace import materialized
 
@@ -160,10 +160,11 @@ def _matches(docs: DataFrame, benchmark: DataFrame, settings: Containment) -> Da
         .select("row", "item")
     )
 
-    # Picking out more suspects than can be broadcast would shuffle every text. While the items can
-    # be broadcast, it costs less to take the shingles of all texts again where they lie.
+    # Picking out many suspects from rows without an address would shuffle every text. While the
+    # items can be broadcast, it costs less to take the shingles of all texts again where they lie.
     suspects = docs.select("doc_id", "text")
-    if candidates.count() <= settings.broadcast_rows or shingle_count > settings.broadcast_rows:
+    stay_in_place = address_of(suspects) or candidates.count() <= settings.broadcast_rows
+    if stay_in_place or shingle_count > settings.broadcast_rows:
         suspects = join_findings(suspects, row_key(), candidates.select("row"), "semi")
     offered = shingles_of(suspects).select("row", "hash", "shingle")
     present = look_up(offered, items.select("hash").distinct(), shingle_count, "semi").drop("hash")
