@@ -2,6 +2,7 @@
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from enum import IntEnum
 from html import unescape
@@ -36,6 +37,7 @@ _MARKUP = re.compile(
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 _LONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _WORD_CHARACTER = re.compile(r"\w")
+_SENTENCE_ENDS, _CLOSING_MARKS = tuple(".!?。！？"), "\"')]”’»」"
 
 _FURNITURE_ROLES = (Role.FURNITURE, Role.NAMED_FURNITURE)
 _ARTICLE_ROLES = (Role.ARTICLE, Role.ARTICLE_BODY)
@@ -64,10 +66,14 @@ class Line(NamedTuple):
 
 
 class Page(NamedTuple):
-    """All lines of a page. ``headline`` is its first h1 that is no furniture or mere link."""
+    """All lines of a page. ``headline`` is its first h1 that is no furniture or mere link.
+
+    ``story`` has the places of the paragraphs that the markup groups under that headline.
+    """
 
     lines: list[Line]
-    headline: str
+    headline: str = ""
+    story: frozenset[int] = frozenset()
 
 
 @dataclass(slots=True, eq=False)
@@ -112,8 +118,11 @@ def read_page(html: str) -> Page:
     _resolve(reader.elements, blocks)
     is_content = _may_be_content(blocks)
     lines = list(map(_line, blocks, is_content))
-    headings = (one for one in compress(blocks, is_content) if one.element.tag == "h1")
-    return Page(lines, next((one.text for one in headings if not one.bare_links), ""))
+    content = compress(enumerate(blocks), is_content)
+    for _, block in content:
+        if block.element.tag == "h1" and not block.bare_links:
+            return Page(lines, block.text, _story(block.element, dict(content), reader.elements))
+    return Page(lines)
 
 
 class _Reader:
@@ -278,6 +287,35 @@ def _is_furniture(block: _Block, above_headline: bool) -> bool:
     return block.bare_links > 1 or (block.bare_links == 1 and above_headline)
 
 
+def _story(
+    headline: _Element, later: dict[int, _Block], elements: list[_Element]
+) -> frozenset[int]:
+    """The later paragraphs in the smallest element that holds a headline and its first sentence."""
+    lead = next((block.element for block in later.values() if _is_sentence(block)), None)
+    if lead is None:
+        return frozenset()
+    around_headline = set(_outwards_from(headline))
+    inside = {next(element for element in _outwards_from(lead) if element in around_headline)}
+    for element in elements:
+        if element.parent in inside:
+            inside.add(element)
+    tags = PROSE | {lead.tag}
+    return frozenset(
+        at for at, block in later.items() if block.element in inside and block.element.tag in tags
+    )
+
+
+def _is_sentence(block: _Block) -> bool:
+    is_complete = block.text.rstrip(_CLOSING_MARKS).endswith(_SENTENCE_ENDS)
+    return is_complete and block.element.tag not in HEADINGS and not block.bare_links
+
+
+def _outwards_from(element: _Element | None) -> Iterator[_Element]:
+    while element is not None:
+        yield element
+        element = element.parent
+
+
 def _line(block: _Block, may_be_content: bool) -> Line:
     element = block.element
     is_prose = element.tag in PROSE

@@ -47,6 +47,7 @@ def extract_main_text(pages: DataFrame, copy_share: float = 0.8) -> DataFrame:
     Nearness is the length of the common start of two paths; of two equally near pages the one that
     sorts first is taken. Pages of a host with the same lines count as one. So does a run of
     neighbours that are near copies, which is where ``copy_share`` of the text of either is shared.
+    Pages with their own headlines and their own paragraphs under them are never taken for copies.
 
     Null or empty html gives an empty text, and a very long page is read to its end. A page without
     a host, or alone on it, is read by its markup only. Every row is returned, even if its id is

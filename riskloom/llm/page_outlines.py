@@ -11,7 +11,7 @@ from riskloom.llm.html_lines import Line, Page, Standing
 from riskloom.llm.set_sketch import sketches_of
 from riskloom.llm.shingles import shingle_sets
 
-_LINE = np.dtype([("key", "<u8"), ("weight", "<u4"), ("standing", "u1")])
+_LINE = np.dtype([("key", "<u8"), ("weight", "<u4"), ("standing", "u1"), ("in_story", "?")])
 _HEADLINE_BYTES, _REGISTERS, _SHINGLE_WORDS = 8, 64, 5
 # Labels, dates and entries of menus are about this long, and say little about a page's subject.
 _LABEL_LENGTH = 20
@@ -55,13 +55,16 @@ def are_near_copies(one: Outline, other: Outline, share: float) -> bool:
 
     They do if either has that ``share`` of its running text in lines that the other has too, or if
     both have that share of their word shingles in common. They also do if they have the same
-    headline, and the longest line of one is in both.
+    headline, and the longest line of one is in both. But pages that each tell their own story
+    under their own headline are no copies, however much of a template surrounds it.
     """
+    if one.headline != other.headline and _has_own_story(one, other) and _has_own_story(other, one):
+        return False
     for own, opposite in ((one.lines, other.lines), (other.lines, one.lines)):
         keys = set(opposite["key"].tolist())
         content = [line for line in own.tolist() if line[2] != Standing.FURNITURE]
-        weights = [weight for _, weight, _ in content]
-        shared = [weight for key, weight, _ in content if key in keys]
+        weights = [weight for _, weight, *_ in content]
+        shared = [weight for key, weight, *_ in content if key in keys]
         if shared and (len(shared) == len(weights) or sum(shared) >= share * sum(weights) > 0):
             return True
         if shared and one.headline == other.headline != 0 and max(shared) == max(weights):
@@ -80,6 +83,12 @@ def shared_places(one: Outline, other: Outline) -> list[list[int]]:
     ]
 
 
+def _has_own_story(own: Outline, opposite: Outline) -> bool:
+    """Whether a page's story has more than labels, and the other page has none of that."""
+    story = own.lines[own.lines["in_story"] & (own.lines["weight"] > 1)]["key"].tolist()
+    return bool(story) and set(story).isdisjoint(opposite.lines["key"].tolist())
+
+
 def _weight(line: Line) -> int:
     return 0 if line.in_slot else max(len(line.text) - _LABEL_LENGTH, int(line.is_prose))
 
@@ -89,4 +98,8 @@ def _headline(page: Page) -> int:
 
 
 def _packed_lines(page: Page) -> bytes:
-    return np.array([(one.key, _weight(one), one.standing) for one in page.lines], _LINE).tobytes()
+    records = [
+        (line.key, _weight(line), line.standing, place in page.story)
+        for place, line in enumerate(page.lines)
+    ]
+    return np.array(records, _LINE).tobytes()

@@ -189,6 +189,39 @@ def test_a_short_article_survives_a_print_version_that_differs_much(spark):
     assert extracted(spark, *pages) == ["\n".join([*story, note]) for note in notes.values()]
 
 
+def test_short_articles_lose_a_template_many_times_their_length(spark):
+    intro, terms = f"{prose('intro', 150)}.", f"{prose('terms', 400)}."
+    layouts = [
+        "<p>{intro}</p><div><h1>{title}</h1><p>{story}</div><p>{terms}</p>",
+        "<div>{intro}</div><h1>{title}</h1><p>{story}</p><div>{terms}</div>",
+        "<main><div><div><h1>{title}</h1></div><div>{story}</div></div><div>{terms}</div></main>",
+    ]
+    pages, expected = [], []
+    for host, layout in enumerate(layouts):
+        for number in range(2 + host):
+            title, story = f"Notice {number}", f"{prose(number, 8)}."
+            html = layout.format(intro=intro, title=title, story=story, terms=terms)
+            pages.append((f"http://{host}.test/{number}", html))
+            expected.append(f"{title}\n{story}")
+    assert extracted(spark, *pages) == expected
+
+
+def test_an_article_survives_a_copy_under_another_headline(spark):
+    body = f"{prose(1, 200)}."
+    layouts = {
+        "<h1>{}</h1><p>{}</p><p>{}</p>": [f"{prose(2, 9)}.", f"{prose(3, 9)}."],
+        "<h1>{}</h1><p>{}</p><div><p>{}</div>": [f"{prose(2, 9)}.", f"{prose(3, 9)}."],
+        "<div><h1>{}</h1><p>{}</div><p>{}": ["By the city desk, Monday", "By the night desk, late"],
+        "<div><h1>{}</h1><p>{}</div><div>{}</div>": ["Updated Monday.", "Updated Tuesday."],
+    }
+    pages, expected = [], []
+    for host, (layout, leads) in enumerate(layouts.items()):
+        for title, lead in zip(["Bridge reopens", "Traffic is back"], leads):
+            pages.append((f"http://{host}.test/{title}", layout.format(title, lead, body)))
+            expected.append(f"{title}\n{lead}\n{body}")
+    assert extracted(spark, *pages) == expected
+
+
 def test_hosts_of_every_size_are_treated_alike(spark):
     pages, expected = [], []
     for size in (2, 4, 5, 12):
