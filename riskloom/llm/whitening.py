@@ -49,7 +49,8 @@ class Whitening:
         """A vector's coordinates on the first components, in standard deviations from the mean.
 
         A component without variance gives 0. A vector that is null, or holds a null or non-finite
-        number, gives null. Dimensions beyond the fitted ones are ignored.
+        number, gives null. Dimensions beyond the fitted ones are ignored. As in the fit, an integer
+        of over 53 bits is rounded to a double.
         """
         spreads = np.sqrt(self.variances[:components])
         scaling = self.components[:components].T / np.where(spreads > 0, spreads, np.inf)
@@ -125,7 +126,7 @@ def _mean(count: int, sums: list[int] | list[float]) -> np.ndarray:
 
 
 def _project(mean: np.ndarray, scaling: np.ndarray, vectors: pa.Array) -> pa.Array:
-    lists = vectors.cast(pa.list_(pa.float64())).fill_null([])
+    lists = vectors.cast(pa.list_(pa.float64()), safe=False).fill_null([])
     numbers = pa.ListArray.from_arrays(lists.offsets, lists.values.fill_null(np.nan))
     faults = ~np.isfinite(numbers.flatten().to_numpy())
     is_void = vectors.is_null().to_numpy(False)

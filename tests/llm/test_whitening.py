@@ -100,6 +100,12 @@ def test_a_deviation_beyond_64_bits_is_null(spark, tmp_path):
     assert [row["deviation"] for row in found] == [None, 0, None]
 
 
+def test_the_largest_finite_entries_are_whitened(spark, tmp_path):
+    found = query_rows(spark, tmp_path, [[-3e38], [0.0], [3e38]])
+    assert [row["whitened"] for row in found] == pytest.approx([-(1.5**0.5), 0, 1.5**0.5])
+    assert found[0]["identity_error"] < 1e-12
+
+
 def test_sample_embeddings_agree_with_an_eigendecomposition(spark, sample_dir):
     rows = sorted(read_table(sample_dir, "embeddings"), key=lambda row: row["vec_id"])
     x = np.floor(256 * np.array([row["embedding"] for row in rows])).astype(np.int64)
