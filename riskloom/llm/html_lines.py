@@ -11,11 +11,12 @@ from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
-from riskloom.llm.html_roles import HEADINGS, PROSE, Role, role_of
+from riskloom.llm.html_roles import EMBEDDED, HEADINGS, PROSE, Role, role_of
 
 # Kinds of HTML elements.
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_MAY_CLOSE_THEMSELVES = EMBEDDED | {"math"}
 _BLOCKS = PROSE | frozenset(
     "address article aside body center details dialog div dl fieldset figure footer form header "
     "hgroup hr html legend main menu nav ol section summary table tbody tfoot thead tr ul".split()
@@ -35,6 +36,8 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
+# XHTML may close a script or frame in its opening tag. The last slash of a bare URL does not.
+_SELF_CLOSING = re.compile(r"""(?<![^\s"'])/\Z""")
 _LONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _WORD_CHARACTER = re.compile(r"\w")
 _SENTENCE_ENDS, _CLOSING_MARKS = tuple(".!?。！？"), "\"')]”’»」"
@@ -149,10 +152,10 @@ class _Reader:
             tag = tag.lower()
             if closes:
                 self._close(tag)
-            elif tag in _RAW_TEXT:
-                position = _RAW_TEXT_END[tag].search(html, position).start()
-            else:
+            elif tag not in _RAW_TEXT:
                 self._start(tag, attributes)
+            elif not _SELF_CLOSING.search(attributes[-2:]):
+                position = _RAW_TEXT_END[tag].search(html, position).start()
         self._add_text(html[position:])
         self._end_line()
 
@@ -180,7 +183,7 @@ class _Reader:
             (outer := self._block().tag) == "p" or tag in _CLOSED_BY_SIBLING.get(outer, ())
         ):
             self._close(outer)
-        if tag in _VOID or (attributes.endswith("/") and tag in ("svg", "math")):
+        if tag in _VOID or (attributes.endswith("/") and tag in _MAY_CLOSE_THEMSELVES):
             return
         parent, depth, role = self._open[-1], len(self._open), role_of(tag, attributes)
         if not is_block and self._unseen_from is None and _hides_inline(role, self._block()):

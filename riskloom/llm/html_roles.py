@@ -6,7 +6,11 @@ from functools import lru_cache
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
-_FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select svg template".split())
+# These show a drawing or a player. Any text inside is a label, or an excuse for old browsers.
+EMBEDDED = frozenset("audio canvas object svg video".split())
+_FURNITURE_TAGS = EMBEDDED | frozenset(
+    "aside button datalist dialog footer menu nav select template".split()
+)
 
 # Words in the names of elements. These stand for furniture, and are hardly ever a topic.
 _SURE_WORDS = frozenset(

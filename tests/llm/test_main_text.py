@@ -84,6 +84,10 @@ def test_the_common_subsequence_is_a_longest_one(left, right, stripe):
         ('<main><p>a<div class="share-buttons">s</div><div class="related_posts">r', ["a"]),
         ("<div><h1>T</h1><p>lead</div><p>the whole story", ["T", "lead", "the whole story"]),
         ("<p>cut off <a href='x", ["cut off"]),
+        ("<main><p>a</p><video><source src=v><p>Cannot be played.</p></video><p>b", ["a", "b"]),
+        ("<p>a<canvas>No chart</canvas><audio src='s'/> b<object data=o></object> c", ["a b c"]),
+        ('<title/><script src="s.js"/><p>a</p><iframe src=f /><p>b', ["a", "b"]),
+        ("<script src=/js/>hidden()</script><p>a", ["a"]),
     ],
 )
 def test_lines_of_a_page(html, lines):
