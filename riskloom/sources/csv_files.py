@@ -61,9 +61,11 @@ def _breaks_lines_in_fields(spark: SparkSession, path: str) -> bool:
 def _read_across_lines(spark: SparkSession, path: str, table: str, schema: StructType) -> DataFrame:
     """Read the files as splittable text, and join the lines of each record before it is parsed.
 
-    As in Spark's own reader, CRLF inside a field becomes a line feed if the file's lines end so.
+    As in Spark's own reader, the header is the first line that is not blank, and CRLF inside a
+    field becomes a line feed if the file's lines end so.
     """
-    text, is_header = F.col("line_text"), F.col("line_no") == 1
+    text, line_no = F.col("line_text"), F.col("line_no")
+    is_filled = text.rlike(r"\S")
     record = F.regexp_replace(text, r"\r\z", "")
     options = {name: str(value) for name, value in (_DIALECT | _STRICT).items()}
 
@@ -72,15 +74,26 @@ def _read_across_lines(spark: SparkSession, path: str, table: str, schema: Struc
         return F.when(is_bad, F.raise_error(complaint)).otherwise(value)
 
     lines = csv_lines.land_csv_files(spark, {table: path})
-    is_wrong = F.lower(F.replace(record, F.lit('"'))) != ",".join(schema.names)
+    is_misnamed = F.lower(F.replace(record, F.lit('"'))) != ",".join(schema.names)
+    is_wrong = is_misnamed | csv_lines.opens_or_closes_quote(text)
     ends_in_crlf = unless(is_wrong, f"is not the header of {table}", text.endswith("\r"))
-    files = materialized(lines.where(is_header).select("file_name", ends_in_crlf.alias("crlf")))
+    headers = _first_of_each_file(lines.where(is_filled))
+    files = materialized(
+        headers.select("file_name", line_no.alias("header_no"), ends_in_crlf.alias("crlf"))
+    )
 
-    records = csv_lines.join_quoted_lines(lines.where(~is_header)).where(text.rlike(r"\S"))
+    records = lookup(csv_lines.join_quoted_lines(lines).where(is_filled), files, "file_name")
     plain = F.when(F.col("crlf"), F.replace(record, F.lit("\r\n"), F.lit("\n"))).otherwise(record)
     whole = unless(csv_lines.leaves_field_open(text), "never closes its quote", plain)
     parsed = F.from_csv(whole, schema.toDDL(), options)
-    return lookup(records, files, "file_name").select(F.inline(F.array(parsed)))
+    return records.where(line_no > F.col("header_no")).select(F.inline(F.array(parsed)))
+
+
+def _first_of_each_file(lines: DataFrame) -> DataFrame:
+    """Only the tops of the files enter the join, so their other lines are never shuffled for it."""
+    starts = materialized(lines.groupBy("file_name").agg(F.min("line_no").alias("line_no")))
+    (latest,) = starts.agg(F.max("line_no")).first()
+    return lookup(lines.where(F.col("line_no") <= F.lit(latest)), starts, starts.columns, "semi")
 
 
 def lossless_csv_writer(rows: DataFrame) -> DataFrameWriter:

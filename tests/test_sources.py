@@ -68,6 +68,28 @@ def test_csv_flags_may_be_words(spark, tmp_path, multi_line):
     }
 
 
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_blank_lines_and_files_without_records_are_passed_over(spark, tmp_path, multi_line):
+    files = {
+        "late": f"\r\n\r\n{INCIDENT_HEADER}\r\n\r\nI1,A1,Low,1,,,\r\n",
+        "marked": f"\ufeff{INCIDENT_HEADER}\nI2,A2,Low,0,,,\n\n",
+        "header_only": f"\n{INCIDENT_HEADER}",
+        "empty": "",
+    }
+    for name, contents in files.items():
+        (tmp_path / f"{name}.csv").write_bytes(contents.encode())
+    log = read_register_csv(spark, str(tmp_path), "incidents", multi_line)
+    assert by_key(log, "incident_id", "application_id") == {"I1": "A1", "I2": "A2"}
+
+
+def test_a_header_with_an_open_quote_swallows_no_record(spark, tmp_path):
+    # This header is damaged on purpose, and made up for the test.
+    header = INCIDENT_HEADER.replace("recorded_at", '"recorded_at')
+    (tmp_path / "log.csv").write_text(f'{header}\nI1,A1,Low,1,,,"\n')
+    with pytest.raises(Exception, match="line 1 of .*log.csv is not the header"):
+        read_register_csv(spark, str(tmp_path), "incidents").collect()
+
+
 # These extracts are damaged on purpose, and made up for the test.
 @pytest.mark.parametrize("multi_line", [True, False])
 @pytest.mark.parametrize(
