@@ -96,6 +96,7 @@ def test_empty_tables_leave_only_the_rows_that_are_always_there(spark, empty_dir
         "executive_summary_loose_text": 1,
         "exposure_change_after_updates": 1,
         "scheduled_report_refresh": 3,
+        "lasting_database_views": 2 * 9,
         "dashboard_model_export": 11,
         "catalog_report_database": 2,
         "live_clock_views": 9,
