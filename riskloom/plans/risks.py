@@ -18,10 +18,11 @@ _APPLICATION_COLUMNS = (
 )
 
 
-def risk_base(tables: Tables, as_of: Day) -> DataFrame:
+def risk_base(tables: Tables, as_of: Day, *carried: str) -> DataFrame:
     """Every risk, closed ones included, with its application, ratings, age and treatment status.
 
     Scores are assessments and are taken as stored, never derived from likelihood and impact.
+    Any ``carried`` columns of the risks follow the report's own.
     """
     treatment = rules.treatment_status(F.col("target_treatment_date"), F.col("risk_status"), as_of)
     return with_application(tables.risks, tables, *_APPLICATION_COLUMNS).select(
@@ -40,13 +41,14 @@ def risk_base(tables: Tables, as_of: Day) -> DataFrame:
         rules.score_rating(F.col("inherent_score")).alias("inherent_rating"),
         rules.risk_age_days(F.col("identified_date"), as_of).alias("risk_age_days"),
         treatment.alias("treatment_status"),
+        *carried,
     )
 
 
-def high_residual_risks(tables: Tables, as_of: Day) -> DataFrame:
+def high_residual_risks(tables: Tables, as_of: Day, *carried: str) -> DataFrame:
     """The open risks that stay High or Critical after controls, and what to do about each."""
     advice = rules.risk_recommendation(F.col("residual_score"))
-    high = risk_base(tables, as_of).where(rules.is_high_risk())
+    high = risk_base(tables, as_of, *carried).where(rules.is_high_risk())
     return high.select(
         "risk_id",
         "application_id",
@@ -65,4 +67,5 @@ def high_residual_risks(tables: Tables, as_of: Day) -> DataFrame:
         "treatment_status",
         "target_treatment_date",
         advice.alias("recommended_management_action"),
+        *carried,
     )

@@ -9,7 +9,7 @@ from riskloom import policy
 from riskloom.concurrency import run_together
 from riskloom.functions import rules
 from riskloom.operators.joins import with_known
-from riskloom.operators.reshape import add_up, repeat_rows
+from riskloom.operators.reshape import add_up, repeat_rows, stack
 from riskloom.plans import executive, themes
 from riskloom.plans.actions import overdue_actions
 from riskloom.plans.attention import worklist
@@ -43,23 +43,40 @@ def with_scoring_logs(tables: Tables, actions: DataFrame) -> Tables:
     return tables.replace(control_tests=tests, incidents=incidents)
 
 
+def once_per_match(stored: DataFrame) -> DataFrame:
+    """Repeat stored actions by their ``matches``. Only those that have several are shuffled."""
+    several = F.col("matches") > 1
+    repeated = repeat_rows(stored.where(several), "matches")
+    return stack([stored.where(~several).drop("matches"), repeated])
+
+
 class SharedStages:
     """The stages that the clock does not affect, computed on construction.
 
-    Reports built from them, for any number of dates, never read the two large logs again.
+    Reports built from them, for any number of dates, never read the two large logs again. A caller
+    that has already stored the ``controls`` of ``control_effectiveness``, or the ``open_actions``
+    of ``actions_by_application``, may pass them in.
     """
 
-    def __init__(self, tables: Tables) -> None:
+    def __init__(
+        self,
+        tables: Tables,
+        controls: DataFrame | None = None,
+        open_actions: DataFrame | None = None,
+    ) -> None:
+        def stored(stage: DataFrame) -> DataFrame:
+            return stage if stage is controls or stage is open_actions else materialized(stage)
+
         actions = tables.issues_actions.where(rules.is_open_action())
         stages = [
-            control_effectiveness(tables),
-            actions_by_application(actions, tables),
+            control_effectiveness(tables) if controls is None else controls,
+            actions_by_application(actions, tables) if open_actions is None else open_actions,
             add_up("business_unit", *executive.undated_unit_rollups(tables)),
             themes.theme_control_rollup(tables),
         ]
         self._tables = tables
         self._controls, self._open_actions, self._unit_rollups, self._theme_controls = run_together(
-            actions.sparkSession, materialized, stages
+            actions.sparkSession, stored, stages
         )
         action_in_unit = ["action_id", "status", "due_date", "business_unit"]
         by_unit = add_up(action_in_unit, self._open_actions.select(*action_in_unit, "matches"))
@@ -69,7 +86,7 @@ class SharedStages:
         """The nine reports of one date by name."""
         tables = self._tables
         high_risks = high_residual_risks(tables, as_of)
-        overdue = repeat_rows(self.overdue_actions(as_of), "matches")
+        overdue = once_per_match(self.overdue_actions(as_of))
         summary = self._executive_summary(as_of)
         return {
             "risk_base": risk_base(tables, as_of),

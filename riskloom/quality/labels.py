@@ -1,24 +1,24 @@
 """The reports as a database would give them that ignores case and trailing spaces in labels."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom import policy
+from riskloom.concurrency import run_together
+from riskloom.functions import rules
 from riskloom.functions.scoring import translate
 from riskloom.functions.text import fold_label
-from riskloom.operators.joins import lookup
-from riskloom.operators.reshape import repeat_rows, stack
-from riskloom.plans import executive, themes
+from riskloom.operators.reshape import add_up, repeat_rows, stack
+from riskloom.plans import executive
 from riskloom.plans.actions import overdue_actions
 from riskloom.plans.attention import worklist
-from riskloom.plans.checks import data_quality_checks
-from riskloom.plans.controls import control_effectiveness
-from riskloom.plans.links import attribute_actions
+from riskloom.plans.controls import judged_controls, with_risk_context, with_verdict
+from riskloom.plans.links import actions_by_application
 from riskloom.plans.risks import high_residual_risks, risk_base
-from riskloom.plans.shared import SharedStages
+from riskloom.plans.shared import SharedStages, once_per_match
 from riskloom.plans.views import VIEW_NAMES
 from riskloom.sources.stored import TableSet
 from riskloom.sources.tables import Tables
@@ -44,6 +44,22 @@ _LABELS = {
 _ONLY_SHOWN = ("business_unit", "criticality", "risk_category")
 _SIDES = ("exact", "loose")
 
+# The reports with a row per record. The others have one per unit, theme or rule.
+_LONG_REPORTS = (
+    "risk_base",
+    "control_effectiveness",
+    "high_residual_risks",
+    "overdue_actions",
+    "attention_items",
+)
+_RESULT_COUNTS = {
+    "passed_tests": policy.PASS,
+    "failed_tests": policy.FAIL,
+    "partial_tests": policy.PARTIAL,
+}
+# The most 64-bit words in the broadcast bitmap that marks a report's unpaired rows.
+_BITMAP_WORDS = 1 << 19
+
 
 def with_loose_labels(tables: Tables, but: Collection[str] = ()) -> Tables:
     """The tables with all labels ``but`` some folded to lower case without trailing spaces.
@@ -51,59 +67,82 @@ def with_loose_labels(tables: Tables, but: Collection[str] = ()) -> Tables:
     A label that folds to one of the policy's constants takes that constant's own spelling, so
     the standard reports recognise it with no change to their exact comparisons.
     """
+    return Tables(lambda name: tables[name].withColumns(_loose_labels(name, but)))
 
-    def loose(column: str, constants: tuple[str, ...]) -> Column:
-        folded = fold_label(column)
-        spellings = {constant.lower(): constant for constant in constants}
-        return F.coalesce(translate(folded, spellings), folded) if constants else folded
 
-    def loosened(name: str) -> DataFrame:
-        labels = _LABELS.get(name, {})
-        changed = {column: loose(column, labels[column]) for column in labels if column not in but}
-        return tables[name].withColumns(changed)
+def executive_summary_loose_text(tables: Tables, as_of: date) -> DataFrame:
+    """The ranked overview with loosely matched labels, and each unit in its folded spelling."""
+    summary = executive.executive_summary(with_loose_labels(tables), as_of)
+    return executive.relative_rag(_with_folded_fallback(summary))
 
-    return Tables(loosened)
 
+def loose_reports(
+    tables: Tables, as_of: date, linked: Sequence[DataFrame] | None = None
+) -> dict[str, DataFrame]:
+    """The nine reports by name. Groups show a folded label, and single records their stored one.
 
-def executive_summary_loose_text(tables: Tables, as_of: date) -> DataFrame:
-    """The ranked overview with loosely matched labels, and each unit in its folded spelling."""
-    return executive.relative_rag(_loose_summary(tables, as_of))
-
-
-def loose_reports(tables: Tables, as_of: date) -> dict[str, DataFrame]:
-    """The nine reports by name. Groups show a folded label, and single records their stored one."""
-    grouped, records = with_loose_labels(tables), with_loose_labels(tables, but=_ONLY_SHOWN)
-
-    def as_stored(report: DataFrame, register: DataFrame, *labels: str) -> DataFrame:
-        record_id = register.columns[0]
-        stored = lookup(report.drop(*labels), register.select(record_id, *labels), record_id)
-        return stored.select(*report.columns)
-
-    risks, actions = tables.risks, tables.issues_actions
-    high = high_residual_risks(records, as_of)
-    overdue = overdue_actions(records.issues_actions, as_of)
-    attributed = attribute_actions(as_stored(overdue, actions, "severity"), records)
-    controls = materialized(control_effectiveness(records))
-    summary = materialized(_loose_summary(tables, as_of))
-    return {
-        "risk_base": as_stored(risk_base(records, as_of), risks, "risk_status"),
-        "control_effectiveness": controls,
-        "high_residual_risks": as_stored(high, risks, "risk_status"),
-        "overdue_actions": as_stored(overdue, actions, *_LABELS["issues_actions"]),
-        "risk_themes": themes.risk_themes(grouped, as_of),
+    ``linked`` is the result of ``link_for_both_versions``, if the caller has it already.
+    """
+    controls, actions = linked or link_for_both_versions(tables)
+    counts = {name: F.coalesce(F.col("loose")[name], F.lit(0)) for name in _RESULT_COUNTS}
+    controls = with_verdict(controls.withColumns(counts)).drop("loose")
+    actions = _loosened(actions.where("is_loose"), "issues_actions").where(rules.is_open_action())
+    in_units = actions.withColumn("business_unit", _loose_labels("applications")["business_unit"])
+    reports = SharedStages(with_loose_labels(tables), controls, in_units).reports(as_of)
+
+    records = tables.replace(risks=_loosened(tables.risks, "risks"))
+    high = high_residual_risks(records, as_of, "stored")
+    overdue = overdue_actions(_loosened(tables.issues_actions, "issues_actions"), as_of)
+    attributed = once_per_match(_as_stored(overdue_actions(actions, as_of)))
+    summary = _with_folded_fallback(reports["executive_summary"])
+    return reports | {
+        "risk_base": _as_stored(risk_base(records, as_of, "stored")),
+        "high_residual_risks": _as_stored(high),
+        "overdue_actions": _as_stored(overdue),
         "executive_summary": summary,
         "executive_summary_ranked": executive.relative_rag(summary),
-        "data_quality_checks": data_quality_checks(grouped, as_of),
         "attention_items": worklist(high, controls, attributed),
     }
 
 
+def link_for_both_versions(tables: Tables) -> list[DataFrame]:
+    """Controls and open actions with their applications, stored once, as ids always match exactly.
+
+    A control is judged exactly, and carries its ``loose`` test counts too. An action that is open
+    in either version is traced under its stored source (``is_exact``) and its loose one
+    (``is_loose``), which mostly agree.
+    """
+    result = _loose_labels("control_tests")["test_result"]
+    counts = [F.count_if(result == label).alias(name) for name, label in _RESULT_COUNTS.items()]
+    controls = with_risk_context(judged_controls(tables, F.struct(*counts).alias("loose")), tables)
+
+    source = F.col("source_type")
+    actions = (
+        tables.issues_actions.withColumn("open", rules.is_open_action())
+        .transform(_loosened, "issues_actions")
+        .where(F.col("open") | rules.is_open_action())
+        .withColumn("sources", F.array("stored.source_type", source))
+        .transform(_as_stored)
+        .withColumn("source_type", F.explode(F.array_distinct("sources")))
+        .withColumn("is_exact", source.eqNullSafe(F.col("sources")[0]))
+        .withColumn("is_loose", source.eqNullSafe(F.col("sources")[1]))
+        .drop("open", "sources")
+    )
+    stages = [controls, actions_by_application(actions, tables)]
+    return run_together(controls.sparkSession, materialized, stages)
+
+
 def audit_label_matching(tables: Tables, output_dir: str, as_of: date) -> DataFrame:
     """Store the ``loose`` reports and the rows ``unpaired`` with the exact ones, and count both."""
     spark = tables.risks.sparkSession
-    exact = SharedStages(tables).reports(as_of)
-    loose = TableSet(spark, f"{output_dir}/loose").replace(loose_reports(tables, as_of))
-    differences = {name: _unpaired_rows(exact[name], loose[name]) for name in loose}
+    controls, actions = linked = link_for_both_versions(tables)
+    open_actions = actions.where(F.col("is_exact") & rules.is_open_action())
+    exact = SharedStages(tables, controls.drop("loose"), open_actions).reports(as_of)
+    loose = TableSet(spark, f"{output_dir}/loose").replace(loose_reports(tables, as_of, linked))
+    differences = {
+        name: _unpaired_rows(exact[name], loose[name], is_long=name in _LONG_REPORTS)
+        for name in loose
+    }
     unpaired = TableSet(spark, f"{output_dir}/unpaired").replace(differences)
 
     only_exact, only_loose = (F.count_if(F.col("side") == side) for side in _SIDES)
@@ -120,18 +159,39 @@ def audit_label_matching(tables: Tables, output_dir: str, as_of: date) -> DataFr
     )
 
 
-def _loose_summary(tables: Tables, as_of: date) -> DataFrame:
-    summary = executive.executive_summary(with_loose_labels(tables), as_of)
+def _loose_labels(table: str, but: Collection[str] = ()) -> dict[str, Column]:
+    def loose(column: str, constants: tuple[str, ...]) -> Column:
+        folded = fold_label(column)
+        spellings = {constant.lower(): constant for constant in constants}
+        return F.coalesce(translate(folded, spellings), folded) if constants else folded
+
+    labels = _LABELS.get(table, {})
+    return {column: loose(column, labels[column]) for column in labels if column not in but}
+
+
+def _loosened(records: DataFrame, table: str) -> DataFrame:
+    """Records with the labels that rules compare made loose, and their spellings in ``stored``."""
+    labels = _loose_labels(table, but=_ONLY_SHOWN)
+    return records.withColumn("stored", F.struct(*labels)).withColumns(labels)
+
+
+def _as_stored(report: DataFrame) -> DataFrame:
+    labels = report.schema["stored"].dataType.names
+    return report.withColumns({name: F.col("stored")[name] for name in labels}).drop("stored")
+
+
+def _with_folded_fallback(summary: DataFrame) -> DataFrame:
     return summary.replace(policy.FALLBACK_UNIT, policy.FALLBACK_UNIT.lower(), "business_unit")
 
 
-def _unpaired_rows(exact: DataFrame, loose: DataFrame) -> DataFrame:
+def _unpaired_rows(exact: DataFrame, loose: DataFrame, is_long: bool = True) -> DataFrame:
     """What is left of each ``side`` once rows that are equal in folded form cancel one to one."""
     folded = [fold_label(name) if kind == "string" else F.col(name) for name, kind in exact.dtypes]
     row, sign = F.struct(*exact.columns), F.col("sign")
+    signed = stack([exact.withColumn("sign", F.lit(1)), loose.withColumn("sign", F.lit(-1))])
     surplus = F.sum(sign)
     left_over = (
-        stack([exact.withColumn("sign", F.lit(1)), loose.withColumn("sign", F.lit(-1))])
+        (_possibly_unpaired(signed, folded) if is_long else signed)
         .groupBy(*folded)
         .agg(
             F.abs(surplus).alias("copies"),
@@ -143,3 +203,26 @@ def _unpaired_rows(exact: DataFrame, loose: DataFrame) -> DataFrame:
         .where(F.col("copies") > 0)
     )
     return repeat_rows(left_over.select("side", "row.*", "copies"), "copies")
+
+
+def _possibly_unpaired(signed: DataFrame, folded: Sequence[Column]) -> DataFrame:
+    """The rows whose signs do not cancel, and a few others, found by shuffling only digests.
+
+    Each 128-bit digest that is left over sets a bit in a bitmap of bounded size. Equal rows share
+    a bit, so those that pass by chance pass together, and still cancel when compared in full.
+    """
+    digest = F.substring(F.unhex(F.sha2(F.to_json(F.struct(*folded)), 256)), 1, 16)
+    marked = signed.withColumn("_digest", digest)
+    slot = F.pmod(F.xxhash64("_digest"), F.lit(_BITMAP_WORDS * 64)).cast("int")
+    place = {"_word": F.shiftright("_slot", 6), "_bit": F.expr("shiftleft(1L, _slot % 64)")}
+    bitmap = (
+        add_up("_digest", marked.select("_digest", "sign"))
+        .where(F.col("sign") != 0)
+        .select(slot.alias("_slot"))
+        .withColumns(place)
+        .groupBy("_word")
+        .agg(F.bit_or("_bit").alias("_bits"))
+    )
+    placed = marked.withColumn("_slot", slot).withColumns(place)
+    is_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(F.col("_bit")) != 0
+    return placed.join(F.broadcast(bitmap), "_word", "left").where(is_set).select(*signed.columns)

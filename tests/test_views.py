@@ -1,5 +1,6 @@
 """Published views follow the clock and the catalog, and loose labels reach all nine reports."""
 
+import random
 import re
 from collections import Counter
 from datetime import UTC, date, datetime
@@ -19,6 +20,7 @@ from tests.support import (
     add_file,
     assert_matches_sql,
     by_key,
+    logged_tasks,
     rows_of,
     run_sql,
     view_figures_by_sql,
@@ -125,3 +127,26 @@ def test_label_audit_pairs_the_reports_of_folded_and_stored_labels(
         spellings = {tuple(row[column] for column in columns) for row in messy[register]}
         assert set(map(tuple, stored.read(name).select(*columns).collect())) <= spellings
     assert not stored.read("attention_items").where("severity = 'high'").isEmpty()
+
+
+def test_the_label_audit_does_not_shuffle_rows_that_pair_up(spark, tmp_path):
+    # The titles are random, so that they do not compress, and made up for the test.
+    dice = random.Random(5)
+    risks = [
+        {"risk_id": f"R{n}", "risk_title": dice.randbytes(500).hex(), "residual_score": 20}
+        | {"risk_status": "Open" if n % 100 else "closed "}
+        for n in range(3000)
+    ]
+    actions = [{"action_id": "X", "status": "closed "}, {"action_id": "Y", "status": "Open"}]
+    data_dir = write_tables(tmp_path / "in", risks=risks, issues_actions=actions)
+    with logged_tasks(spark, tmp_path / "events") as tasks:
+        audit = label_matching_audit(spark, data_dir, f"{tmp_path}/out")
+    assert by_key(audit, *audit.columns)["vw_HighResidualDataRisks"] == (3000, 2970, 30, 0)
+    unpaired = TableSet(spark, f"{tmp_path}/out/unpaired").read("high_residual_risks")
+    assert by_key(unpaired, "risk_id", "side", "risk_title", "risk_status") == {
+        risk["risk_id"]: ("exact", risk["risk_title"], "closed ") for risk in risks[::100]
+    }
+    summary = TableSet(spark, f"{tmp_path}/out/loose").read("executive_summary")
+    assert [row.open_actions for row in summary.collect()] == [1]
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+    assert shuffled < sum(len(risk["risk_title"]) for risk in risks) / 2
