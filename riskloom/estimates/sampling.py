@@ -19,11 +19,16 @@ def audit_test_sample(tables: Tables, per_stratum: int = 25, seed: int = 0) -> D
     """
     stratum = ["business_unit", "test_result"]
     performed = tables.control_tests.where(has_result(policy.PASS, policy.FAIL, policy.PARTIAL))
-    placed = lookup(performed, control_units(tables).dropna(), "control_id", "inner")
-    tests = placed.select(*stratum, "test_id").distinct()
+    # The log streams past the controls, so no task has to hold and sort a busy control's tests.
+    units = control_units(tables).dropna().hint("shuffle_hash")
+    tests = lookup(performed, units, "control_id", "inner").select(*stratum, "test_id")
     lottery = [F.xxhash64(F.lit(seed), *stratum, "test_id"), "test_id"]
+    logged = tables.control_tests.count()
+    drawn = top_per_group(
+        tests, stratum, lottery, per_stratum, spread_by="test_id", size=logged, distinct=True
+    )
     population = F.col("group_size")
-    return top_per_group(tests, stratum, lottery, per_stratum, spread_by="test_id").select(
+    return drawn.select(
         *stratum,
         "test_id",
         population.alias("population"),

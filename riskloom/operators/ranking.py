@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.operators.slices import SLICE, in_slices
 from riskloom.sources.workspace import checkpointed
 
 Order = Sequence[Column | str]
@@ -56,17 +57,24 @@ def number_rows(rows: DataFrame, order: Order) -> DataFrame:
 
 
 def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Order, count: int, spread_by: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    count: int,
+    spread_by: str,
+    size: int | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """The first ``count`` rows of each group, with their ``position`` and the ``group_size``.
 
-    A hash of the column ``spread_by`` deals each group into as many slices as there are shuffle
-    partitions. Only the leaders of the slices meet, so no task sees a whole group.
+    A hash of the column ``spread_by`` deals the rows into slices of a fixed size. Only the leaders
+    of the slices meet, so no task sees a whole group. A rough ``size`` of the input saves counting
+    it, and never affects the result. With ``distinct``, equal rows count as one.
     """
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    in_slice = Window.partitionBy(*keys, "_slice")
+    sliced = in_slices(rows, [spread_by], rows.count() if size is None else size)
+    in_slice = Window.partitionBy(*keys, SLICE)
     leaders = (
-        rows.withColumn("_slice", F.pmod(F.xxhash64(spread_by), F.lit(slices)))
+        (sliced.distinct() if distinct else sliced)
         .withColumn("_place", F.row_number().over(in_slice.orderBy(*order)))
         .withColumn("_slice_size", F.count("*").over(in_slice))
         .where(F.col("_place") <= count)

@@ -21,6 +21,7 @@ from riskloom.operators.ranking import (
     top_per_group,
     top_rows,
 )
+from riskloom.operators.reshape import stack
 from riskloom.plans.actions import overdue_actions
 from riskloom.plans.attention import worklist
 from riskloom.plans.checks import data_quality_checks
@@ -99,7 +100,9 @@ def top_attention_per_unit(tables: Tables, as_of: date, count: int = 5) -> DataF
     items = worklist(high_residual_risks(tables, as_of), control_effectiveness(tables), overdue)
     group = ["business_unit", "item_type"]
     order = highest_first("priority_score", "item_id")
-    return top_per_group(items, group, order, count, spread_by="item_id").select(
+    records = stack(tables[name].select() for name in ("risks", "controls", "issues_actions"))
+    top = top_per_group(items, group, order, count, spread_by="item_id", size=records.count())
+    return top.select(
         *group,
         "position",
         "item_id",

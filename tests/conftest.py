@@ -71,3 +71,12 @@ def worked(spark, tmp_path_factory):
         return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
     return run
+
+
+@pytest.fixture
+def small_slices(spark):
+    """Slices so small that a test's rows fill many, in a session with few shuffle partitions."""
+    spark.conf.set("spark.riskloom.rowsPerSlice", "20000")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+    spark.conf.unset("spark.riskloom.rowsPerSlice")

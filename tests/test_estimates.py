@@ -10,7 +10,15 @@ import pytest
 from riskloom.cross_checks import cross_check_sql
 from riskloom.estimates import queries, sketches
 from riskloom.sources.stored import SnapshotTable
-from tests.support import assert_same_rows, by_key, read_table, rows_of, run_sql, write_tables
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    logged_tasks,
+    read_table,
+    rows_of,
+    run_sql,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -115,3 +123,21 @@ def test_sample_favours_neither_low_nor_high_ids(spark, crowded_dir):
     thirds = Counter(int(row.test_id[1:]) // 20_000 for rows in draws for row in rows)
     assert len({row.test_id for rows in draws for row in rows}) > 290
     assert all(75 <= thirds[third] <= 125 for third in range(3))
+
+
+def test_a_longer_log_takes_no_more_memory_per_task(spark, tmp_path, cluster_plans, small_slices):
+    def peak_memory(size):
+        passed = {"control_id": "C", "test_result": "Pass"}
+        data_dir = write_tables(
+            tmp_path / f"in{size}",
+            applications=[{"application_id": "A", "business_unit": "North"}],
+            risks=[{"risk_id": "R", "application_id": "A"}],
+            controls=[{"control_id": "C", "risk_id": "R"}],
+            control_tests=[{"test_id": f"T{n}", **passed} for n in range(size)],
+        )
+        with logged_tasks(spark, tmp_path / f"events{size}") as tasks:
+            sample = queries.audit_test_sample(spark, data_dir).collect()
+        assert [row.population for row in sample] == [size] * 25
+        return max(task["Peak Execution Memory"] for task in tasks)
+
+    assert peak_memory(600_000) < 1.5 * peak_memory(150_000)
