@@ -20,14 +20,18 @@ from riskloom.sources.csv_lines import (
 from riskloom.sources.schemas import REGISTERS, SOURCE_TABLES, id_column
 from riskloom.sources.stored import SnapshotTable, TableSet
 from riskloom.sources.tables import Tables
-from riskloom.sources.workspace import materialized
+from riskloom.sources.workspace import TEXT_COMPRESSION, materialized
 
 
 def _parse_once(lines: DataFrame) -> DataFrame:
-    """Classified lines, staged by ``destination`` so that each output reads only its own."""
+    """Classified lines with their ``destination``, staged in the order in which they come.
+
+    A folder per destination would make every task sort its lines, and spill them. A file's lines
+    arrive together anyway, so Parquet's statistics let each output skip those of other tables.
+    """
     destination = F.when(F.col("outcome") == LOADED, F.col("table_name")).otherwise("not_loaded")
     routed = classify_lines(lines).withColumn("destination", destination)
-    return materialized(routed, ["destination"])
+    return materialized(routed, compression=TEXT_COMPRESSION)
 
 
 def _store(

@@ -17,7 +17,7 @@ from riskloom.operators.joins import lookup
 from riskloom.operators.reshape import stack
 from riskloom.operators.sequences import scan_in_order
 from riskloom.sources.schemas import DATE, FLAG, INT, SCHEMAS, SOURCE_TABLES, TEXT, TIME
-from riskloom.sources.workspace import materialized
+from riskloom.sources.workspace import TEXT_COMPRESSION, materialized
 
 FILE = ("table_name", "file_name")
 LINEAGE = ("line_id", "file_name", "line_no")
@@ -64,7 +64,8 @@ def land_csv_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
         reader.text(path).select(F.lit(name).alias("table_name"), *splits, "value")
         for name, path in paths.items()
     )
-    lines = materialized(texts.withColumn("serial", F.monotonically_increasing_id()))
+    numbered = texts.withColumn("serial", F.monotonically_increasing_id())
+    lines = materialized(numbered, compression=TEXT_COMPRESSION)
     order = ["received", *FILE, "split"]
     sizes = lines.groupBy(*order).agg(F.count("*").alias("size"), F.max("serial").alias("last"))
     in_file = Window.partitionBy(*FILE).orderBy("split")

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# For scratch tables of raw text, which Parquet's dictionaries cannot shrink.
+TEXT_COMPRESSION = "zstd"
+
 _scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -42,10 +45,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_scratch(rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+def write_scratch(
+    rows: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None
+) -> str:
     """Write rows as Parquet to a new scratch folder, and return that."""
     folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder, mode="append", partitionBy=list(partition_by))
+    rows.write.parquet(folder, mode="append", partitionBy=list(partition_by), compression=compression)
     return folder
 
 
@@ -69,13 +74,15 @@ def short_lived_scratch() -> Iterator[None]:
         yield
 
 
-def materialized(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialized(
+    rows: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None
+) -> DataFrame:
     """Compute rows once into a scratch table and read them back.
 
     Unlike a checkpoint, the table lets each reader skip columns, and tells Spark its true size,
     so a join broadcasts it while it is small and shuffles it once it is not.
     """
-    folder = write_scratch(rows, partition_by)
+    folder = write_scratch(rows, partition_by, compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -16,6 +16,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     by_key,
+    logged_tasks,
     read_table,
     rows_of,
     session_settings,
@@ -170,3 +171,14 @@ def test_the_lines_between_distant_stray_quotes_are_never_brought_together(spark
     (tmp_path / "controls.csv").write_text("\n".join(records))
     lines = land_csv_files(spark, {"controls": f"{tmp_path}/controls.csv"})
     assert join_quoted_lines(lines, longest_record=1000).count() == len(records)
+
+
+def test_lines_pass_through_a_load_without_piling_up_in_a_task(spark, tmp_path):
+    # These records are made up for the test.
+    records = [f"C{n},R1,{'long name ' * 100}{n},,,,," for n in range(30_000)]
+    data_dir = write_tables(tmp_path / "in", export_lines=one_file("controls", records))
+    with logged_tasks(spark, tmp_path / "events") as tasks:
+        accounts = queries.register_csv_load(spark, data_dir, f"{tmp_path}/out")
+    assert by_key(accounts, "table_name", "loaded") == {"controls": len(records)}
+    assert TableSet(spark, f"{tmp_path}/out").read("controls").count() == len(records)
+    assert max(task["Peak Execution Memory"] for task in tasks) < sum(map(len, records)) / 2
