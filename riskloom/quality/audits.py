@@ -7,6 +7,7 @@ from riskloom import policy
 from riskloom.functions.rules import has_source
 from riskloom.operators.joins import lookup
 from riskloom.operators.reshape import add_up, stack
+from riskloom.operators.slices import SLICE, in_slices
 from riskloom.sources.schemas import LOGS, SCHEMAS, SOURCE_TABLES, TEXT, id_column
 from riskloom.sources.tables import Tables
 
@@ -93,24 +94,31 @@ def register_column_profile(tables: Tables) -> DataFrame:
 
     ``distinct_folded`` ignores case and padding, so a gap between the two distinct counts points
     to spelling variants. Each table is scanned once, and a column travels as a small number.
+
+    Values are counted within slices of each table first, which shrinks the frequent ones. All
+    spellings of a value then meet in one slice, where both distinct counts are taken.
     """
-    names, cells = [], []
+    names, cells, all_cells = [], [], 0
     for table in SOURCE_TABLES:
         columns = [field.name for field in SCHEMAS[table] if field.dataType == TEXT]
-        exploded = tables[table].select(F.posexplode(F.array(*columns)).alias("place", "value"))
+        size = tables[table].count() * len(columns)
+        counted = _count_in_slices(tables[table].select(*columns), size)
         column_no = (F.col("place") + len(names)).alias("column_no")
-        cells.append(exploded.select(column_no, "value", F.lit(1).alias("rows")))
+        cells.append(counted.select(column_no, "value", "rows"))
         names += [(table, column) for column in columns]
+        all_cells += size
     every_column = tables.risks.sparkSession.range(0, len(names), 1, 1).toDF("column_no")
 
     value, rows = F.col("value"), F.col("rows")
-    per_column = add_up(["column_no", "value"], every_column, *cells).groupBy("column_no")
+    folded = F.lower(F.trim(value))
+    spellings = in_slices(stack([every_column, *cells]), ["column_no", folded], all_cells)
+    per_column = add_up([SLICE, "column_no", "value"], spellings).groupBy("column_no")
     counts = per_column.agg(
         F.sum(rows).alias("row_count"),
         _rows_where(value.isNull()).alias("null_count"),
         _rows_where(F.trim(value) == "").alias("blank_count"),
         F.count(value).alias("distinct_values"),
-        F.count_distinct(F.lower(F.trim(value))).alias("distinct_folded"),
+        F.count_distinct(SLICE, folded).alias("distinct_folded"),
         F.max(F.char_length(value)).alias("max_length"),
     )
     # Kept apart from the distinct count, which it would force to sort every value.
@@ -125,3 +133,10 @@ def register_column_profile(tables: Tables) -> DataFrame:
         column_names[F.col("column_no")].alias("column_name"),
         *profile.columns[1:],
     )
+
+
+def _count_in_slices(texts: DataFrame, cells: int) -> DataFrame:
+    """How many ``rows`` of each slice hold each ``value`` in the column at each ``place``."""
+    cell = F.posexplode(F.array(*texts.columns)).alias("place", "value")
+    exploded = in_slices(texts, texts.columns, cells).select(SLICE, cell)
+    return exploded.groupBy(*exploded.columns).agg(F.count("*").alias("rows"))
