@@ -139,10 +139,11 @@ def audit_label_matching(tables: Tables, output_dir: str, as_of: date) -> DataFr
     open_actions = actions.where(F.col("is_exact") & rules.is_open_action())
     exact = SharedStages(tables, controls.drop("loose"), open_actions).reports(as_of)
     loose = TableSet(spark, f"{output_dir}/loose").replace(loose_reports(tables, as_of, linked))
-    differences = {
-        name: _unpaired_rows(exact[name], loose[name], is_long=name in _LONG_REPORTS)
-        for name in loose
-    }
+
+    def compare(name: str) -> DataFrame:
+        return _unpaired_rows(exact[name], loose[name], is_long=name in _LONG_REPORTS)
+
+    differences = dict(zip(loose, run_together(spark, compare, loose)))
     unpaired = TableSet(spark, f"{output_dir}/unpaired").replace(differences)
 
     only_exact, only_loose = (F.count_if(F.col("side") == side) for side in _SIDES)
@@ -184,7 +185,7 @@ def _with_folded_fallback(summary: DataFrame) -> DataFrame:
     return summary.replace(policy.FALLBACK_UNIT, policy.FALLBACK_UNIT.lower(), "business_unit")
 
 
-def _unpaired_rows(exact: DataFrame, loose: DataFrame, is_long: bool = True) -> DataFrame:
+def _unpaired_rows(exact: DataFrame, loose: DataFrame, is_long: bool) -> DataFrame:
     """What is left of each ``side`` once rows that are equal in folded form cancel one to one."""
     folded = [fold_label(name) if kind == "string" else F.col(name) for name, kind in exact.dtypes]
     row, sign = F.struct(*exact.columns), F.col("sign")
@@ -225,4 +226,6 @@ def _possibly_unpaired(signed: DataFrame, folded: Sequence[Column]) -> DataFrame
     )
     placed = marked.withColumn("_slot", slot).withColumns(place)
     is_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(F.col("_bit")) != 0
-    return placed.join(F.broadcast(bitmap), "_word", "left").where(is_set).select(*signed.columns)
+    passed = placed.join(F.broadcast(bitmap), "_word", "left").where(is_set)
+    # Stored, as Spark is very slow to plan a grouping by the expressions inside the digest.
+    return materialized(passed.select(*signed.columns))
