@@ -3,6 +3,9 @@
 A catalog keeps a view as SQL text, so the joins and roll-ups of the reports are stated here in
 Spark SQL. The business rules are not: each is the library's own expression, printed as SQL. A
 change of policy therefore reaches the views when they are next published.
+
+The two costly steps, counting each control's tests and tracing the open actions, are stated alike
+in every view. A query that reads several views then shuffles each step once and reuses the result.
 """
 
 from collections.abc import Sequence
@@ -13,11 +16,12 @@ from pyspark.sql import functions as F
 from riskloom import policy
 from riskloom.functions import rules
 from riskloom.functions.dates import Day, days_since
-from riskloom.functions.scoring import weighted_score
+from riskloom.functions.scoring import holds, weighted_score
 from riskloom.functions.text import is_blank
 from riskloom.plans import attention, measures, themes
 from riskloom.plans.checks import quality_rules
 from riskloom.plans.controls import TEST_COUNTS, result_counts
+from riskloom.plans.links import LINK
 from riskloom.plans.measures import ACTION_MEASURES, CONTROL_MEASURES
 from riskloom.plans.views import VIEW_NAMES, standard_reports
 from riskloom.sources.schemas import SOURCE_TABLES
@@ -77,14 +81,8 @@ class _Definitions:
         rate = rules.pass_rate_pct(passed, total)
         verdict = rules.control_verdict(total, failed, partial, rate)
         return f"""
-            WITH tested AS (
-                SELECT
-                    control_id,
-                    {self._sql(*result_counts())},
-                    sum(failed_samples) AS failed_samples,
-                    max(test_date) AS latest_test_date
-                FROM {self._table("control_tests")} GROUP BY ALL
-            ), counted AS (
+            WITH tested AS ({self._tests_by_control()}),
+            counted AS (
                 SELECT controls.*, {_or_zero(*TEST_COUNTS, "failed_samples")}, latest_test_date
                 FROM {self._table("controls")} AS controls LEFT JOIN tested USING (control_id)
             )
@@ -137,10 +135,8 @@ class _Definitions:
         scored = self._sql(risk_exposure_score=score, executive_rag=rules.absolute_rag(score))
         return f"""
             WITH links AS ({self._actions_by_link(rules.is_open_action())}),
-            destinations AS (
-                SELECT source_type, linked_record_id, business_unit, count(*) AS matches
-                FROM ({self._records_cited_by("links")}) GROUP BY ALL
-            ), chased AS (
+            destinations AS ({self._cited_units()}),
+            chased AS (
                 SELECT
                     coalesce(destinations.business_unit, {fallback}) AS business_unit,
                     sum(open_actions) AS open_actions,
@@ -204,15 +200,14 @@ class _Definitions:
     def attention_items(self) -> str:
         verdict, overdue = F.col("control_effectiveness"), self._view("overdue_actions")
         fallbacks = ", ".join(map(self._value, [policy.FALLBACK_UNIT, policy.FALLBACK_APPLICATION]))
+        same_link = " AND ".join(f"late.{name} <=> cited.{name}" for name in LINK)
         return f"""
-            WITH records AS ({self._records_cited_by(overdue)}),
-            destinations AS (
-                SELECT * FROM records
+            WITH attributed AS (
+                SELECT late.*, business_unit, application_name
+                FROM {overdue} AS late JOIN ({self._cited_records()}) AS cited ON {same_link}
                 UNION ALL
                 SELECT *, {fallbacks}
-                FROM (SELECT DISTINCT source_type, linked_record_id FROM {overdue})
-                ANTI JOIN (SELECT DISTINCT source_type, linked_record_id FROM records)
-                USING (source_type, linked_record_id)
+                FROM {overdue} AS late ANTI JOIN ({self._cited_units()}) AS cited ON {same_link}
             )
             SELECT
                 {self._value(attention.RISK_ITEM)} AS item_type,
@@ -237,29 +232,42 @@ class _Definitions:
                 {self._value(attention.ACTION_ITEM)}, action_id, action_title,
                 business_unit, application_name, action_owner, days_overdue,
                 severity, action_priority
-            FROM {overdue} AS late JOIN destinations
-                ON late.source_type <=> destinations.source_type
-                AND late.linked_record_id <=> destinations.linked_record_id"""
+            FROM attributed"""
 
     def _open_risks_by(self, column: str) -> str:
         return f"""
             SELECT {column}, {self._sql(*measures.risk_counts())}
             FROM {self._table("risks", rules.is_open_risk())} GROUP BY ALL"""
 
+    def _tests_by_control(self) -> str:
+        """The total is the sum of the counts by result, so all views need the same four counts."""
+        _, *by_result = result_counts()
+        is_known = holds(rules.has_result(policy.PASS, policy.FAIL, policy.PARTIAL))
+        return f"""
+            SELECT *, passed_tests + failed_tests + partial_tests + other_tests AS total_tests
+            FROM (
+                SELECT
+                    control_id,
+                    {self._sql(*by_result, other_tests=F.count_if(~is_known))},
+                    sum(failed_samples) AS failed_samples,
+                    max(test_date) AS latest_test_date
+                FROM {self._table("control_tests")} GROUP BY ALL
+            )"""
+
     def _controls_by(self, risk_column: str) -> str:
         """Measures are summed at every step, so a busy control or risk is one row in each join."""
-        weak_tests = self._table("control_tests", rules.has_result(policy.FAIL, policy.PARTIAL))
-        weaknesses = self._sql(
-            failed_control_tests=F.count_if(rules.has_result(policy.FAIL)),
-            partial_control_tests=F.count_if(rules.has_result(policy.PARTIAL)),
-        )
+        weaknesses = f"""
+            SELECT
+                control_id,
+                failed_tests AS failed_control_tests,
+                partial_tests AS partial_control_tests
+            FROM ({self._tests_by_control()}) WHERE passed_tests < total_tests"""
         return f"""
             SELECT {risk_column}, {_summed(*CONTROL_MEASURES)}
             FROM (
                 SELECT risk_id, {_summed(*CONTROL_MEASURES)}
                 FROM (SELECT *, 1 AS total_controls FROM {self._table("controls")})
-                LEFT JOIN (SELECT control_id, {weaknesses} FROM {weak_tests} GROUP BY ALL)
-                USING (control_id) GROUP BY ALL
+                LEFT JOIN ({weaknesses}) USING (control_id) GROUP BY ALL
             )
             JOIN {self._table("risks")} USING (risk_id) GROUP BY ALL"""
 
@@ -269,19 +277,24 @@ class _Definitions:
             SELECT source_type, linked_record_id, count(*) AS open_actions, {late}
             FROM {self._table("issues_actions", condition)} GROUP BY ALL"""
 
-    def _records_cited_by(self, actions: str) -> str:
-        """The link, unit and application of each cited row. The rest of a log joins nothing.
+    def _cited_units(self) -> str:
+        return f"""
+            SELECT source_type, linked_record_id, business_unit, count(*) AS matches
+            FROM ({self._cited_records()}) GROUP BY ALL"""
+
+    def _cited_records(self) -> str:
+        """The link, unit and application of each row that an open action cites.
 
-        As in ``lookup``, a hash leads the key of the first join so that a hot id can be split.
+        The rest of a log joins nothing. Both joins with the risks use one shuffle of them.
         """
+        actions = self._table("issues_actions", rules.is_open_action())
 
         def cited(table: str, source: str) -> str:
             record_id = self._tables[table].columns[0]
             return f"""
                 SELECT {self._value(source)}, {record_id}, application_id FROM {self._table(table)}
                 SEMI JOIN (SELECT DISTINCT linked_record_id FROM {actions})
-                ON xxhash64(linked_record_id) = xxhash64({record_id})
-                    AND linked_record_id = {record_id}"""
+                ON {_same_id("linked_record_id", record_id)}"""
 
         return f"""
             SELECT
@@ -294,8 +307,9 @@ class _Definitions:
                 {cited("risks", policy.RISK_SOURCE)}
                 UNION ALL {cited("incidents", policy.INCIDENT_SOURCE)}
                 UNION ALL {cited("control_tests", policy.TEST_SOURCE)}
-                LEFT JOIN {self._table("controls")} USING (control_id)
-                LEFT JOIN {self._table("risks")} USING (risk_id)
+                LEFT JOIN {self._table("controls")} AS controls USING (control_id)
+                LEFT JOIN {self._table("risks")} AS risks
+                    ON {_same_id("controls.risk_id", "risks.risk_id")}
             ) AS cited (source_type, linked_record_id, application_id)
             LEFT JOIN {self._table("applications")} USING (application_id)"""
 
@@ -330,6 +344,11 @@ class _Definitions:
         return [(alias.name(), alias.child().sql()) for alias in aliases]
 
 
+def _same_id(left: str, right: str) -> str:
+    """As in ``lookup``, a hash leads the key of the join so that a hot id can be split."""
+    return f"xxhash64({left}) = xxhash64({right}) AND {left} = {right}"
+
+
 def _summed(*names: str) -> str:
     return ", ".join(f"sum({name}) AS {name}" for name in names)
 

@@ -1,12 +1,14 @@
 import os
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from riskloom import build_session
 from riskloom.catalog import QUERIES
+from riskloom.sources.schemas import id_column
 from tests.messy_data import extreme_rows, messy_rows
-from tests.support import CLUSTER_PLANS, rows_of, session_settings, write_tables
+from tests.support import CLUSTER_PLANS, records, rows_of, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +47,34 @@ def messy_dir(messy, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("messy"), **messy)
 
 
+@pytest.fixture(scope="session")
+def repeated_dir(messy, tmp_path_factory):
+    """The messy tables, with some applications, risks and controls listed twice or without id."""
+    registers = {
+        name: [*rows, *rows[::3], *(row | {id_column(name): None} for row in rows[::10])]
+        for name, rows in messy.items()
+        if name in ("applications", "risks", "controls")
+    }
+    return write_tables(tmp_path_factory.mktemp("repeated"), **messy | registers)
+
+
+@pytest.fixture(scope="session")
+def long_log_dir(tmp_path_factory):
+    """One record of each kind and 10,000 tests, so that the rows read tell the scans of the log."""
+    results = ["Pass", "Fail", "Partial", "fail ", None]
+    tests = ((f"T{n}", "C", results[n % 5]) for n in range(10_000))
+    action = "X", "Control Test", "T1", "Open", date(2026, 1, 1)
+    return write_tables(
+        tmp_path_factory.mktemp("long_log"),
+        applications=records("application_id business_unit", ("A", "Retail")),
+        risks=records("risk_id application_id risk_category risk_status", ("R", "A", "IT", "Open")),
+        controls=records("control_id risk_id", ("C", "R")),
+        control_tests=records("test_id control_id test_result", *tests),
+        incidents=records("incident_id application_id", ("I", "A")),
+        issues_actions=records("action_id source_type linked_record_id status due_date", action),
+    )
+
+
 @pytest.fixture(scope="session")
 def extreme_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("extreme"), **extreme_rows(seed=21))

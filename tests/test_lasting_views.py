@@ -12,13 +12,16 @@ from riskloom.functions.dates import utc_today
 from riskloom.jobs.queries import lasting_database_views
 from riskloom.jobs.report_database import ReportDatabase
 from riskloom.plans.lasting_views import publish_lasting_views
-from riskloom.plans.views import VIEW_NAMES
+from riskloom.plans.views import VIEW_NAMES, standard_reports, view_figures
 from riskloom.sources.schemas import SOURCE_TABLES
 from riskloom.sources.tables import SchemaError
 from tests.support import (
     assert_matches_sql,
+    assert_same_rows,
     by_key,
+    logged_tasks,
     read_table,
+    rows_of,
     view_figures_by_sql,
     write_tables,
 )
@@ -49,6 +52,27 @@ def test_a_new_session_reads_every_report_in_full(spark, tmp_path, request, tabl
     assert sorted(kinds) == ["EXTERNAL"] * 6 + ["VIEW"] * 9
 
 
+def test_views_treat_repeated_and_missing_ids_as_the_reports_do(spark, tmp_path, repeated_dir):
+    installed(spark, "repeated", tmp_path, repeated_dir).publish(JUNE)
+    reports = standard_reports(load_tables(spark, repeated_dir), JUNE)
+
+    def compare(name):
+        view = spark.table(f"repeated.{VIEW_NAMES[name]}")
+        assert_same_rows(rows_of(view), rows_of(reports[name]))
+
+    run_together(spark, compare, VIEW_NAMES)
+
+
+def test_one_reading_of_all_views_scans_the_test_log_twice(
+    spark, tmp_path, long_log_dir, cluster_plans
+):
+    installed(spark, "long_log", tmp_path, long_log_dir).publish(JUNE)
+    with logged_tasks(spark, tmp_path / "events") as tasks:
+        figures = view_figures(spark, "long_log")
+        assert by_key(figures, *figures.columns) == view_figures_by_sql(long_log_dir, JUNE)
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) // 10_000 == 2
+
+
 def test_views_follow_later_loads_and_the_clock(spark, tmp_path):
     controls = table("control_id risk_id", ("C", "7"))
     tests = table("test_id control_id", ("T", "C"))
