@@ -1,6 +1,8 @@
 """Producing several reports together without repeating their common work."""
 
+from collections.abc import Collection
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +16,15 @@ from riskloom.plans import executive, themes
 from riskloom.plans.actions import overdue_actions
 from riskloom.plans.attention import worklist
 from riskloom.plans.checks import data_quality_checks
-from riskloom.plans.controls import control_effectiveness
+from riskloom.plans.controls import control_effectiveness, control_test_summary
 from riskloom.plans.links import actions_by_application
-from riskloom.plans.risks import high_residual_risks, risk_base
+from riskloom.plans.risks import high_residual_risks, redated_risks, risk_base
 from riskloom.sources.tables import Tables
 from riskloom.sources.workspace import materialized
 
+# The first of the reporting dates on which an action is overdue, if there is one.
+_LATE = "late_from"
+
 
 def with_scoring_logs(tables: Tables, actions: DataFrame) -> Tables:
     """The tables with each log read once, and cut down to the rows that can move an exposure score.
@@ -50,66 +55,107 @@ def once_per_match(stored: DataFrame) -> DataFrame:
     return stack([stored.where(~several).drop("matches"), repeated])
 
 
+class Linked(NamedTuple):
+    """The stored tests per control, judged controls, and open actions by application."""
+
+    test_summary: DataFrame
+    controls: DataFrame
+    open_actions: DataFrame
+
+
+def link(tables: Tables, open_actions: DataFrame, *test_measures: Column) -> Linked:
+    """Store all that needs the test log. Any further measures of it follow each control."""
+    stages = [
+        control_test_summary(tables.control_tests, *test_measures),
+        actions_by_application(open_actions, tables),
+    ]
+    test_summary, traced = run_together(open_actions.sparkSession, materialized, stages)
+    return Linked(test_summary, materialized(control_effectiveness(tables, test_summary)), traced)
+
+
 class SharedStages:
-    """The stages that the clock does not affect, computed on construction.
+    """What the reports of some dates have in common, computed on construction.
 
-    Reports built from them, for any number of dates, never read the two large logs again. A caller
-    that has already stored the ``controls`` of ``control_effectiveness``, or the ``open_actions``
-    of ``actions_by_application``, may pass them in.
+    The reports of each date then read no log, and if there are several dates they join nothing.
+    A caller that has already ``linked`` the tables may pass that in.
     """
 
     def __init__(
-        self,
-        tables: Tables,
-        controls: DataFrame | None = None,
-        open_actions: DataFrame | None = None,
+        self, tables: Tables, dates: Collection[date], linked: Linked | None = None
     ) -> None:
-        def stored(stage: DataFrame) -> DataFrame:
-            return stage if stage is controls or stage is open_actions else materialized(stage)
-
-        actions = tables.issues_actions.where(rules.is_open_action())
+        actions, last = tables.issues_actions, max(dates)
+        self._tables, self._dates = tables, sorted(set(dates))
+        self._linked = linked or link(tables, actions.where(rules.is_open_action()))
+        self._unit_rollups, *self._theme_rollups = self._stored_rollups()
         stages = [
-            control_effectiveness(tables) if controls is None else controls,
-            actions_by_application(actions, tables) if open_actions is None else open_actions,
-            add_up("business_unit", *executive.undated_unit_rollups(tables)),
-            themes.theme_control_rollup(tables),
+            risk_base(tables, last),
+            high_residual_risks(tables, last),
+            actions.where(rules.is_overdue_action(last)),
+            data_quality_checks(tables, last, dated=False),
         ]
-        self._tables = tables
-        self._controls, self._open_actions, self._unit_rollups, self._theme_controls = run_together(
-            actions.sparkSession, stored, stages
-        )
-        action_in_unit = ["action_id", "status", "due_date", "business_unit"]
-        by_unit = add_up(action_in_unit, self._open_actions.select(*action_in_unit, "matches"))
-        self._actions_by_unit = materialized(by_unit.drop("action_id"))
+        if len(self._dates) > 1:
+            stages = run_together(actions.sparkSession, materialized, stages)
+        self._risks, self._high_risks, self._ever_overdue, self._undated_checks = stages
 
     def reports(self, as_of: date) -> dict[str, DataFrame]:
-        """The nine reports of one date by name."""
-        tables = self._tables
-        high_risks = high_residual_risks(tables, as_of)
+        """The nine reports of one of the dates by name."""
+        if as_of not in self._dates:
+            raise ValueError(f"{as_of} is not among the dates that the stages were computed for")
+        controls, high_risks = self._linked.controls, redated_risks(self._high_risks, as_of)
         overdue = once_per_match(self.overdue_actions(as_of))
         summary = self._executive_summary(as_of)
         return {
-            "risk_base": risk_base(tables, as_of),
-            "control_effectiveness": self._controls,
+            "risk_base": redated_risks(self._risks, as_of),
+            "control_effectiveness": controls,
             "high_residual_risks": high_risks,
-            "overdue_actions": overdue_actions(tables.issues_actions, as_of),
+            "overdue_actions": overdue_actions(self._ever_overdue, as_of),
             "risk_themes": self._risk_themes(as_of),
             "executive_summary": summary,
             "executive_summary_ranked": executive.relative_rag(summary),
-            "data_quality_checks": data_quality_checks(tables, as_of),
-            "attention_items": worklist(high_risks, self._controls, overdue),
+            "data_quality_checks": self._data_quality_checks(as_of),
+            "attention_items": worklist(high_risks, controls, overdue),
         }
 
     def overdue_actions(self, as_of: date) -> DataFrame:
         """Aged overdue actions, once per unit and application name, with their ``matches``."""
-        return overdue_actions(self._open_actions, as_of)
+        return overdue_actions(self._linked.open_actions, as_of)
+
+    def _stored_rollups(self) -> list[DataFrame]:
+        """The measures of units and of themes, with the actions counted once for all dates."""
+        tables, test_summary, last = self._tables, self._linked.test_summary, self._dates[-1]
+        first_late = F.coalesce(*(F.when(rules.is_overdue_action(day), day) for day in self._dates))
+        dated = tables.replace(issues_actions=tables.issues_actions.withColumn(_LATE, first_late))
+        in_unit = ["action_id", "status", "due_date", "business_unit"]
+        by_unit = add_up(in_unit, self._linked.open_actions.select(*in_unit, "matches"))
+        actions = executive.unit_action_rollup(by_unit.withColumn(_LATE, first_late), last, _LATE)
+        return _stored_by_one_job(
+            stack([*executive.undated_unit_rollups(tables, test_summary), actions]),
+            themes.theme_risk_rollup(tables),
+            themes.theme_control_rollup(tables, test_summary),
+            themes.theme_action_rollup(dated, last, _LATE),
+        )
 
     def _risk_themes(self, as_of: date) -> DataFrame:
-        risks = themes.theme_risk_rollup(self._tables)
-        actions = themes.theme_action_rollup(self._tables, as_of)
-        return themes.theme_priority(themes.theme_score(risks, self._theme_controls, actions))
+        risks, controls, actions = self._theme_rollups
+        return themes.theme_priority(themes.theme_score(risks, controls, _on_date(actions, as_of)))
 
     def _executive_summary(self, as_of: date) -> DataFrame:
-        actions = executive.unit_action_rollup(self._actions_by_unit, as_of)
-        scorecard = materialized(executive.unit_scorecard(self._unit_rollups, actions))
+        scorecard = materialized(executive.unit_scorecard(_on_date(self._unit_rollups, as_of)))
         return executive.threshold_rag(executive.exposure_score(scorecard))
+
+    def _data_quality_checks(self, as_of: date) -> DataFrame:
+        tables = self._tables.replace(issues_actions=self._ever_overdue)
+        return stack([self._undated_checks, data_quality_checks(tables, as_of, dated=True)])
+
+
+def _stored_by_one_job(*rollups: DataFrame) -> list[DataFrame]:
+    """Short tables stored together, so that Spark does the shuffles that they share only once."""
+    parts = dict(enumerate(rollups))
+    stored = materialized(stack(rows.withColumn("part", F.lit(n)) for n, rows in parts.items()))
+    return [stored.where(F.col("part") == n).select(*rows.columns) for n, rows in parts.items()]
+
+
+def _on_date(rollup: DataFrame, as_of: date) -> DataFrame:
+    """A stored rollup in which the actions that only later fall due are not yet overdue."""
+    overdue = F.when(F.col(_LATE) <= as_of, F.col("overdue_actions"))
+    return rollup.withColumn("overdue_actions", overdue).drop(_LATE)

@@ -15,10 +15,9 @@ from riskloom.operators.reshape import add_up, repeat_rows, stack
 from riskloom.plans import executive
 from riskloom.plans.actions import overdue_actions
 from riskloom.plans.attention import worklist
-from riskloom.plans.controls import judged_controls, with_risk_context, with_verdict
-from riskloom.plans.links import actions_by_application
+from riskloom.plans.controls import with_verdict
 from riskloom.plans.risks import high_residual_risks, risk_base
-from riskloom.plans.shared import SharedStages, once_per_match
+from riskloom.plans.shared import Linked, SharedStages, link, once_per_match
 from riskloom.plans.views import VIEW_NAMES
 from riskloom.sources.stored import TableSet
 from riskloom.sources.tables import Tables
@@ -77,18 +76,19 @@ def executive_summary_loose_text(tables: Tables, as_of: date) -> DataFrame:
 
 
 def loose_reports(
-    tables: Tables, as_of: date, linked: Sequence[DataFrame] | None = None
+    tables: Tables, as_of: date, linked: Linked | None = None
 ) -> dict[str, DataFrame]:
     """The nine reports by name. Groups show a folded label, and single records their stored one.
 
     ``linked`` is the result of ``link_for_both_versions``, if the caller has it already.
     """
-    controls, actions = linked or link_for_both_versions(tables)
+    tests, controls, actions = linked or link_for_both_versions(tables)
     counts = {name: F.coalesce(F.col("loose")[name], F.lit(0)) for name in _RESULT_COUNTS}
     controls = with_verdict(controls.withColumns(counts)).drop("loose")
     actions = _loosened(actions.where("is_loose"), "issues_actions").where(rules.is_open_action())
     in_units = actions.withColumn("business_unit", _loose_labels("applications")["business_unit"])
-    reports = SharedStages(with_loose_labels(tables), controls, in_units).reports(as_of)
+    loosely_linked = Linked(tests.withColumns(counts), controls, in_units)
+    reports = SharedStages(with_loose_labels(tables), [as_of], loosely_linked).reports(as_of)
 
     records = tables.replace(risks=_loosened(tables.risks, "risks"))
     high = high_residual_risks(records, as_of, "stored")
@@ -105,7 +105,7 @@ def loose_reports(
     }
 
 
-def link_for_both_versions(tables: Tables) -> list[DataFrame]:
+def link_for_both_versions(tables: Tables) -> Linked:
     """Controls and open actions with their applications, stored once, as ids always match exactly.
 
     A control is judged exactly, and carries its ``loose`` test counts too. An action that is open
@@ -114,7 +114,6 @@ def link_for_both_versions(tables: Tables) -> list[DataFrame]:
     """
     result = _loose_labels("control_tests")["test_result"]
     counts = [F.count_if(result == label).alias(name) for name, label in _RESULT_COUNTS.items()]
-    controls = with_risk_context(judged_controls(tables, F.struct(*counts).alias("loose")), tables)
 
     source = F.col("source_type")
     actions = (
@@ -128,16 +127,16 @@ def link_for_both_versions(tables: Tables) -> list[DataFrame]:
         .withColumn("is_loose", source.eqNullSafe(F.col("sources")[1]))
         .drop("open", "sources")
     )
-    stages = [controls, actions_by_application(actions, tables)]
-    return run_together(controls.sparkSession, materialized, stages)
+    return link(tables, actions, F.struct(*counts).alias("loose"))
 
 
 def audit_label_matching(tables: Tables, output_dir: str, as_of: date) -> DataFrame:
     """Store the ``loose`` reports and the rows ``unpaired`` with the exact ones, and count both."""
     spark = tables.risks.sparkSession
-    controls, actions = linked = link_for_both_versions(tables)
+    tests, controls, actions = linked = link_for_both_versions(tables)
     open_actions = actions.where(F.col("is_exact") & rules.is_open_action())
-    exact = SharedStages(tables, controls.drop("loose"), open_actions).reports(as_of)
+    exactly_linked = Linked(tests, controls.drop("loose"), open_actions)
+    exact = SharedStages(tables, [as_of], exactly_linked).reports(as_of)
     loose = TableSet(spark, f"{output_dir}/loose").replace(loose_reports(tables, as_of, linked))
 
     def compare(name: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom import load_tables
+from riskloom.concurrency import run_together
 from riskloom.cross_checks import cross_check_sql
 from riskloom.history.queries import daily_exposure_history
 from riskloom.jobs import queries
@@ -15,7 +16,8 @@ from riskloom.jobs.action_register import ActionRegister
 from riskloom.jobs.control_totals import ControlTotals
 from riskloom.jobs.loads import in_monthly_loads, load_names, split_loads
 from riskloom.jobs.report_refresh import ReportArchive
-from riskloom.plans.views import VIEW_NAMES
+from riskloom.plans.shared import SharedStages
+from riskloom.plans.views import VIEW_NAMES, standard_reports
 from riskloom.quality.queries import quality_gated_release, risk_register_validation
 from riskloom.sources.stored import MARKER, KeyedTable, SnapshotTable, TableSet
 from riskloom.sources.tables import SchemaError
@@ -24,7 +26,9 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     by_key,
+    logged_tasks,
     read_table,
+    records,
     rows_of,
     run_sql,
     stopping_at_write,
@@ -70,6 +74,43 @@ def test_refresh_replaces_only_its_own_date_and_only_as_a_whole(
     assert stored_risks() == {APRIL: risks}
 
 
+def test_refresh_treats_repeated_and_missing_ids_as_the_reports_do(spark, tmp_path, repeated_dir):
+    archive, tables = ReportArchive(spark, str(tmp_path)), load_tables(spark, repeated_dir)
+    archive.refresh(tables, [JUNE, APRIL])
+    reports = standard_reports(tables, APRIL)
+
+    def compare(name):
+        assert_same_rows(rows_of(archive.read(name, [APRIL]).drop("as_of")), rows_of(reports[name]))
+
+    run_together(spark, compare, VIEW_NAMES)
+
+
+def test_refresh_scans_the_test_log_twice(spark, tmp_path, long_log_dir, cluster_plans):
+    with logged_tasks(spark, tmp_path / "events") as tasks:
+        queries.scheduled_report_refresh(spark, long_log_dir, f"{tmp_path}/out", [APRIL, JUNE])
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) // 10_000 == 2
+
+
+def test_each_date_counts_its_own_overdue_actions_without_reading_the_input(spark, tmp_path):
+    due_dates = [date(2026, 3, 31), APRIL, date(2026, 5, 31), JUNE, None]
+    actions = ((f"X{n}", "Risk", "R", "Open", due) for n, due in enumerate(due_dates))
+    data_dir = write_tables(
+        tmp_path,
+        risks=records("risk_id risk_category risk_status", ("R", "IT", "Open")),
+        issues_actions=records("action_id source_type linked_record_id status due_date", *actions),
+    )
+    stages = SharedStages(load_tables(spark, data_dir), [JUNE, APRIL])
+    for as_of, late in {APRIL: 1, JUNE: 3}.items():
+        reports = stages.reports(as_of)
+        assert not any(data_dir in file for one in reports.values() for file in one.inputFiles())
+        for name in ("risk_themes", "executive_summary"):
+            assert reports[name].select("open_actions", "overdue_actions").collect() == [(5, late)]
+        checks = by_key(reports["data_quality_checks"], "source_table", "issue_count")
+        assert checks["Issues_Actions"] == reports["overdue_actions"].count() == late
+    with pytest.raises(ValueError, match="2026-05-01"):
+        stages.reports(date(2026, 5, 1))
+
+
 def test_refresh_checks_schemas_before_it_writes(spark, tmp_path, messy_dir):
     for table in Path(messy_dir).iterdir():
         source = table.with_name("risks.parquet") if table.name == "incidents.parquet" else table
