label_matching_audit: do the work that both versions share only once

Symptom: Comparing the long reports took half of the audit's CPU, and the high risks and quality checks were worked out again for each version.
Evidence: Every row was case-folded, printed as JSON and hashed in each of two passes: 155 of 317 task CPU seconds on the profiler's large input. The job read 46,119,513 rows in 129 scans and 187 stages, and shuffled 606 MB.
Fix: Identical rows cancel by one unfolded 128-bit xxHash digest, and the rest are fetched by folded id. Both versions share the stored high risks and one job for the checks, and one aggregation gives all nine counts. The result is the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3611 -> 1639 s, shuffle 5.05 -> 4.89 GB, spill 0.00 -> 0.00 GB, read 6.46 -> 5.41 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 394 -> 394 MB; at 6 GB of input CPU 11082 -> 6256 s, shuffle 38.81 -> 36.90 GB, spill 0.72 -> 0.72 GB, read 37.92 -> 32.48 GB, longest task 32 -> 20 s, peak JVM execution memory of a task 1177 -> 1177 MB; with hot keys, at 1 GB of input CPU 2645 -> 1824 s, shuffle 4.85 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 6.16 -> 5.16 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -128,7 +128,7 @@ class SharedStages:
         in_unit = ["action_id", "status", "due_date", "business_unit"]
         by_unit = add_up(in_unit, self._linked.open_actions.select(*in_unit, "matches"))
         actions = executive.unit_action_rollup(by_unit.withColumn(_LATE, first_late), last, _LATE)
-        return _stored_by_one_job(
+        return stored_by_one_job(
             stack([*executive.undated_unit_rollups(tables, test_summary), actions]),
             themes.theme_risk_rollup(tables),
             themes.theme_control_rollup(tables, test_summary),
@@ -148,9 +148,9 @@ class SharedStages:
         return stack([self._undated_checks, data_quality_checks(tables, as_of, dated=True)])
 
 
-def _stored_by_one_job(*rollups: DataFrame) -> list[DataFrame]:
+def stored_by_one_job(*frames: DataFrame) -> list[DataFrame]:
     """Short tables stored together, so that Spark does the shuffles that they share only once."""
-    parts = dict(enumerate(rollups))
+    parts = dict(enumerate(frames))
     stored = materialized(stack(rows.withColumn("part", F.lit(n)) for n, rows in parts.items()))
     return [stored.where(F.col("part") == n).select(*rows.columns) for n, rows in parts.items()]
 

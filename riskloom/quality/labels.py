@@ -1,6 +1,6 @@
 """The reports as a database would give them that ignores case and trailing spaces in labels."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,7 @@ from riskloom.plans.actions import overdue_actions
 from riskloom.plans.attention import worklist
 from riskloom.plans.controls import with_verdict
 from riskloom.plans.risks import high_residual_risks, risk_base
-from riskloom.plans.shared import Linked, SharedStages, link, once_per_match
+from riskloom.plans.shared import Linked, SharedStages, link, once_per_match, stored_by_one_job
 from riskloom.plans.views import VIEW_NAMES
 from riskloom.sources.stored import TableSet
 from riskloom.sources.tables import Tables
@@ -43,20 +43,20 @@ _LABELS = {
 _ONLY_SHOWN = ("business_unit", "criticality", "risk_category")
 _SIDES = ("exact", "loose")
 
-# The reports with a row per record. The others have one per unit, theme or rule.
-_LONG_REPORTS = (
-    "risk_base",
-    "control_effectiveness",
-    "high_residual_risks",
-    "overdue_actions",
-    "attention_items",
-)
+# The reports with a row per record, and its id. The others have one per unit, theme or rule.
+_LONG_REPORTS = {
+    "risk_base": "risk_id",
+    "control_effectiveness": "control_id",
+    "high_residual_risks": "risk_id",
+    "overdue_actions": "action_id",
+    "attention_items": "item_id",
+}
 _RESULT_COUNTS = {
     "passed_tests": policy.PASS,
     "failed_tests": policy.FAIL,
     "partial_tests": policy.PARTIAL,
 }
-# The most 64-bit words in the broadcast bitmap that marks a report's unpaired rows.
+# The most 64-bit words in the broadcast bitmap that marks a report's unpaired rows. A power of two.
 _BITMAP_WORDS = 1 << 19
 
 
@@ -76,11 +76,12 @@ def executive_summary_loose_text(tables: Tables, as_of: date) -> DataFrame:
 
 
 def loose_reports(
-    tables: Tables, as_of: date, linked: Linked | None = None
+    tables: Tables, as_of: date, linked: Linked | None = None, high_risks: DataFrame | None = None
 ) -> dict[str, DataFrame]:
     """The nine reports by name. Groups show a folded label, and single records their stored one.
 
-    ``linked`` is the result of ``link_for_both_versions``, if the caller has it already.
+    ``linked`` is the result of ``link_for_both_versions``, and ``high_risks`` the exact
+    ``high_residual_risks``, if the caller has them already.
     """
     tests, controls, actions = linked or link_for_both_versions(tables)
     counts = {name: F.coalesce(F.col("loose")[name], F.lit(0)) for name in _RESULT_COUNTS}
@@ -91,7 +92,9 @@ def loose_reports(
     reports = SharedStages(with_loose_labels(tables), [as_of], loosely_linked).reports(as_of)
 
     records = tables.replace(risks=_loosened(tables.risks, "risks"))
-    high = high_residual_risks(records, as_of, "stored")
+    # Loose matching can close a risk but never reopen one, so it only shortens the exact list.
+    high = high_residual_risks(tables, as_of) if high_risks is None else high_risks
+    high = _loosened(high, "risks").where(rules.is_high_risk())
     overdue = overdue_actions(_loosened(tables.issues_actions, "issues_actions"), as_of)
     attributed = once_per_match(_as_stored(overdue_actions(actions, as_of)))
     summary = _with_folded_fallback(reports["executive_summary"])
@@ -133,32 +136,54 @@ def link_for_both_versions(tables: Tables) -> Linked:
 def audit_label_matching(tables: Tables, output_dir: str, as_of: date) -> DataFrame:
     """Store the ``loose`` reports and the rows ``unpaired`` with the exact ones, and count both."""
     spark = tables.risks.sparkSession
-    tests, controls, actions = linked = link_for_both_versions(tables)
-    open_actions = actions.where(F.col("is_exact") & rules.is_open_action())
-    exactly_linked = Linked(tests, controls.drop("loose"), open_actions)
-    exact = SharedStages(tables, [as_of], exactly_linked).reports(as_of)
-    loose = TableSet(spark, f"{output_dir}/loose").replace(loose_reports(tables, as_of, linked))
+    exact, loose = _both_versions(tables, as_of)
+    loose = TableSet(spark, f"{output_dir}/loose").replace(loose)
 
     def compare(name: str) -> DataFrame:
-        return _unpaired_rows(exact[name], loose[name], is_long=name in _LONG_REPORTS)
+        return _unpaired_rows(exact[name], loose[name], _LONG_REPORTS.get(name))
 
     differences = dict(zip(loose, run_together(spark, compare, loose)))
     unpaired = TableSet(spark, f"{output_dir}/unpaired").replace(differences)
 
     only_exact, only_loose = (F.count_if(F.col("side") == side) for side in _SIDES)
-    loose_rows = F.count_if(F.isnull("side"))
-    return stack(
-        stack([loose[name], unpaired[name]]).select(
-            F.lit(view).alias("view_name"),
+    loose_rows = F.count_if(F.col("side") == "stored")
+    sides = (
+        rows.select(F.lit(view).alias("view_name"), "side")
+        for name, view in VIEW_NAMES.items()
+        for rows in (loose[name].withColumn("side", F.lit("stored")), unpaired[name])
+    )
+    every_view = F.explode(F.lit(list(VIEW_NAMES.values()))).alias("view_name")
+    return (
+        stack([spark.range(0, 1, 1, 1).select(every_view), *sides])
+        .groupBy("view_name")
+        .agg(
             (loose_rows - only_loose + only_exact).alias("exact_rows"),
             loose_rows.alias("loose_rows"),
             only_exact.alias("only_exact"),
             only_loose.alias("only_loose"),
         )
-        for name, view in VIEW_NAMES.items()
     )
 
 
+def _both_versions(tables: Tables, as_of: date) -> list[dict[str, DataFrame]]:
+    """The exact and the loose reports by name, with the work that they share done once."""
+    tests, controls, actions = linked = link_for_both_versions(tables)
+    high_risks = materialized(high_residual_risks(tables, as_of))
+    loose = loose_reports(tables, as_of, linked, high_risks)
+
+    controls = controls.drop("loose")
+    open_actions = actions.where(F.col("is_exact") & rules.is_open_action())
+    stages = SharedStages(tables, [as_of], Linked(tests, controls, open_actions))
+    overdue = once_per_match(stages.overdue_actions(as_of))
+    exact = stages.reports(as_of) | {
+        "high_residual_risks": high_risks,
+        "attention_items": worklist(high_risks, controls, overdue),
+    }
+    checks = "data_quality_checks"
+    exact[checks], loose[checks] = stored_by_one_job(exact[checks], loose[checks])
+    return [exact, loose]
+
+
 def _loose_labels(table: str, but: Collection[str] = ()) -> dict[str, Column]:
     def loose(column: str, constants: tuple[str, ...]) -> Column:
         folded = fold_label(column)
@@ -184,14 +209,14 @@ def _with_folded_fallback(summary: DataFrame) -> DataFrame:
     return summary.replace(policy.FALLBACK_UNIT, policy.FALLBACK_UNIT.lower(), "business_unit")
 
 
-def _unpaired_rows(exact: DataFrame, loose: DataFrame, is_long: bool) -> DataFrame:
+def _unpaired_rows(exact: DataFrame, loose: DataFrame, record_id: str | None) -> DataFrame:
     """What is left of each ``side`` once rows that are equal in folded form cancel one to one."""
     folded = [fold_label(name) if kind == "string" else F.col(name) for name, kind in exact.dtypes]
     row, sign = F.struct(*exact.columns), F.col("sign")
     signed = stack([exact.withColumn("sign", F.lit(1)), loose.withColumn("sign", F.lit(-1))])
     surplus = F.sum(sign)
     left_over = (
-        (_possibly_unpaired(signed, folded) if is_long else signed)
+        (_possibly_unpaired(signed, record_id) if record_id else signed)
         .groupBy(*folded)
         .agg(
             F.abs(surplus).alias("copies"),
@@ -205,26 +230,28 @@ def _unpaired_rows(exact: DataFrame, loose: DataFrame, is_long: bool) -> DataFra
     return repeat_rows(left_over.select("side", "row.*", "copies"), "copies")
 
 
-def _possibly_unpaired(signed: DataFrame, folded: Sequence[Column]) -> DataFrame:
+def _possibly_unpaired(signed: DataFrame, record_id: str) -> DataFrame:
     """The rows whose signs do not cancel, and a few others, found by shuffling only digests.
 
-    Each 128-bit digest that is left over sets a bit in a bitmap of bounded size. Equal rows share
-    a bit, so those that pass by chance pass together, and still cancel when compared in full.
+    Both versions keep a record's spelling, so rows cancel by a 128-bit digest of their unfolded
+    values. Each that is left over sets the bit of its folded id in a bitmap of bounded size. Rows
+    that are equal in folded form share a bit, so they pass together to be compared in full.
     """
-    digest = F.substring(F.unhex(F.sha2(F.to_json(F.struct(*folded)), 256)), 1, 16)
-    marked = signed.withColumn("_digest", digest)
-    slot = F.pmod(F.xxhash64("_digest"), F.lit(_BITMAP_WORDS * 64)).cast("int")
-    place = {"_word": F.shiftright("_slot", 6), "_bit": F.expr("shiftleft(1L, _slot % 64)")}
+    columns = signed.drop("sign").columns
+    # A hash skips nulls, so it must be told which columns they are in.
+    content = [*columns, *map(F.isnull, columns)]
+    digest = {half: F.xxhash64(F.lit(half), *content) for half in ("_high", "_low")}
+    slot = F.hash(fold_label(record_id)).bitwiseAND(_BITMAP_WORDS * 64 - 1)
+    marked = signed.withColumn("_slot", slot)
+    place = {"_word": F.shiftright("_slot", 6), "_bit": F.expr("shiftleft(1L, _slot & 63)")}
     bitmap = (
-        add_up("_digest", marked.select("_digest", "sign"))
+        add_up(["_slot", *digest], marked.withColumns(digest).drop(*columns))
         .where(F.col("sign") != 0)
-        .select(slot.alias("_slot"))
         .withColumns(place)
         .groupBy("_word")
         .agg(F.bit_or("_bit").alias("_bits"))
     )
-    placed = marked.withColumn("_slot", slot).withColumns(place)
     is_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(F.col("_bit")) != 0
-    passed = placed.join(F.broadcast(bitmap), "_word", "left").where(is_set)
-    # Stored, as Spark is very slow to plan a grouping by the expressions inside the digest.
+    passed = marked.withColumns(place).join(F.broadcast(bitmap), "_word", "left").where(is_set)
+    # Stored, as Spark is very slow to plan the full comparison on top of the digests.
     return materialized(passed.select(*signed.columns))

@@ -13,6 +13,7 @@ from riskloom.cross_checks import cross_check_sql
 from riskloom.jobs.queries import catalog_report_database
 from riskloom.plans.queries import executive_summary_ranked, live_clock_views
 from riskloom.plans.views import VIEW_NAMES, publish_views, refresh_views
+from riskloom.quality.labels import _unpaired_rows
 from riskloom.quality.queries import label_matching_audit
 from riskloom.sources.schemas import LOGS
 from riskloom.sources.stored import TableSet
@@ -20,7 +21,9 @@ from tests.support import (
     add_file,
     assert_matches_sql,
     by_key,
+    frame_of,
     logged_tasks,
+    records,
     rows_of,
     run_sql,
     view_figures_by_sql,
@@ -150,3 +153,41 @@ def test_the_label_audit_does_not_shuffle_rows_that_pair_up(spark, tmp_path):
     assert [row.open_actions for row in summary.collect()] == [1]
     shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
     assert shuffled < sum(len(risk["risk_title"]) for risk in risks) / 2
+
+
+def test_the_label_audit_does_not_read_the_risks_again_for_every_report(
+    spark, tmp_path, cluster_plans
+):
+    # Two risks are high and the other tables are tiny, so the rows read tell the passes over risks.
+    risks = [
+        {"risk_id": f"R{n}", "application_id": "A", "residual_score": 20 if n < 2 else 1}
+        | {"risk_category": "IT", "risk_status": "Open" if n else "closed "}
+        for n in range(10_000)
+    ]
+    action = "X", "Risk", "R1", "Open"
+    data_dir = write_tables(
+        tmp_path / "in",
+        risks=risks,
+        applications=records("application_id business_unit", ("A", "Retail")),
+        controls=records("control_id risk_id", ("C", "R1")),
+        issues_actions=records("action_id source_type linked_record_id status", action),
+    )
+    with logged_tasks(spark, tmp_path / "events") as tasks:
+        audit = label_matching_audit(spark, data_dir, f"{tmp_path}/out")
+    counts = by_key(audit, *audit.columns)
+    assert counts["vw_HighResidualDataRisks"] == (2, 1, 1, 0)
+    assert counts["vw_OverdueRemediationActions"] == (0, 0, 0, 0)
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) // len(risks) <= 20
+
+
+def test_long_reports_pair_one_to_one_despite_nulls_and_repeats(spark):
+    schema, twin = "id string, title string, owner string", ("R", "Leak", "Ann")
+    only_exact = [("A", "x", None), ("B", "ab", "c"), (None, "", None)]
+    only_loose = [("A", None, "x"), ("B", "a", "bc"), (None, None, None)]
+    exact = frame_of(spark, schema, *only_exact, twin, twin, twin)
+    loose = frame_of(spark, schema, *only_loose, ("r ", "LEAK", "ann"))
+    assert Counter(map(tuple, _unpaired_rows(exact, loose, "id").collect())) == {
+        **{("exact", *row): 1 for row in only_exact},
+        **{("loose", *row): 1 for row in only_loose},
+        ("exact", *twin): 2,
+    }
